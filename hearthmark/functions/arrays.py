@@ -1,0 +1,12 @@
+"""Array literals."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant ``array<double>``, sent as one text in place of one expression per element."""
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
