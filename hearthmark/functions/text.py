@@ -1,15 +1,21 @@
 """Unicode-aware text helpers. Spark's own ``trim`` and ``initcap`` only know the plain space."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
+# The same characters spelt out: Unicode's control characters for spacing, and all its separators.
+_WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    char for char in map(chr, range(0x3001)) if unicodedata.category(char).startswith("Z")
+)
 
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind, tabs and no-break spaces included, from both ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def place_key(name: Column | str) -> Column:

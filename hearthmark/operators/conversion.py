@@ -1,12 +1,13 @@
 """The column steps of the cleaning: from scraped text to typed listings.
 
-Each step is a column expression, so together they cost one pass. Only the rule on small districts
-looks beyond a single row; everything else also runs on streams.
+No step shuffles the ads. Only the rule on small districts looks beyond a single row; everything
+else also runs on streams.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from hearthmark.functions import parsing
 from hearthmark.functions.text import strip
 from hearthmark.operators.joins import Lookup
-from hearthmark.operators.locations import LOCATION, lower_places, with_places
-from hearthmark.schema import PRICE, RAW_TEXT_COLUMNS, TYPED_COLUMNS
+from hearthmark.operators.locations import LOCATION, with_places
+from hearthmark.operators.spellings import Reader, Spellings
+from hearthmark.schema import MEASURES, PRICE, RAW_TEXT_COLUMNS, TYPED_COLUMNS
 from hearthmark.sources.rules import ValueRules
 
 log = logging.getLogger(__name__)
@@ -73,10 +75,11 @@ def apply_rules(rows: DataFrame, rules: ValueRules, columns: Sequence[str]) -> D
     return kept.withColumns({name: rules.recoded(name) for name in columns})
 
 
-def large_districts(placed: DataFrame, min_rows: int = MIN_DISTRICT_ROWS) -> Lookup:
-    """The districts with at least ``min_rows`` rows, and their ``district_rows``."""
-    sizes = placed.groupBy("district").agg(F.count("*").alias("district_rows"))
-    return Lookup.of(sizes.where(f"district IS NOT NULL AND district_rows >= {min_rows}"))
+def large_districts(spellings: Spellings, min_rows: int = MIN_DISTRICT_ROWS) -> Lookup:
+    """Each ``written_district`` with at least ``min_rows`` counted rows, and its ``district_rows``."""
+    places = with_places(spellings.of_column(LOCATION)).where("written_district IS NOT NULL")
+    sizes = places.groupBy("written_district").agg(F.sum("count").alias("district_rows"))
+    return Lookup.of(sizes.where(f"district_rows >= {min_rows}"))
 
 
 def with_all_columns(raw: DataFrame) -> DataFrame:
@@ -85,88 +88,99 @@ def with_all_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: F.lit(None).cast("string") for name in absent})
 
 
-def _readings(rules: ValueRules) -> dict[str, Column]:
-    """The numbers as they are written in the cells, before any policy applies."""
+def _readers(rules: ValueRules, policy: ConversionPolicy) -> dict[str, Reader]:
+    """By raw column, what adds the numbers as written (``read_<measure>``) or the place names."""
+    age = parsing.building_age_midpoint if policy.age_midpoints else parsing.building_age
     rooms, living_rooms = parsing.room_counts("room_count")
-    return {
+    numbers = {
         PRICE: parsing.amount(PRICE),
         "gross_area": parsing.written_gross_area("gross_area"),
         "net_area": parsing.net_area("net_area"),
         "room_count": rooms,
-        "living_room_count": living_rooms,
         "bathroom_count": parsing.whole_number(rules.recoded("bathroom_count")),
         "floor_number": parsing.floor_number("floor_number", rules.replacement("floor_number")),
         "total_floors": parsing.all_digits("total_floors"),
-        "building_age": parsing.building_age("building_age"),
+        "building_age": age("building_age"),
     }
+    readings = {name: {f"read_{name}": number} for name, number in numbers.items()}
+    readings["room_count"]["read_living_room_count"] = living_rooms
 
+    def adding(columns: Mapping[str, Column]) -> Reader:
+        return lambda rows: rows.withColumns(columns)
 
-def _typed(placed: DataFrame, rules: ValueRules, policy: ConversionPolicy) -> DataFrame:
-    values = _readings(rules) | {name: rules.recoded(name) for name in RECODED_COLUMNS}
-    if policy.age_midpoints:
-        values["building_age"] = parsing.building_age_midpoint("building_age")
-    repairs = {"gross_area": parsing.repaired_gross_area(F.col("gross_area"))}
-    if policy.price_floor is not None:
-        repairs[PRICE] = parsing.above(F.col(PRICE), policy.price_floor)
-    typed = placed.withColumns(values).withColumns(repairs)
-    return lower_places(typed) if policy.lower_case_places else typed
+    readers = {name: adding(columns) for name, columns in readings.items()}
+    return readers | {LOCATION: partial(with_places, lower_case=policy.lower_case_places)}
 
 
-def judge_ads(
-    raw: DataFrame,
-    rules: ValueRules,
-    policy: ConversionPolicy = ConversionPolicy(),
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Type every ad and name in ``removed_at`` the first stage that rejects it, if any.
+class Conversion:
+    """The column steps applied to one scrape, which may be a table or a stream.
 
-    Steps whose column the scrape lacks are skipped, and their typed columns are null. The ``carry``
-    columns are passed through.
+    Steps whose column the scrape lacks are skipped, and their typed columns are null.
     """
-    for step in EARLY_STEPS + LATE_STEPS:
-        if step not in raw.columns:
-            log.warning("The input has no column %s; skipping its cleaning step", step)
-
-    ads = with_places(with_all_columns(raw))
-    verdict = first_blocked(rules, EARLY_STEPS)
-    if LOCATION in raw.columns:
-        verdict = F.coalesce(verdict, F.when(F.isnull("district"), LOCATION))
-        if policy.min_district_rows is not None:
-            large = large_districts(ads.where(verdict.isNull()), policy.min_district_rows)
-            ads = large.join(ads, ["district"], "left")
-            verdict = F.coalesce(verdict, F.when(F.isnull("district_rows"), RARE_DISTRICT))
-    ads = ads.withColumn("removed_at", F.coalesce(verdict, first_blocked(rules, LATE_STEPS)))
-    return _typed(ads, rules, policy).select("row_id", *TYPED_COLUMNS, *carry, "removed_at")
+
+    def __init__(
+        self, raw: DataFrame, rules: ValueRules, policy: ConversionPolicy = ConversionPolicy()
+    ):
+        if raw.isStreaming and policy.min_district_rows is not None:
+            raise ValueError("The size of a district is unknown while its ads are still arriving")
+        for step in EARLY_STEPS + LATE_STEPS:
+            if step not in raw.columns:
+                log.warning("The input has no column %s; skipping its cleaning step", step)
+        self._rules, self._policy, self._has_places = rules, policy, LOCATION in raw.columns
+        self._early_block = first_blocked(rules, EARLY_STEPS)
+        self._readers = _readers(rules, policy)
+
+        ads = with_all_columns(raw)
+        self._spellings = None
+        if not raw.isStreaming:
+            self._spellings = Spellings.of(ads, list(self._readers), F.isnull(self._early_block))
+        for column, reader in self._readers.items():
+            ads = self._spellings.read(ads, column, reader) if self._spellings else reader(ads)
+        self._ads = ads
+
+    def judged(self, carry: Sequence[str] = ()) -> DataFrame:
+        """Every ad typed, with the first stage that rejects it, if any, in ``removed_at``.
+
+        The ``carry`` columns are passed through.
+        """
+        ads, rules, policy, verdicts = self._ads, self._rules, self._policy, [self._early_block]
+        if self._has_places:
+            verdicts.append(F.when(F.isnull("written_district"), LOCATION))
+        if self._has_places and policy.min_district_rows is not None:
+            large = large_districts(self._spellings, policy.min_district_rows)
+            ads = large.join(ads, ["written_district"], "left")
+            verdicts.append(F.when(F.isnull("district_rows"), RARE_DISTRICT))
+        verdicts.append(first_blocked(rules, LATE_STEPS))
+
+        values = {name: F.col(f"read_{name}") for name in MEASURES}
+        values |= {name: rules.recoded(name) for name in RECODED_COLUMNS}
+        values["gross_area"] = parsing.repaired_gross_area(values["gross_area"])
+        if policy.price_floor is not None:
+            values[PRICE] = parsing.above(values[PRICE], policy.price_floor)
+        typed = ads.withColumns(values | {"removed_at": F.coalesce(*verdicts)})
+        return typed.select("row_id", *TYPED_COLUMNS, *carry, "removed_at")
+
+    def listings(self, carry: Sequence[str] = ()) -> DataFrame:
+        """Typed listings for the ads that pass all column steps."""
+        return accepted_ads(self.judged(carry))
+
+    def unreadable_cells(self) -> DataFrame:
+        """One row per filled cell that no rule blocks and no parser can read, kept for repair."""
+        readings = {name: f"read_{name}" for name in self._readers} | {LOCATION: "written_district"}
+        unread = [
+            F.when(self._rules.blocks(name), None).when(F.isnull(reading), F.col(name)).alias(name)
+            for name, reading in readings.items()
+        ]
+        by_field = ", ".join(f"'{name}', {name}" for name in readings)
+        return (
+            self._ads.where(" OR ".join(f"{reading} IS NULL" for reading in readings.values()))
+            .select("row_id", *unread)
+            .selectExpr("row_id", f"stack({len(readings)}, {by_field}) AS (field_name, raw_value)")
+            .where("raw_value IS NOT NULL")
+            .withColumn("reason", F.when(strip("raw_value") == "", "blank").otherwise("unreadable"))
+        )
 
 
 def accepted_ads(judged: DataFrame) -> DataFrame:
-    """The ads of ``judge_ads`` that no stage rejects."""
+    """The ads of ``Conversion.judged`` that no stage rejects."""
     return judged.where("removed_at IS NULL").drop("removed_at")
-
-
-def convert(
-    raw: DataFrame,
-    rules: ValueRules,
-    policy: ConversionPolicy = ConversionPolicy(),
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Typed listings for the ads that pass all column steps."""
-    return accepted_ads(judge_ads(raw, rules, policy, carry))
-
-
-def unreadable_cells(raw: DataFrame, rules: ValueRules) -> DataFrame:
-    """One row per filled cell that no rule blocks and no parser can read, kept for repair."""
-    readings = _readings(rules) | {LOCATION: F.col("district")}
-    fields = [name for name in readings if name in RAW_TEXT_COLUMNS]
-    unread = [
-        F.when(F.isnull(readings[name]) & ~rules.blocks(name), F.col(name)).alias(name)
-        for name in fields
-    ]
-    cells = ", ".join(f"'{name}', {name}" for name in fields)
-    return (
-        with_places(with_all_columns(raw))
-        .select("row_id", *unread)
-        .selectExpr("row_id", f"stack({len(fields)}, {cells}) AS (field_name, raw_value)")
-        .where("raw_value IS NOT NULL")
-        .withColumn("reason", F.when(strip("raw_value") == "", "blank").otherwise("unreadable"))
-    )

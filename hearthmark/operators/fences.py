@@ -31,25 +31,27 @@ class FenceRule:
     fixed: tuple[int, int] | None = None
 
     @property
-    def fence(self) -> str:
-        """Name of the struct column with this step's quartiles and bounds."""
-        return f"{self.column}_fence"
+    def quartiles(self) -> tuple[str, ...]:
+        """Names of the columns that hold this step's quartiles; fixed bounds need none."""
+        return () if self.fixed else (f"{self.column}_q1", f"{self.column}_q3")
 
     @property
-    def passes(self) -> str:
-        """SQL that is true for a value within the bounds; null values and null bounds fail."""
-        bounds = f"{self.fence}.lower_bound AND {self.fence}.upper_bound"
-        return f"coalesce({self.column} BETWEEN {bounds}, false)"
-
-    def with_fence(self, rows: DataFrame) -> DataFrame:
-        """Turn the columns ``q1`` and ``q3``, which fixed bounds don't need, into the fence."""
+    def bounds(self) -> tuple[str, str]:
+        """SQL for the lower and the upper bound, given the ``quartiles``."""
         if self.fixed:
-            rows = rows.withColumns(dict.fromkeys(("q1", "q3"), F.expr("double(NULL)")))
-            lower, upper = (f"{bound}D" for bound in self.fixed)
-        else:
-            lower, upper = f"q1 - {self.weight}D * (q3 - q1)", f"q3 + {self.weight}D * (q3 - q1)"
-        fence = F.expr(f"struct(q1, q3, {lower} AS lower_bound, {upper} AS upper_bound)")
-        return rows.withColumn(self.fence, fence).drop("q1", "q3")
+            return f"{self.fixed[0]}D", f"{self.fixed[1]}D"
+        q1, q3 = self.quartiles
+        margin = f"{self.weight}D * ({q3} - {q1})"
+        return f"{q1} - {margin}", f"{q3} + {margin}"
+
+    @property
+    def stored_bounds(self) -> tuple[str, str]:
+        """Names of the columns in which fitted fences keep the bounds."""
+        return f"{self.column}_lower", f"{self.column}_upper"
+
+    def within(self, bounds: tuple[str, str]) -> str:
+        """SQL that is true for a value within the bounds; null values and null bounds fail."""
+        return f"coalesce({self.column} >= {bounds[0]} AND {self.column} <= {bounds[1]}, false)"
 
 
 # The steps in their turn: columns that vary least come first and the price last.
@@ -68,7 +70,7 @@ LISTING_RULES = (
 
 @dataclass(frozen=True)
 class Fences:
-    """One row per fenced district: its starting ``district_rows`` and a fence for each rule."""
+    """One row per fenced district: its starting ``district_rows``, all quartiles and all bounds."""
 
     lookup: Lookup
     rules: Sequence[FenceRule] = LISTING_RULES
@@ -90,12 +92,19 @@ class Fences:
             largest="coalesce(max(district_rows), 0)",
         )
         if groups["largest"] <= task_rows(rows.sparkSession):
-            return cls(_fit_in_windows(rows, rules, approximate), rules)
-        return cls(_fit_step_by_step(rows, sizes, rules, approximate), rules)
+            quartiles = _quartiles_in_windows(rows, rules, approximate)
+        else:
+            quartiles = _quartiles_step_by_step(rows, sizes, rules, approximate)
+        bounds = [
+            f"{sql} AS {name}" for rule in rules for sql, name in zip(rule.bounds, rule.stored_bounds)
+        ]
+        return cls(Lookup.of(quartiles.selectExpr("*", *bounds)), rules)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add ``has_fences`` and ``failed_column``, the first column outside its fence, if any."""
-        steps = " ".join(f"WHEN NOT {rule.passes} THEN '{rule.column}'" for rule in self.rules)
+        steps = " ".join(
+            f"WHEN NOT {rule.within(rule.stored_bounds)} THEN '{rule.column}'" for rule in self.rules
+        )
         return self.lookup.join(rows, [GROUP], "left").select(
             *rows.columns,
             F.expr("district_rows IS NOT NULL AS has_fences"),
@@ -109,21 +118,21 @@ class Fences:
 
     def audit(self, rows: DataFrame) -> DataFrame:
         """One row per fenced district and step: its fence, and the rows it received and removed."""
-        steps = ", ".join(
-            f"named_struct('field_name', '{rule.column}', 'step_no', {step}, 'fence', {rule.fence})"
-            for step, rule in enumerate(self.rules, 1)
-        )
+        fields = ("field_name", "step_no", "q1", "q3", "lower_bound", "upper_bound")
+        values = []
+        for step, rule in enumerate(self.rules, 1):
+            quartiles = rule.quartiles or ["double(NULL)"] * 2
+            values += [f"'{rule.column}'", str(step), *quartiles, *rule.stored_bounds]
+        steps = f"stack({len(self.rules)}, {', '.join(values)}) AS ({', '.join(fields)})"
         removals = self.judge(rows).groupBy(GROUP, F.col("failed_column").alias("field_name")).count()
         removed_so_far = f"sum(rows_removed) OVER (PARTITION BY {GROUP} ORDER BY step_no)"
         return (
-            self.lookup.table.selectExpr(GROUP, "district_rows", f"inline(array({steps}))")
+            self.lookup.table.selectExpr(GROUP, "district_rows", steps)
             .join(removals, [GROUP, "field_name"], "left")
             .withColumn("rows_removed", F.coalesce("count", F.lit(0)))
             .selectExpr(
                 GROUP,
-                "field_name",
-                "step_no",
-                "fence.*",
+                *fields,
                 f"district_rows - {removed_so_far} + rows_removed AS rows_before",
                 "rows_removed",
                 "100D * rows_removed / district_rows AS removed_pct",
@@ -154,49 +163,48 @@ def removal_summary(audit: DataFrame, starting_rows: int) -> DataFrame:
     )
 
 
-def _survives(rules: Sequence[FenceRule]) -> str:
-    return " AND ".join(rule.passes for rule in rules) or "true"
-
-
 def _quartiles_sql(value: str, approximate: bool) -> str:
     if approximate:
         return f"approx_percentile(double({value}), array(0.25D, 0.75D), {SKETCH_ACCURACY})"
     return f"percentile({value}, array(0.25D, 0.75D))"
 
 
-def _unpacked(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "quartiles[0] AS q1", "quartiles[1] AS q3").drop("quartiles")
+def _unpacked(rule: FenceRule) -> list[str]:
+    return [f"found[{index}] AS {name}" for index, name in enumerate(rule.quartiles)]
 
 
-def _fit_in_windows(rows: DataFrame, rules: Sequence[FenceRule], approximate: bool) -> Lookup:
-    for step, rule in enumerate(rules):
-        if not rule.fixed:
-            value = f"if({_survives(rules[:step])}, {rule.column}, NULL)"
-            quartiles = f"{_quartiles_sql(value, approximate)} OVER (PARTITION BY {GROUP})"
-            rows = _unpacked(rows.withColumn("quartiles", F.expr(quartiles)))
-        rows = rule.with_fence(rows)
-    fences = rows.groupBy(GROUP, *(rule.fence for rule in rules)).agg(
-        F.count("*").alias("district_rows")
-    )
-    return Lookup.of(fences.where(f"district_rows >= {MIN_GROUP_ROWS}"))
+def _quartiles_in_windows(rows: DataFrame, rules: Sequence[FenceRule], approximate: bool) -> DataFrame:
+    kept, alive = rows.columns, "true"
+    for rule in rules:
+        if rule.quartiles:
+            found = _quartiles_sql(f"if({alive}, {rule.column}, NULL)", approximate)
+            rows = rows.selectExpr(
+                *kept, f"{alive} AS alive", f"{found} OVER (PARTITION BY {GROUP}) AS found"
+            ).selectExpr(*kept, "alive", *_unpacked(rule))
+            kept, alive = [*kept, *rule.quartiles], "alive"
+        alive += f" AND {rule.within(rule.bounds)}"
+    firsts = [F.expr(f"first({name}) AS {name}") for rule in rules for name in rule.quartiles]
+    districts = rows.groupBy(GROUP).agg(F.expr("count(*) AS district_rows"), *firsts)
+    return districts.where(f"district_rows >= {MIN_GROUP_ROWS}")
 
 
-def _fit_step_by_step(
-    rows: DataFrame, sizes: DataFrame, rules: Sequence[FenceRule], approximate: bool
-) -> Lookup:
-    fences = Lookup.of(sizes)
-    for step, rule in enumerate(rules):
-        table = fences.table
-        if not rule.fixed:
-            survivors = fences.join(rows, [GROUP]).where(_survives(rules[:step]))
-            table = table.join(_group_quartiles(survivors, rule.column, approximate), GROUP, "left")
-        fences = Lookup.of(rule.with_fence(table))
-    return fences
+def _quartiles_step_by_step(
+    rows: DataFrame, districts: DataFrame, rules: Sequence[FenceRule], approximate: bool
+) -> DataFrame:
+    alive = "true"
+    for rule in rules:
+        if rule.quartiles:
+            known = Lookup.of(districts)
+            found = _group_quartiles(known.join(rows, [GROUP]).where(alive), rule, approximate)
+            districts = known.table.join(found, GROUP, "left")
+        alive += f" AND {rule.within(rule.bounds)}"
+    return districts
 
 
-def _group_quartiles(rows: DataFrame, column: str, approximate: bool) -> DataFrame:
+def _group_quartiles(rows: DataFrame, rule: FenceRule, approximate: bool) -> DataFrame:
     if approximate:
-        sketch = F.expr(_quartiles_sql(column, approximate)).alias("quartiles")
-        return _unpacked(rows.groupBy(GROUP).agg(sketch))
-    counts = checkpointed(rows.groupBy(GROUP, column).count())
-    return exact_quantiles(counts, [GROUP], column, {"q1": 0.25, "q3": 0.75}, weight="count")
+        sketch = F.expr(f"{_quartiles_sql(rule.column, approximate)} AS found")
+        return rows.groupBy(GROUP).agg(sketch).selectExpr(GROUP, *_unpacked(rule))
+    counts = checkpointed(rows.groupBy(GROUP, rule.column).count())
+    shares = dict(zip(rule.quartiles, (0.25, 0.75)))
+    return exact_quantiles(counts, [GROUP], rule.column, shares, weight="count")

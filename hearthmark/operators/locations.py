@@ -54,8 +54,8 @@ def _names() -> Column:
     return F.array(strip(province), strip(district), strip(neighborhood))
 
 
-def with_places(raw: DataFrame) -> DataFrame:
-    """Add ``location_format`` and the three place names, in the case they were written in.
+def with_places(raw: DataFrame, lower_case: bool = True) -> DataFrame:
+    """Add ``location_format``, the three place names and the ``written_district`` in its own case.
 
     A location divides its names by slashes, line breaks or dashes. The names are all null unless
     all three can be read.
@@ -71,20 +71,16 @@ def with_places(raw: DataFrame) -> DataFrame:
         F.split(LOCATION, "-"),
     )
     complete = "_names[0] <> '' AND _names[1] <> '' AND _names[2] <> ''"
-    places = {
+    written = {
         name: F.expr(f"if({complete}, _names[{index}], NULL)")
         for index, name in enumerate(PLACE_COLUMNS)
     }
+    places = {name: F.lower(text) if lower_case else text for name, text in written.items()}
     return (
         raw.withColumn("location_format", location_format)
         .withColumn("_pieces", pieces)
         # Filters are not pushed through a generator, so later ones don't repeat the parsing.
         .withColumn("_names", F.explode(F.array(_names())))
-        .withColumns(places)
+        .withColumns(places | {"written_district": written["district"]})
         .drop("_pieces", "_names")
     )
-
-
-def lower_places(rows: DataFrame) -> DataFrame:
-    """Put the three place names in lower case."""
-    return rows.withColumns({name: F.lower(name) for name in PLACE_COLUMNS})

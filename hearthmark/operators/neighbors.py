@@ -28,7 +28,7 @@ from hearthmark.operators.cells import (
     matrix,
     neighbor_column,
 )
-from hearthmark.operators.joins import Lookup, sized
+from hearthmark.operators.joins import Lookup
 from hearthmark.operators.ranking import number_rows
 from hearthmark.session import task_rows
 from hearthmark.sources.scratch import checkpointed, measured
@@ -83,26 +83,31 @@ def neighbor_graph(
         max(spark.sparkContext.defaultParallelism, point_count // task_rows(spark)),
     )
 
-    copy_no = F.expr("row_number() OVER (PARTITION BY point ORDER BY id)")
-    early_copies = points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
-    placed, counts = measured(_with_cell(early_copies, tree), points="count(*)")
+    # The hash gives the sort a cheap first key, and the rank limit applies before the shuffle.
+    copy_no = F.expr("row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY id)")
+    early_copies = points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no")
+    placed = checkpointed(_with_cell(early_copies, tree))
     cell_map = _map_cells(placed, tree, len(columns) + bool(within))
 
-    at_home, traffic = measured(
+    at_home, found = measured(
         _search_at_home(placed, cell_map, k, slack, partitions),
+        points="count(*)",
         visits="coalesce(sum(size(visits)), 0)",
     )
     searched = at_home.where("size(visits) = 0").select("id", "neighbors")
-    if traffic["visits"]:
+    if found["visits"]:
         travellers = at_home.where("size(visits) > 0")
-        offers = _search_abroad(placed, travellers, k, len(tree.leaves), partitions)
-        merged = _merge(travellers.select("id", "neighbors").unionByName(offers), k, partitions)
+        offers = _search_abroad(placed, travellers, found["visits"], k, partitions)
+        merged = _merge(travellers.select("id", "neighbors").unionByName(offers), k)
         searched = searched.unionByName(checkpointed(merged))
 
     surplus = searched.limit(0)
-    if counts["points"] < point_count:
-        surplus = _surplus_copies(points, placed, k)
-    return NeighborGraph(searched, counts["points"], surplus)
+    if found["points"] < point_count:
+        is_last_early_copy = f"reach = 0 AND id > get(neighbors, {k - 1}).id"
+        crowds = at_home.where(is_last_early_copy).selectExpr("point", "id AS last_early", "neighbors")
+        late = Lookup.of(crowds).join(points, ["point"]).where("id > last_early")
+        surplus = late.select("id", "neighbors")
+    return NeighborGraph(searched, found["points"], surplus)
 
 
 def _points(rows: DataFrame, key: str, columns: Sequence[str], within: str | None) -> DataFrame:
@@ -134,7 +139,7 @@ def _with_cell(points: DataFrame, tree: CellTree) -> DataFrame:
             cells = tree.locate(matrix(batch["point"]))
             yield batch.append_column("cell", pa.array(cells, pa.int32()))
 
-    return points.mapInArrow(locate, "id bigint, point array<double>, copy_no int, cell int")
+    return points.mapInArrow(locate, "id bigint, point array<double>, cell int")
 
 
 def _map_cells(placed: DataFrame, tree: CellTree, axes: int) -> CellMap:
@@ -178,7 +183,7 @@ def _search_at_home(
 
 
 def _search_abroad(
-    placed: DataFrame, travellers: DataFrame, k: int, cell_count: int, partitions: int
+    placed: DataFrame, travellers: DataFrame, visit_count: int, k: int, partitions: int
 ) -> DataFrame:
     """Answer the visits. A cell with more visitors than a task may hold is copied into shards."""
 
@@ -191,39 +196,23 @@ def _search_abroad(
         offers = neighbor_column(*cell.nearest(ids, matrix(visitors["point"]), reach))
         return pa.table({"id": ids, "neighbors": offers})
 
-    visits = travellers.select("id", "point", "reach", F.explode("visits").alias("cell"))
-    shard_count = f"int(ceil(count(*) / {task_rows(placed.sparkSession)})) AS shards"
-    shards = sized(visits.groupBy("cell").agg(F.expr(shard_count)), cell_count, row_bytes=16)
-    visitors = visits.join(shards, "cell").selectExpr(
-        "cell", "pmod(hash(id), shards) AS shard", "id", "point", "reach"
-    )
-    members = placed.join(shards, "cell").selectExpr(
-        "cell", "explode(sequence(0, shards - 1)) AS shard", "id", "point"
-    )
-    sides = [
-        side.repartition(partitions, "cell", "shard").groupBy("cell", "shard")
-        for side in (visitors, members)
-    ]
-    offers = sides[0].cogroup(sides[1]).applyInArrow(answer, f"id bigint, {_NEIGHBORS}")
+    visitors = travellers.select("id", "point", "reach", F.explode("visits").alias("cell"))
+    members, venue, limit = placed, ["cell"], task_rows(placed.sparkSession)
+    if visit_count > limit:
+        shards = Lookup.of(visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {limit}) AS shards")))
+        visitors = shards.join(visitors, venue).withColumn("shard", F.expr("pmod(hash(id), shards)"))
+        members = shards.join(members, venue).withColumn(
+            "shard", F.expr("explode(sequence(0, shards - 1))")
+        )
+        venue = ["cell", "shard"]
+    guests, hosts = (side.repartition(partitions, *venue).groupBy(*venue) for side in (visitors, members))
+    offers = guests.cogroup(hosts).applyInArrow(answer, f"id bigint, {_NEIGHBORS}")
     return offers.where("size(neighbors) > 0")
 
 
-def _merge(offers: DataFrame, k: int, partitions: int) -> DataFrame:
+def _merge(offers: DataFrame, k: int) -> DataFrame:
     best = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors")
-    return offers.repartition(partitions, "id").groupBy("id").agg(best)
-
-
-def _surplus_copies(points: DataFrame, placed: DataFrame, k: int) -> DataFrame:
-    full = placed.where(f"copy_no = {k + 1}").selectExpr("point", "id AS last_searched")
-    first_copies = "sort_array(collect_list(struct(0D AS squared_distance, id))) AS neighbors"
-    crowds = (
-        Lookup.of(full)
-        .join(placed.where(f"copy_no <= {k}"), ["point"])
-        .groupBy("point", "last_searched")
-        .agg(F.expr(first_copies))
-    )
-    late = Lookup.of(crowds).join(points, ["point"]).where("id > last_searched")
-    return late.select("id", "neighbors")
+    return offers.repartition("id").groupBy("id").agg(best)
 
 
 def nearest_rows(rows: DataFrame, key: str, columns: Sequence[str], k: int) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hearthmark.functions import parsing
 from hearthmark.operators import conversion
 from hearthmark.operators.dedup import keep_first
-from hearthmark.operators.locations import lower_places, with_places
+from hearthmark.operators.locations import LOCATION, with_places
+from hearthmark.operators.spellings import Spellings
 from hearthmark.plans import cleaning, ingest
 from hearthmark.schema import HOME_COLUMNS, PLACE_COLUMNS, PRICE
 from hearthmark.sources.default_rules import NO_INFORMATION
@@ -115,26 +116,29 @@ def parse_rooms(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad's province, district and neighbourhood, and the format they were written in."""
-    placed = lower_places(with_places(_raw(spark, folder)))
+    raw = _raw(spark, folder)
+    placed = Spellings.of(raw, [LOCATION]).read(raw, LOCATION, with_places)
     return placed.select("row_id", "location_format", *PLACE_COLUMNS)
 
 
 def filter_rare_districts(spark: SparkSession, folder: str) -> DataFrame:
     """The ads from districts with enough ads to learn from."""
-    placed = with_places(_raw(spark, folder))
-    kept = conversion.large_districts(placed).join(placed, ["district"])
-    return lower_places(kept).select("row_id", *PLACE_COLUMNS, "district_rows")
+    raw = _raw(spark, folder)
+    spellings = Spellings.of(raw, [LOCATION])
+    placed = spellings.read(raw, LOCATION, with_places)
+    kept = conversion.large_districts(spellings).join(placed, ["written_district"])
+    return kept.select("row_id", *PLACE_COLUMNS, "district_rows")
 
 
 def quarantine_unreadable_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every scraped cell that no parser can read."""
-    cells = conversion.unreadable_cells(_raw(spark, folder), _rules(spark, folder))
+    cells = conversion.Conversion(_raw(spark, folder), _rules(spark, folder)).unreadable_cells()
     return publish(cells, f"{working_folder(spark, 'cleaning')}/quarantine")
 
 
 def convert_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed listings after all column steps, with duplicates and outliers still in."""
-    return conversion.convert(_raw(spark, folder), _rules(spark, folder))
+    return conversion.Conversion(_raw(spark, folder), _rules(spark, folder)).listings()
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:

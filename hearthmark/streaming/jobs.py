@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.operators import conversion, places, requests
-from hearthmark.operators.conversion import ConversionPolicy
+from hearthmark.operators.conversion import Conversion, ConversionPolicy
 from hearthmark.operators.fences import Fences
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.locations import with_places
@@ -20,20 +20,21 @@ from hearthmark.sources.tables import current_version, publish, read_table
 from hearthmark.streaming.runtime import AppendedTable, read_stream, run_streams
 from hearthmark.streaming.upserts import UpsertedTable
 
-# The size of a district is unknown while its ads are still arriving.
-_AS_THEY_ARRIVE = ConversionPolicy(min_district_rows=None)
-
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(scraped_at) / 86400)))"
 
 
+def _conversion(spark: SparkSession, ads: str, rules: str | None) -> Conversion:
+    raw = read_stream(spark, ads, "raw_listings")
+    return Conversion(raw, ValueRules.read(spark, rules), ConversionPolicy(min_district_rows=None))
+
+
 def convert_arrivals(
     spark: SparkSession, ads: str, output: str, rules: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append arriving ads to ``typed_listings`` and their unreadable cells to ``quarantine``."""
-    raw, known = read_stream(spark, ads, "raw_listings"), ValueRules.read(spark, rules)
-    converted = conversion.convert(raw, known, _AS_THEY_ARRIVE, carry=["scraped_at"])
-    typed = AppendedTable(converted, f"{output}/typed_listings")
-    quarantine = AppendedTable(conversion.unreadable_cells(raw, known), f"{output}/quarantine")
+    arrivals = _conversion(spark, ads, rules)
+    typed = AppendedTable(arrivals.listings(carry=["scraped_at"]), f"{output}/typed_listings")
+    quarantine = AppendedTable(arrivals.unreadable_cells(), f"{output}/quarantine")
     run_streams(spark, typed.writer(), quarantine.writer(), every=every)
     return typed.read()
 
@@ -56,8 +57,7 @@ def screen_arrivals(
         publish(Fences.fit(read_table(spark, listings, TABLE_SCHEMAS["listings"])).lookup.table, frozen)
     fences = Fences(Lookup.of(read_table(spark, frozen)))
 
-    raw = read_stream(spark, ads, "raw_listings")
-    judged = fences.judge(conversion.convert(raw, ValueRules.read(spark, rules), _AS_THEY_ARRIVE))
+    judged = fences.judge(_conversion(spark, ads, rules).listings())
     verdict = "if(has_fences, nvl2(failed_column, 'outlier', 'ok'), 'no_fences') AS verdict"
     verdicts = AppendedTable(
         judged.selectExpr("row_id", "district", verdict, "failed_column"), f"{output}/verdicts"
@@ -73,7 +73,7 @@ def track_scrape_quality(
     raw = read_stream(spark, ads, "raw_listings").where("scraped_at IS NOT NULL")
     blocked = conversion.first_blocked(ValueRules.read(spark, rules)).isNotNull()
     days = (
-        with_places(raw)
+        with_places(raw, lower_case=False)
         .withColumn("blocked", blocked)
         .groupBy(F.expr(f"{_UTC_DAY} AS scrape_day"))
         .agg(
