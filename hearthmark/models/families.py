@@ -72,7 +72,7 @@ LINEAR_FAMILIES = {
 ENSEMBLE_FAMILIES = {
     "random_forest": Family(
         trees.forest,
-        {"trees": 100, "max_depth": 8, "min_leaf_rows": 10},
+        {"trees": 100, "max_depth": 6, "min_leaf_rows": 20},
         {"trees": whole(100, 2000), "max_depth": whole(3, 30), "min_leaf_rows": whole(1, 20)},
     ),
     "gradient_boosting": Family(

@@ -14,11 +14,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EVIDENCE_STEPS = 300
 EVIDENCE_TOLERANCE = 1e-3
 
-_ADMM_CHECKS = 1000
+_ADMM_CHECKS = 250
 _ADMM_STEPS_PER_CHECK = 20
 _ADMM_RELAXATION = 1.7
-# The largest remaining slope of the objective, as a share of the label's spread.
-_ADMM_TOLERANCE = 1e-7
+# A fit is done once the objective's steepest slope, as a share of the label's spread, and its
+# relative change between two checks are both this small.
+_SLOPE_TOLERANCE = 1e-4
+_CHANGE_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ class Moments:
         dead_low, dead_high = np.where(positive[:, None], -np.inf, -l1), l1
         weights, duals, rates = np.zeros_like(l1), np.zeros_like(l1), np.full((len(l1), 1), 0.1)
 
-        active = np.arange(len(l1))
+        active, losses = np.arange(len(l1)), np.full(len(l1), np.inf)
         for _ in range(_ADMM_CHECKS):
             z, dual, rate = weights[active], duals[active], rates[active]
             low, high, curve = dead_low[active], dead_high[active], l2[active]
@@ -143,7 +145,11 @@ class Moments:
 
             pull = target - (z @ vectors * values) @ vectors.T - curve * z
             slope = pull - np.where(z == 0, np.clip(pull, low, high), np.sign(z) * high)
-            active = active[np.abs(slope).max(axis=1) > _ADMM_TOLERANCE * np.sqrt(abs(self.yy))]
+            loss = self.yy / 2 + (high * np.abs(z) - z * (target + pull) / 2).sum(axis=1)
+            steep = np.abs(slope).max(axis=1) > _SLOPE_TOLERANCE * np.sqrt(abs(self.yy))
+            moving = np.abs(losses[active] - loss) > _CHANGE_TOLERANCE * loss + 1e-14 * self.yy
+            losses[active] = loss
+            active = active[steep | moving]
             if len(active) == 0:
                 break
         return weights / spread
