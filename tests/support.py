@@ -1,14 +1,17 @@
 """Helpers that the tests share: where the tables lie, DuckDB, and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthmark.schema import TABLE_SCHEMAS
 from hearthmark.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
@@ -22,6 +25,30 @@ def table_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def read_rows(folder: str | Path, name: str) -> list[dict]:
+    """The rows of a table in a folder."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows with the declared schema of a table; cells that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name]))
+
+
+def write_rows(folder: Path, name: str, rows: list[dict], file_name: str | None = None) -> str:
+    """Write rows of a table into a folder and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{file_name or name}.parquet", row_group_size=300)
+    return str(folder)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
