@@ -23,6 +23,8 @@ _OPTIONS = {
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of split, folds and search"},
     "trials": {"type": int, "default": Effort.tree_trials, "help": "settings to try per family"},
     "max_trees": {"type": int, "help": "largest ensemble to grow (default: no limit)"},
+    "max_depth": {"type": int, "default": Effort.max_depth, "help": "deepest tree to grow"},
+    "large_files": {"action": "store_true", "help": "files are too large for memory and share a header"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -48,9 +50,10 @@ def _train(
     seed: int,
     trials: int,
     max_trees: int | None,
+    max_depth: int,
 ) -> None:
     """Clean a raw table, compare and tune all model families, and save the winner."""
-    effort = Effort(linear_trials=trials, tree_trials=trials, max_trees=max_trees)
+    effort = Effort(linear_trials=trials, tree_trials=trials, max_trees=max_trees, max_depth=max_depth)
     result = training.run_training(spark, scrape, store, rules, seed, effort)
     print(f"Saved {result.model.candidate.family} in {result.folder}: {result.model.performance}")
 
@@ -64,10 +67,10 @@ def _serve(spark: SparkSession, store: str, requests: str, output: str) -> None:
 
 # Each job with the locations that it takes in order, and its options.
 _JOBS: dict[str, tuple[Callable, Sequence[str], Sequence[str]]] = {
-    "ingest": (ingest.run_ingest, ["csv_files", "output"], []),
+    "ingest": (ingest.run_ingest, ["csv_files", "output"], ["large_files"]),
     "clean": (_clean, ["scrape", "output"], ["rules", "lenient", "csv"]),
     "explore": (exploration.run_exploration, ["scrape", "output"], ["rules"]),
-    "train": (_train, ["scrape", "store"], ["rules", "seed", "trials", "max_trees"]),
+    "train": (_train, ["scrape", "store"], ["rules", "seed", "trials", "max_trees", "max_depth"]),
     "serve": (_serve, ["store", "requests", "output"], []),
     "places": (serving.run_place_lookup, ["listings", "output"], []),
     "stream-convert": (jobs.convert_arrivals, ["ads", "output"], ["rules", "every"]),

@@ -6,6 +6,11 @@ All of them merge across partitions, so any selection costs one pass and one sma
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The score that tuning maximises forgives errors up to this share of the price.
+FORGIVEN_SHARE = 0.05
+# Added to the price before dividing by it.
+ZERO_PRICE_GUARD = 1e-10
+
 _ACTUAL = "double(actual_price)"
 _ERROR = f"(predicted_price - {_ACTUAL})"
 _LOG_ERROR = f"(log1p(greatest(predicted_price, 0D)) - log1p(greatest({_ACTUAL}, 0D)))"
@@ -30,11 +35,11 @@ _METRICS = {
     "r2": _r2(),
     "rmse": f"sqrt(avg({_ERROR} * {_ERROR}))",
     "mae": f"avg({ABSOLUTE_ERROR})",
-    "mape": f"100 * avg(abs({_ERROR} / ({_ACTUAL} + 1e-10)))",
+    "mape": f"100 * avg(abs({_ERROR} / ({_ACTUAL} + {ZERO_PRICE_GUARD})))",
     "strict_mape": f"if(bool_or(actual_price = 0), NULL, avg({PERCENTAGE_ERROR}))",
     "rmsle": f"sqrt(avg({_LOG_ERROR} * {_LOG_ERROR}))",
     # Tolerance scores: R2 with errors that a buyer would accept counted as none.
-    "tpr2_5": _r2(_within_share(0.05)),
+    "tpr2_5": _r2(_within_share(FORGIVEN_SHARE)),
     "tpr2_7": _r2(_within_share(0.07)),
     "tpr2_10": _r2(_within_share(0.1)),
     "tr2_100k": _r2(f"{ABSOLUTE_ERROR} <= 100000"),

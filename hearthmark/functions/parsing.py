@@ -58,14 +58,18 @@ def net_area(text: Column | str) -> Column:
     return whole_number(_without_dots(F.regexp_replace(text, f"{_AREA_UNIT}|/", "")))
 
 
+def _digits(text: Column | str) -> Column:
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
 def all_digits(text: Column | str) -> Column:
     """The number formed by all digits of the text; signs are lost and ranges fuse."""
-    return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).try_cast("int")
+    return F.nullif(_digits(text), F.lit("")).try_cast("int")
 
 
 def floor_number(text: Column | str, named_floor: Column) -> Column:
     """The floor that a rule gives for a floor name, else the digits of the text."""
-    return F.when(named_floor.isNull(), all_digits(text)).otherwise(whole_number(named_floor))
+    return whole_number(F.coalesce(named_floor, _digits(text)))
 
 
 def building_age(text: Column | str) -> Column:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.draws import DEFAULT_SEED
@@ -13,29 +13,23 @@ from hearthmark.models.features import FeatureSpace, model_rows
 from hearthmark.operators.sampling import FOLDS, REPEATS, held_out_folds, with_split
 from hearthmark.schema import PRICE
 from hearthmark.session import shared_property, task_rows
-from hearthmark.sources.scratch import checkpointed, measured
+from hearthmark.sources.scratch import checkpointed
 
 # Folds are numbered through all repeats: fold 7 is fold 2 of the second repeat.
 FOLD_COUNT = FOLDS * REPEATS
 
-
-@dataclass(frozen=True)
-class TrainingRows:
-    """The stored train rows: key, price, ``scaled``, ``slots`` and the ``folds`` that hold them out."""
-
-    table: DataFrame
-    count: int
-    # A whole number near the mean price. Sums of squares taken around it lose no precision.
-    price_origin: int
+_IS_TRAIN = "split_name = 'train'"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Prepared model rows with their ``split_name``; only train rows shape the feature space."""
+    """Model rows with their ``split_name``; only train rows shape the feature space."""
 
     key: str
     seed: int
     space: FeatureSpace
+    listings: DataFrame
+    # The same rows as model input: key, price, split, ``scaled``, ``slots`` and ``active_features``.
     rows: DataFrame
 
     @classmethod
@@ -49,51 +43,64 @@ class Dataset:
         return cls._prepare(model_rows(listings).withColumn("split_name", F.lit("train")), key, seed)
 
     @classmethod
-    def _prepare(cls, rows: DataFrame, key: str, seed: int) -> Dataset:
-        space = FeatureSpace.fit(rows.where("split_name = 'train'"))
-        prepared = space.prepare(rows).select(
-            key, PRICE, "split_name", "scaled", "slots", "active_features"
-        )
-        return cls(key, seed, space, prepared)
+    def _prepare(cls, listings: DataFrame, key: str, seed: int) -> Dataset:
+        space = FeatureSpace.fit(listings.where(_IS_TRAIN))
+        rows = space.prepare(listings).select(key, PRICE, "split_name", "scaled", "slots", "active_features")
+        return cls(key, seed, space, listings, rows)
+
+    def stored(self) -> Dataset:
+        """The dataset with its rows computed once, for runs that fit many models."""
+        rows = checkpointed(self.rows.drop("active_features"))
+        return replace(self, listings=rows, rows=rows)
 
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
+    @property
+    def train_count(self) -> int:
+        """The number of train rows."""
+        return self._train_prices.size
+
+    @property
+    def price_origin(self) -> int:
+        """A whole number near the mean price. Sums of squares taken around it lose no precision."""
+        return round(self._train_prices.mean or 0)
+
+    @property
+    def training(self) -> DataFrame:
+        """The train rows, each with the ``folds`` that hold it out."""
+        by_repeat = held_out_folds(self.key, self.seed)
+        folds = F.array(*(repeat * FOLDS + fold for repeat, fold in enumerate(by_repeat)))
+        return self.rows.where(_IS_TRAIN).select(self.key, PRICE, "scaled", "slots", folds.alias("folds"))
+
+    def partitions(self, rows_per_core: int) -> int:
+        """As many partitions as cores can get ``rows_per_core`` train rows, and none too large."""
+        cores = min(self.spark.sparkContext.defaultParallelism, self.train_count // max(rows_per_core, 1))
+        return max(cores, math.ceil(self.train_count / task_rows(self.spark)), 1)
+
+    def spread_training(self) -> DataFrame:
+        """The train rows in a layout that depends on their keys alone, so that resamples repeat."""
+        spread = self.training.repartition(self.partitions(rows_per_core=1_000), self.key)
+        return spread.sortWithinPartitions(self.key)
+
     @shared_property
-    def training(self) -> TrainingRows:
-        """The train rows, stored on first use."""
-        folds = F.transform(
-            held_out_folds(self.key, self.seed), lambda fold, repeat: repeat * FOLDS + fold
-        )
-        table, figures = measured(
-            self.rows.where("split_name = 'train'").select(
-                self.key, PRICE, "scaled", "slots", folds.alias("folds")
-            ),
-            count="count(*)",
-            mean=f"coalesce(avg({PRICE}), 0D)",
-        )
-        return TrainingRows(table, figures["count"], round(figures["mean"]))
-
-    def spread_training(self, rows_per_core: int) -> DataFrame:
-        """The train rows in a repeatable layout, on as many cores as get ``rows_per_core`` each."""
-        count = self.training.count
-        cores = min(self.spark.sparkContext.defaultParallelism, count // rows_per_core)
-        partitions = max(cores, math.ceil(count / task_rows(self.spark)), 1)
-        return self.training.table.repartition(partitions, self.key).sortWithinPartitions(self.key)
-
-    def vectors(self, without_fold: int | None = None) -> DataFrame:
-        """The train rows, or those outside one fold, as MLlib takes them."""
-        rows = self._vectors
-        if without_fold is not None:
-            rows = rows.where(f"NOT array_contains(folds, {without_fold})")
-        return rows.selectExpr("features", f"double({PRICE}) AS label")
-
-    def held_out(self, fold: int) -> DataFrame:
-        """The prepared train rows of one fold."""
-        return self._vectors.where(f"array_contains(folds, {fold})")
+    def vectors(self) -> DataFrame:
+        """The stored train rows with all their ``features`` in one sparse MLlib vector."""
+        return checkpointed(self.space.with_vector(self.spread_training()))
 
     @shared_property
-    def _vectors(self) -> DataFrame:
-        return checkpointed(self.space.with_vector(self.spread_training(rows_per_core=5_000)))
+    def _train_prices(self) -> Row:
+        figures = F.count("*").alias("size"), F.avg(PRICE).alias("mean")
+        return self.listings.where(_IS_TRAIN).agg(*figures).first()
+
+
+def outside_fold(rows: DataFrame, fold: int | None) -> DataFrame:
+    """The train rows that a fit for one fold may learn from; without a fold, all of them."""
+    return rows if fold is None else rows.where(f"NOT array_contains(folds, {fold})")
+
+
+def inside_fold(rows: DataFrame, fold: int) -> DataFrame:
+    """The train rows that one fold holds out."""
+    return rows.where(f"array_contains(folds, {fold})")

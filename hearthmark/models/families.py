@@ -164,8 +164,11 @@ class Candidate:
         """What is to be fitted."""
         return FAMILIES[self.family].build(**self.settings)
 
-    def with_at_most(self, max_trees: int | None) -> Candidate:
-        """This candidate with its ensemble, if it is one, no larger than ``max_trees``."""
-        if max_trees is None or self.settings.get("trees", 0) <= max_trees:
-            return self
-        return Candidate(self.family, {**self.settings, "trees": max_trees})
+    def with_at_most(self, **limits: int | None) -> Candidate:
+        """This candidate with the named settings, where it has them, no higher than their limits."""
+        lowered = {
+            name: min(self.settings[name], limit)
+            for name, limit in limits.items()
+            if limit is not None and name in self.settings
+        }
+        return Candidate(self.family, {**self.settings, **lowered})

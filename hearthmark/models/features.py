@@ -83,22 +83,28 @@ class Encoder:
         """Number the levels of ``rows`` in code-point order, column after column."""
         counts = value_counts(rows, CATEGORY_FEATURES)
         levels = number_rows(counts, ["field_name"], ["value"], "level_no", start=0, kind="int")
-        blocks = _blocks(levels)
-        offsets = " ".join(f"WHEN '{name}' THEN {block.start - 1}" for name, block in blocks.items())
-        dictionary = levels.selectExpr(
+        return cls.from_table(levels.withColumnsRenamed({"value": "level", "count": "listing_count"}))
+
+    @classmethod
+    def from_table(cls, levels: DataFrame) -> Encoder:
+        """The encoder of numbered levels, such as those of a saved dictionary."""
+        named = levels.selectExpr(
             "field_name",
-            "value AS level",
+            "level",
             "level_no",
-            "count AS listing_count",
-            "if(level_no > 0, field_name || '_' || value, NULL) AS feature",
-            f"if(level_no > 0, level_no + CASE field_name {offsets} END, NULL) AS feature_no",
+            "listing_count",
+            "if(level_no > 0, field_name || '_' || level, NULL) AS feature",
         )
-        return cls(Lookup.of(dictionary), blocks)
+        widths = {name: f"count_if(field_name = '{name}' AND level_no > 0)" for name in CATEGORY_FEATURES}
+        dictionary = Lookup.of(named, **widths)
 
-    @classmethod
-    def from_table(cls, dictionary: DataFrame) -> Encoder:
-        """The encoder of a stored dictionary."""
-        return cls(Lookup.of(dictionary), _blocks(dictionary))
+        blocks, start = {}, len(NUMERIC_FEATURES)
+        for name in CATEGORY_FEATURES:
+            blocks[name] = range(start, start + dictionary.figures[name])
+            start = blocks[name].stop
+        offsets = " ".join(f"WHEN '{name}' THEN {block.start - 1}" for name, block in blocks.items())
+        feature_no = F.expr(f"if(level_no > 0, level_no + CASE field_name {offsets} END, NULL)")
+        return cls(dictionary.select("*", feature_no.alias("feature_no")), blocks)
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add ``slots`` and ``active_features``; nulls, base levels and unseen levels set none."""
@@ -119,15 +125,6 @@ class Encoder:
         )
 
 
-def _blocks(levels: DataFrame) -> dict[str, range]:
-    widths = dict(levels.groupBy("field_name").agg(F.max("level_no")).collect())
-    blocks, start = {}, len(NUMERIC_FEATURES)
-    for name in CATEGORY_FEATURES:
-        blocks[name] = range(start, start + widths.get(name, 0))
-        start = blocks[name].stop
-    return blocks
-
-
 @dataclass(frozen=True)
 class FeatureSpace:
     """A scaler and an encoder learned from the same rows, to be applied to any others."""

@@ -2,33 +2,40 @@
 
 Every linear fit depends on the rows only through the sums of products of their features and price.
 One aggregation yields these sums for all folds, and any number of penalties is then solved without
-another pass. Feature spaces too wide for that are fitted by MLlib's iterative solver instead.
+another pass. There are a few dozen sums per feature. Should even these be too many to hold, MLlib's
+iterative solver takes over, at one pass per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.arrays import double_array
-from hearthmark.models.dataset import FOLD_COUNT, Dataset
+from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
 from hearthmark.models.features import FeatureSpace
+from hearthmark.models.fold_scores import score_folds
 from hearthmark.models.solvers import Moments, Objective, solve
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.sampling import FOLDS
 from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, PRICE
-from hearthmark.session import dense_features, shared_property
-from hearthmark.sources.scratch import checkpointed
+from hearthmark.session import broadcast_bytes, dense_features, shared_property
+from hearthmark.sources.scratch import checkpointed, measured
 from hearthmark.sources.tables import small_table
 
 _WEIGHTS = "weights array<double>, intercept double"
+# Fits that are only scored need less precision than those whose weights are kept.
+_FOLD_TOLERANCE = 1e-5
+_PREDICTIONS_PER_CORE = 1_000_000
 
 
 def _predicted_price() -> Column:
@@ -40,31 +47,30 @@ def _predicted_price() -> Column:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one effect per feature, in lira per unit of the feature."""
+    """An intercept and one weight per feature, in lira per unit of the feature."""
 
     space: FeatureSpace
-    effects: np.ndarray
+    weights: np.ndarray
     intercept: float
 
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``predicted_price``."""
-        terms = {"weights": double_array(self.effects), "intercept": F.lit(self.intercept)}
+        terms = {"weights": double_array(self.weights), "intercept": F.lit(self.intercept)}
         return prepared.withColumns(terms).select(*prepared.columns, _predicted_price())
 
+    def effects(self) -> DataFrame:
+        """The features, each with its weight as ``effect``."""
+        return self.space.features().withColumn("effect", F.get(double_array(self.weights), "feature_no"))
+
     def coefficients(self) -> DataFrame:
         """One row per feature with its ``coefficient``, plus the row ``intercept``."""
-        features = self.space.features()
-        intercept = small_table(
-            features.sparkSession,
-            [{"feature": "intercept", "coefficient": self.intercept}],
-            "feature string, coefficient double",
-        )
-        coefficient = F.get(double_array(self.effects), "feature_no").alias("coefficient")
-        return features.select("feature", coefficient).unionByName(intercept)
+        features = self.effects().selectExpr("feature", "effect AS coefficient")
+        intercept = {"feature": "intercept", "coefficient": self.intercept}
+        return features.union(small_table(features.sparkSession, [intercept], features.schema.toDDL()))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the weights to a new folder."""
-        record = {"weights": self.effects, "intercept": self.intercept}
+        record = {"weights": self.weights, "intercept": self.intercept}
         small_table(spark, [record], _WEIGHTS).write.parquet(location)
 
     @classmethod
@@ -110,70 +116,94 @@ class LinearTrainer:
 
     def __init__(self, data: Dataset):
         self.data = data
+        self._is_dense = data.space.size <= dense_features(data.spark)
 
     @property
-    def is_dense(self) -> bool:
-        """Whether a square matrix over all features is small enough to be solved directly."""
-        return self.data.space.size <= dense_features(self.data.spark)
+    def has_moments(self) -> bool:
+        """Whether the sums of products take no more room than the largest square matrix allowed."""
+        return self._is_dense or self._stored_sums[1]["sums"] <= dense_features(self.data.spark) ** 2
 
     @shared_property
     def moments(self) -> Moments:
         """The moments of all train rows."""
-        size, training = self.data.space.size, self.data.training
-        if not self.is_dense:
-            raise ValueError(f"{size} features are too many for a fit that needs their moments")
-        sums = _product_sums(training.table, size, training.price_origin, []).toArrow()
-        return Moments.from_sums(size, *(part.to_numpy() for part in sums), training.price_origin)
-
-    def fit(self, objective: Objective, without_fold: int | None = None) -> LinearModel:
-        """Fit on all train rows, or on those outside one fold."""
-        if self.data.training.count == 0:
+        if not self.has_moments:
+            raise ValueError(f"{self.data.space.size} features are too many for this kind of fit")
+        sums = self._sums(self.data.training) if self._is_dense else self._stored_sums[0]
+        return Moments.from_sums(sums.toArrow(), self.data.space.size, self.data.price_origin, self._is_dense)
+
+    def fit(self, objective: Objective) -> LinearModel:
+        """Fit on all train rows."""
+        if self.data.train_count == 0:
             raise ValueError("There are no rows to learn from")
-        if self.is_dense and without_fold is None:
-            *weights, intercept = solve(self.moments, [objective])[0]
-            return LinearModel(self.data.space, np.array(weights), float(intercept))
-        return self._fit_iteratively(objective, without_fold)
-
-    def held_out(self, objectives: Sequence[Objective]) -> DataFrame:
-        """Each train row once per repeat and objective, predicted without the row's ``fold``.
-
-        ``candidate`` is the objective's position. Where the other folds are empty, it and the
-        prediction are null.
+        if not self.has_moments:
+            return self._fit_iteratively(objective, without_fold=None)
+        [weights], [intercept] = solve(self.moments, [objective])
+        return LinearModel(self.data.space, weights, float(intercept))
+
+    def predict_fold(self, objective: Objective, fold: int) -> DataFrame:
+        """The rows of one fold, predicted by an iterative fit on the others."""
+        return self._fit_iteratively(objective, fold).predict(inside_fold(self.data.training, fold))
+
+    def held_out(self, objective: Objective) -> DataFrame:
+        """Each train row once per repeat, predicted without its ``fold``; null if the others are empty."""
+        kept = (self.data.key, PRICE, "fold")
+        if not self.has_moments:
+            folds = [
+                self.predict_fold(objective, fold).withColumn("fold", F.lit(fold))
+                for fold in range(FOLD_COUNT)
+            ]
+            return reduce(DataFrame.unionByName, folds).select(*kept, "predicted_price")
+        rows = self.data.training.withColumn("fold", F.explode("folds"))
+        paired = Lookup.of(self._fold_weights([objective])).join(rows, ["fold"], "left")
+        return paired.select(*kept, _predicted_price())
+
+    def fold_metrics(self, objectives: Sequence[Objective]) -> Iterator[tuple[int, Row]]:
+        """The position of each objective with its metrics on each ``fold`` that could be scored.
+
+        One pass over the rows serves as many objectives as their weights fit a broadcast.
         """
-        rows = self.data.spread_training(rows_per_core=max(500_000 // len(objectives), 1))
-        folded = rows.withColumn("fold", F.explode("folds"))
-        return (
-            Lookup.of(self._fold_weights(objectives))
-            .join(folded, ["fold"], "left")
-            .select(self.data.key, PRICE, "fold", "candidate", _predicted_price())
-        )
+        bytes_each = 8 * FOLD_COUNT * (self.data.space.size + 2)
+        per_pass = max(broadcast_bytes(self.data.spark) // bytes_each, 1)
+        for first in range(0, len(objectives), per_pass):
+            some = objectives[first : first + per_pass]
+            fits, models = self._fold_weights(some).toArrow(), {}
+            for fold in fits["fold"].unique():
+                own = fits.filter(pc.equal(fits["fold"], fold)).sort_by("candidate")
+                models[fold.as_py()] = np.stack(own["weights"].to_numpy()), own["intercept"].to_numpy()
+            partitions = self.data.partitions(_PREDICTIONS_PER_CORE // len(some))
+            for row in score_folds(self.data.training.repartition(partitions), models).collect():
+                yield first + row.candidate, row
+
+    def _sums(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        return _product_sums(rows, self.data.space.size, self.data.price_origin, keys)
+
+    @shared_property
+    def _stored_sums(self) -> tuple[DataFrame, dict[str, int]]:
+        return measured(self._sums(self.data.training), sums="count(*)")
 
     @shared_property
     def _fold_sums(self) -> DataFrame:
         """For each fold, the product sums of the other folds of its repeat."""
-        training = self.data.training
-        rows = training.table.withColumn("own", F.explode("folds"))
         first = f"own - own % {FOLDS}"
         others = F.expr(f"explode(array_remove(sequence({first}, {first} + {FOLDS - 1}), own))")
         return checkpointed(
-            _product_sums(rows, self.data.space.size, training.price_origin, ["own"])
+            self._sums(self.data.training.withColumn("own", F.explode("folds")), ["own"])
             .withColumn("fold", others)
             .groupBy("fold", "row_no", "column_no")
             .agg(F.sum("total").alias("total"))
         )
 
     def _fold_weights(self, objectives: Sequence[Objective]) -> DataFrame:
-        size, origin = self.data.space.size, self.data.training.price_origin
+        shape = self.data.space.size, self.data.price_origin, self._is_dense
 
         def solve_fold(sums: pa.Table) -> pa.Table:
-            entries = (sums[name].to_numpy() for name in ("row_no", "column_no", "total"))
-            fits = solve(Moments.from_sums(size, *entries, origin), objectives)
+            weights, intercepts = solve(Moments.from_sums(sums, *shape), objectives, _FOLD_TOLERANCE)
             return pa.table(
                 {
-                    "fold": pa.repeat(sums["fold"][0], len(fits)),
-                    "candidate": np.arange(len(fits), dtype=np.int32),
-                    "weights": list(fits[:, :-1]),
-                    "intercept": fits[:, -1],
+                    "fold": pa.repeat(sums["fold"][0], len(weights)),
+                    "candidate": np.arange(len(weights), dtype=np.int32),
+                    "weights": list(weights),
+                    "intercept": intercepts,
                 }
             )
 
@@ -182,12 +212,13 @@ class LinearTrainer:
 
     def _fit_iteratively(self, objective: Objective, without_fold: int | None) -> LinearModel:
         if objective.positive or objective.priors:
-            raise ValueError(f"{self.data.space.size} features are too many for this objective")
-        rows = self.data.vectors(without_fold)
-        count, spread = rows.agg(F.count("*"), F.stddev_samp("label")).first()
+            raise ValueError(f"{self.data.space.size} features are too many for this kind of fit")
+        rows = outside_fold(self.data.vectors, without_fold)
+        count, spread = rows.agg(F.count("*"), F.stddev_samp(PRICE)).first()
         # MLlib divides the squared penalty by the label's deviation; this undoes it.
         strength = objective.l1 + (objective.l2 + objective.ridge / count) * spread
         fitted = LinearRegression(
+            labelCol=PRICE,
             solver="l-bfgs",
             standardization=False,
             fitIntercept=objective.intercept,

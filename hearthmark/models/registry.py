@@ -12,8 +12,6 @@ from hearthmark.models.store import FOLDER_PREFIX, REQUIRED_ARTIFACTS, UnusableM
 from hearthmark.operators.joins import Lookup
 from hearthmark.schema import CATEGORY_FEATURES, REQUEST_NUMBERS
 
-_NAMED_GAPS = 100
-
 
 def _texts(values: Sequence[str]) -> Column:
     return F.array(*map(F.lit, values))
@@ -66,7 +64,7 @@ class RegisteredModel:
     # Effect, center and spread of each numeric feature that requests supply.
     numbers: Mapping[str, tuple[float, float, float]]
     levels: Lookup
-    unsupplied_features: Sequence[str]
+    unsupplied_features: DataFrame
 
     @classmethod
     def newest(cls, models: DataFrame, features: DataFrame) -> RegisteredModel:
@@ -88,13 +86,12 @@ class RegisteredModel:
             F.collect_list(F.when(is_supplied, F.struct(*numeric.columns))),
             F.sum(F.when(~is_supplied, F.expr("effect * -center / spread"))),
         ).first()
-        gaps = numeric.where(~is_supplied).orderBy("feature").take(_NAMED_GAPS)
         return cls(
             folder.model_id,
             folder.intercept + (at_zero or 0.0),
             {name: tuple(terms) for name, *terms in supplied},
             Lookup.of(own.where("center IS NULL").select("feature", "effect")),
-            [row.feature for row in gaps],
+            numeric.where(~is_supplied).select("feature"),
         )
 
     def price(self, rows: DataFrame) -> DataFrame:

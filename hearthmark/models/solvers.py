@@ -2,10 +2,11 @@
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive these helpers with their closure, so executors need no copy of the package.
@@ -13,14 +14,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVIDENCE_STEPS = 300
 EVIDENCE_TOLERANCE = 1e-3
+# A descent ends once the objective's steepest slope is this share of the label's spread.
+SLOPE_TOLERANCE = 1e-7
 
-_ADMM_CHECKS = 250
-_ADMM_STEPS_PER_CHECK = 20
-_ADMM_RELAXATION = 1.7
-# A fit is done once the objective's steepest slope, as a share of the label's spread, and its
-# relative change between two checks are both this small.
-_SLOPE_TOLERANCE = 1e-4
-_CHANGE_TOLERANCE = 1e-8
+_DESCENT_STEPS = 20_000
+_TRACE_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -55,124 +53,163 @@ class Moments:
     count: float
     mean_x: np.ndarray
     mean_y: float
-    xx: np.ndarray
+    # Row, column and value of the features' mean products about zero; most of them are absent.
+    products: tuple[np.ndarray, np.ndarray, np.ndarray]
     xy: np.ndarray
     yy: float
+    # Whether a square matrix over all features may be formed, which allows closed-form fits.
+    dense: bool
 
     @classmethod
-    def from_sums(
-        cls, size: int, row: np.ndarray, column: np.ndarray, total: np.ndarray, label_origin: float
-    ) -> "Moments":
+    def from_sums(cls, sums: pa.Table, size: int, label_origin: float, dense: bool) -> "Moments":
         """From the upper triangle of the summed products of (features, label - origin, 1)."""
-        sums = np.zeros((size + 2, size + 2))
-        sums[row, column] = sums[column, row] = total
-        count = sums[-1, -1]
-        means = sums[-1, :-1] / count
-        central = sums[:-1, :-1] / count - np.outer(means, means)
-        xx, xy, yy = central[:-1, :-1], central[-1, :-1], central[-1, -1]
-        return cls(count, means[:-1], means[-1] + label_origin, xx, xy, yy)
+        row, column, total = (sums[name].to_numpy() for name in ("row_no", "column_no", "total"))
+        count = total[row == size + 1].item()
+        with_label, means = (
+            np.bincount(row[column == term], total[column == term] / count, size + 2)[:-1]
+            for term in (size, size + 1)
+        )
+        covariances = with_label - means * means[-1]
+        upper, lower = column < size, (column < size) & (row < column)
+        products = (
+            np.append(row[upper], column[lower]),
+            np.append(column[upper], row[lower]),
+            np.append(total[upper], total[lower]) / count,
+        )
+        mean_y = means[-1] + label_origin
+        return cls(count, means[:-1], mean_y, products, covariances[:-1], covariances[-1], dense)
 
     def about_zero(self) -> "Moments":
         """The moments for a model without an intercept."""
-        xx = self.xx + np.outer(self.mean_x, self.mean_x)
         xy, yy = self.xy + self.mean_x * self.mean_y, self.yy + self.mean_y**2
-        return Moments(self.count, np.zeros_like(self.mean_x), 0.0, xx, xy, yy)
-
-    @cached_property
-    def _spectrum(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Eigenvalues, eigenvectors and the label's loadings, for the directions the data span."""
-        values, vectors = np.linalg.eigh(self.xx)
-        # Rank is judged on equally scaled features, where a rare level weighs as much as any other.
-        spanned = slice(len(values) - np.count_nonzero(self._unit_spectrum[1]), None)
-        return np.abs(values[spanned]), vectors[:, spanned], self.xy @ vectors[:, spanned]
-
-    @cached_property
-    def _unit_spectrum(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each feature's spread, and the eigenvalues and eigenvectors once all have spread 1."""
-        spread = np.sqrt(np.where(np.diag(self.xx) > 0, np.diag(self.xx), 1))
-        values, vectors = np.linalg.eigh(self.xx / np.outer(spread, spread))
-        return spread, np.where(values > 1e-10, values, 0), vectors
-
-    def ridge(self, penalty: float) -> np.ndarray:
-        """The closed-form weights; without a penalty, the shortest of the equally good ones."""
-        values, vectors, loadings = self._spectrum
-        return vectors @ (loadings / (values + penalty))
+        return replace(self, mean_x=np.zeros_like(self.mean_x), mean_y=0.0, xy=xy, yy=yy)
+
+    def weights(self, objectives: Sequence[Objective], tolerance: float) -> np.ndarray:
+        """One row of weights per objective: in closed form where there is one, else by descent."""
+        l1 = np.array([objective.l1 for objective in objectives])
+        l2 = np.array([self._squared_penalty(objective) for objective in objectives])
+        positive = np.array([objective.positive for objective in objectives])
+        fits = self._ridge(l2[:, None]) if self.dense else np.zeros((len(l1), len(self.xy)))
+        rest = (l1 > 0) | positive | (not self.dense)
+        if rest.any():
+            penalties = (l1[rest, None], l2[rest, None], positive[rest, None])
+            fits[rest] = self._descend(fits[rest], self.xy, *penalties, tolerance)
+        return fits
 
     def evidence(self, priors: Priors) -> tuple[float, float]:
         """Noise and weight precision by MacKay's fixed-point updates; NaN for a constant label."""
         if self.yy <= 0:
             return np.nan, np.nan
-        values, vectors, loadings = self._spectrum
         noise, weight, previous = 1 / self.yy, 1.0, np.inf
         for _ in range(EVIDENCE_STEPS):
-            shrunk = values + weight / noise / self.count
-            rotated = loadings / shrunk
-            used = (values / shrunk).sum()
-            errors = self.count * max(self.yy - rotated @ (2 * loadings - values * rotated), 0)
-            weight = (used + 2 * priors.weight_shape) / (rotated @ rotated + 2 * priors.weight_rate)
+            penalty = weight / noise / self.count
+            fit, used = self._ridge_and_its_freedom(penalty)
+            errors = self.count * max(self.yy - fit @ self.xy - penalty * (fit @ fit), 0)
+            weight = (used + 2 * priors.weight_shape) / (fit @ fit + 2 * priors.weight_rate)
             noise = (self.count - used + 2 * priors.noise_shape) / (errors + 2 * priors.noise_rate)
-            current = vectors @ rotated
-            if np.abs(current - previous).sum() < EVIDENCE_TOLERANCE:
+            # Weights from a descent never come quite to rest, so there the penalty decides.
+            at_rest = not self.dense and np.isclose(weight / noise / self.count, penalty, 1e-3, 0)
+            if at_rest or np.abs(fit - previous).sum() < EVIDENCE_TOLERANCE:
                 break
-            previous = current
+            previous = fit
         return float(noise), float(weight)
 
-    def constrained(self, l1: np.ndarray, l2: np.ndarray, positive: np.ndarray) -> np.ndarray:
-        """One row of weights per setting, by ADMM (Boyd et al., 2011).
+    def _squared_penalty(self, objective: Objective) -> float:
+        noise, weight = self.evidence(objective.priors) if objective.priors else (1.0, 0.0)
+        return objective.l2 + (objective.ridge + weight / noise) / self.count
 
-        All settings advance together and share one eigendecomposition, and linearly dependent
-        features do no harm.
+    @cached_property
+    def _xx(self) -> np.ndarray:
+        row, column, value = self.products
+        matrix = -np.outer(self.mean_x, self.mean_x)
+        matrix[row, column] += value
+        return matrix
+
+    def _times_xx(self, vectors: np.ndarray) -> np.ndarray:
+        if self.dense and len(vectors) > 1:
+            return vectors @ self._xx
+        row, column, value = self.products
+        about_zero = [np.bincount(row, value * vector[column], len(vector)) for vector in vectors]
+        return about_zero - np.outer(vectors @ self.mean_x, self.mean_x)
+
+    @cached_property
+    def _spectrum(self) -> tuple[np.ndarray, np.ndarray]:
+        """Eigenvalues and eigenvectors of the directions that the data span."""
+        values, vectors = np.linalg.eigh(self._xx)
+        spanned = values > 1e-13 * max(values[-1], 1)
+        return values[spanned], vectors[:, spanned]
+
+    def _ridge(self, penalty: float | np.ndarray) -> np.ndarray:
+        """The closed-form weights; without a penalty, the shortest of the equally good ones."""
+        values, vectors = self._spectrum
+        return (self.xy @ vectors / (values + penalty)) @ vectors.T
+
+    def _ridge_and_its_freedom(self, penalty: float) -> tuple[np.ndarray, float]:
+        """Ridge weights and their effective number, which random probes estimate if not ``dense``."""
+        if self.dense:
+            values, _ = self._spectrum
+            return self._ridge(penalty), (values / (values + penalty)).sum()
+        probes = np.random.default_rng(0).choice([-1.0, 1.0], (_TRACE_PROBES, len(self.xy)))
+        probes *= np.sqrt(self.yy)
+        targets = np.vstack([self.xy, self._times_xx(probes)])
+        fits = self._descend(np.zeros_like(targets), targets, 0.0, penalty, False, SLOPE_TOLERANCE)
+        return fits[0], (fits[1:] * probes).sum() / _TRACE_PROBES / self.yy
+
+    @cached_property
+    def _curvatures(self) -> np.ndarray:
+        """Per feature a bound on the objective's curvature that holds for all of them together."""
+        row, column, value = self.products
+        variances = np.bincount(row, value * (row == column), len(self.xy)) - self.mean_x**2
+        variances[variances <= 0] = 1
+        direction, growth = np.random.default_rng(0).normal(size=(1, len(variances))), 1.0
+        for _ in range(100):
+            direction = self._times_xx(direction / growth) / variances
+            growth = max(np.abs(direction).max(), 1)
+        return 1.2 * growth * variances
+
+    def _descend(
+        self,
+        start: np.ndarray,
+        targets: np.ndarray,
+        l1: np.ndarray | float,
+        l2: np.ndarray | float,
+        positive: np.ndarray | bool,
+        tolerance: float,
+    ) -> np.ndarray:
+        """Accelerated proximal gradient descent with restarts (O'Donoghue and Candes, 2015).
+
+        Each row of ``start`` is one fit. All advance together, and each leaves once it is done.
         """
-        spread, values, vectors = self._unit_spectrum
-        target = self.xy / spread
-        l1, l2 = l1[:, None] / spread, l2[:, None] / spread**2
-        # A weight stays at zero while the pull on it lies between these two.
-        dead_low, dead_high = np.where(positive[:, None], -np.inf, -l1), l1
-        weights, duals, rates = np.zeros_like(l1), np.zeros_like(l1), np.full((len(l1), 1), 0.1)
-
-        active, losses = np.arange(len(l1)), np.full(len(l1), np.inf)
-        for _ in range(_ADMM_CHECKS):
-            z, dual, rate = weights[active], duals[active], rates[active]
-            low, high, curve = dead_low[active], dead_high[active], l2[active]
-            for _ in range(_ADMM_STEPS_PER_CHECK):
-                x = ((target + rate * z - dual) @ vectors / (values + rate)) @ vectors.T
-                pull = rate * (z + _ADMM_RELAXATION * (x - z)) + dual
-                before, z = z, (pull - np.clip(pull, low, high)) / (rate + curve)
-                dual = pull - rate * z
-            gap, move = np.linalg.norm([x - z, z - before], axis=2, keepdims=True) + 1e-30
-            weights[active], duals[active] = z, dual
-            rates[active] = np.clip(rate * np.clip(np.sqrt(gap / move), 0.5, 2), 1e-6, 1e2)
-
-            pull = target - (z @ vectors * values) @ vectors.T - curve * z
-            slope = pull - np.where(z == 0, np.clip(pull, low, high), np.sign(z) * high)
-            loss = self.yy / 2 + (high * np.abs(z) - z * (target + pull) / 2).sum(axis=1)
-            steep = np.abs(slope).max(axis=1) > _SLOPE_TOLERANCE * np.sqrt(abs(self.yy))
-            moving = np.abs(losses[active] - loss) > _CHANGE_TOLERANCE * loss + 1e-14 * self.yy
-            losses[active] = loss
-            active = active[steep | moving]
-            if len(active) == 0:
+        curvatures = self._curvatures
+        smallest_step = tolerance * np.sqrt(abs(self.yy) / curvatures)
+        # A weight stays at zero while the pull on it lies between ``low`` and ``high``.
+        terms = np.array(np.broadcast_arrays(targets, np.where(positive, -np.inf, -l1), l1, l2, start)[:4])
+        fits, active = start.copy(), np.arange(len(start))
+        current, ahead, run = start, start, np.zeros((len(start), 1))
+        for _ in range(_DESCENT_STEPS):
+            target, low, high, stiffness = terms
+            pull = curvatures * ahead + target - self._times_xx(ahead)
+            moved = (pull - np.clip(pull, low, high)) / (curvatures + stiffness)
+            step, progress = moved - ahead, moved - current
+            run = (run + 1) * ((curvatures * step * progress).sum(axis=1, keepdims=True) > 0)
+            fits[active] = current = moved
+            ahead = moved + run / (run + 3) * progress
+            going = (np.abs(step) > smallest_step).any(axis=1)
+            if not going.any():
                 break
-        return weights / spread
+            if not going.all():
+                active, current, ahead, run = active[going], current[going], ahead[going], run[going]
+                terms = terms[:, going]
+        return fits
 
 
-def solve(moments: Moments, objectives: Sequence[Objective]) -> np.ndarray:
-    """One row per objective: the weights followed by the intercept."""
-    fits = np.empty((len(objectives), len(moments.xy) + 1))
+def solve(
+    moments: Moments, objectives: Sequence[Objective], tolerance: float = SLOPE_TOLERANCE
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, one row per objective, and the intercepts."""
+    weights, intercepts = np.empty((len(objectives), len(moments.xy))), np.empty(len(objectives))
     for intercept, basis in ((True, moments), (False, moments.about_zero())):
-        iterative = {}
-        for index, objective in enumerate(objectives):
-            if objective.intercept != intercept:
-                continue
-            l2 = objective.l2 + objective.ridge / basis.count
-            if objective.priors:
-                noise, weight = basis.evidence(objective.priors)
-                l2 += weight / noise / basis.count
-            if objective.l1 or objective.positive:
-                iterative[index] = (objective.l1, l2, objective.positive)
-            else:
-                fits[index, :-1] = basis.ridge(l2)
-        if iterative:
-            fits[list(iterative), :-1] = basis.constrained(*map(np.array, zip(*iterative.values())))
-    has_intercept = np.array([objective.intercept for objective in objectives])
-    fits[:, -1] = has_intercept * (moments.mean_y - fits[:, :-1] @ moments.mean_x)
-    return fits
+        if own := [index for index, objective in enumerate(objectives) if objective.intercept == intercept]:
+            weights[own] = basis.weights([objectives[index] for index in own], tolerance)
+            intercepts[own] = basis.mean_y - weights[own] @ basis.mean_x
+    return weights, intercepts

@@ -1,4 +1,10 @@
-"""Regression trees, forests and boosted trees, grown by MLlib across the cluster."""
+"""Regression trees, forests and boosted trees, grown by MLlib across the cluster.
+
+MLlib stores and visits every feature of every row, so its cost would grow with the number of
+neighbourhoods. The trees therefore see each category column's 0/1 features as one number: the
+price level of whichever is set. A row is then 13 values wide at any scale, and one split can part
+the dear places from the cheap ones (Breiman et al., 1984, section 9.4).
+"""
 
 from __future__ import annotations
 
@@ -6,17 +12,32 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthmark.models.dataset import Dataset
+from hearthmark.functions.arrays import double_array
+from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
 from hearthmark.models.features import FeatureSpace
+from hearthmark.operators.joins import Lookup
+from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, PRICE
+from hearthmark.session import shared_property
+from hearthmark.sources.scratch import checkpointed
 
 DEFAULT_CUT_POINTS = 63
 
+# A price level is averaged with this many ordinary homes, so that rare levels cannot learn by heart.
+_PRIOR_ROWS = 10
+# Each level of a tree is a Spark job, so a core must get enough work to be worth its task.
+_ROW_VISITS_PER_CORE = 15_000
+_INPUTS = (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
+
 
 def _shared_options(max_depth: int, min_leaf_rows: int, cut_points: int) -> dict:
     return {
+        "labelCol": PRICE,
         "predictionCol": "predicted_price",
         "maxDepth": max_depth,
         "minInstancesPerNode": min_leaf_rows,
@@ -59,33 +80,123 @@ def boosting(
     )
 
 
+def _price_levels(data: Dataset) -> Lookup:
+    """Per ``slot`` its rows and their mean log price: without each fold in turn, and last with all.
+
+    A column in which no feature is set counts as a level of its own, with a negative slot.
+    """
+    ratio = f"log1p(greatest({PRICE}, 0)) - log1p({max(data.price_origin, 0)}D)"
+    by_folds = (
+        data.training.selectExpr("folds", f"{ratio} AS ratio", "posexplode(slots) AS (place, slot)")
+        .groupBy(F.expr("coalesce(slot, -1 - place) AS slot"), "folds")
+        .agg(F.sum("ratio").alias("total"), F.count("*").alias("row_count"))
+    )
+    learned_from = [f"NOT array_contains(folds, {fold})" for fold in range(FOLD_COUNT)] + ["true"]
+    levels = [
+        F.expr(f"sum(if({used}, total, 0)) / (sum(if({used}, row_count, 0)) + {_PRIOR_ROWS})")
+        for used in learned_from
+    ]
+    # Single precision hides the order of summation, so the same rows always give the same trees.
+    by_slot = by_folds.groupBy("slot").agg(
+        F.sum("row_count").alias("row_count"), F.array(*levels).cast("array<float>").alias("levels")
+    )
+    return Lookup.of(by_slot)
+
+
+def _with_levels(prepared: DataFrame, levels: Lookup) -> DataFrame:
+    for place, name in enumerate(CATEGORY_FEATURES):
+        slotted = prepared.withColumn("slot", F.expr(f"coalesce(slots[{place}], {-1 - place})"))
+        prepared = levels.select("slot", F.col("levels").alias(f"_{name}")).join(slotted, ["slot"], "left")
+    return prepared.drop("slot")
+
+
+def _with_features(rows: DataFrame, without_fold: int | None = None) -> DataFrame:
+    choice = FOLD_COUNT if without_fold is None else without_fold
+    levels = ", ".join(f"coalesce(_{name}[{choice}], 0D)" for name in CATEGORY_FEATURES)
+    return rows.withColumn("features", array_to_vector(F.expr(f"scaled || array({levels})")))
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib tree ensemble together with the feature space of its input."""
+    """A fitted MLlib tree ensemble together with what turns prepared rows into its input."""
 
     space: FeatureSpace
+    levels: Lookup
     ensemble: Model
 
-    @classmethod
-    def fit(cls, data: Dataset, estimator: Estimator, without_fold: int | None = None) -> TreeModel:
-        """Fit on all train rows, or on those outside one fold."""
-        return cls(data.space, estimator.setSeed(data.seed).fit(data.vectors(without_fold)))
-
-    @property
-    def effects(self) -> np.ndarray:
-        """Each feature's share of the squared error that the splits removed."""
-        return self.ensemble.featureImportances.toArray()
-
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``predicted_price``."""
-        rows = prepared if "features" in prepared.columns else self.space.with_vector(prepared)
+        rows = _with_features(_with_levels(prepared, self.levels))
         return self.ensemble.transform(rows).select(*prepared.columns, "predicted_price")
 
+    def effects(self) -> DataFrame:
+        """The features, each with its share of the squared error that the splits removed as ``effect``.
+
+        A category column's share is divided among its levels by how much each makes its value vary.
+        """
+        features = self.space.features().withColumn("slot", F.col("feature_no"))
+        variation = f"greatest(row_count * pow(levels[{FOLD_COUNT}], 2), 1e-300)"
+        weighted = self.levels.join(features, ["slot"], "left").withColumn("weight", F.expr(variation))
+        totals = weighted.groupBy("source_column").agg(F.sum("weight").alias("total"))
+        importances = double_array(self.ensemble.featureImportances.toArray())
+        importance = F.map_from_arrays(F.lit(list(_INPUTS)), importances)[F.col("source_column")]
+        effect = (importance * (F.col("weight") / F.col("total"))).alias("effect")
+        shared = Lookup.of_size(totals, len(_INPUTS), row_bytes=64).join(weighted, ["source_column"])
+        return shared.select("feature_no", "feature", "source_column", effect)
+
     def save(self, spark: SparkSession, location: str) -> None:
-        """Write the trees to a new folder, in MLlib's format."""
-        PipelineModel([self.ensemble]).save(location)
+        """Write the trees, in MLlib's format, and the price levels to a new folder."""
+        PipelineModel([self.ensemble]).save(f"{location}/trees")
+        self.levels.table.write.parquet(f"{location}/price_levels")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, space: FeatureSpace) -> TreeModel:
         """The inverse of ``save``."""
-        return cls(space, PipelineModel.load(location).stages[0])
+        levels = Lookup.of(spark.read.parquet(f"{location}/price_levels"))
+        return cls(space, levels, PipelineModel.load(f"{location}/trees").stages[0])
+
+
+class TreeTrainer:
+    """Fits tree models to one dataset; their input is worked out once for all fits and folds."""
+
+    def __init__(self, data: Dataset):
+        self.data = data
+
+    def fit(self, estimator: Estimator) -> TreeModel:
+        """Fit on all train rows."""
+        return TreeModel(self.data.space, self._levels, self._grow(estimator, _with_features(self._rows)))
+
+    def predict_fold(self, estimator: Estimator, fold: int) -> DataFrame:
+        """The rows of one fold, predicted by trees and price levels that were learned without them."""
+        rows = _with_features(self._rows, fold)
+        return self._grow(estimator, outside_fold(rows, fold)).transform(inside_fold(rows, fold))
+
+    def _grow(self, estimator: Estimator, rows: DataFrame) -> Model:
+        side_by_side = estimator.getNumTrees() if isinstance(estimator, RandomForestRegressor) else 1
+        partitions = self.data.partitions(_ROW_VISITS_PER_CORE // side_by_side)
+        return estimator.setSeed(self.data.seed).fit(rows.coalesce(partitions))
+
+    @shared_property
+    def _levels(self) -> Lookup:
+        return _price_levels(self.data)
+
+    @shared_property
+    def _rows(self) -> DataFrame:
+        return checkpointed(_with_levels(self.data.spread_training(), self._levels))
+
+
+def indicator_importances(data: Dataset, estimator: Estimator) -> DataFrame:
+    """Each feature's ``importance`` to trees that split on the 0/1 features themselves.
+
+    This credits every single level exactly, at a cost that grows with the number of levels. Those
+    with too few rows to fill a leaf can never be split on and are left out of the fit.
+    """
+    importances = np.zeros(data.space.size)
+    if data.train_count:
+        fills_leaf = f"level_no > 0 AND listing_count >= {estimator.getMinInstancesPerNode()}"
+        levels = data.space.encoder.dictionary.table.where(fills_leaf).select("feature_no").toArrow()
+        usable = [*range(len(NUMERIC_FEATURES)), *sorted(levels["feature_no"].to_pylist())]
+        rows = VectorSlicer(inputCol="features", outputCol="usable", indices=usable).transform(data.vectors)
+        ensemble = estimator.setSeed(data.seed).setFeaturesCol("usable").fit(rows)
+        importances[usable] = ensemble.featureImportances.toArray()
+    return data.space.features().withColumn("importance", F.get(double_array(importances), "feature_no"))

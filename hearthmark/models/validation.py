@@ -14,7 +14,7 @@ from hearthmark.functions.metrics import metrics
 from hearthmark.models.dataset import FOLD_COUNT, Dataset
 from hearthmark.models.families import Candidate
 from hearthmark.models.linear import LinearModel, LinearTrainer
-from hearthmark.models.trees import TreeModel
+from hearthmark.models.trees import TreeModel, TreeTrainer
 from hearthmark.operators.evaluation import FAILED_FOLD_SCORE
 from hearthmark.schema import PRICE
 from hearthmark.session import map_concurrently
@@ -70,15 +70,13 @@ class Trainer:
 
     def __init__(self, data: Dataset):
         self.data = data
-        self._linear = LinearTrainer(data)
+        self._linear, self._trees = LinearTrainer(data), TreeTrainer(data)
         self._folds: dict[tuple[Candidate, int], FoldResult] = {}
         self._models: dict[Candidate, FittedModel | None] = {}
 
-    def fit(self, candidate: Candidate, without_fold: int | None = None) -> FittedModel:
-        """Fit on all train rows, or on those outside one fold."""
-        if candidate.is_linear:
-            return self._linear.fit(candidate.build(), without_fold)
-        return TreeModel.fit(self.data, candidate.build(), without_fold)
+    def fit(self, candidate: Candidate) -> FittedModel:
+        """Fit on all train rows."""
+        return self._trainer_for(candidate).fit(candidate.build())
 
     def fit_all(self, candidates: Sequence[Candidate]) -> dict[Candidate, FittedModel]:
         """Fit each candidate on all train rows; those that fail are left out."""
@@ -100,7 +98,7 @@ class Trainer:
         """For each candidate, its results on the first ``folds`` folds."""
         wanted = [(each, fold) for each in dict.fromkeys(candidates) for fold in range(folds)]
         linear = [each for each, fold in wanted if each.is_linear and (each, fold) not in self._folds]
-        if linear and self._linear.is_dense:
+        if linear and self._linear.has_moments:
             self._score_linear(list(dict.fromkeys(linear)))
         new = [fit for fit in wanted if fit not in self._folds]
         self._folds.update(zip(new, map_concurrently(self.data.spark, self._score_fold, new)))
@@ -120,19 +118,15 @@ class Trainer:
         ]
         return reduce(DataFrame.unionByName, tables)
 
+    def _trainer_for(self, candidate: Candidate) -> LinearTrainer | TreeTrainer:
+        return self._linear if candidate.is_linear else self._trees
+
     def _score_linear(self, candidates: Sequence[Candidate]) -> None:
-        """Score all folds of all candidates in one pass over the rows."""
+        """Score all candidates together; if that fails, family by family to spare the sound ones."""
         self._folds |= {(each, fold): FoldResult() for each in candidates for fold in range(FOLD_COUNT)}
         try:
-            held_out = self._linear.held_out([candidate.build() for candidate in candidates])
-            scores = (
-                held_out.where("candidate IS NOT NULL")
-                .withColumnRenamed(PRICE, "actual_price")
-                .groupBy("candidate", "fold")
-                .agg(*metrics(*_FOLD_METRICS))
-            )
-            for row in scores.collect():
-                self._folds[candidates[row.candidate], row.fold] = FoldResult.of(row)
+            for position, row in self._linear.fold_metrics([each.build() for each in candidates]):
+                self._folds[candidates[position], row.fold] = FoldResult.of(row)
         except Exception:
             families = dict.fromkeys(candidate.family for candidate in candidates)
             if len(families) == 1:
@@ -144,7 +138,7 @@ class Trainer:
     def _score_fold(self, fit: tuple[Candidate, int]) -> FoldResult:
         candidate, fold = fit
         try:
-            predicted = self.fit(candidate, fold).predict(self.data.held_out(fold))
+            predicted = self._trainer_for(candidate).predict_fold(candidate.build(), fold)
             scores = predicted.withColumnRenamed(PRICE, "actual_price").agg(*metrics(*_FOLD_METRICS))
             return FoldResult.of(scores.first())
         except Exception:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.functions.draws import DEFAULT_SEED, draw
-from hearthmark.operators.distributions import count_values
 from hearthmark.operators.joins import Lookup
+from hearthmark.operators.quantiles import ValueCounts
 from hearthmark.session import task_rows
 
 RESAMPLES = 1000
@@ -54,7 +54,7 @@ def bootstrap_mean_intervals(
 ) -> DataFrame:
     """Each group's ``mean`` with a 95% percentile interval, which is null for a single row."""
     spark = rows.sparkSession
-    counts = count_values(rows, column, keys)
+    counts = ValueCounts.of(rows, column, keys).table
     shard_values = math.ceil(task_rows(spark) / _SHARDS_PER_TASK)
     shard_counts = counts.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {shard_values}) AS shards"))
     in_group = Window.partitionBy(*keys).orderBy("shard")

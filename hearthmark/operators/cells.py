@@ -1,6 +1,7 @@
 """The geometry of the neighbour search: cutting space into cells and searching within one cell."""
 
 import sys
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,34 +11,74 @@ from pyspark import cloudpickle
 # Tasks receive these helpers with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_DISTANCE_CELLS = 2_000_000
+# Groups lie this far apart on an axis of their own, further than any two 64-bit points.
+_GROUP_GAP = 2.0**72
+# A squared distance that covers all of one group and nothing of the next.
+WHOLE_GROUP = (_GROUP_GAP / 4) ** 2
+
+_BLOCK_POINTS = 100
+_MAX_MATRIX_CELLS = 500_000
 _EXACT_IN_FLOAT = 2.0**53
 
 
+def coordinates(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of points as a matrix. The last entry of a point is its group's number."""
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    points = lists.flatten().to_numpy().reshape(len(lists), -1).astype(float)
+    points[:, -1] *= _GROUP_GAP
+    return points
+
+
+def list_column(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Cut ``values`` into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def neighbor_columns(ids: np.ndarray, squared: np.ndarray) -> dict[str, pa.ListArray]:
+    """Matrices of neighbours as list columns, without the places at an infinite distance."""
+    filled = np.isfinite(squared)
+    lengths = filled.sum(axis=1)
+    return {
+        "neighbor_ids": list_column(lengths, ids[filled]),
+        "squared_distances": list_column(lengths, squared[filled]),
+    }
+
+
+def _box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    gaps = points - np.clip(points, low, high)
+    # Shrunk by more than the rounding error, so that no box with a tied point is passed over.
+    return np.einsum("...i,...i", gaps, gaps) * (1 - 1e-12)
+
+
 @dataclass(frozen=True)
 class CellTree:
     """A k-d tree. Its leaves are the cells; the children of a node are ``left`` and ``left + 1``."""
 
     axis: np.ndarray
-    cut: np.ndarray
     left: np.ndarray
+    # The corners of the region that each node covers.
+    low: np.ndarray
+    high: np.ndarray
 
     @classmethod
     def grow(cls, points: np.ndarray, cell_size: int, min_side: int) -> "CellTree":
-        """Halve along the widest axis until cells hold ``cell_size`` points.
+        """Cut along the widest axis until cells hold about ``cell_size`` points.
 
         Equal values stay together and no cut leaves fewer than ``min_side`` points on a side.
         """
-        nodes, members = [], [points]
-        while len(nodes) < len(members):
-            inside, members[len(nodes)] = members[len(nodes)], None
-            split = _best_cut(inside, min_side) if len(inside) > cell_size else None
+        axes = np.arange(points.shape[1])
+        nodes, waiting = [], deque([(points, axes - np.inf, axes + np.inf)])
+        while waiting:
+            inside, low, high = waiting.popleft()
+            split = _best_cut(inside, round(len(inside) / cell_size), min_side)
             if split is None:
-                nodes.append((0, 0.0, -1))
-            else:
-                nodes.append((*split, len(members)))
-                goes_left = inside[:, split[0]] <= split[1]
-                members += [inside[goes_left], inside[~goes_left]]
+                nodes.append((0, -1, low, high))
+                continue
+            axis, cut = split
+            nodes.append((axis, len(nodes) + len(waiting) + 1, low, high))
+            goes_left = inside[:, axis] <= cut
+            waiting.append((inside[goes_left], low, np.where(axes == axis, cut, high)))
+            waiting.append((inside[~goes_left], np.where(axes == axis, cut, low), high))
         return cls(*map(np.array, zip(*nodes)))
 
     @property
@@ -49,148 +90,117 @@ class CellTree:
         """The cell of each point."""
         node = np.zeros(len(points), dtype=np.int64)
         while len(moving := np.flatnonzero(self.left[node] >= 0)):
-            at = node[moving]
-            node[moving] = self.left[at] + (points[moving, self.axis[at]] > self.cut[at])
-        return np.searchsorted(self.leaves, node)
+            left, axis = self.left[node[moving]], self.axis[node[moving]]
+            node[moving] = left + (points[moving, axis] > self.high[left, axis])
+        return np.searchsorted(self.leaves, node).astype(np.int32)
+
+    def other_cells_within(self, cell: int, points: np.ndarray, reach: np.ndarray) -> pa.ListArray:
+        """For each point of one cell, the other cells within its squared ``reach``."""
+        home = self.leaves[cell]
+        to_border = np.minimum(points - self.low[home], self.high[home] - points).min(axis=1)
+        point = np.flatnonzero(np.square(to_border) <= reach)
+        node, pairs = np.zeros_like(point), [np.empty((2, 0), dtype=np.int64)]
+        while len(point):
+            apart = _box_distances(points[point], self.low[node], self.high[node])
+            near = (apart <= reach[point]) & (node != home)
+            point, node = point[near], node[near]
+            child = self.left[node]
+            inner = child >= 0
+            pairs.append(np.stack([point[~inner], node[~inner]]))
+            point, node = np.tile(point[inner], 2), np.concatenate([child[inner], child[inner] + 1])
+        point, node = np.concatenate(pairs, axis=1)
+        cells = np.searchsorted(self.leaves, node[np.argsort(point)]).astype(np.int32)
+        return list_column(np.bincount(point, minlength=len(points)), cells)
 
 
-def _best_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
-    if len(points) < 2 * min_side:
+def _best_cut(points: np.ndarray, cells: int, min_side: int) -> tuple[int, float] | None:
+    """The axis and place of a cut that leaves half of the wanted ``cells`` on either side."""
+    if cells < 2 or len(points) < 2 * min_side:
         return None
-    inner = np.sort(points, axis=0)[min_side - 1 : len(points) - min_side + 1]
-    axis = int(np.argmax(inner[-1] - inner[0]))
-    gaps = np.flatnonzero(np.diff(inner[:, axis]))
+    inner = np.sort(points.T.copy())[:, min_side - 1 : len(points) - min_side + 1]
+    axis = int(np.argmax(inner[:, -1] - inner[:, 0]))
+    gaps = np.flatnonzero(np.diff(inner[axis]))
     if len(gaps) == 0:
         return None
-    return axis, inner[gaps[np.argmin(np.abs(gaps + 1 - len(inner) / 2))], axis]
+    gap = gaps[np.argmin(np.abs(gaps + min_side - len(points) * (cells // 2) / cells))]
+    below, above = inner[axis, gap : gap + 2]
+    return axis, min((below + above) / 2, np.nextafter(above, below))
 
 
-def _box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    # Shrunk by more than the rounding error, so that no box with a tied point is passed over.
-    return np.square(points - np.clip(points, low, high)).sum(axis=-1) * (1 - 1e-12)
+def _groups(labels: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(labels, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
 
 
-@dataclass(frozen=True)
-class CellMap:
-    """A tree together with the tight bounding box of the points under each node."""
+def _slices(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
-    tree: CellTree
-    low: np.ndarray
-    high: np.ndarray
 
-    @classmethod
-    def of(cls, tree: CellTree, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> "CellMap":
-        """Derive the boxes of all nodes from those of the occupied cells."""
-        lows = np.full((len(tree.left), low.shape[1]), np.inf)
-        highs = -lows
-        lows[tree.leaves[cells]], highs[tree.leaves[cells]] = low, high
-        for node in np.flatnonzero(tree.left >= 0)[::-1]:
-            child = tree.left[node]
-            lows[node] = np.minimum(lows[child], lows[child + 1])
-            highs[node] = np.maximum(highs[child], highs[child + 1])
-        return cls(tree, lows, highs)
-
-    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (point, cell) pairs no further apart than the point's squared ``reach``, by point."""
-        point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        pairs = [np.empty((2, 0), dtype=np.int64)]
-        while len(point):
-            near = _box_distances(points[point], self.low[node], self.high[node]) <= reach[point]
-            point, node = point[near], node[near]
-            child = self.tree.left[node]
-            inner = child >= 0
-            pairs.append(np.stack([point[~inner], node[~inner]]))
-            point, node = np.tile(point[inner], 2), np.concatenate([child[inner], child[inner] + 1])
-        point, node = np.concatenate(pairs, axis=1)
-        order = np.argsort(point, kind="stable")
-        return point[order], np.searchsorted(self.tree.leaves, node[order])
+def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances and row numbers of the ``count`` closest points; ties go to the earlier row."""
+    size, count = len(points), min(count, len(points))
+    near, far = queries - queries[0], points - queries[0]
+    near_norm, far_norm = np.einsum("ij,ij->i", near, near), np.einsum("ij,ij->i", far, far)
+    if 4 * size * (max(near_norm.max(), far_norm.max()) + 1) >= _EXACT_IN_FLOAT:
+        squared = sum(np.square(a[:, None] - b) for a, b in zip(queries.T, points.T))
+        rows = np.argsort(squared, axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(squared, rows, axis=1), rows
+    # With small whole numbers, one matrix product gives ``squared * size + row`` without rounding.
+    keys = (-2 * size * near) @ far.T
+    keys += size * far_norm + np.arange(size)
+    keys.partition(count - 1, axis=1)
+    squared, rows = np.divmod(np.sort(keys[:, :count]).astype(np.int64), size)
+    return squared + near_norm[:, None], rows
 
 
-def _squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """For whole-number coordinates; exact wherever the result fits a double."""
-    near, far = queries - queries[0], points - queries[0]
-    near_norm, far_norm = np.square(near).sum(axis=1), np.square(far).sum(axis=1)
-    if 4 * max(near_norm.max(), far_norm.max()) < _EXACT_IN_FLOAT:
-        return near_norm[:, None] + far_norm - 2 * near @ far.T
-    return sum(np.square(a[:, None] - b) for a, b in zip(queries.T, points.T))
+class CellSearch:
+    """Finds the nearest points of one cell, comparing only blocks that are close enough.
 
+    Results are row numbers in ``points``, and ties go to the earlier row.
+    """
 
-def _groups(labels: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(labels, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+    def __init__(self, points: np.ndarray, k: int):
+        self._points, self._k = points, k
+        self._tree = CellTree.grow(points, cell_size=max(_BLOCK_POINTS, 2 * k), min_side=k + 1)
+        self._blocks = _groups(self._tree.locate(points))
+        self._low = np.array([points[block].min(axis=0) for block in self._blocks])
+        self._high = np.array([points[block].max(axis=0) for block in self._blocks])
 
+    def for_visitors(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances and rows of the ``k`` nearest points within each query's ``reach``.
 
-class CellSearch:
-    """Finds the ``k`` nearest points of one cell, comparing only blocks that are close enough."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int):
-        by_id = np.argsort(ids)
-        self.ids, self.points, self.k = ids[by_id], points[by_id], k
-        self.tree = CellTree.grow(self.points, cell_size=3 * max(k, 40), min_side=k + 1)
-        self.blocks = _groups(self.tree.locate(self.points))
-        self.low = np.array([self.points[block].min(axis=0) for block in self.blocks])
-        self.high = np.array([self.points[block].max(axis=0) for block in self.blocks])
-
-    def nearest(
-        self, ids: np.ndarray, queries: np.ndarray, reach: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances and ids of each query's nearest other points within its ``reach``.
-
-        Ties go to the lower id. Unfilled places have an infinite distance.
+        Unfilled places have an infinite distance.
         """
-        distances = np.full((len(ids), self.k), np.inf)
-        neighbors = np.zeros((len(ids), self.k), dtype=np.int64)
-        homes = self.tree.locate(queries)
+        return self._nearest(queries, reach, self._k)
+
+    def for_members(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the cell's own points, none of which is its own neighbour."""
+        size = len(self._points)
+        squared, rows = self._nearest(self._points, np.full(size, WHOLE_GROUP), self._k + 1)
+        is_other = (rows != np.arange(size)[:, None]) | (squared > 0)
+        is_other[is_other.all(axis=1), -1] = False
+        return squared[is_other].reshape(size, -1), rows[is_other].reshape(size, -1)
+
+    def _nearest(self, queries: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        squared = np.full((len(queries), count), np.inf)
+        rows = np.zeros((len(queries), count), dtype=np.int32)
+        homes = self._tree.locate(queries)
         for group in _groups(homes):
-            for asking in np.array_split(group, -(-len(group) // 256)):
+            for asking in _slices(group, 2 * _BLOCK_POINTS):
                 members = self._candidates(queries[asking], reach[asking], homes[asking[0]])
-                parts = -(-len(asking) * len(members) // _MAX_DISTANCE_CELLS)
-                for rows in np.array_split(asking, min(parts, len(asking))):
-                    found, columns = self._closest(ids[rows], queries[rows], members)
-                    distances[rows, : found.shape[1]] = found
-                    neighbors[rows, : found.shape[1]] = self.ids[members[columns]]
-        distances[distances > reach[:, None]] = np.inf
-        return distances, neighbors
+                for part in _slices(asking, _MAX_MATRIX_CELLS // len(members) + 1):
+                    found, places = _closest(queries[part], self._points[members], count)
+                    squared[part, : found.shape[1]], rows[part, : found.shape[1]] = found, members[places]
+        squared[squared > reach[:, None]] = np.inf
+        return squared, rows
 
     def _candidates(self, queries: np.ndarray, reach: np.ndarray, home: int) -> np.ndarray:
-        """The points of all blocks that could beat what the queries' own block offers."""
-        if len(self.blocks[home]) > self.k:
-            at_home = _squared_distances(queries, self.points[self.blocks[home]])
-            reach = np.minimum(reach, np.partition(at_home, self.k, axis=1)[:, self.k])
-        gaps = np.maximum(self.low - queries.max(axis=0), queries.min(axis=0) - self.high)
+        """The rows of all blocks that could beat what the queries' own block offers."""
+        if len(self._blocks[home]) > self._k:
+            at_home, _ = _closest(queries, self._points[self._blocks[home]], self._k + 1)
+            reach = np.minimum(reach, at_home[:, -1])
+        gaps = np.maximum(self._low - queries.max(axis=0), queries.min(axis=0) - self._high)
         near = np.flatnonzero(_box_distances(gaps, -np.inf, 0) <= reach.max())
-        apart = _box_distances(queries[:, None], self.low[near], self.high[near])
+        apart = _box_distances(queries[:, None], self._low[near], self._high[near])
         wanted = {home, *near[(apart <= reach[:, None]).any(axis=0)]}
-        return np.sort(np.concatenate([self.blocks[block] for block in wanted]))
-
-    def _closest(
-        self, ids: np.ndarray, queries: np.ndarray, members: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        distances = _squared_distances(queries, self.points[members])
-        distances[ids[:, None] == self.ids[members]] = np.inf
-        k = min(self.k, len(members))
-        last = np.partition(distances, k - 1, axis=1)[:, k - 1 : k]
-        row, column = np.nonzero(distances <= last)
-        # Members are in id order and the sort is stable, which settles ties.
-        order = np.lexsort((distances[row, column], row))
-        picks = np.searchsorted(row, np.arange(len(ids)))[:, None] + np.arange(k)
-        columns = column[order][picks]
-        return np.take_along_axis(distances, columns, axis=1), columns
-
-
-def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def list_column(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
-    """Cut ``values`` into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
-def neighbor_column(distances: np.ndarray, ids: np.ndarray) -> pa.ListArray:
-    """The result of ``CellSearch.nearest`` as lists of (squared_distance, id)."""
-    filled = np.isfinite(distances)
-    pairs = pa.StructArray.from_arrays([distances[filled], ids[filled]], ["squared_distance", "id"])
-    return list_column(filled.sum(axis=1), pairs)
+        return np.sort(np.concatenate([self._blocks[block] for block in wanted]))

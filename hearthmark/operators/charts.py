@@ -1,15 +1,15 @@
 """The table behind each chart of the exploration, from any table of typed listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.operators import distributions, profiling, relations
 from hearthmark.operators.bootstrap import bootstrap_mean_intervals
-from hearthmark.operators.distributions import BoxPlots, count_values
-from hearthmark.operators.quantiles import exact_quantiles
+from hearthmark.operators.distributions import BoxPlots
+from hearthmark.operators.quantiles import ValueCounts
 from hearthmark.operators.ranking import number_rows
 from hearthmark.schema import CATEGORY_COLUMNS, MEASURES, NUMERIC_FEATURES, PRICE
-from hearthmark.sources.scratch import checkpointed
+from hearthmark.session import shared_property
 
 _AREAS = ("gross_area", "net_area")
 COUNTED_COLUMNS = (*CATEGORY_COLUMNS, *(name for name in NUMERIC_FEATURES if name not in _AREAS))
@@ -17,123 +17,123 @@ COUNTED_COLUMNS = (*CATEGORY_COLUMNS, *(name for name in NUMERIC_FEATURES if nam
 CORRELATED_COLUMNS = tuple(name for name in MEASURES if name != "gross_area")
 
 
-def numeric_summary(listings: DataFrame) -> DataFrame:
-    """Count, mean, spread, extremes and quartiles of every measure."""
-    return profiling.describe(listings, MEASURES)
-
-
-def value_counts(listings: DataFrame) -> DataFrame:
-    """Ranked listing counts per value of each category and each small numeric column."""
-    counts = profiling.ranked_value_counts(listings, COUNTED_COLUMNS)
-    return counts.withColumnsRenamed({"value": "value_text", "count": "listing_count"})
-
-
-def neighborhood_ranking(listings: DataFrame) -> DataFrame:
-    """Neighbourhood names ranked by their number of listings."""
-    counts = profiling.ranked_value_counts(listings, ["neighborhood"])
-    return counts.selectExpr("value AS neighborhood", "count AS listing_count", "rank_no")
-
-
-def price_histogram(listings: DataFrame) -> DataFrame:
-    """Histogram of the prices with an automatically chosen number of bins."""
-    return distributions.histogram(count_values(listings, PRICE))
-
-
-def price_density(listings: DataFrame) -> DataFrame:
-    """The exact density curve of all prices, from the lowest to the highest."""
-    curve = distributions.density_curves(count_values(listings, PRICE))
-    return curve.selectExpr("point_no", "grid_value AS grid_price", "density")
-
-
-def price_density_by_district(listings: DataFrame) -> DataFrame:
-    """One price density curve per district, with tails of three bandwidths."""
-    counts = count_values(listings, PRICE, ["district"])
-    curves = distributions.density_curves(counts, ["district"], margin=3, bins_per_bandwidth=64)
-    return curves.withColumnRenamed("grid_value", "grid_price")
-
-
-def measure_boxes(listings: DataFrame) -> BoxPlots:
-    """One box plot per measure."""
-    counts = checkpointed(profiling.value_counts(listings, MEASURES, "bigint"))
-    return distributions.box_plots(counts, ["field_name"])
-
-
-def price_box_by_district(listings: DataFrame) -> DataFrame:
-    """One box plot of prices per district, with its different outlying prices."""
-    plots = distributions.box_plots(count_values(listings, PRICE, ["district"]), ["district"])
-    outliers = plots.outliers.groupBy("district").agg(
-        F.expr("sort_array(collect_list(value)) AS outlier_prices")
-    )
-    return plots.boxes.join(outliers, "district", "left").withColumn(
-        "outlier_prices", F.expr("coalesce(outlier_prices, array())")
-    )
-
-
-def price_interval_by_area(listings: DataFrame) -> DataFrame:
-    """Mean price with a 95% normal interval per district and net area."""
-    intervals = relations.mean_intervals(listings, ["district", "net_area"], PRICE)
-    return intervals.withColumnRenamed("mean", "mean_price")
-
-
-def price_bootstrap_by_age(listings: DataFrame) -> DataFrame:
-    """Mean price with a 95% bootstrap interval per district and building age."""
-    intervals = bootstrap_mean_intervals(listings, ["district", "building_age"], PRICE)
-    return intervals.withColumnRenamed("mean", "mean_price")
-
-
-def price_line_means(listings: DataFrame) -> DataFrame:
-    """Mean net area per price and building age, and mean building age per price."""
-    at_price = f"OVER (PARTITION BY {PRICE})"
-    mean_age = f"sum(double(building_age) * listing_count) {at_price} / sum(listing_count) {at_price}"
-    return (
-        listings.dropna(subset=[PRICE, "building_age"])
-        .groupBy(PRICE, "building_age")
-        .agg(F.expr("count(*) AS listing_count"), F.expr("avg(net_area) AS mean_net_area"))
-        .withColumn("mean_age_at_price", F.expr(mean_age))
-    )
-
-
-def price_area_scatter(listings: DataFrame) -> DataFrame:
-    """Every point of price against net area by neighbourhood, with the listings drawn there."""
-    point = ["neighborhood", PRICE, "net_area"]
-    return listings.dropna(subset=point).groupBy(*point).agg(F.expr("count(*) AS listing_count"))
-
-
-def area_price_trend(listings: DataFrame) -> DataFrame:
-    """The straight line of net area on price with its 95% band."""
-    line = relations.trend_line(listings, PRICE, "net_area")
-    return line.withColumnsRenamed({"grid_x": "grid_price", "fitted_y": "fitted_area"})
-
-
-def pairwise_line_fits(listings: DataFrame) -> DataFrame:
-    """A straight line for every ordered pair of measures."""
-    return relations.line_fits(listings, MEASURES)
-
-
-def correlation_matrix(listings: DataFrame) -> DataFrame:
-    """The cells of the correlation heat map."""
-    return relations.correlations(listings, CORRELATED_COLUMNS)
-
-
-def age_district_price_grid(listings: DataFrame) -> DataFrame:
-    """The cells of the heat map of mean price by building age and district."""
-    grid = relations.mean_grid(listings, "building_age", "district", PRICE)
-    return grid.withColumnRenamed("mean", "mean_price")
-
+class Charts:
+    """The chart tables of some listings. Charts that rest on the same value counts share one scan."""
+
+    def __init__(self, listings: DataFrame):
+        self._listings = listings
+
+    @shared_property
+    def _prices(self) -> ValueCounts:
+        return ValueCounts.of(self._listings, PRICE)
+
+    @shared_property
+    def _district_prices(self) -> ValueCounts:
+        return ValueCounts.of(self._listings, PRICE, ["district"])
+
+    @shared_property
+    def _measure_plots(self) -> BoxPlots:
+        return distributions.box_plots(profiling.number_counts(self._listings, MEASURES))
+
+    def numeric_summary(self) -> DataFrame:
+        """Count, mean, spread, extremes and quartiles of every measure."""
+        return profiling.describe(self._listings, MEASURES)
+
+    def value_counts(self) -> DataFrame:
+        """Ranked listing counts per value of each category and each small numeric column."""
+        counts = profiling.ranked_value_counts(self._listings, COUNTED_COLUMNS)
+        return counts.withColumnsRenamed({"value": "value_text", "count": "listing_count"})
+
+    def neighborhood_ranking(self) -> DataFrame:
+        """Neighbourhood names ranked by their number of listings."""
+        counts = profiling.ranked_value_counts(self._listings, ["neighborhood"])
+        return counts.selectExpr("value AS neighborhood", "count AS listing_count", "rank_no")
+
+    def price_histogram(self) -> DataFrame:
+        """Histogram of the prices with an automatically chosen number of bins."""
+        return distributions.histogram(self._prices)
+
+    def price_density(self) -> DataFrame:
+        """The exact density curve of all prices, from the lowest to the highest."""
+        curve = distributions.density_curves(self._prices)
+        return curve.selectExpr("point_no", "grid_value AS grid_price", "density")
+
+    def price_density_by_district(self) -> DataFrame:
+        """One price density curve per district, with tails of three bandwidths."""
+        curves = distributions.density_curves(self._district_prices, margin=3, bins_per_bandwidth=64)
+        return curves.withColumnRenamed("grid_value", "grid_price")
+
+    def measure_boxes(self) -> DataFrame:
+        """One box plot per measure."""
+        return self._measure_plots.boxes
+
+    def measure_outliers(self) -> DataFrame:
+        """The values beyond the whiskers of the ``measure_boxes``, each with its number of listings."""
+        return self._measure_plots.outliers.withColumnRenamed("count", "listing_count")
+
+    def price_box_by_district(self) -> DataFrame:
+        """One box plot of prices per district, with its different outlying prices."""
+        plots = distributions.box_plots(self._district_prices)
+        prices = F.sort_array(F.collect_list("value")).alias("outlier_prices")
+        boxes = plots.boxes.join(plots.outliers.groupBy("district").agg(prices), "district", "left")
+        return boxes.withColumn("outlier_prices", F.coalesce("outlier_prices", F.array()))
+
+    def price_interval_by_area(self) -> DataFrame:
+        """Mean price with a 95% normal interval per district and net area."""
+        intervals = relations.mean_intervals(self._listings, ["district", "net_area"], PRICE)
+        return intervals.withColumnRenamed("mean", "mean_price")
+
+    def price_bootstrap_by_age(self) -> DataFrame:
+        """Mean price with a 95% bootstrap interval per district and building age."""
+        intervals = bootstrap_mean_intervals(self._listings, ["district", "building_age"], PRICE)
+        return intervals.withColumnRenamed("mean", "mean_price")
+
+    def price_line_means(self) -> DataFrame:
+        """Mean net area per price and building age, and mean building age per price."""
+        at_price = Window.partitionBy(PRICE)
+        years = F.sum(F.col("building_age").cast("double") * F.col("listing_count")).over(at_price)
+        return (
+            self._listings.dropna(subset=[PRICE, "building_age"])
+            .groupBy(PRICE, "building_age")
+            .agg(F.count("*").alias("listing_count"), F.avg("net_area").alias("mean_net_area"))
+            .withColumn("mean_age_at_price", years / F.sum("listing_count").over(at_price))
+        )
 
-def district_overview(listings: DataFrame) -> DataFrame:
-    """Per district its listings, its neighbourhoods and the spread of its prices."""
-    shares = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
-    counts = count_values(listings, PRICE, ["district"])
-    quartiles = exact_quantiles(counts, ["district"], "value", shares, weight="count")
-    totals = listings.groupBy("district").agg(
-        F.expr("count(*) AS listing_count"),
-        F.expr("count(DISTINCT neighborhood) AS neighborhood_count"),
-        F.expr(f"avg({PRICE}) AS mean_price"),
-        F.expr(f"min({PRICE}) AS min_price"),
-        F.expr(f"max({PRICE}) AS max_price"),
-    )
-    return totals.join(quartiles, "district", "left").select(*totals.columns[:-1], *shares, "max_price")
+    def price_area_scatter(self) -> DataFrame:
+        """Every point of price against net area by neighbourhood, with the listings drawn there."""
+        point = ["neighborhood", PRICE, "net_area"]
+        return self._listings.dropna(subset=point).groupBy(*point).agg(F.count("*").alias("listing_count"))
+
+    def area_price_trend(self) -> DataFrame:
+        """The straight line of net area on price with its 95% band."""
+        line = relations.trend_line(self._listings, PRICE, "net_area")
+        return line.withColumnsRenamed({"grid_x": "grid_price", "fitted_y": "fitted_area"})
+
+    def pairwise_line_fits(self) -> DataFrame:
+        """A straight line for every ordered pair of measures."""
+        return relations.line_fits(self._listings, MEASURES)
+
+    def correlation_matrix(self) -> DataFrame:
+        """The cells of the correlation heat map."""
+        return relations.correlations(self._listings, CORRELATED_COLUMNS)
+
+    def age_district_price_grid(self) -> DataFrame:
+        """The cells of the heat map of mean price by building age and district."""
+        grid = relations.mean_grid(self._listings, "building_age", "district", PRICE)
+        return grid.withColumnRenamed("mean", "mean_price")
+
+    def district_overview(self) -> DataFrame:
+        """Per district its listings, its neighbourhoods and the spread of its prices."""
+        shares = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
+        totals = self._listings.groupBy("district").agg(
+            F.count("*").alias("listing_count"),
+            F.count_distinct("neighborhood").alias("neighborhood_count"),
+            F.avg(PRICE).alias("mean_price"),
+            F.min(PRICE).alias("min_price"),
+            F.max(PRICE).alias("max_price"),
+        )
+        overview = totals.join(self._district_prices.quantiles(shares), "district", "left")
+        return overview.select(*totals.columns[:-1], *shares, "max_price")
 
 
 def district_comparison(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -5,19 +5,18 @@ else also runs on streams.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.functions import parsing
 from hearthmark.functions.text import strip
-from hearthmark.operators.joins import Lookup
-from hearthmark.operators.locations import LOCATION, with_places
-from hearthmark.operators.spellings import Reader, Spellings
+from hearthmark.operators.locations import LOCATION, Gazetteer, with_places
+from hearthmark.operators.spellings import Reading, Spellings, read_each_row
 from hearthmark.schema import MEASURES, PRICE, RAW_TEXT_COLUMNS, TYPED_COLUMNS
+from hearthmark.session import compiled_apart, run_concurrently
 from hearthmark.sources.rules import ValueRules
 
 log = logging.getLogger(__name__)
@@ -75,25 +74,17 @@ def apply_rules(rows: DataFrame, rules: ValueRules, columns: Sequence[str]) -> D
     return kept.withColumns({name: rules.recoded(name) for name in columns})
 
 
-def large_districts(spellings: Spellings, min_rows: int = MIN_DISTRICT_ROWS) -> Lookup:
-    """Each ``written_district`` with at least ``min_rows`` counted rows, and its ``district_rows``."""
-    places = with_places(spellings.of_column(LOCATION)).where("written_district IS NOT NULL")
-    sizes = places.groupBy("written_district").agg(F.sum("count").alias("district_rows"))
-    return Lookup.of(sizes.where(f"district_rows >= {min_rows}"))
-
-
 def with_all_columns(raw: DataFrame) -> DataFrame:
     """The scrape with a null column for each text column it lacks; nulls block nothing."""
     absent = [name for name in RAW_TEXT_COLUMNS if name not in raw.columns]
     return raw.withColumns({name: F.lit(None).cast("string") for name in absent})
 
 
-def _readers(rules: ValueRules, policy: ConversionPolicy) -> dict[str, Reader]:
-    """By raw column, what adds the numbers as written (``read_<measure>``) or the place names."""
+def _coded_numbers(rules: ValueRules, policy: ConversionPolicy) -> list[Reading]:
+    """Each measure that has few spellings, as ``read_<measure>``; that is all but the price."""
     age = parsing.building_age_midpoint if policy.age_midpoints else parsing.building_age
     rooms, living_rooms = parsing.room_counts("room_count")
     numbers = {
-        PRICE: parsing.amount(PRICE),
         "gross_area": parsing.written_gross_area("gross_area"),
         "net_area": parsing.net_area("net_area"),
         "room_count": rooms,
@@ -102,14 +93,8 @@ def _readers(rules: ValueRules, policy: ConversionPolicy) -> dict[str, Reader]:
         "total_floors": parsing.all_digits("total_floors"),
         "building_age": age("building_age"),
     }
-    readings = {name: {f"read_{name}": number} for name, number in numbers.items()}
-    readings["room_count"]["read_living_room_count"] = living_rooms
-
-    def adding(columns: Mapping[str, Column]) -> Reader:
-        return lambda rows: rows.withColumns(columns)
-
-    readers = {name: adding(columns) for name, columns in readings.items()}
-    return readers | {LOCATION: partial(with_places, lower_case=policy.lower_case_places)}
+    readings = [Reading(f"read_{name}", name, number) for name, number in numbers.items()]
+    return [*readings, Reading("read_living_room_count", "room_count", living_rooms)]
 
 
 class Conversion:
@@ -118,9 +103,7 @@ class Conversion:
     Steps whose column the scrape lacks are skipped, and their typed columns are null.
     """
 
-    def __init__(
-        self, raw: DataFrame, rules: ValueRules, policy: ConversionPolicy = ConversionPolicy()
-    ):
+    def __init__(self, raw: DataFrame, rules: ValueRules, policy: ConversionPolicy = ConversionPolicy()):
         if raw.isStreaming and policy.min_district_rows is not None:
             raise ValueError("The size of a district is unknown while its ads are still arriving")
         for step in EARLY_STEPS + LATE_STEPS:
@@ -128,15 +111,18 @@ class Conversion:
                 log.warning("The input has no column %s; skipping its cleaning step", step)
         self._rules, self._policy, self._has_places = rules, policy, LOCATION in raw.columns
         self._early_block = first_blocked(rules, EARLY_STEPS)
-        self._readers = _readers(rules, policy)
 
-        ads = with_all_columns(raw)
-        self._spellings = None
-        if not raw.isStreaming:
-            self._spellings = Spellings.of(ads, list(self._readers), F.isnull(self._early_block))
-        for column, reader in self._readers.items():
-            ads = self._spellings.read(ads, column, reader) if self._spellings else reader(ads)
-        self._ads = ads
+        ads, readings = with_all_columns(raw), _coded_numbers(rules, policy)
+        if raw.isStreaming:
+            ads = read_each_row(with_places(ads, policy.lower_case_places), readings)
+        else:
+            self._gazetteer, spellings = run_concurrently(
+                raw.sparkSession,
+                lambda: Gazetteer.of(ads, F.isnull(self._early_block), policy.lower_case_places),
+                lambda: Spellings(ads, readings),
+            )
+            ads = spellings.read(self._gazetteer.with_places(ads))
+        self._ads = ads.withColumn(f"read_{PRICE}", parsing.amount(PRICE))
 
     def judged(self, carry: Sequence[str] = ()) -> DataFrame:
         """Every ad typed, with the first stage that rejects it, if any, in ``removed_at``.
@@ -147,7 +133,7 @@ class Conversion:
         if self._has_places:
             verdicts.append(F.when(F.isnull("written_district"), LOCATION))
         if self._has_places and policy.min_district_rows is not None:
-            large = large_districts(self._spellings, policy.min_district_rows)
+            large = self._gazetteer.districts(policy.min_district_rows)
             ads = large.join(ads, ["written_district"], "left")
             verdicts.append(F.when(F.isnull("district_rows"), RARE_DISTRICT))
         verdicts.append(first_blocked(rules, LATE_STEPS))
@@ -157,8 +143,8 @@ class Conversion:
         values["gross_area"] = parsing.repaired_gross_area(values["gross_area"])
         if policy.price_floor is not None:
             values[PRICE] = parsing.above(values[PRICE], policy.price_floor)
-        typed = ads.withColumns(values | {"removed_at": F.coalesce(*verdicts)})
-        return typed.select("row_id", *TYPED_COLUMNS, *carry, "removed_at")
+        typed = compiled_apart(ads).withColumns(values | {"removed_at": F.coalesce(*verdicts)})
+        return compiled_apart(typed.select("row_id", *TYPED_COLUMNS, *carry, "removed_at"))
 
     def listings(self, carry: Sequence[str] = ()) -> DataFrame:
         """Typed listings for the ads that pass all column steps."""
@@ -166,16 +152,15 @@ class Conversion:
 
     def unreadable_cells(self) -> DataFrame:
         """One row per filled cell that no rule blocks and no parser can read, kept for repair."""
-        readings = {name: f"read_{name}" for name in self._readers} | {LOCATION: "written_district"}
+        readings = {name: f"read_{name}" for name in MEASURES if name in RAW_TEXT_COLUMNS}
+        readings[LOCATION] = "written_district"
         unread = [
-            F.when(self._rules.blocks(name), None).when(F.isnull(reading), F.col(name)).alias(name)
+            F.when(F.isnull(reading) & ~self._rules.blocks(name), F.col(name)).alias(name)
             for name, reading in readings.items()
         ]
-        by_field = ", ".join(f"'{name}', {name}" for name in readings)
         return (
-            self._ads.where(" OR ".join(f"{reading} IS NULL" for reading in readings.values()))
-            .select("row_id", *unread)
-            .selectExpr("row_id", f"stack({len(readings)}, {by_field}) AS (field_name, raw_value)")
+            self._ads.select("row_id", *unread)
+            .unpivot("row_id", list(readings), "field_name", "raw_value")
             .where("raw_value IS NOT NULL")
             .withColumn("reason", F.when(strip("raw_value") == "", "blank").otherwise("unreadable"))
         )

@@ -1,11 +1,6 @@
-"""Chart tables for the distribution of one column: histograms, density curves and box plots.
-
-They work on value counts (a ``value`` and its ``count``), so the table itself is scanned once and
-frequent values cost no more than rare ones.
-"""
+"""Chart tables for the distribution of one column: histograms, density curves and box plots."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hearthmark.operators.joins import Lookup, group_key, sized
-from hearthmark.operators.quantiles import QUARTILES, exact_quantiles
-from hearthmark.sources.scratch import checkpointed
+from hearthmark.operators.quantiles import QUARTILES, ValueCounts
 
 DENSITY_POINTS = 200
 WHISKER_SPREADS = 1.5
@@ -23,24 +17,18 @@ WHISKER_SPREADS = 1.5
 _KERNEL_REACH = 39
 
 
-def count_values(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The stored value counts of a column per group; rows with a null value or key are left out."""
-    filled = rows.dropna(subset=[*keys, column])
-    return checkpointed(filled.groupBy(*keys, F.col(column).alias("value")).count())
-
-
-def _automatic_bin_count(counts: DataFrame, size: int, span: float) -> int:
+def _automatic_bin_count(counts: ValueCounts, size: int, span: float) -> int:
     """The finer of the Sturges and the Freedman-Diaconis rule."""
-    quartiles = exact_quantiles(counts, [], "value", QUARTILES, weight="count").first()
+    quartiles = counts.quantiles().first()
     width = span / (math.log2(size) + 1)
     if quartiles.q3 > quartiles.q1:
         width = min(width, 2 * (quartiles.q3 - quartiles.q1) / size ** (1 / 3))
     return math.ceil(span / width)
 
 
-def histogram(counts: DataFrame, bins: int | None = None) -> DataFrame:
+def histogram(counts: ValueCounts, bins: int | None = None) -> DataFrame:
     """Equal bins from the lowest to the highest value, empty ones included."""
-    size, low, high = counts.agg(F.sum("count"), F.min("value"), F.max("value")).first()
+    size, low, high = counts.table.agg(F.sum("count"), F.min("value"), F.max("value")).first()
     if size is None:
         bins, low, span, place = 0, 0, 0, "0"
     elif low == high:
@@ -49,15 +37,15 @@ def histogram(counts: DataFrame, bins: int | None = None) -> DataFrame:
         span = high - low
         bins = bins or _automatic_bin_count(counts, size, span)
         place = f"floor((value - {low!r}D) * {bins} / {span!r}D)"
-        if isinstance(counts.schema["value"].dataType, IntegralType):
+        if isinstance(counts.table.schema["value"].dataType, IntegralType):
             # Whole-number arithmetic puts a value on a bin's edge into that bin for certain.
             place = f"(CAST(value AS decimal(20, 0)) - {low}) * {bins} div {span}"
 
-    filled = counts.groupBy(F.expr(f"least({place}, {bins - 1}) AS id")).agg(
+    filled = counts.table.groupBy(F.expr(f"least({place}, {bins - 1}) AS id")).agg(
         F.sum("count").alias("listing_count")
     )
     return (
-        counts.sparkSession.range(bins)
+        filled.sparkSession.range(bins)
         .join(sized(filled, bins, row_bytes=16), "id", "left")
         .selectExpr(
             "int(id) AS bin_no",
@@ -94,21 +82,16 @@ def _density_grids(counts: DataFrame, margin: int) -> Lookup:
     )
 
 
-def density_curves(
-    counts: DataFrame,
-    keys: Sequence[str] = (),
-    margin: int = 0,
-    bins_per_bandwidth: int | None = None,
-) -> DataFrame:
+def density_curves(counts: ValueCounts, margin: int = 0, bins_per_bandwidth: int | None = None) -> DataFrame:
     """A Gaussian kernel density per group, on a grid that reaches ``margin`` bandwidths further.
 
     The curve is exact unless ``bins_per_bandwidth`` is given. Then close values are first merged
     into their mean, which bounds the work per group however many different values it has.
     """
-    counts = counts.select(group_key(keys).alias("_group"), "value", "count")
-    grids = _density_grids(counts, margin)
+    values = counts.table.select(group_key(counts.keys).alias("_group"), "value", "count")
+    grids = _density_grids(values, margin)
     grid_columns = grids.table.columns
-    masses = grids.join(counts, ["_group"])
+    masses = grids.join(values, ["_group"])
     if bins_per_bandwidth:
         fine_bin = F.expr(f"floor((value - start) / bandwidth * {bins_per_bandwidth})")
         masses = masses.groupBy(*grid_columns, fine_bin).agg(
@@ -131,7 +114,7 @@ def density_curves(
     sums = shares.unionByName(all_points).groupBy("_group", "point_no").agg(F.expr("sum(share) AS share"))
     density = "share / (size * bandwidth * sqrt(2 * pi()))"
     return grids.join(sums, ["_group"]).selectExpr(
-        *(f"_group.{key}" for key in keys),
+        *(f"_group.{key}" for key in counts.keys),
         "point_no",
         "bandwidth",
         "start + point_no * step AS grid_value",
@@ -147,10 +130,10 @@ class BoxPlots:
     outliers: DataFrame
 
 
-def box_plots(counts: DataFrame, keys: Sequence[str]) -> BoxPlots:
+def box_plots(counts: ValueCounts) -> BoxPlots:
     """Quartiles, whiskers and outliers per group; whiskers end on the last value within the fence."""
-    quartiles = Lookup.of(exact_quantiles(counts, keys, "value", QUARTILES, weight="count"))
-    judged = quartiles.join(counts, keys).selectExpr(
+    keys, quartiles = counts.keys, Lookup.of(counts.quantiles())
+    judged = quartiles.join(counts.table, keys).selectExpr(
         "*",
         f"value < q1 - {WHISKER_SPREADS}D * (q3 - q1) AS below",
         f"value > q3 + {WHISKER_SPREADS}D * (q3 - q1) AS above",

@@ -9,18 +9,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.operators.joins import Lookup
-from hearthmark.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from hearthmark.operators.quantiles import SKETCH_ACCURACY, ValueCounts
 from hearthmark.session import task_rows
-from hearthmark.sources.scratch import checkpointed, measured
 
 GROUP = "district"
 # Quartiles of fewer rows say too little, so smaller districts get no fences.
 MIN_GROUP_ROWS = 20
 
+_QUARTILE_SHARES = [0.25, 0.75]
+
 
 @dataclass(frozen=True)
 class FenceRule:
@@ -51,7 +54,7 @@ class FenceRule:
 
     def within(self, bounds: tuple[str, str]) -> str:
         """SQL that is true for a value within the bounds; null values and null bounds fail."""
-        return f"coalesce({self.column} >= {bounds[0]} AND {self.column} <= {bounds[1]}, false)"
+        return f"({self.column} >= {bounds[0]} AND {self.column} <= {bounds[1]}) IS TRUE"
 
 
 # The steps in their turn: columns that vary least come first and the price last.
@@ -81,20 +84,19 @@ class Fences:
     ) -> Fences:
         """Find the fences of every district with enough rows.
 
-        If each district fits a task, all steps share one shuffle. Otherwise each step is a scan
-        that shuffles only value counts, or quantile sketches if ``approximate``.
+        A district that fits a task is shuffled once and goes through all steps there. For larger
+        ones each step is a scan that shuffles only value counts, or sketches if ``approximate``.
         """
         rows = rows.where(f"{GROUP} IS NOT NULL").select(GROUP, *(rule.column for rule in rules))
-        sizes, groups = measured(
-            rows.groupBy(GROUP)
-            .agg(F.count("*").alias("district_rows"))
-            .where(f"district_rows >= {MIN_GROUP_ROWS}"),
-            largest="coalesce(max(district_rows), 0)",
+        sizes = rows.groupBy(GROUP).agg(F.count("*").alias("district_rows"))
+        is_large = f"district_rows > {task_rows(rows.sparkSession)}"
+        districts = Lookup.of(
+            sizes.where(f"district_rows >= {MIN_GROUP_ROWS}"), large=f"count_if({is_large})"
         )
-        if groups["largest"] <= task_rows(rows.sparkSession):
-            quartiles = _quartiles_in_windows(rows, rules, approximate)
-        else:
-            quartiles = _quartiles_step_by_step(rows, sizes, rules, approximate)
+        quartiles = _quartiles_in_tasks(districts.where(f"NOT {is_large}").join(rows, [GROUP]), rules)
+        if districts.figures["large"]:
+            large = _quartiles_step_by_step(rows, districts.where(is_large), rules, approximate)
+            quartiles = quartiles.unionByName(large)
         bounds = [
             f"{sql} AS {name}" for rule in rules for sql, name in zip(rule.bounds, rule.stored_bounds)
         ]
@@ -139,18 +141,20 @@ class Fences:
             )
         )
 
-    def value_distribution(self, rows: DataFrame, column: str) -> DataFrame:
-        """How often each value of ``column`` occurs in each fenced district, in value order."""
-        counts = rows.where(f"{column} IS NOT NULL").groupBy(GROUP, column).count()
-        fenced = self.lookup.select(GROUP).join(counts, [GROUP], "left_semi")
-        return fenced.withColumnRenamed("count", "listing_count").orderBy(GROUP, column)
-
 
 def within_fences(rows: DataFrame) -> DataFrame:
     """The listings that lie within the fences of their own table."""
     return Fences.fit(rows).keep(rows)
 
 
+def value_distribution(rows: DataFrame, column: str) -> DataFrame:
+    """How often each value of ``column`` occurs in each district that gets fences, in value order."""
+    counts = rows.groupBy(GROUP, column).agg(F.count("*").alias("listing_count"))
+    sizes = counts.groupBy(GROUP).agg(F.sum("listing_count").alias("district_rows"))
+    fenced = counts.join(sizes.where(f"district_rows >= {MIN_GROUP_ROWS}"), GROUP, "left_semi")
+    return fenced.where(f"{column} IS NOT NULL").orderBy(GROUP, column)
+
+
 def removal_summary(audit: DataFrame, starting_rows: int) -> DataFrame:
     """Removals per district, per column and overall, with their share of the starting rows."""
     start = f"if(grouping({GROUP}) = 0, max(rows_before), {starting_rows}L)"
@@ -163,48 +167,41 @@ def removal_summary(audit: DataFrame, starting_rows: int) -> DataFrame:
     )
 
 
-def _quartiles_sql(value: str, approximate: bool) -> str:
-    if approximate:
-        return f"approx_percentile(double({value}), array(0.25D, 0.75D), {SKETCH_ACCURACY})"
-    return f"percentile({value}, array(0.25D, 0.75D))"
-
+def _quartiles_in_tasks(rows: DataFrame, rules: Sequence[FenceRule]) -> DataFrame:
+    steps = [(rule.column, rule.weight, rule.fixed, rule.quartiles) for rule in rules]
 
-def _unpacked(rule: FenceRule) -> list[str]:
-    return [f"found[{index}] AS {name}" for index, name in enumerate(rule.quartiles)]
+    def fit(district: pa.Table) -> pa.Table:
+        found, alive = district.select([GROUP, "district_rows"])[:1], np.full(len(district), True)
+        for column, weight, fixed, names in steps:
+            values = district[column].to_numpy().astype(float)
+            reaching = values[alive & ~np.isnan(values)]
+            q1, q3 = np.quantile(reaching, _QUARTILE_SHARES) if len(reaching) else (np.nan, np.nan)
+            low, high = fixed or (q1 - weight * (q3 - q1), q3 + weight * (q3 - q1))
+            alive &= (low <= values) & (values <= high)
+            for name, quartile in zip(names, (q1, q3)):
+                found = found.append_column(name, pa.array([quartile], pa.float64(), from_pandas=True))
+        return found
 
-
-def _quartiles_in_windows(rows: DataFrame, rules: Sequence[FenceRule], approximate: bool) -> DataFrame:
-    kept, alive = rows.columns, "true"
-    for rule in rules:
-        if rule.quartiles:
-            found = _quartiles_sql(f"if({alive}, {rule.column}, NULL)", approximate)
-            rows = rows.selectExpr(
-                *kept, f"{alive} AS alive", f"{found} OVER (PARTITION BY {GROUP}) AS found"
-            ).selectExpr(*kept, "alive", *_unpacked(rule))
-            kept, alive = [*kept, *rule.quartiles], "alive"
-        alive += f" AND {rule.within(rule.bounds)}"
-    firsts = [F.expr(f"first({name}) AS {name}") for rule in rules for name in rule.quartiles]
-    districts = rows.groupBy(GROUP).agg(F.expr("count(*) AS district_rows"), *firsts)
-    return districts.where(f"district_rows >= {MIN_GROUP_ROWS}")
+    quartiles = [f"{name} double" for rule in rules for name in rule.quartiles]
+    schema = ", ".join([f"{GROUP} string", "district_rows bigint", *quartiles])
+    return rows.groupBy(GROUP).applyInArrow(fit, schema)
 
 
 def _quartiles_step_by_step(
-    rows: DataFrame, districts: DataFrame, rules: Sequence[FenceRule], approximate: bool
+    rows: DataFrame, districts: Lookup, rules: Sequence[FenceRule], approximate: bool
 ) -> DataFrame:
     alive = "true"
     for rule in rules:
         if rule.quartiles:
-            known = Lookup.of(districts)
-            found = _group_quartiles(known.join(rows, [GROUP]).where(alive), rule, approximate)
-            districts = known.table.join(found, GROUP, "left")
+            found = _group_quartiles(districts.join(rows, [GROUP]).where(alive), rule, approximate)
+            districts = Lookup.of(districts.table.join(found, GROUP, "left"))
         alive += f" AND {rule.within(rule.bounds)}"
-    return districts
+    return districts.table
 
 
 def _group_quartiles(rows: DataFrame, rule: FenceRule, approximate: bool) -> DataFrame:
-    if approximate:
-        sketch = F.expr(f"{_quartiles_sql(rule.column, approximate)} AS found")
-        return rows.groupBy(GROUP).agg(sketch).selectExpr(GROUP, *_unpacked(rule))
-    counts = checkpointed(rows.groupBy(GROUP, rule.column).count())
-    shares = dict(zip(rule.quartiles, (0.25, 0.75)))
-    return exact_quantiles(counts, [GROUP], rule.column, shares, weight="count")
+    if not approximate:
+        counts = ValueCounts.of(rows, rule.column, [GROUP])
+        return counts.quantiles(dict(zip(rule.quartiles, _QUARTILE_SHARES)))
+    sketch = F.percentile_approx(F.col(rule.column).cast("double"), _QUARTILE_SHARES, SKETCH_ACCURACY)
+    return rows.groupBy(GROUP).agg(*(sketch[index].alias(name) for index, name in enumerate(rule.quartiles)))

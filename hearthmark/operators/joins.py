@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,19 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def sized(table: DataFrame, row_count: int, row_bytes: int) -> DataFrame:
-    """Mark a join side of known size for broadcast if it is small, else for a sort-merge join."""
-    size = row_count * (row_bytes + _ROW_OVERHEAD_BYTES)
-    return table.hint("broadcast" if size <= broadcast_bytes(table.sparkSession) else "merge")
+    """Mark a join side of known size for broadcast if it is small, else for a sort-merge join.
 
+    This suits joins without hot keys; a ``Lookup`` is for those that may have some.
+    """
+    return table.hint("broadcast" if Lookup.of_size(table, row_count, row_bytes).is_small else "merge")
 
-def _cell_bytes(field: T.StructField) -> str:
-    if isinstance(field.dataType, (T.StringType, T.ArrayType, T.MapType, T.StructType)):
-        return f"16 + 2L * coalesce(octet_length(string(`{field.name}`)), 0)"
+
+def _cell_bytes(column: T.StructField) -> str:
+    kind = column.dataType
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"24 + 9L * coalesce(array_size(`{column.name}`), 0)"
+    if isinstance(kind, (T.StringType, T.ArrayType, T.MapType, T.StructType)):
+        return f"16 + 2L * coalesce(octet_length(string(`{column.name}`)), 0)"
     return "8"
 
 
@@ -35,25 +41,41 @@ class Lookup:
     table: DataFrame
     row_count: int
     size_bytes: int
+    figures: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        """Checkpoint ``table`` and measure it on the way."""
+    def of(cls, table: DataFrame, /, **aggregates: str) -> Lookup:
+        """Checkpoint ``table``; its size and any SQL ``aggregates`` are taken in the same pass."""
         row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_cell_bytes, table.schema)])
-        stored, size = measured(table, rows="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)")
-        return cls(stored, size["rows"], size["bytes"])
+        size = {"_rows": "count(*)", "_bytes": f"coalesce(sum({row_bytes}), 0)"}
+        stored, figures = measured(table, **size, **aggregates)
+        return cls(stored, figures.pop("_rows"), figures.pop("_bytes"), figures)
+
+    @classmethod
+    def of_size(cls, table: DataFrame, row_count: int, row_bytes: int) -> Lookup:
+        """For a table that is already stored and counted, and whose rows have a fixed width."""
+        return cls(table, row_count, row_count * (row_bytes + _ROW_OVERHEAD_BYTES))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= broadcast_bytes(self.table.sparkSession)
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same look-up with its columns narrowed or renamed."""
         return replace(self, table=self.table.select(*columns))
 
+    def where(self, condition: str) -> Lookup:
+        """Some rows of the look-up; its measured size remains as an upper bound."""
+        return replace(self, table=self.table.where(condition))
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side) to the table, as an inner, left, semi or anti join.
 
         A small table is broadcast, so the rows stay where they are. A large one is copied once per
         salt and the rows of each key are spread over the salts.
         """
-        if self.size_bytes <= broadcast_bytes(self.table.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         salts = F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
         copies = self.table.withColumn("_salt", salts).hint("merge")

@@ -6,11 +6,12 @@ that it stands alone.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.operators.joins import Lookup, sized
-from hearthmark.operators.neighbors import NeighborGraph, neighbor_graph
+from hearthmark.operators.neighbors import CellFigures, NeighborGraph, neighbor_graph
 from hearthmark.operators.quantiles import exact_quantiles
 from hearthmark.operators.ranking import number_rows
 from hearthmark.schema import MEASURES, PRICE
@@ -23,56 +24,86 @@ APPROXIMATE_SLACK = 1.5
 
 # Keeps the density finite where all neighbours are copies of the point.
 _REACH_FLOOR = 1e-10
+# A factor that differs from a cut-off by less than this share of it counts as equal to it.
+_ROUNDING_MARGIN = 1e-9
 
 
-def _factors(graph: NeighborGraph, neighbor_counts: Sequence[int]) -> DataFrame:
-    """Per ``id`` its ``neighbor_count`` and one factor ``lof_<k>`` for each count ``k``."""
+def _settle_in_cells(neighbor_counts: Sequence[int]) -> CellFigures:
+    """Radius, density and factor of the points that are far enough from their cell's borders.
 
-    def per_point(table: DataFrame) -> DataFrame:
-        return sized(table, graph.searched_count, row_bytes=8 * len(table.columns))
+    An open radius is NaN, and so is every density and factor that depends on it.
+    """
 
-    edges = graph.searched.selectExpr("id", "posexplode(neighbors) AS (place, neighbor)").selectExpr(
-        "id", "place", "neighbor.id AS neighbor_id", "sqrt(neighbor.squared_distance) AS distance"
-    )
-    radii = graph.searched.selectExpr(
-        "id AS neighbor_id",
-        *(
-            f"sqrt(get(neighbors, least({k}, size(neighbors)) - 1).squared_distance) AS radius_{k}"
-            for k in neighbor_counts
-        ),
+    def compute(squared: np.ndarray, rows: np.ndarray, final: np.ndarray) -> list[np.ndarray]:
+        distances, figures = np.where(final[:, None], np.sqrt(squared), np.nan), []
+        for k in neighbor_counts:
+            radius, near = distances[:, k - 1].copy(), rows[:, :k]
+            density = 1 / (np.maximum(distances[:, :k], radius[near]).mean(axis=1) + _REACH_FLOOR)
+            figures += [radius, density, density[near].mean(axis=1) / density]
+        return figures
+
+    names = [f"{figure}_{k}" for k in neighbor_counts for figure in ("radius", "density", "lof")]
+    return CellFigures(names, compute)
+
+
+def _settle_across_cells(graph: NeighborGraph, neighbor_counts: Sequence[int]) -> DataFrame:
+    """The factors that their cells left open, by two joins along these points' edges."""
+    most = max(neighbor_counts)
+    # Place 0 is an edge from a point to itself, which brings its own density along.
+    edges = (
+        graph.searched.where(f"lof_{most} IS NULL")
+        .selectExpr("*", "posexplode(array_prepend(neighbor_ids, id)) AS (place, neighbor_id)")
+        .selectExpr("id", "place", "neighbor_id", "sqrt(get(squared_distances, place - 1)) AS distance")
     )
-    density = "1 / (avg(greatest(distance, radius_{k})) FILTER (WHERE place < {k}) + {floor})"
-    densities = checkpointed(
-        edges.join(per_point(radii), "neighbor_id")
-        .groupBy("id")
-        .agg(
-            *(
-                F.expr(density.format(k=k, floor=_REACH_FLOOR)).alias(f"density_{k}")
-                for k in neighbor_counts
-            )
-        )
+
+    def for_each_count(sql: str) -> list[str]:
+        return [sql.format(k=k, floor=_REACH_FLOOR) for k in neighbor_counts]
+
+    def over_neighbors(per_point: DataFrame, *aggregates: str) -> DataFrame:
+        left, right = edges, per_point.withColumnRenamed("id", "neighbor_id")
+        edge_count = graph.listed_count * (most + 1)
+        if edge_count < graph.searched_count:
+            left = sized(left, edge_count, row_bytes=8 * len(left.columns))
+        else:
+            right = sized(right, graph.searched_count, row_bytes=8 * len(right.columns))
+        return left.join(right, "neighbor_id").groupBy("id").agg(*map(F.expr, aggregates))
+
+    radius = (
+        "coalesce(radius_{k}, sqrt(get(squared_distances, least({k}, size(squared_distances)) - 1)))"
+        " AS radius_{k}"
     )
-    around = (
-        edges.join(per_point(densities.withColumnRenamed("id", "neighbor_id")), "neighbor_id")
-        .groupBy("id")
-        .agg(
-            F.expr("int(count(*)) AS neighbor_count"),
-            *(
-                F.expr(f"avg(density_{k}) FILTER (WHERE place < {k}) AS around_{k}")
-                for k in neighbor_counts
-            ),
-        )
+    density = (
+        "1 / (avg(greatest(distance, radius_{k})) FILTER (WHERE place BETWEEN 1 AND {k}) + {floor})"
+        " AS density_{k}"
     )
-    scored = around.join(per_point(densities), "id").selectExpr(
-        "id", "neighbor_count", *(f"around_{k} / density_{k} AS lof_{k}" for k in neighbor_counts)
+    factor = (
+        "avg(density_{k}) FILTER (WHERE place BETWEEN 1 AND {k})"
+        " / max(density_{k}) FILTER (WHERE place = 0) AS lof_{k}"
     )
+    radii = graph.searched.selectExpr("id", *for_each_count(radius))
+    settled = graph.searched.where(f"lof_{most} IS NOT NULL").select("id", *for_each_count("density_{k}"))
+    densities = settled.unionByName(over_neighbors(radii, *for_each_count(density)))
+    return over_neighbors(densities, "max(place) AS neighbor_count", *for_each_count(factor))
 
-    def constant(lists: DataFrame, factor: str) -> DataFrame:
-        factors = (f"{factor} AS lof_{k}" for k in neighbor_counts)
-        return lists.selectExpr("id", "size(neighbors) AS neighbor_count", *factors)
 
-    alone = constant(graph.searched.where("size(neighbors) = 0"), "double(NULL)")
-    return scored.unionByName(alone).unionByName(constant(graph.surplus, "1D"))
+def _factors(
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    neighbor_counts: Sequence[int],
+    within: str | None = None,
+    slack: float = 1.0,
+) -> DataFrame:
+    """Per ``id`` its ``neighbor_count`` and one factor ``lof_<k>`` for each count, from one search."""
+    most, names = max(neighbor_counts), [f"lof_{k}" for k in neighbor_counts]
+    graph = neighbor_graph(rows, key, columns, most, within, slack, _settle_in_cells(neighbor_counts))
+    inner = graph.searched.where(f"lof_{most} IS NOT NULL").select("id", *names)
+    # A late copy is exactly as dense as the earlier copies that are its neighbours.
+    copies = graph.surplus.select("id", *(F.lit(1.0).alias(name) for name in names))
+    factors = inner.unionByName(copies).select("id", F.lit(most).alias("neighbor_count"), *names)
+    if graph.listed_count:
+        factors = factors.unionByName(_settle_across_cells(graph, neighbor_counts))
+    return factors
 
 
 def outlier_factors(
@@ -83,11 +114,11 @@ def outlier_factors(
     within: str | None = None,
     slack: float = 1.0,
 ) -> DataFrame:
-    """The factor ``lof`` and the ``neighbor_count`` of each row whose ``columns`` are all filled.
+    """The ``neighbor_count`` and the factor ``lof`` of each row whose ``columns`` are all filled.
 
     A row without any neighbour has a null factor. See ``neighbor_graph`` for the other arguments.
     """
-    factors = _factors(neighbor_graph(rows, key, columns, k, within, slack), [k])
+    factors = _factors(rows, key, columns, [k], within, slack)
     return factors.withColumnsRenamed({"id": key, f"lof_{k}": "lof"})
 
 
@@ -98,11 +129,20 @@ def with_outlier_flag(factors: DataFrame, limit: float = OUTLIER_FACTOR) -> Data
 
 def without_local_outliers(
     rows: DataFrame, key: str, columns: Sequence[str] = MEASURES, limit: float = OUTLIER_FACTOR
-) -> DataFrame:
-    """Drop the listings whose factor exceeds ``limit``; those that get no factor stay."""
+) -> tuple[DataFrame, int]:
+    """Drop the listings whose factor exceeds ``limit``, and count them; those without a factor stay."""
     outliers = outlier_factors(rows, key, columns).where(f"lof > {limit}D").select(key)
     outliers, found = measured(outliers, rows="count(*)")
-    return rows.join(sized(outliers, found["rows"], row_bytes=8), key, "left_anti")
+    return rows.join(sized(outliers, found["rows"], row_bytes=8), key, "left_anti"), found["rows"]
+
+
+def contamination_labels(rows: DataFrame, key: str, contamination_pct: float = 5) -> DataFrame:
+    """Each listing's factor, flagged if it is among the expected share of strongest outliers."""
+    factors = checkpointed(outlier_factors(rows, key).where("lof IS NOT NULL").select(key, "lof"))
+    cut = exact_quantiles(factors, [], "lof", {"threshold": 1 - contamination_pct / 100}).first()
+    threshold = F.lit(cut.threshold if cut else None).cast("double")
+    is_outlier = F.col("lof") > threshold * (1 + _ROUNDING_MARGIN)
+    return factors.withColumns({"threshold": threshold, "is_outlier": is_outlier})
 
 
 def parameter_sweep(
@@ -115,17 +155,18 @@ def parameter_sweep(
 
     One search with the largest count serves all settings.
     """
-    graph = neighbor_graph(rows, key, MEASURES, max(neighbor_counts))
     by_count = ", ".join(f"{k}, lof_{k}" for k in neighbor_counts)
     factors = checkpointed(
-        _factors(graph, neighbor_counts)
+        _factors(rows, key, MEASURES, neighbor_counts)
         .selectExpr(f"stack({len(neighbor_counts)}, {by_count}) AS (neighbor_count, lof)")
         .where("lof IS NOT NULL")
     )
     shares = {f"cut_{pct}": 1 - pct / 100 for pct in contamination_pcts}
     cuts = Lookup.of(exact_quantiles(factors, ["neighbor_count"], "lof", shares))
-    # The margin keeps factors that differ from the cut-off only by rounding from counting.
-    beyond = [F.expr(f"count_if(lof - {cut} > 1e-9 * {cut}) AS beyond_{cut}") for cut in shares]
+    beyond = [
+        F.count_if(F.col("lof") > F.col(cut) * (1 + _ROUNDING_MARGIN)).alias(f"beyond_{cut}")
+        for cut in shares
+    ]
     by_pct = ", ".join(f"{pct}, cut_{pct}, beyond_cut_{pct}" for pct in contamination_pcts)
     return (
         cuts.join(factors, ["neighbor_count"])

@@ -1,10 +1,16 @@
 """Splitting the sites' location texts into province, district and neighbourhood."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.functions.text import NOT_SPACE, strip
+from hearthmark.operators.joins import Lookup
 from hearthmark.schema import PLACE_COLUMNS
+from hearthmark.session import compiled_apart
 
 LOCATION = "house_location"
 
@@ -76,11 +82,42 @@ def with_places(raw: DataFrame, lower_case: bool = True) -> DataFrame:
         for index, name in enumerate(PLACE_COLUMNS)
     }
     places = {name: F.lower(text) if lower_case else text for name, text in written.items()}
-    return (
-        raw.withColumn("location_format", location_format)
+    return compiled_apart(
+        compiled_apart(raw)
+        .withColumn("location_format", location_format)
         .withColumn("_pieces", pieces)
         # Filters are not pushed through a generator, so later ones don't repeat the parsing.
         .withColumn("_names", F.explode(F.array(_names())))
         .withColumns(places | {"written_district": written["district"]})
         .drop("_pieces", "_names")
     )
+
+
+@dataclass(frozen=True)
+class Gazetteer:
+    """The different location texts of a scrape, each split once and with its number of ads.
+
+    Billions of ads share few locations, so looking them up is far cheaper than splitting them all.
+    """
+
+    locations: Lookup
+    lower_case: bool
+
+    @classmethod
+    def of(cls, ads: DataFrame, counted: Column | None = None, lower_case: bool = True) -> Gazetteer:
+        """Collect the locations; ``counted`` says which ads add to the size of their district."""
+        ad_count = F.count("*") if counted is None else F.count_if(counted)
+        texts = ads.groupBy(LOCATION).agg(ad_count.alias("_ad_count"))
+        return cls(Lookup.of(with_places(texts, lower_case)), lower_case)
+
+    def with_places(self, ads: DataFrame) -> DataFrame:
+        """The same as ``with_places``, without a shuffle however many locations there are."""
+        if not self.locations.is_small:
+            return with_places(ads, self.lower_case)
+        return self.locations.join(ads, [LOCATION], "left").drop("_ad_count")
+
+    def districts(self, min_rows: int) -> Lookup:
+        """Each ``written_district`` with at least ``min_rows`` counted ads, and its ``district_rows``."""
+        placed = self.locations.table.where("written_district IS NOT NULL")
+        sizes = placed.groupBy("written_district").agg(F.sum("_ad_count").alias("district_rows"))
+        return Lookup.of(sizes.where(f"district_rows >= {min_rows}"))

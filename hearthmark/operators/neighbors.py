@@ -2,62 +2,69 @@
 
 1. Space is cut into cells of about equal population, judged from a bounded sample.
 2. Each cell is searched on its own. That bounds every point's distance to its k-th neighbour.
-3. A point visits only those other cells whose bounding box lies within that distance.
-4. What the visited cells offer is merged with what the point found at home.
+3. A point near a border visits those other cells that lie within that distance.
+4. What the visited cells offer is merged with what the point found in its own cell.
 
 Work and shuffle grow with the number of points, not with the number of pairs. Copies of one point
 beyond the first k + 1 can be nobody's neighbour and stay out of the search.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hearthmark.functions.draws import DEFAULT_SEED, draw_below
-from hearthmark.operators.cells import (
-    CellMap,
-    CellSearch,
-    CellTree,
-    list_column,
-    matrix,
-    neighbor_column,
-)
+from hearthmark.operators.cells import WHOLE_GROUP, CellSearch, CellTree, coordinates, neighbor_columns
 from hearthmark.operators.joins import Lookup
-from hearthmark.operators.ranking import number_rows
 from hearthmark.session import task_rows
 from hearthmark.sources.scratch import checkpointed, measured
 
-_SAMPLE_PER_CELL = 32
-# Bounds the sample, and with it the number of cells; beyond it the cells grow.
+_MIN_CELL_ROWS = 5_000
+# A point brings its neighbour list along, so a cell holds fewer points than a task holds rows.
+_CELLS_PER_TASK = 4
+_SAMPLE_PER_CELL = 256
+# These two bound the sample, and with it the number of cells; beyond that the cells grow.
 _MAX_SAMPLE_ROWS = 2_000_000
-_MIN_CELL_ROWS = 2_000
-_QUERIES_PER_BATCH = 20_000
-# Groups lie this far apart on an axis of their own, further than any two 64-bit points.
-_GROUP_GAP = 2.0**72
-_MAX_REACH = (_GROUP_GAP / 2) ** 2
+_MIN_SAMPLE_PER_CELL = 16
 
-_NEIGHBORS = "neighbors array<struct<squared_distance: double, id: bigint>>"
+_LISTS = ("id", "neighbor_ids", "squared_distances")
+_LIST_SCHEMA = "id bigint, neighbor_ids array<bigint>, squared_distances array<double>"
+
+
+@dataclass(frozen=True)
+class CellFigures:
+    """Numbers per point to be derived while a cell is in memory, so that its lists need not leave.
+
+    ``compute`` gets the neighbours' squared distances, their row numbers, and which rows' lists are
+    full and final. It returns one array per name, with NaN where the cell alone cannot tell.
+    """
+
+    names: Sequence[str]
+    compute: Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class NeighborGraph:
-    """Each point's ``id`` and its ``neighbors``, nearest first, ties going to the lower id."""
+    """Each point's ``id``, ``neighbor_ids`` and ``squared_distances``, nearest and lowest id first."""
 
+    # Also has any ``CellFigures``, null where unknown. Where all are known, the lists are left empty.
     searched: DataFrame
     searched_count: int
+    # The searched points that kept their lists.
+    listed_count: int
     # Late copies of a point: all their neighbours are earlier copies, and no list names them.
     surplus: DataFrame
 
     @property
     def lists(self) -> DataFrame:
         """The neighbour lists of all points."""
-        return self.searched.unionByName(self.surplus)
+        return self.searched.select(*_LISTS).unionByName(self.surplus)
 
 
 def neighbor_graph(
@@ -67,6 +74,7 @@ def neighbor_graph(
     k: int,
     within: str | None = None,
     slack: float = 1.0,
+    figures: CellFigures | None = None,
 ) -> NeighborGraph:
     """Find up to ``k`` nearest other rows for each row whose ``columns`` are all filled.
 
@@ -74,157 +82,147 @@ def neighbor_graph(
     ``slack`` exceeds 1; then fewer cells are visited, and each neighbour found is at most ``slack``
     times as far as the true one.
     """
-    spark = rows.sparkSession
     points = _points(rows, key, columns, within)
-    point_count = points.count()
-    tree = _cut_space(points, point_count, len(columns) + bool(within))
-    partitions = min(
-        len(tree.leaves),
-        max(spark.sparkContext.defaultParallelism, point_count // task_rows(spark)),
-    )
-
-    # The hash gives the sort a cheap first key, and the rank limit applies before the shuffle.
-    copy_no = F.expr("row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY id)")
-    early_copies = points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no")
-    placed = checkpointed(_with_cell(early_copies, tree))
-    cell_map = _map_cells(placed, tree, len(columns) + bool(within))
-
-    at_home, found = measured(
-        _search_at_home(placed, cell_map, k, slack, partitions),
-        points="count(*)",
+    early, size = measured(_early_copies(points, k + 1), points="count(*)")
+    tree = _cut_space(early, size["points"], axes=len(columns) + 1)
+    own_cell, found = measured(
+        _search_own_cells(early, tree, k, slack, figures),
         visits="coalesce(sum(size(visits)), 0)",
+        listed="count_if(listed)",
+        crowds="count_if(ends_crowd)",
     )
-    searched = at_home.where("size(visits) = 0").select("id", "neighbors")
+
+    searched = own_cell.where("size(visits) = 0").select(*_LISTS, *(figures.names if figures else ()))
     if found["visits"]:
-        travellers = at_home.where("size(visits) > 0")
-        offers = _search_abroad(placed, travellers, found["visits"], k, partitions)
-        merged = _merge(travellers.select("id", "neighbors").unionByName(offers), k)
-        searched = searched.unionByName(checkpointed(merged))
+        visitors = own_cell.where("size(visits) > 0")
+        offers = _search_visited_cells(own_cell, visitors, found["visits"], k, len(tree.leaves))
+        merged = _merge(visitors.select(*_LISTS).unionByName(offers), k)
+        searched = searched.unionByName(checkpointed(merged), allowMissingColumns=True)
 
     surplus = searched.limit(0)
-    if found["points"] < point_count:
-        is_last_early_copy = f"reach = 0 AND id > get(neighbors, {k - 1}).id"
-        crowds = at_home.where(is_last_early_copy).selectExpr("point", "id AS last_early", "neighbors")
-        late = Lookup.of(crowds).join(points, ["point"]).where("id > last_early")
-        surplus = late.select("id", "neighbors")
-    return NeighborGraph(searched, found["points"], surplus)
+    if found["crowds"]:
+        crowds = own_cell.where("ends_crowd").selectExpr("point", "id AS last_early", *_LISTS[1:])
+        lookup = Lookup.of_size(crowds, found["crowds"], row_bytes=16 * (k + len(columns) + 8))
+        surplus = lookup.join(points, ["point"]).where("id > last_early")
+    return NeighborGraph(searched, size["points"], found["listed"], surplus.select(*_LISTS))
+
+
+def nearest_rows(rows: DataFrame, key: str, columns: Sequence[str], k: int) -> DataFrame:
+    """For each row its ``neighbor_ids``, the distance to the last of them and their mean distance."""
+    total = F.aggregate("squared_distances", F.lit(0.0), lambda so_far, squared: so_far + F.sqrt(squared))
+    return (
+        neighbor_graph(rows, key, columns, k)
+        .lists.where("size(neighbor_ids) > 0")
+        .select(
+            F.col("id").alias(key),
+            "neighbor_ids",
+            F.sqrt(F.element_at("squared_distances", -1)).alias("k_distance"),
+            (total / F.size("neighbor_ids")).alias("mean_distance"),
+        )
+    )
 
 
 def _points(rows: DataFrame, key: str, columns: Sequence[str], within: str | None) -> DataFrame:
     for name in columns:
         if not isinstance(rows.schema[name].dataType, IntegralType):
             raise TypeError(f"The neighbour search needs whole numbers, but {name} holds others")
-    rows = rows.dropna(subset=list(columns))
-    axes = [f"double({name})" for name in columns]
+    rows, group_no = rows.dropna(subset=list(columns)), F.lit(0)
     if within:
-        groups = number_rows(rows.select(within).distinct(), [], [within], "_group_no")
-        rows = Lookup.of(groups).join(rows, [within])
-        axes.append(f"_group_no * {_GROUP_GAP}D")
-    return rows.selectExpr(f"bigint({key}) AS id", f"array({', '.join(axes)}) AS point")
+        groups = rows.select(within).distinct().withColumn("_group_no", F.monotonically_increasing_id())
+        rows, group_no = Lookup.of(groups).join(rows, [within]), F.col("_group_no")
+    point = F.array(*columns, group_no.cast("bigint"))
+    return rows.select(F.col(key).cast("bigint").alias("id"), point.alias("point"))
+
+
+def _early_copies(points: DataFrame, limit: int) -> DataFrame:
+    # The hash gives the sort a cheap first key, and the rank limit applies before the shuffle.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
+    return points.withColumn("copy_no", copy_no).where(f"copy_no <= {limit}").drop("copy_no")
 
 
 def _cut_space(points: DataFrame, point_count: int, axes: int) -> CellTree:
     spark = points.sparkSession
-    per_core = point_count // spark.sparkContext.defaultParallelism
-    cell_rows = min(max(per_core, _MIN_CELL_ROWS), task_rows(spark))
+    per_core = math.ceil(point_count / spark.sparkContext.defaultParallelism)
+    cell_rows = min(max(per_core, _MIN_CELL_ROWS), task_rows(spark) // _CELLS_PER_TASK)
     step = max(cell_rows // _SAMPLE_PER_CELL, math.ceil(point_count / _MAX_SAMPLE_ROWS), 1)
     sample = points.where(draw_below(step, "cells", DEFAULT_SEED, "id") == 0).select("point").toArrow()
-    drawn = matrix(sample["point"]) if len(sample) else np.empty((0, axes))
-    return CellTree.grow(drawn, cell_size=_SAMPLE_PER_CELL, min_side=_SAMPLE_PER_CELL // 8)
+    drawn = coordinates(sample["point"]) if len(sample) else np.empty((0, axes))
+    cell_size = max(cell_rows // step, _MIN_SAMPLE_PER_CELL)
+    return CellTree.grow(drawn, cell_size, min_side=cell_size // 8)
+
 
+def _search_own_cells(
+    points: DataFrame, tree: CellTree, k: int, slack: float, figures: CellFigures | None
+) -> DataFrame:
+    """Each point with its neighbours in its own cell, and the cells that it still ``visits``."""
 
-def _with_cell(points: DataFrame, tree: CellTree) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = tree.locate(matrix(batch["point"]))
-            yield batch.append_column("cell", pa.array(cells, pa.int32()))
-
-    return points.mapInArrow(locate, "id bigint, point array<double>, cell int")
-
-
-def _map_cells(placed: DataFrame, tree: CellTree, axes: int) -> CellMap:
-    def corner(pick: str) -> str:
-        return f"array({', '.join(f'{pick}(point[{axis}])' for axis in range(axes))}) AS {pick}"
-
-    boxes = placed.groupBy("cell").agg(F.expr(corner("min")), F.expr(corner("max"))).toArrow()
-    low, high = (matrix(boxes[pick]) if len(boxes) else np.empty((0, axes)) for pick in ("min", "max"))
-    return CellMap.of(tree, boxes["cell"].to_numpy(), low, high)
+            yield batch.append_column("cell", pa.array(tree.locate(coordinates(batch["point"]))))
+
+    def search(members: pa.Table) -> pa.Table:
+        members = members.sort_by("id")
+        ids, located = members["id"].to_numpy(), coordinates(members["point"])
+        squared, rows = CellSearch(located, k).for_members()
+        reach = np.minimum(squared[:, -1], WHOLE_GROUP)
+        visits = tree.other_cells_within(members["cell"][0].as_py(), located, reach / slack**2)
+        # The last of k + 1 copies has the list that all later copies share.
+        ends_crowd = (reach == 0) & (ids[rows[:, -1]] < ids)
+
+        derived, listed = {}, np.full(len(ids), True)
+        if compute:
+            final = (visits.value_lengths().to_numpy() == 0) & (reach < WHOLE_GROUP)
+            values = compute(squared, rows, final)
+            derived = {name: pa.array(column, from_pandas=True) for name, column in zip(names, values)}
+            listed = np.isnan(values).any(axis=0) | ends_crowd
+            squared[~listed] = np.inf
+        found = {"reach": reach, "visits": visits, "ends_crowd": ends_crowd, "listed": listed}
+        given = dict(zip(members.column_names, members.columns))
+        return pa.table(given | neighbor_columns(ids[rows], squared) | found | derived)
+
+    names, compute = (figures.names, figures.compute) if figures else ((), None)
+    schema = [
+        _LIST_SCHEMA,
+        "point array<bigint>, cell int, reach double, visits array<int>",
+        "ends_crowd boolean, listed boolean",
+        *(f"{name} double" for name in names),
+    ]
+    return (
+        points.mapInArrow(locate, "id bigint, point array<bigint>, cell int")
+        .repartitionById(len(tree.leaves), "cell")
+        .groupBy("cell")
+        .applyInArrow(search, ", ".join(schema))
+    )
 
 
-def _search_at_home(
-    placed: DataFrame, cell_map: CellMap, k: int, slack: float, partitions: int
-) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = pa.Table.from_batches(list(batches))
-        cell = CellSearch(members["id"].to_numpy(), matrix(members["point"]), k)
-        by_block = np.concatenate(cell.blocks)
-        for rows in np.array_split(by_block, math.ceil(len(members) / _QUERIES_PER_BATCH)):
-            ids, queries = cell.ids[rows], cell.points[rows]
-            distances, neighbors = cell.nearest(ids, queries, np.full(len(ids), _MAX_REACH))
-            reach = np.minimum(distances[:, -1], _MAX_REACH)
-            visitor, visited = cell_map.cells_within(queries, reach / slack**2)
-            abroad = visited != members["cell"][0].as_py()
-            yield pa.record_batch(
-                {
-                    "id": ids,
-                    "point": list_column(np.full(len(ids), queries.shape[1]), queries.ravel()),
-                    "reach": reach,
-                    "neighbors": neighbor_column(distances, neighbors),
-                    "visits": list_column(
-                        np.bincount(visitor[abroad], minlength=len(ids)),
-                        visited[abroad].astype(np.int32),
-                    ),
-                }
-            )
-
-    schema = f"id bigint, point array<double>, reach double, {_NEIGHBORS}, visits array<int>"
-    by_cell = placed.select("cell", "id", "point").repartitionById(partitions, "cell")
-    return by_cell.groupBy("cell").applyInArrow(search, schema)
-
-
-def _search_abroad(
-    placed: DataFrame, travellers: DataFrame, visit_count: int, k: int, partitions: int
+def _search_visited_cells(
+    members: DataFrame, visitors: DataFrame, visit_count: int, k: int, cell_count: int
 ) -> DataFrame:
     """Answer the visits. A cell with more visitors than a task may hold is copied into shards."""
 
-    def answer(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        if len(visitors) == 0:
-            nothing = neighbor_column(np.empty((0, k)), np.empty((0, k), dtype=np.int64))
-            return pa.table({"id": pa.array([], pa.int64()), "neighbors": nothing})
-        cell = CellSearch(members["id"].to_numpy(), matrix(members["point"]), k)
-        ids, reach = visitors["id"].to_numpy(), visitors["reach"].to_numpy()
-        offers = neighbor_column(*cell.nearest(ids, matrix(visitors["point"]), reach))
-        return pa.table({"id": ids, "neighbors": offers})
-
-    visitors = travellers.select("id", "point", "reach", F.explode("visits").alias("cell"))
-    members, venue, limit = placed, ["cell"], task_rows(placed.sparkSession)
+    def answer(asking: pa.Table, cell: pa.Table) -> pa.Table:
+        squared, ids = np.empty((0, k)), np.empty((0, k), dtype=np.int64)
+        if len(asking) and len(cell):
+            cell = cell.sort_by("id")
+            search = CellSearch(coordinates(cell["point"]), k)
+            squared, rows = search.for_visitors(coordinates(asking["point"]), asking["reach"].to_numpy())
+            ids = cell["id"].to_numpy()[rows]
+        return pa.table({"id": asking["id"][: len(ids)], **neighbor_columns(ids, squared)})
+
+    visits = visitors.select("id", "point", "reach", F.explode("visits").alias("cell"))
+    members, keys = members.select("id", "point", "cell"), ["cell"]
+    limit = task_rows(members.sparkSession) // _CELLS_PER_TASK
     if visit_count > limit:
-        shards = Lookup.of(visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {limit}) AS shards")))
-        visitors = shards.join(visitors, venue).withColumn("shard", F.expr("pmod(hash(id), shards)"))
-        members = shards.join(members, venue).withColumn(
-            "shard", F.expr("explode(sequence(0, shards - 1))")
-        )
-        venue = ["cell", "shard"]
-    guests, hosts = (side.repartition(partitions, *venue).groupBy(*venue) for side in (visitors, members))
-    offers = guests.cogroup(hosts).applyInArrow(answer, f"id bigint, {_NEIGHBORS}")
-    return offers.where("size(neighbors) > 0")
+        shards = Lookup.of(visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("shards")))
+        visits = shards.join(visits, keys).withColumn("shard", F.expr("pmod(hash(id), shards)"))
+        members = shards.join(members, keys).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        keys = ["cell", "shard"]
+    partitions = cell_count + visit_count // limit
+    left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visits, members))
+    return left.cogroup(right).applyInArrow(answer, _LIST_SCHEMA).where("size(neighbor_ids) > 0")
 
 
 def _merge(offers: DataFrame, k: int) -> DataFrame:
-    best = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS neighbors")
-    return offers.repartition("id").groupBy("id").agg(best)
-
-
-def nearest_rows(rows: DataFrame, key: str, columns: Sequence[str], k: int) -> DataFrame:
-    """For each row its ``neighbor_ids``, the distance to the last of them and their mean distance."""
-    total = "aggregate(neighbors.squared_distance, 0D, (total, squared) -> total + sqrt(squared))"
-    return (
-        neighbor_graph(rows, key, columns, k)
-        .lists.where("size(neighbors) > 0")
-        .selectExpr(
-            f"id AS {key}",
-            "neighbors.id AS neighbor_ids",
-            "sqrt(element_at(neighbors, -1).squared_distance) AS k_distance",
-            f"{total} / size(neighbors) AS mean_distance",
-        )
-    )
+    pairs = F.flatten(F.collect_list(F.arrays_zip("squared_distances", "neighbor_ids")))
+    best = offers.repartition("id").groupBy("id").agg(F.slice(F.sort_array(pairs), 1, k).alias("best"))
+    return best.select("id", "best.neighbor_ids", "best.squared_distances")

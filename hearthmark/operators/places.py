@@ -9,6 +9,7 @@ from hearthmark.operators.ranking import number_rows
 from hearthmark.schema import PRICE
 
 PLACE = ("district", "neighborhood")
+MENU_PAGE_SIZE = 10_000
 
 
 def _with_place_keys(rows: DataFrame) -> DataFrame:
@@ -34,18 +35,17 @@ def place_options(listings: DataFrame) -> DataFrame:
     return options.select(*PLACE, "option_no", *labels, "listing_count", "mean_price")
 
 
-def district_menus(options: DataFrame) -> DataFrame:
-    """Per district its sorted neighbourhoods and a map from each to its mean price."""
-    entries = F.expr("sort_array(collect_list(struct(neighborhood, mean_price))) AS entries")
+def district_menus(options: DataFrame, page_size: int = MENU_PAGE_SIZE) -> DataFrame:
+    """Per district its sorted neighbourhoods and a map from each to its mean price.
+
+    A district with more than ``page_size`` of them continues in further rows, by ``page_no``.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("neighborhood", "mean_price")))
     return (
-        options.groupBy("district", "district_label")
-        .agg(entries)
-        .selectExpr(
-            "district",
-            "district_label",
-            "entries.neighborhood AS neighborhoods",
-            "map_from_entries(entries) AS mean_prices",
-        )
+        options.groupBy("district", "district_label", F.ceil(F.col("option_no") / page_size).alias("page_no"))
+        .agg(entries.alias("entries"))
+        .selectExpr("*", "entries.neighborhood AS neighborhoods", "map_from_entries(entries) AS mean_prices")
+        .drop("entries")
     )
 
 

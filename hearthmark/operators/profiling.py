@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.operators.joins import Lookup
-from hearthmark.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
+from hearthmark.operators.quantiles import QUARTILES, SKETCH_ACCURACY, ValueCounts
 from hearthmark.operators.ranking import number_rows
 from hearthmark.sources.default_rules import NO_INFORMATION
 from hearthmark.sources.scratch import checkpointed
@@ -28,10 +28,14 @@ def cells(
     return typed.unpivot(list(carry), list(columns), "field_name", "value")
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], kind: str = "string") -> DataFrame:
-    """The ``count`` of each non-null ``value`` in each column."""
-    filled = cells(rows, columns, kind).where("value IS NOT NULL")
-    return filled.groupBy("field_name", "value").count()
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each non-null ``value``, as text, in each column."""
+    return cells(rows, columns).where("value IS NOT NULL").groupBy("field_name", "value").count()
+
+
+def number_counts(rows: DataFrame, columns: Sequence[str]) -> ValueCounts:
+    """The value counts of whole-number columns, with one group per ``field_name``."""
+    return ValueCounts.of(cells(rows, columns, "bigint"), "value", ["field_name"])
 
 
 def ranked_value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -146,8 +150,7 @@ _MOMENTS = {
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each whole-number column."""
-    counts = checkpointed(value_counts(rows, columns, "bigint"))
-    quartiles = exact_quantiles(counts, ["field_name"], "value", QUARTILES, weight="count")
+    quartiles = number_counts(rows, columns).quantiles()
     moments = _one_row_per_column(rows, columns, **_MOMENTS)
     return moments.join(F.broadcast(quartiles), "field_name", "left").selectExpr(*_DESCRIPTION)
 

@@ -1,6 +1,9 @@
 """Exact quantiles for groups of any size."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,31 @@ SKETCH_ACCURACY = 10_000
 _BINS_PER_PASS = 4096
 
 
+@dataclass(frozen=True)
+class ValueCounts:
+    """The stored ``count`` of each ``value`` per group, which is all that a distribution depends on.
+
+    The table behind it is scanned once, and frequent values cost no more than rare ones.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    row_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, keys: Sequence[str] = ()) -> ValueCounts:
+        """Count the values of one column; rows with a null value or key are left out."""
+        counts = rows.dropna(subset=[*keys, column]).groupBy(*keys, F.col(column).alias("value")).count()
+        stored, size = measured(counts, rows="count(*)")
+        return cls(stored, keys, size["rows"])
+
+    def quantiles(self, shares: Mapping[str, float] = QUARTILES) -> DataFrame:
+        """The ``exact_quantiles`` of each group."""
+        if self.row_count <= task_rows(self.table.sparkSession):
+            return _quantiles_in_memory(self.table, self.keys, "value", shares, "count")
+        return exact_quantiles(self.table, self.keys, "value", shares, "count")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -25,33 +53,37 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group that has a value: its keys and one column per entry of ``shares``.
 
-    Quantiles are interpolated linearly at position ``share * (n - 1)`` of the finite values. Pass
-    value counts with their ``weight`` column where values repeat a lot.
+    Quantiles are interpolated linearly at position ``share * (n - 1)`` of the finite values. Where
+    values repeat a lot, ``ValueCounts.quantiles`` is cheaper.
 
     Spark's ``percentile`` keeps a whole group in one task's memory, so it is used only when every
     group is known to fit. Otherwise the wanted values are found by narrowing histograms.
     """
-    values = rows.selectExpr(
-        *keys, f"double({value}) AS _value", f"bigint({weight or 1}) AS _weight"
-    ).where("_value IS NOT NULL")
+    values = rows.selectExpr(*keys, f"double({value}) AS _value", f"bigint({weight or 1}) AS _weight")
+    values = values.where("_value IS NOT NULL")
     extents, groups = measured(
         values.groupBy(*keys).agg(
-            F.expr("count(*) AS _rows"),
-            F.expr("sum(_weight) AS _total"),
-            F.expr("min(_value) AS _low"),
-            F.expr("max(_value) AS _high"),
+            F.count("*").alias("_rows"),
+            F.sum("_weight").alias("_total"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
         ),
         largest="coalesce(max(_rows), 0)",
     )
-    if groups["largest"] > task_rows(rows.sparkSession):
-        return _quantiles_by_narrowing(values, extents, keys, shares)
+    if groups["largest"] <= task_rows(rows.sparkSession):
+        return _quantiles_in_memory(values, keys, "_value", shares, "_weight")
+    return _quantiles_by_narrowing(values, extents, keys, shares)
+
 
-    wanted = ", ".join(f"{share}D" for share in shares.values())
+def _quantiles_in_memory(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], weight: str
+) -> DataFrame:
+    found = F.percentile(value, list(shares.values()), F.col(weight))
     return (
-        values.groupBy(*keys)
-        .agg(F.expr(f"percentile(_value, array({wanted}), _weight) AS _found"))
+        rows.groupBy(*keys)
+        .agg(found.alias("_found"))
         .where("_found IS NOT NULL")
-        .selectExpr(*keys, *(f"_found[{index}] AS {name}" for index, name in enumerate(shares)))
+        .select(*keys, *(F.get("_found", index).alias(name) for index, name in enumerate(shares)))
     )
 
 
@@ -62,13 +94,15 @@ def _quantiles_by_narrowing(
     positions = {name: f"({share}D * (_total - 1))" for name, share in shares.items()}
     ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions.values())
     values = values.withColumn("_group", group_key(keys)).drop(*keys)
-    ranges = Lookup.of(
+    whole = (
         extents.withColumn("_group", group_key(keys))
         .withColumn("_rank", F.expr(f"explode(array_distinct(array({ranks})))"))
         .selectExpr("_group", "_total", "_rank", "_low", "_high", "0L AS _below")
     )
-    while not ranges.table.where("_low < _high").isEmpty():
-        ranges = Lookup.of(_narrow(values, ranges))
+    still_open = "count_if(_low < _high)"
+    ranges = Lookup.of(whole, open=still_open)
+    while ranges.figures["open"]:
+        ranges = Lookup.of(_narrow(values, ranges), open=still_open)
 
     def interpolated(position: str) -> str:
         lower = f"max(if(_rank = floor({position}), _low, NULL))"

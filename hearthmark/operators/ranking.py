@@ -1,12 +1,16 @@
-"""Numbering rows in order without sorting a whole group in one task."""
+"""Numbering rows in order without sorting a large group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.operators.joins import Lookup, group_key
-from hearthmark.sources.scratch import checkpointed
+from hearthmark.session import task_rows
+from hearthmark.sources.scratch import checkpointed, measured
+
+# Up to this many rows, spreading the sort over the cluster costs more than it saves.
+_WINDOW_ROWS = 20_000
 
 
 def number_rows(
@@ -19,23 +23,30 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from ``start`` in ``order``.
 
-    This is ``row_number`` over a window, but a group may span any number of partitions: rows are
-    range-partitioned and counted per partition, and only these counts meet in a window. ``order``
-    must leave no ties within a group.
+    This is ``row_number`` over a window, but a group may be of any size. ``order`` must leave no
+    ties within a group.
     """
+    stored, size = measured(rows.withColumn("_group", group_key(keys)), rows="count(*)")
+    if size["rows"] <= min(_WINDOW_ROWS, task_rows(rows.sparkSession)):
+        in_order = Window.partitionBy("_group").orderBy(*order)
+        indexed = stored.withColumn("_index", F.row_number().over(in_order) - 1)
+    else:
+        indexed = _index_across_partitions(stored, [*keys, *order])
+    return indexed.select(*rows.columns, (F.col("_index") + start).cast(kind).alias(name))
+
+
+def _index_across_partitions(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-partition the rows and count them per partition; only the counts meet in a window."""
     ordered = checkpointed(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        .withColumn("_group", group_key(keys))
     )
     earlier_rows = "sum(size) OVER (PARTITION BY _group ORDER BY _part) - size"
     shifts = (
         ordered.groupBy("_group", "_part")
-        .agg(F.expr("count(*) AS size"), F.expr("min(_place) AS first_place"))
+        .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
         .selectExpr("_group", "_part", f"{earlier_rows} - first_place AS _shift")
     )
-    numbered = Lookup.of(shifts).join(ordered, ["_group", "_part"])
-    return numbered.select(
-        *rows.columns, F.expr(f"CAST(_place + _shift + {start} AS {kind}) AS {name}")
-    )
+    shifted = Lookup.of(shifts).join(ordered, ["_group", "_part"])
+    return shifted.withColumn("_index", F.col("_place") + F.col("_shift"))

@@ -25,12 +25,11 @@ def with_split(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame
     return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
 
-def held_out_folds(key: str, seed: int = DEFAULT_SEED) -> Column:
+def held_out_folds(key: str, seed: int = DEFAULT_SEED) -> list[Column]:
     """For each repeat, the fold in which the row is held out."""
-    folds = [draw_below(FOLDS, f"fold-{repeat}", seed, key) for repeat in range(REPEATS)]
-    return F.array(*folds).cast("array<int>")
+    return [draw_below(FOLDS, f"fold-{repeat}", seed, key).cast("int") for repeat in range(REPEATS)]
 
 
 def with_folds(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each row once per repeat, with its ``repeat_no`` and ``fold_no``."""
-    return rows.select("*", F.posexplode(held_out_folds(key, seed)).alias("repeat_no", "fold_no"))
+    return rows.select("*", F.posexplode(F.array(*held_out_folds(key, seed))).alias("repeat_no", "fold_no"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.operators import charts, distributions, local_outliers
-from hearthmark.operators.fences import Fences, removal_summary
+from hearthmark.operators import distributions, local_outliers
+from hearthmark.operators.charts import Charts
+from hearthmark.operators.fences import Fences, removal_summary, value_distribution
+from hearthmark.operators.quantiles import ValueCounts
 from hearthmark.plans.cleaning import clean_scrape
 from hearthmark.session import map_concurrently
 from hearthmark.sources.scratch import staged
@@ -13,31 +15,32 @@ from hearthmark.sources.tables import publish, publish_all
 SCORE_BINS = 50
 
 CHART_TABLES = {
-    "district_overview": charts.district_overview,
-    "price_bootstrap_by_age": charts.price_bootstrap_by_age,
-    "describe_numeric": charts.numeric_summary,
-    "listing_value_counts": charts.value_counts,
-    "price_histogram": charts.price_histogram,
-    "price_density": charts.price_density,
-    "price_density_by_district": charts.price_density_by_district,
-    "box_stats_by_column": lambda listings: charts.measure_boxes(listings).boxes,
-    "box_outliers_by_column": lambda listings: charts.measure_boxes(listings).outliers,
-    "price_box_by_district": charts.price_box_by_district,
-    "price_interval_by_area": charts.price_interval_by_area,
-    "price_line_means": charts.price_line_means,
-    "price_area_scatter": charts.price_area_scatter,
-    "area_price_trend": charts.area_price_trend,
-    "pairwise_line_fits": charts.pairwise_line_fits,
-    "correlation_matrix": charts.correlation_matrix,
-    "age_district_price_pivot": charts.age_district_price_grid,
+    "district_overview": Charts.district_overview,
+    "price_bootstrap_by_age": Charts.price_bootstrap_by_age,
+    "describe_numeric": Charts.numeric_summary,
+    "listing_value_counts": Charts.value_counts,
+    "price_histogram": Charts.price_histogram,
+    "price_density": Charts.price_density,
+    "price_density_by_district": Charts.price_density_by_district,
+    "box_stats_by_column": Charts.measure_boxes,
+    "box_outlier_values": Charts.measure_outliers,
+    "price_box_by_district": Charts.price_box_by_district,
+    "price_interval_by_area": Charts.price_interval_by_area,
+    "price_line_means": Charts.price_line_means,
+    "price_area_scatter": Charts.price_area_scatter,
+    "area_price_trend": Charts.area_price_trend,
+    "pairwise_line_fits": Charts.pairwise_line_fits,
+    "correlation_matrix": Charts.correlation_matrix,
+    "age_district_price_pivot": Charts.age_district_price_grid,
 }
 
 
 def publish_charts(listings: DataFrame, output: str) -> dict[str, DataFrame]:
     """Publish every chart table of some typed listings, each under its name in ``output``."""
+    charts = Charts(listings)
 
     def build(name: str) -> DataFrame:
-        return publish(CHART_TABLES[name](listings), f"{output}/{name}")
+        return publish(CHART_TABLES[name](charts), f"{output}/{name}")
 
     return dict(zip(CHART_TABLES, map_concurrently(listings.sparkSession, build, CHART_TABLES)))
 
@@ -56,7 +59,7 @@ def report_fences(listings: DataFrame, output: str, approximate: bool = False) -
     audit = publish(fences.audit(listings), f"{output}/fence_audit")
     tables = {
         "removal_summary": removal_summary(audit, listings.count()),
-        "living_room_distribution": fences.value_distribution(listings, "living_room_count"),
+        "living_room_distribution": value_distribution(listings, "living_room_count"),
         "kept_listings": fences.keep(listings),
     }
     publish_all(tables, output)
@@ -67,11 +70,10 @@ def report_outlier_scores(listings: DataFrame, key: str, output: str) -> DataFra
     """Publish the sorted curve, histogram and box of the local outlier scores; return the curve."""
     factors = local_outliers.outlier_factors(listings, key)
     curve = publish(local_outliers.score_curve(factors, key), f"{output}/score_curve")
-    counts = distributions.count_values(curve, "score")
-    named = counts.withColumn("field_name", F.explode(F.array(F.lit("score"))))
+    counts = ValueCounts.of(curve.withColumn("field_name", F.lit("score")), "score", ["field_name"])
     tables = {
         "score_histogram": distributions.histogram(counts, SCORE_BINS),
-        "score_box": distributions.box_plots(named, ["field_name"]).boxes,
+        "score_box": distributions.box_plots(counts).boxes,
     }
     publish_all(tables, output)
     return curve

@@ -10,19 +10,26 @@ from hearthmark.sources.tables import publish_all
 _RECORDS_PER_FILE = 2**32
 
 
-def ingest_exports(exports: DataFrame, output: str, with_row_ids: bool = False) -> DataFrame:
-    """Publish ``raw_listings`` and ``broken_records`` from a table of CSV texts; return the former.
-
-    The optional ``row_id`` follows file and record order, as the cleaning needs it to.
-    """
-    records = staged(csv_exports.split_records(exports))
-    raw = csv_exports.sound_records(records)
-    if with_row_ids:
-        raw = raw.select(F.expr(f"file_id * {_RECORDS_PER_FILE} + record_no AS row_id"), "*")
+def _publish(records: DataFrame, raw: DataFrame, output: str) -> DataFrame:
     tables = {"raw_listings": raw, "broken_records": csv_exports.broken_records(records)}
     return publish_all(tables, output)["raw_listings"]
 
 
-def run_ingest(spark: SparkSession, csv_location: str, output: str) -> DataFrame:
-    """Load a CSV file, or a folder of them, into a raw table that is ready for cleaning."""
-    return ingest_exports(csv_exports.read_csv_files(spark, csv_location), output, with_row_ids=True)
+def ingest_exports(exports: DataFrame, output: str) -> DataFrame:
+    """Publish ``raw_listings`` and ``broken_records`` from a table of CSV texts; return the former."""
+    records = staged(csv_exports.split_records(exports))
+    return _publish(records, csv_exports.sound_records(records), output)
+
+
+def run_ingest(spark: SparkSession, csv_files: str, output: str, large_files: bool = False) -> DataFrame:
+    """Load a CSV file, or a folder of them, into a raw table that is ready for cleaning.
+
+    Its ``row_id`` follows file and record order. Each file is held in memory as a whole unless
+    ``large_files`` is set, which requires all files to have the same header.
+    """
+    if large_files:
+        records = csv_exports.read_large_csv(spark, csv_files)
+    else:
+        records = staged(csv_exports.split_records(csv_exports.read_csv_files(spark, csv_files)))
+    row_id = (F.col("file_id") * _RECORDS_PER_FILE + F.col("record_no")).alias("row_id")
+    return _publish(records, csv_exports.sound_records(records).select(row_id, "*"), output)

@@ -21,26 +21,27 @@ PRICE_BAND = 0.1
 ServingModel = PriceModel | RegisteredModel
 
 
-def open_store(spark: SparkSession, store: str, output: str) -> ServingModel | None:
-    """The newest model, or ``None`` if it is unusable; ``model_report`` says what was found.
+def newest_model(spark: SparkSession, store: str) -> ServingModel:
+    """From a store of model folders, or of the tables ``saved_models`` and ``model_features``."""
+    if files.exists(spark, table_path(store, "saved_models")):
+        return RegisteredModel.newest(load(spark, store, "saved_models"), load(spark, store, "model_features"))
+    return load_newest_model(spark, store)
 
-    The store holds either model folders or the tables ``saved_models`` and ``model_features``.
+
+def check_store(spark: SparkSession, store: str) -> tuple[ServingModel | None, dict[str, DataFrame]]:
+    """The newest model, or ``None`` if it is unusable, and the reports on it by name.
+
+    ``model_report`` names the model or what is wrong with it. ``unsupplied_features`` lists the
+    model's inputs that requests lack, which count as 0.
     """
     try:
-        if files.exists(spark, table_path(store, "saved_models")):
-            tables = (load(spark, store, name) for name in ("saved_models", "model_features"))
-            model = RegisteredModel.newest(*tables)
-        else:
-            model = load_newest_model(spark, store)
-        report = {"model_id": model.model_id, "unsupplied_features": model.unsupplied_features}
-        if model.unsupplied_features:
-            log.warning("Requests lack these features, which count as 0: %s", model.unsupplied_features)
+        model = newest_model(spark, store)
+        finding, reports = {"model_id": model.model_id}, {"unsupplied_features": model.unsupplied_features}
     except UnusableModelError as problem:
         log.error("No request can be priced: %s", problem)
-        model, report = None, {"problem": str(problem)}
-    columns = "model_id bigint, unsupplied_features array<string>, problem string"
-    publish(small_table(spark, [report], columns), f"{output}/model_report")
-    return model
+        model, finding, reports = None, {"problem": str(problem)}, {}
+    reports["model_report"] = small_table(spark, [finding], "model_id bigint, problem string")
+    return model, reports
 
 
 def quote(asked: DataFrame, model: ServingModel | None) -> DataFrame:
@@ -62,13 +63,11 @@ def quote(asked: DataFrame, model: ServingModel | None) -> DataFrame:
 
 
 def run_serving(spark: SparkSession, store: str, request_table: str, output: str) -> DataFrame:
-    """Publish ``quotes`` and ``rejected_requests``; return the quotes."""
+    """Publish ``quotes``, ``rejected_requests`` and the reports on the model; return the quotes."""
     asked = read_table(spark, request_table, TABLE_SCHEMAS["price_requests"])
-    tables = {
-        "quotes": quote(asked, open_store(spark, store, output)),
-        "rejected_requests": requests.rejected(asked),
-    }
-    return publish_all(tables, output)["quotes"]
+    model, reports = check_store(spark, store)
+    tables = {"quotes": quote(asked, model), "rejected_requests": requests.rejected(asked)}
+    return publish_all(tables | reports, output)["quotes"]
 
 
 def run_place_lookup(spark: SparkSession, listing_table: str, output: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmark.operators import charts
+from hearthmark.operators.charts import Charts, district_comparison
 from hearthmark.operators.dedup import first_of_each_home
 from hearthmark.operators.fences import within_fences
 from hearthmark.plans.exploration import run_exploration
@@ -10,6 +10,10 @@ from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load, publish_all, table_path
 
 
+def _charts(spark: SparkSession, folder: str) -> Charts:
+    return Charts(load(spark, folder, "listings"))
+
+
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """The district overview of the cleaned scrape; all other chart tables are published with it."""
     return run_exploration(
@@ -24,70 +28,76 @@ def district_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Districts by size and mean price, before and after duplicates and outliers are removed."""
     listings = load(spark, folder, "listings")
     kept = within_fences(first_of_each_home(listings, "listing_id"))
-    return charts.district_comparison(listings, kept)
+    return district_comparison(listings, kept)
 
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of asking prices."""
-    return charts.price_histogram(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_histogram()
 
 
 def price_density(spark: SparkSession, folder: str) -> DataFrame:
     """The density curve of all asking prices."""
-    return charts.price_density(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_density()
 
 
 def price_density_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """One price density curve per district."""
-    return charts.price_density_by_district(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_density_by_district()
 
 
 def box_stats_by_column(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures for every measure; the outlying values are published with them."""
-    plots = charts.measure_boxes(load(spark, folder, "listings"))
-    return publish_all(vars(plots), working_folder(spark, "boxes"))["boxes"]
+    charts = _charts(spark, folder)
+    tables = {"boxes": charts.measure_boxes(), "outliers": charts.measure_outliers()}
+    return publish_all(tables, working_folder(spark, "boxes"))["boxes"]
+
+
+def box_outlier_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The points beyond the whiskers of each measure's box plot."""
+    return _charts(spark, folder).measure_outliers()
 
 
 def price_box_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """A box plot of asking prices for every district."""
-    return charts.price_box_by_district(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_box_by_district()
 
 
 def price_interval_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Mean price with a 95% interval per district and net area."""
-    return charts.price_interval_by_area(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_interval_by_area()
 
 
 def price_bootstrap_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Mean price with a 95% bootstrap interval per district and building age."""
-    return charts.price_bootstrap_by_age(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_bootstrap_by_age()
 
 
 def price_line_means(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of building age over price, and of net area over price for each age."""
-    return charts.price_line_means(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_line_means()
 
 
 def price_area_scatter(spark: SparkSession, folder: str) -> DataFrame:
     """The points of price against net area, by neighbourhood."""
-    return charts.price_area_scatter(load(spark, folder, "listings"))
+    return _charts(spark, folder).price_area_scatter()
 
 
 def area_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The straight line of net area on price with its 95% band."""
-    return charts.area_price_trend(load(spark, folder, "listings"))
+    return _charts(spark, folder).area_price_trend()
 
 
 def pairwise_line_fits(spark: SparkSession, folder: str) -> DataFrame:
     """A straight line for every ordered pair of measures."""
-    return charts.pairwise_line_fits(load(spark, folder, "listings"))
+    return _charts(spark, folder).pairwise_line_fits()
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation heat map of the measures."""
-    return charts.correlation_matrix(load(spark, folder, "listings"))
+    return _charts(spark, folder).correlation_matrix()
 
 
 def age_district_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """The full heat map of mean price by building age and district."""
-    return charts.age_district_price_grid(load(spark, folder, "listings"))
+    return _charts(spark, folder).age_district_price_grid()

@@ -70,6 +70,15 @@ def _boxes(values: str, key: str, extra: str = "") -> str:
 
 BOX_STATS_BY_COLUMN = _boxes(cells("listings", MEASURES, "BIGINT"), "field_name")
 
+BOX_OUTLIER_VALUES = f"""
+WITH measures AS {cells('listings', MEASURES, 'BIGINT')},
+boxes AS (
+    SELECT field_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+    FROM measures GROUP BY field_name)
+SELECT field_name, value, count(*) AS listing_count
+FROM measures JOIN boxes USING (field_name)
+WHERE value NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) GROUP BY ALL"""
+
 PRICE_BOX_BY_DISTRICT = _boxes(
     "(SELECT district, house_price AS value FROM listings)",
     "district",

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hearthmark.functions import parsing
 from hearthmark.operators import conversion
 from hearthmark.operators.dedup import keep_first
-from hearthmark.operators.locations import LOCATION, with_places
-from hearthmark.operators.spellings import Spellings
+from hearthmark.operators.locations import Gazetteer
 from hearthmark.plans import cleaning, ingest
 from hearthmark.schema import HOME_COLUMNS, PLACE_COLUMNS, PRICE
+from hearthmark.sources import csv_exports
 from hearthmark.sources.default_rules import NO_INFORMATION
 from hearthmark.sources.rules import ValueRules
 from hearthmark.sources.scratch import working_folder
@@ -30,6 +30,11 @@ def ingest_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_exports(exports, working_folder(spark, "ingest"))
 
 
+def broken_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the CSV exports that cannot be loaded, each with its fault and its text."""
+    return csv_exports.broken_records(csv_exports.split_records(load(spark, folder, "listing_exports")))
+
+
 def flag_blocked_listings(spark: SparkSession, folder: str) -> DataFrame:
     """For every ad, the columns whose cells rule it out."""
     blocked = conversion.blocked_columns(_rules(spark, folder)).alias("blocked_columns")
@@ -117,16 +122,15 @@ def parse_rooms(spark: SparkSession, folder: str) -> DataFrame:
 def split_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad's province, district and neighbourhood, and the format they were written in."""
     raw = _raw(spark, folder)
-    placed = Spellings.of(raw, [LOCATION]).read(raw, LOCATION, with_places)
-    return placed.select("row_id", "location_format", *PLACE_COLUMNS)
+    return Gazetteer.of(raw).with_places(raw).select("row_id", "location_format", *PLACE_COLUMNS)
 
 
 def filter_rare_districts(spark: SparkSession, folder: str) -> DataFrame:
     """The ads from districts with enough ads to learn from."""
     raw = _raw(spark, folder)
-    spellings = Spellings.of(raw, [LOCATION])
-    placed = spellings.read(raw, LOCATION, with_places)
-    kept = conversion.large_districts(spellings).join(placed, ["written_district"])
+    gazetteer = Gazetteer.of(raw)
+    large = gazetteer.districts(conversion.MIN_DISTRICT_ROWS)
+    kept = large.join(gazetteer.with_places(raw), ["written_district"])
     return kept.select("row_id", *PLACE_COLUMNS, "district_rows")
 
 

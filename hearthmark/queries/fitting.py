@@ -13,6 +13,7 @@ from hearthmark.models.families import Candidate
 from hearthmark.models.linear import LinearTrainer
 from hearthmark.models.solvers import Priors
 from hearthmark.models.store import PriceModel, load_newest_model, save_model
+from hearthmark.models.trees import indicator_importances
 from hearthmark.models.validation import Trainer
 from hearthmark.operators.ranking import number_rows
 from hearthmark.plans.training import report_cross_validation
@@ -33,13 +34,13 @@ def _split_listings(spark: SparkSession, folder: str) -> Dataset:
 
 
 def _coefficients(trainer: LinearTrainer, candidate: Candidate) -> DataFrame:
-    if trainer.data.training.count == 0:
+    if trainer.data.train_count == 0:
         return small_table(trainer.data.spark, [], "feature string, coefficient double")
     return trainer.fit(candidate.build()).coefficients()
 
 
 def _predictions(data: Dataset, candidates: Sequence[Candidate]) -> DataFrame:
-    if data.training.count == 0:
+    if data.train_count == 0:
         return data.rows.limit(0).selectExpr(
             "'' AS model_name", KEY, PRICE, "split_name", "0D AS predicted_price"
         )
@@ -84,7 +85,7 @@ def fit_bayesian_ridge(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients and precisions of the linear model that finds its own penalty."""
     trainer = LinearTrainer(_all_listings(spark, folder))
     noise = weight = math.nan
-    if trainer.data.training.count:
+    if trainer.data.train_count:
         noise, weight = trainer.moments.evidence(Priors())
     return (
         _coefficients(trainer, Candidate.of("ridge", alpha=weight / noise))
@@ -122,12 +123,17 @@ def fit_boosting_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by how much a random forest relies on them."""
-    forest = Candidate.of("random_forest")
-    model = PriceModel(forest, Trainer(_all_listings(spark, folder)).fit(forest))
-    importances = model.effects().selectExpr("feature", "source_column", "effect AS importance")
+    forest = Candidate.of("random_forest").build()
+    importances = indicator_importances(_all_listings(spark, folder), forest).drop("feature_no")
     return number_rows(importances, [], [F.desc("importance"), "feature"], "rank_no", kind="int")
 
 
+def explain_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """What each heating, place and furnishing adds to the price in a freshly fitted ridge model."""
+    ridge = Candidate.of("ridge")
+    return PriceModel(ridge, Trainer(_all_listings(spark, folder)).fit(ridge)).level_effects()
+
+
 def cross_validate_ridge(spark: SparkSession, folder: str) -> DataFrame:
     """Every held-out prediction of the ridge model; the fold scores are published with them."""
     output = working_folder(spark, "validation")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmark.operators import local_outliers
+from hearthmark.operators import distributions, local_outliers
 from hearthmark.operators.dedup import first_of_each_home
-from hearthmark.operators.fences import within_fences
+from hearthmark.operators.fences import Fences, removal_summary, value_distribution, within_fences
 from hearthmark.operators.local_outliers import outlier_factors, with_outlier_flag
 from hearthmark.operators.neighbors import nearest_rows
+from hearthmark.operators.quantiles import ValueCounts
 from hearthmark.plans import exploration
 from hearthmark.schema import MEASURES
 from hearthmark.sources.scratch import working_folder
@@ -38,6 +39,17 @@ def iqr_audit_approx(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def iqr_removal_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quartile filter removes per district, per column and overall."""
+    listings = load(spark, folder, "listings")
+    return removal_summary(Fences.fit(listings).audit(listings), listings.count())
+
+
+def living_room_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many listings have each number of living rooms, in the districts that get fences."""
+    return value_distribution(load(spark, folder, "listings"), "living_room_count")
+
+
 def nearest_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's 50 most similar listings by price, size, floor and age."""
     listings = load(spark, folder, "listings")
@@ -78,6 +90,19 @@ def lof_score_curve(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.report_outlier_scores(homes, KEY, working_folder(spark, "scores"))
 
 
+def lof_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The histogram of the homes' outlier scores."""
+    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
+    scores = outlier_factors(homes, KEY).selectExpr("-lof AS score")
+    return distributions.histogram(ValueCounts.of(scores, "score"), exploration.SCORE_BINS)
+
+
+def lof_contamination_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every home's outlier factor, flagged if it is among the strongest five percent."""
+    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
+    return local_outliers.contamination_labels(homes, KEY)
+
+
 def lof_threshold_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How many homes each candidate cut-off would remove, and the mean price of the rest."""
     homes = first_of_each_home(load(spark, folder, "listings"), KEY)

@@ -77,3 +77,41 @@ FROM (
         unnest([1.1, 1.15, 1.22, 2.0])::DOUBLE AS threshold
     FROM points JOIN {outlier_factors()} USING (id))
 GROUP BY threshold_no, threshold"""
+
+IQR_REMOVAL_SUMMARY = f"""
+WITH audit AS MATERIALIZED ({IQR_AUDIT}),
+scopes AS (
+    SELECT district, NULL AS field_name, 'district' AS scope, max(rows_before) AS starting_rows,
+        sum(rows_removed)::BIGINT AS rows_removed
+    FROM audit GROUP BY district
+    UNION ALL
+    SELECT NULL, field_name, if(field_name IS NULL, 'overall', 'column'),
+        (SELECT count(*) FROM listings), sum(rows_removed)::BIGINT
+    FROM audit GROUP BY ROLLUP (field_name) HAVING count(*) > 0)
+SELECT *, 100 * rows_removed / starting_rows AS removed_pct FROM scopes"""
+
+LIVING_ROOM_DISTRIBUTION = """
+SELECT district, living_room_count, count(*) AS listing_count
+FROM listings
+WHERE living_room_count IS NOT NULL
+    AND district IN (SELECT district FROM listings GROUP BY district HAVING count(*) >= 20)
+GROUP BY ALL"""
+
+LOF_SCORE_HISTOGRAM = f"""
+WITH {neighbor_edges(_HOMES, 'listing_id')},
+scores AS MATERIALIZED (
+    SELECT -lof AS score, min(-lof) OVER () AS low, max(lof) OVER () - min(lof) OVER () AS span
+    FROM {outlier_factors()}),
+filled AS (
+    SELECT least(floor((score - low) * 50 / span), 49)::INTEGER AS bin_no, count(*) AS found
+    FROM scores GROUP BY ALL)
+SELECT bin_no, low + bin_no * span / 50 AS bin_low, low + (bin_no + 1) * span / 50 AS bin_high,
+    coalesce(found, 0) AS listing_count
+FROM (SELECT *, unnest(range(50))::INTEGER AS bin_no FROM (SELECT DISTINCT low, span FROM scores))
+LEFT JOIN filled USING (bin_no)"""
+
+LOF_CONTAMINATION_LABELS = f"""
+WITH {neighbor_edges(_HOMES, 'listing_id')}
+SELECT id AS listing_id, lof, quantile_cont(lof, 0.95) OVER () AS threshold,
+    lof > threshold * (1 + 1e-9) AS is_outlier
+FROM {outlier_factors()}"""

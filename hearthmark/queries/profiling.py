@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.operators import charts, profiling
+from hearthmark.operators import profiling
+from hearthmark.operators.charts import Charts
 from hearthmark.operators.fences import Fences
 from hearthmark.operators.sampling import sample_rows
 from hearthmark.schema import CATEGORY_COLUMNS, MEASURES, PRICE, RAW_TEXT_COLUMNS
@@ -44,6 +45,11 @@ def distinct_complete_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.complete_row_counts(ads, CHOICE_COLUMNS)
 
 
+def listing_column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The type and the number of filled cells of every column of the typed listings."""
+    return profiling.column_overview(load(spark, folder, "listings"))
+
+
 def prune_category_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The category levels that the quartile filter leaves unused, and new numbers for the rest."""
     listings = load(spark, folder, "listings")
@@ -73,7 +79,7 @@ def sample_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every measure."""
-    return charts.numeric_summary(load(spark, folder, "listings"))
+    return profiling.describe(load(spark, folder, "listings"), MEASURES)
 
 
 def describe_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +89,4 @@ def describe_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked listing counts per value of each category and small numeric column."""
-    return charts.value_counts(load(spark, folder, "listings"))
+    return Charts(load(spark, folder, "listings")).value_counts()

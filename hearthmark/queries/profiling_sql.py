@@ -2,7 +2,7 @@
 
 from hearthmark.queries.profiling import CHOICE_COLUMNS, CODED_COLUMNS
 from hearthmark.queries.shared_sql import cells, fence_steps, present
-from hearthmark.schema import CATEGORY_COLUMNS, MEASURES, NUMERIC_FEATURES, RAW_TEXT_COLUMNS
+from hearthmark.schema import CATEGORY_COLUMNS, MEASURES, NUMERIC_FEATURES, RAW_TEXT_COLUMNS, TYPED_COLUMNS
 
 RAW_COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS field_name, count({name}) AS non_null_count,
@@ -71,3 +71,12 @@ SELECT field_name, value AS value_text, count(*) AS listing_count,
     row_number() OVER (PARTITION BY field_name ORDER BY count(*) DESC, value) AS rank_no
 FROM {cells('listings', CATEGORY_COLUMNS + NUMERIC_FEATURES[2:])}
 WHERE value IS NOT NULL GROUP BY field_name, value"""
+
+LISTING_COLUMN_OVERVIEW = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field_name,
+        CASE typeof(min({name})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE 'bigint' END
+            AS data_type,
+        count({name}) AS non_null_count, count(*) AS row_count
+    FROM listings"""
+    for name in ("listing_id", *TYPED_COLUMNS)
+)

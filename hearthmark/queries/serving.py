@@ -1,9 +1,15 @@
 """Queries on price requests and on the saved models that answer them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmark.models import registry
+from hearthmark.models.dataset import Dataset
+from hearthmark.models.families import Candidate
+from hearthmark.models.store import PriceModel, save_model
+from hearthmark.models.validation import Trainer
 from hearthmark.operators import effects, places, requests
+from hearthmark.operators.fences import within_fences
 from hearthmark.plans import serving
 from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load, publish_all, table_path
@@ -15,6 +21,16 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.run_serving(spark, folder, asked, output).drop("requested_at")
 
 
+def train_and_quote_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid request priced by a ridge model that was just trained and saved in a new store."""
+    ridge, store = Candidate.of("ridge"), working_folder(spark, "models")
+    # Requests have no gross area, so the model must not learn to rely on one.
+    listings = within_fences(load(spark, folder, "listings")).withColumn("gross_area", F.lit(0))
+    save_model(spark, PriceModel(ridge, Trainer(Dataset.whole(listings, "listing_id")).fit(ridge)), store)
+    asked, output = table_path(folder, "price_requests"), working_folder(spark, "serving")
+    return serving.run_serving(spark, store, asked, output).drop("model_id", "requested_at")
+
+
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """What is wrong with each request; accepted and rejected ones are published apart."""
     asked = load(spark, folder, "price_requests")
@@ -31,6 +47,12 @@ def build_place_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return serving.run_place_lookup(spark, table_path(folder, "listings"), output)
 
 
+def district_menus(spark: SparkSession, folder: str) -> DataFrame:
+    """For each district, the neighbourhoods that the request form offers and their mean prices."""
+    menus = places.district_menus(places.place_options(load(spark, folder, "listings")))
+    return menus.withColumn("mean_prices", F.map_values("mean_prices"))
+
+
 def request_place_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each request's place is known, and the mean price there."""
     asked = load(spark, folder, "price_requests").select("request_id", *places.PLACE)

@@ -76,6 +76,12 @@ SELECT district, neighborhood,
     listing_count, mean_price
 FROM ({PLACE_PRICES})"""
 
+DISTRICT_MENUS = f"""
+SELECT district, district_label, ceil(option_no / 10000)::BIGINT AS page_no,
+    list(neighborhood ORDER BY option_no) AS neighborhoods,
+    list(mean_price ORDER BY option_no) AS mean_prices
+FROM ({BUILD_PLACE_LOOKUP}) GROUP BY ALL"""
+
 REQUEST_PLACE_PRICES = f"""
 WITH known AS ({PLACE_PRICES})
 SELECT request_id, district, neighborhood,

@@ -4,10 +4,10 @@ import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.hearthmark.taskRows"
 BROADCAST_BYTES_SETTING = "spark.hearthmark.broadcastBytes"
@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,7 +36,7 @@ def build_session(name: str = "hearthmark", settings: dict[str, str] | None = No
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold; larger groups are split."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, "200000"))
+    return int(spark.conf.get(TASK_ROWS_SETTING, "500000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -48,6 +49,16 @@ def dense_features(spark: SparkSession) -> int:
     return int(spark.conf.get(DENSE_FEATURES_SETTING, "4096"))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with the generated code ending here.
+
+    Spark fuses neighbouring steps into one Java method, and the JVM leaves a method beyond 8,000
+    bytes to its interpreter, which is several times slower. A ``coalesce`` to more partitions than
+    there are moves no data but starts a new method.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 class shared_property(cached_property):
     """A cached property that is computed only once even if several threads ask for it together."""
 
@@ -68,3 +79,8 @@ def map_concurrently(
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [task.result() for task in pending]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps that were run side by side."""
+    return map_concurrently(spark, lambda step: step(), steps)

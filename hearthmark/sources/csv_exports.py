@@ -2,7 +2,8 @@
 
 Spark's CSV reader assumes one header for all files and can neither number records nor tell an
 unclosed quote from a long field. The exports need all three, so each file's text is cut into
-records and fields with regular expressions, inside the JVM and without a shuffle.
+records and fields with regular expressions, inside the JVM and without a shuffle. Files too large
+to be held as one text go through Spark's reader instead and must share their header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.ranking import number_rows
 from hearthmark.schema import RAW_TEXT_COLUMNS
+from hearthmark.sources.scratch import staged
 from hearthmark.sources.tables import locate_input
 
 # A quote opens only at the start of a field, and a carriage return ends a record only before a
@@ -32,6 +34,28 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     return Lookup.of(names).join(texts, ["file_name"]).select("file_id", "file_name", "csv_text")
 
 
+def read_large_csv(spark: SparkSession, location: str) -> DataFrame:
+    """The same columns as ``split_records``, for files of any size that all have the same header."""
+    location, options = locate_input(spark, location), {"header": True, "multiLine": True, "escape": '"'}
+    header = spark.read.options(**options).csv(location).schema
+    cells = [name if name in header.names else f"string(NULL) AS {name}" for name in RAW_TEXT_COLUMNS]
+    records = staged(
+        spark.read.schema(header.add("_record", "string"))
+        .options(**options, enforceSchema=False, columnNameOfCorruptRecord="_record")
+        .csv(location)
+        .selectExpr("_metadata.file_path", "monotonically_increasing_id() AS place", *cells, "_record")
+    )
+    starts = records.groupBy("file_path").agg(F.min("place").alias("start"))
+    numbered = Lookup.of(number_rows(starts, [], ["file_path"], "file_id")).join(records, ["file_path"])
+    return numbered.selectExpr(
+        "file_id",
+        "place - start + 1 AS record_no",
+        *RAW_TEXT_COLUMNS,
+        "nvl2(_record, 'field_count', NULL) AS fault",
+        "_record AS record",
+    )
+
+
 def _fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
 

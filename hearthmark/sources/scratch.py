@@ -39,11 +39,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass."""
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, set to evaluate SQL aggregates on the side when they are next computed."""
     observation = Observation()
     figures = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    return checkpointed(rows.observe(observation, *figures)), observation.get
+    return rows.observe(observation, *figures), observation
+
+
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass."""
+    watched, observation = observed(rows, **aggregates)
+    return checkpointed(watched), observation.get
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A few records, such as settings and their scores, as a table with the declared columns."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    rows = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(rows, schema).coalesce(1)
 
 
 def _write_version(spark: SparkSession, writer: DataFrameWriter, location: str) -> str:

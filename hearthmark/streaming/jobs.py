@@ -16,7 +16,7 @@ from hearthmark.operators.locations import with_places
 from hearthmark.plans import serving
 from hearthmark.schema import HOME_COLUMNS, TABLE_SCHEMAS
 from hearthmark.sources.rules import ValueRules
-from hearthmark.sources.tables import current_version, publish, read_table
+from hearthmark.sources.tables import current_version, publish, publish_all, read_table
 from hearthmark.streaming.runtime import AppendedTable, read_stream, run_streams
 from hearthmark.streaming.upserts import UpsertedTable
 
@@ -116,9 +116,9 @@ def quote_arrivals(
     The model is chosen at the start. Without a usable one, valid requests wait for a later run.
     """
     asked = read_stream(spark, request_folder, "price_requests")
-    model = serving.open_store(spark, store, output)
-    answers = serving.quote(asked, model)
-    quotes = AppendedTable(answers, f"{output}/quotes")
+    model, reports = serving.check_store(spark, store)
+    publish_all(reports, output)
+    quotes = AppendedTable(serving.quote(asked, model), f"{output}/quotes")
     rejected = AppendedTable(requests.rejected(asked), f"{output}/rejected_requests")
     tables = [rejected] if model is None else [rejected, quotes]
     run_streams(spark, *(table.writer() for table in tables), every=every)

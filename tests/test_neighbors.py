@@ -52,12 +52,12 @@ def cloud() -> pd.DataFrame:
 @given(st.integers(1, 600), st.integers(1, 12), st.sampled_from([1, 3, 50, 10**7, 10**12]), st.integers(0))
 def test_search_within_a_cell(size, k, extent, seed):
     draws = np.random.default_rng(seed)
-    ids, points = draws.permutation(size), draws.integers(0, extent, (size, 2)).astype(float)
-    distances, neighbors = CellSearch(ids, points, k).nearest(ids, points, np.full(size, 1e40))
+    points = draws.integers(0, extent, (size, 2)).astype(float)
+    distances, neighbors = CellSearch(points, k).for_members()
 
-    nearest, squared = brute_neighbors(ids, points, k)
+    nearest, squared = brute_neighbors(np.arange(size), points, k)
     filled = nearest.shape[1]
-    assert (neighbors[:, :filled] == ids[nearest]).all()
+    assert (neighbors[:, :filled] == nearest).all()
     assert (distances[:, :filled] == squared).all() and np.isinf(distances[:, filled:]).all()
 
 
@@ -85,7 +85,7 @@ def test_groups_do_not_affect_each_other(spark, cloud, cramped):
 
 def test_slack_bounds_the_error_of_each_distance(spark, cloud, cramped):
     lists = neighbor_graph(spark.createDataFrame(cloud), "id", AXES, 7, slack=2.0).lists
-    found = dict(lists.select("id", "neighbors.squared_distance").collect())
+    found = dict(lists.select("id", "squared_distances").collect())
     _, exact = brute_neighbors(cloud.id.to_numpy(), cloud[AXES].to_numpy(), 7)
     rough = np.array([found[key] for key in cloud.id])
     assert (exact <= rough).all() and (rough <= 4 * exact).all()
