@@ -68,8 +68,10 @@ def _serve(spark: SparkSession, store: str, requests: str, output: str) -> None:
 # Each job with the locations that it takes in order, and its options.
 _JOBS: dict[str, tuple[Callable, Sequence[str], Sequence[str]]] = {
     "ingest": (ingest.run_ingest, ["csv_files", "output"], ["large_files"]),
+    "profile": (exploration.run_profiling, ["scrape", "output"], ["rules"]),
     "clean": (_clean, ["scrape", "output"], ["rules", "lenient", "csv"]),
     "explore": (exploration.run_exploration, ["scrape", "output"], ["rules"]),
+    "outliers": (exploration.run_outlier_reports, ["listings", "output"], []),
     "train": (_train, ["scrape", "store"], ["rules", "seed", "trials", "max_trees", "max_depth"]),
     "serve": (_serve, ["store", "requests", "output"], []),
     "places": (serving.run_place_lookup, ["listings", "output"], []),

@@ -80,15 +80,15 @@ class Dataset:
         cores = min(self.spark.sparkContext.defaultParallelism, self.train_count // max(rows_per_core, 1))
         return max(cores, math.ceil(self.train_count / task_rows(self.spark)), 1)
 
-    def spread_training(self) -> DataFrame:
-        """The train rows in a layout that depends on their keys alone, so that resamples repeat."""
-        spread = self.training.repartition(self.partitions(rows_per_core=1_000), self.key)
-        return spread.sortWithinPartitions(self.key)
+    def laid_out(self, training: DataFrame) -> DataFrame:
+        """Store train rows in a layout that depends on their keys alone, so that resamples repeat."""
+        spread = training.repartition(self.partitions(rows_per_core=1_000), self.key)
+        return checkpointed(spread.sortWithinPartitions(self.key))
 
     @shared_property
     def vectors(self) -> DataFrame:
         """The stored train rows with all their ``features`` in one sparse MLlib vector."""
-        return checkpointed(self.space.with_vector(self.spread_training()))
+        return self.laid_out(self.space.with_vector(self.training).drop("scaled", "slots"))
 
     @shared_property
     def _train_prices(self) -> Row:

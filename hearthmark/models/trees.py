@@ -15,7 +15,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.arrays import double_array
@@ -81,26 +81,32 @@ def boosting(
 
 
 def _price_levels(data: Dataset) -> Lookup:
-    """Per ``slot`` its rows and their mean log price: without each fold in turn, and last with all.
+    """Per ``slot`` its rows, and how far their mean log price lies above that of all rows.
 
-    A column in which no feature is set counts as a level of its own, with a negative slot.
+    ``levels`` holds this figure without each fold in turn, and last with all of them. A column in
+    which no feature is set counts as a level of its own, with a negative slot.
     """
-    ratio = f"log1p(greatest({PRICE}, 0)) - log1p({max(data.price_origin, 0)}D)"
-    by_folds = (
-        data.training.selectExpr("folds", f"{ratio} AS ratio", "posexplode(slots) AS (place, slot)")
+
+    def per_fit(column: str) -> Column:
+        without = [f"sum(if(array_contains(folds, {fold}), 0, {column}))" for fold in range(FOLD_COUNT)]
+        return F.expr(f"array({', '.join(without)}, sum({column}))")
+
+    by_slot = checkpointed(
+        data.training.select("folds", PRICE, F.posexplode("slots").alias("place", "slot"))
         .groupBy(F.expr("coalesce(slot, -1 - place) AS slot"), "folds")
-        .agg(F.sum("ratio").alias("total"), F.count("*").alias("row_count"))
+        .agg(F.sum(F.log1p(F.greatest(PRICE, F.lit(0)))).alias("total"), F.count("*").alias("size"))
+        .groupBy("slot")
+        .agg(per_fit("total").alias("totals"), per_fit("size").alias("sizes"))
     )
-    learned_from = [f"NOT array_contains(folds, {fold})" for fold in range(FOLD_COUNT)] + ["true"]
+    fits = range(FOLD_COUNT + 1)
+    means = by_slot.selectExpr(*(f"try_divide(sum(totals[{fit}]), sum(sizes[{fit}]))" for fit in fits)).first()
     levels = [
-        F.expr(f"sum(if({used}, total, 0)) / (sum(if({used}, row_count, 0)) + {_PRIOR_ROWS})")
-        for used in learned_from
+        F.expr(f"(totals[{fit}] - sizes[{fit}] * {mean or 0.0!r}D) / (sizes[{fit}] + {_PRIOR_ROWS})")
+        for fit, mean in zip(fits, means)
     ]
     # Single precision hides the order of summation, so the same rows always give the same trees.
-    by_slot = by_folds.groupBy("slot").agg(
-        F.sum("row_count").alias("row_count"), F.array(*levels).cast("array<float>").alias("levels")
-    )
-    return Lookup.of(by_slot)
+    levels = F.array(*levels).cast("array<float>").alias("levels")
+    return Lookup.of(by_slot.select("slot", F.get("sizes", FOLD_COUNT).alias("row_count"), levels))
 
 
 def _with_levels(prepared: DataFrame, levels: Lookup) -> DataFrame:
@@ -182,7 +188,7 @@ class TreeTrainer:
 
     @shared_property
     def _rows(self) -> DataFrame:
-        return checkpointed(_with_levels(self.data.spread_training(), self._levels))
+        return self.data.laid_out(_with_levels(self.data.training, self._levels))
 
 
 def indicator_importances(data: Dataset, estimator: Estimator) -> DataFrame:

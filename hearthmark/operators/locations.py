@@ -38,26 +38,18 @@ def _deleted(text: Column | str, *patterns: str) -> Column:
 
 
 def _names() -> Column:
-    """The three stripped names, from the ``_pieces`` of a location in ``location_format``."""
+    """The first, second and last of a location's ``_pieces``, tidied as its ``location_format`` asks."""
     first, second = F.get("_pieces", 0), F.get("_pieces", 1)
-    last = F.try_element_at("_pieces", F.lit(-1))
-    second_is_last = F.expr("size(_pieces) = 2")
-
-    last_words = F.when(
-        F.expr("size(_pieces) = 4"), F.concat_ws(" ", F.get("_pieces", 2), last)
-    ).otherwise(last)
-    dash_district = F.replace(second, strip(first))
-    dash_last = F.when(second_is_last, dash_district).otherwise(last)
-
-    province = _by_format(first, _deleted(first, _BRACKETS), first)
-    district = _by_format(second, _deleted(second, _BRACKETS), dash_district)
-    neighborhood = _by_format(
-        _deleted(last, _SLASH_SUFFIXES),
-        _deleted(last_words, _BRACKETS),
-        _deleted(dash_last, _BRACKETS, _DASH_SUFFIXES),
+    last, piece_count = F.try_element_at("_pieces", F.lit(-1)), F.size("_pieces")
+
+    last_words = F.when(piece_count == 4, F.concat_ws(" ", F.get("_pieces", 2), last)).otherwise(last)
+    dash_second = F.replace(second, strip(first))
+    dash_last = F.when(piece_count == 2, dash_second).otherwise(last)
+    return _by_format(
+        slash=F.array(first, second, _deleted(last, _SLASH_SUFFIXES)),
+        newline=F.array(*(_deleted(piece, _BRACKETS) for piece in (first, second, last_words))),
+        dash=F.array(first, dash_second, _deleted(dash_last, _BRACKETS, _DASH_SUFFIXES)),
     )
-    district = F.when(second_is_last, neighborhood).otherwise(district)
-    return F.array(strip(province), strip(district), strip(neighborhood))
 
 
 def with_places(raw: DataFrame, lower_case: bool = True) -> DataFrame:
@@ -76,18 +68,19 @@ def with_places(raw: DataFrame, lower_case: bool = True) -> DataFrame:
         F.regexp_extract_all(LOCATION, F.lit(_NAME_WORD), 0),
         F.split(LOCATION, "-"),
     )
-    complete = "_names[0] <> '' AND _names[1] <> '' AND _names[2] <> ''"
-    written = {
-        name: F.expr(f"if({complete}, _names[{index}], NULL)")
-        for index, name in enumerate(PLACE_COLUMNS)
-    }
+    # Of only two pieces, the second is both the district and the neighbourhood.
+    picks = ("_names[0]", "_names[if(size(_pieces) = 2, 2, 1)]", "_names[2]")
+    stripped = F.array(*(strip(F.expr(pick)) for pick in picks))
+    complete = F.expr("_names[0] <> '' AND _names[1] <> '' AND _names[2] <> ''")
+    written = {name: F.when(complete, F.get("_names", index)) for index, name in enumerate(PLACE_COLUMNS)}
     places = {name: F.lower(text) if lower_case else text for name, text in written.items()}
     return compiled_apart(
         compiled_apart(raw)
         .withColumn("location_format", location_format)
         .withColumn("_pieces", pieces)
+        .withColumn("_names", _names())
         # Filters are not pushed through a generator, so later ones don't repeat the parsing.
-        .withColumn("_names", F.explode(F.array(_names())))
+        .withColumn("_names", F.explode(F.array(stripped)))
         .withColumns(places | {"written_district": written["district"]})
         .drop("_pieces", "_names")
     )

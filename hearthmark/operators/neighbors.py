@@ -217,7 +217,8 @@ def _search_visited_cells(
         visits = shards.join(visits, keys).withColumn("shard", F.expr("pmod(hash(id), shards)"))
         members = shards.join(members, keys).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
         keys = ["cell", "shard"]
-    partitions = cell_count + visit_count // limit
+    # Both sides stem from one table, and a cogroup needs their columns to be told apart.
+    members, partitions = members.toDF(*members.columns), cell_count + visit_count // limit
     left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visits, members))
     return left.cogroup(right).applyInArrow(answer, _LIST_SCHEMA).where("size(neighbor_ids) > 0")
 

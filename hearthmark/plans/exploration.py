@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.operators import distributions, local_outliers
+from hearthmark.operators import distributions, local_outliers, profiling
 from hearthmark.operators.charts import Charts
+from hearthmark.operators.dedup import first_of_each_home
 from hearthmark.operators.fences import Fences, removal_summary, value_distribution
 from hearthmark.operators.quantiles import ValueCounts
 from hearthmark.plans.cleaning import clean_scrape
-from hearthmark.session import map_concurrently
+from hearthmark.schema import CHOICE_COLUMNS, CODED_COLUMNS, RAW_TEXT_COLUMNS, TABLE_SCHEMAS
+from hearthmark.session import map_concurrently, run_concurrently
+from hearthmark.sources.rules import ValueRules
 from hearthmark.sources.scratch import staged
-from hearthmark.sources.tables import publish, publish_all
+from hearthmark.sources.tables import publish, publish_all, read_table
 
 SCORE_BINS = 50
 
@@ -35,6 +38,18 @@ CHART_TABLES = {
 }
 
 
+def run_profiling(spark: SparkSession, scrape: str, output: str, rules: str | None = None) -> None:
+    """Publish what a raw table's columns hold, and which of their spellings no rule covers."""
+    ads = read_table(spark, scrape, TABLE_SCHEMAS["raw_listings"]).select(*RAW_TEXT_COLUMNS)
+    rule_table = ValueRules.read(spark, rules).to_table(spark)
+    tables = {
+        "column_profile": profiling.text_profile(ads, RAW_TEXT_COLUMNS),
+        "spelling_counts": profiling.spelling_coverage(ads, rule_table, CODED_COLUMNS),
+        "complete_rows": profiling.complete_row_counts(ads, CHOICE_COLUMNS),
+    }
+    publish_all(tables, output)
+
+
 def publish_charts(listings: DataFrame, output: str) -> dict[str, DataFrame]:
     """Publish every chart table of some typed listings, each under its name in ``output``."""
     charts = Charts(listings)
@@ -77,3 +92,16 @@ def report_outlier_scores(listings: DataFrame, key: str, output: str) -> DataFra
     }
     publish_all(tables, output)
     return curve
+
+
+def run_outlier_reports(spark: SparkSession, listing_table: str, output: str) -> None:
+    """Publish the reports from which outlier settings are chosen; the table's first column is its key."""
+    listings = read_table(spark, listing_table)
+    key = listings.columns[0]
+    homes = first_of_each_home(listings, key)
+    run_concurrently(
+        spark,
+        lambda: report_fences(listings, output),
+        lambda: report_outlier_scores(homes, key, output),
+        lambda: publish(local_outliers.parameter_sweep(homes, key), f"{output}/parameter_sweep"),
+    )

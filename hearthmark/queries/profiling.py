@@ -7,20 +7,15 @@ from hearthmark.operators import profiling
 from hearthmark.operators.charts import Charts
 from hearthmark.operators.fences import Fences
 from hearthmark.operators.sampling import sample_rows
-from hearthmark.schema import CATEGORY_COLUMNS, MEASURES, PRICE, RAW_TEXT_COLUMNS
-from hearthmark.sources.tables import load
-
-# The scraped columns that hold one of a few choices, and those that also hold small numbers.
-CHOICE_COLUMNS = (
-    "heating",
-    "property_type",
-    "bathroom_count",
-    "floor_number",
-    "building_age",
-    "furnished",
-    "deed_status",
+from hearthmark.schema import (
+    CATEGORY_COLUMNS,
+    CHOICE_COLUMNS,
+    CODED_COLUMNS,
+    MEASURES,
+    PRICE,
+    RAW_TEXT_COLUMNS,
 )
-CODED_COLUMNS = (*CHOICE_COLUMNS, "room_count", "total_floors", "credit_eligible")
+from hearthmark.sources.tables import load
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:

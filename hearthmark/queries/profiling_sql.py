@@ -1,8 +1,15 @@
 """The results of the profiling queries in DuckDB SQL."""
 
-from hearthmark.queries.profiling import CHOICE_COLUMNS, CODED_COLUMNS
 from hearthmark.queries.shared_sql import cells, fence_steps, present
-from hearthmark.schema import CATEGORY_COLUMNS, MEASURES, NUMERIC_FEATURES, RAW_TEXT_COLUMNS, TYPED_COLUMNS
+from hearthmark.schema import (
+    CATEGORY_COLUMNS,
+    CHOICE_COLUMNS,
+    CODED_COLUMNS,
+    MEASURES,
+    NUMERIC_FEATURES,
+    RAW_TEXT_COLUMNS,
+    TYPED_COLUMNS,
+)
 
 RAW_COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS field_name, count({name}) AS non_null_count,

@@ -25,6 +25,18 @@ RAW_TEXT_COLUMNS = (
     "house_url",
 )
 
+# The scraped columns that hold one of a few choices, and those that also hold small numbers.
+CHOICE_COLUMNS = (
+    "heating",
+    "property_type",
+    "bathroom_count",
+    "floor_number",
+    "building_age",
+    "furnished",
+    "deed_status",
+)
+CODED_COLUMNS = (*CHOICE_COLUMNS, "room_count", "total_floors", "credit_eligible")
+
 TYPED_COLUMNS = {
     "house_description": T.StringType(),
     "house_price": T.LongType(),

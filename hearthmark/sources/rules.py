@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.schema import TABLE_SCHEMAS
 from hearthmark.sources import default_rules
-from hearthmark.sources.tables import read_table
+from hearthmark.sources.tables import read_table, small_table
 
 MAX_RULES = 10_000
 
@@ -54,6 +54,14 @@ class ValueRules:
             return cls.defaults()
         return cls.from_table(read_table(spark, location, TABLE_SCHEMAS["value_rules"]))
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The inverse of ``from_table``."""
+        records = [
+            {"field_name": field, "raw_value": text, "new_value": new_text}
+            for (field, text), new_text in self.actions.items()
+        ]
+        return small_table(spark, records, "field_name string, raw_value string, new_value string")
+
     def blocks(self, field: str) -> Column:
         """True where the column's cell rules the ad out; a null cell never does."""
         texts = [text for text, new_text in self._of(field).items() if new_text is None]

@@ -3,8 +3,9 @@
 import io
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -42,10 +43,10 @@ def write_rows(folder: Path, name: str, rows: list[dict], file_name: str | None
     return str(folder)
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -65,6 +66,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that states a query's result; it lies beside the query, under the same name."""
+    statements = import_module(f"{query.__module__}_sql")
+    return None if query.__name__.startswith("_") else getattr(statements, query.__name__.upper(), None)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as database:

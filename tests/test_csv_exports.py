@@ -4,7 +4,7 @@ import csv
 import io
 import random
 
-from hearthmark.queries.cleaning import ingest_listing_csv
+from hearthmark.queries.cleaning import broken_csv_records, ingest_listing_csv
 from hearthmark.schema import RAW_TEXT_COLUMNS
 from hearthmark.sources import csv_exports
 from tests.support import read_rows
@@ -35,8 +35,9 @@ def split(spark, texts):
 
 def test_supplied_exports(spark, supplied):
     files = read_rows(supplied, "listing_exports")
-    expected = [row for file in files for row in read_with_python(file["file_id"], file["csv_text"])[0]]
-    assert sorted(map(tuple, ingest_listing_csv(spark, supplied).collect())) == sorted(expected)
+    sound, broken = zip(*(read_with_python(file["file_id"], file["csv_text"]) for file in files))
+    assert sorted(ingest_listing_csv(spark, supplied).collect()) == sorted(set().union(*sound))
+    assert {row[:2] for row in broken_csv_records(spark, supplied).collect()} == set().union(*broken)
 
 
 def test_random_texts_with_every_kind_of_fault(spark):

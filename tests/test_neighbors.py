@@ -80,7 +80,9 @@ def test_factors_when_cells_are_smaller_than_the_neighborhood(spark, cloud, cram
 def test_groups_do_not_affect_each_other(spark, cloud, cramped):
     found = outlier_factors(spark.createDataFrame(cloud), "id", AXES, k=10, within="group")
     expected = {key: lof for _, own in cloud.groupby("group") for key, lof in brute_factors(own, 10).items()}
-    assert dict(found.select("id", "lof").collect()) == pytest.approx(expected, rel=1e-9)
+    factors, alone = dict(found.select("id", "lof").collect()), cloud.id[cloud.group == "alone"].item()
+    assert factors.pop(alone) is expected.pop(alone) is None
+    assert factors == pytest.approx(expected, rel=1e-9)
 
 
 def test_slack_bounds_the_error_of_each_distance(spark, cloud, cramped):

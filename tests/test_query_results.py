@@ -1,25 +1,23 @@
 """Every query whose result SQL can state returns what DuckDB returns for that SQL."""
 
+import inspect
 import re
-from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of, run_sql
+from hearthmark.queries import charts, cleaning, evaluation, features, outliers, profiling, serving, streams
+from tests.support import assert_same_rows, plan_of, run_sql, sql_of
 
-AREAS = ("cleaning", "profiling", "outliers", "charts", "features", "evaluation", "serving", "streams")
+QUERIES = [
+    query
+    for module in (cleaning, profiling, outliers, charts, features, evaluation, serving, streams)
+    for _, query in inspect.getmembers(module, inspect.isfunction)
+    if inspect.getmodule(query) is module and sql_of(query)
+]
 
 
-def _cases():
-    for area in AREAS:
-        queries = import_module(f"hearthmark.queries.{area}")
-        for name, sql in vars(import_module(f"hearthmark.queries.{area}_sql")).items():
-            if name.isupper() and hasattr(queries, name.lower()):
-                yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
-
-
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql_on_awkward_tables(spark, awkward, query, sql):
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_sql_on_awkward_tables(spark, awkward, query):
     result = query(spark, awkward)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same_rows(result, run_sql(sql, awkward))
+    assert_same_rows(result, run_sql(sql_of(query), awkward))
