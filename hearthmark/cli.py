@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from hearthmark.functions.draws import DEFAULT_SEED
+from hearthmark.models.dataset import NothingToLearnError
 from hearthmark.models.search import Effort
 from hearthmark.models.store import UnusableModelError
 from hearthmark.plans import cleaning, exploration, ingest, serving, training
@@ -98,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return its exit status: 1 if an input or a usable model is missing."""
+    """Run one job and return its exit status: 1 if input, train rows or a usable model are missing."""
     given = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hearthmark").setLevel(logging.INFO)
@@ -107,7 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"hearthmark {given['job']}")
     try:
         job(spark, *(given[name] for name in locations), **{name: given[name] for name in options})
-    except (MissingInputError, UnusableModelError) as problem:
+    except (MissingInputError, NothingToLearnError, UnusableModelError) as problem:
         log.error("%s", problem)
         return 1
     return 0

@@ -14,7 +14,7 @@ NEW_BUILDING = "Sıfır Bina"
 # The age that stands for each age range of the sites.
 AGE_MIDPOINTS = {"5-10": 9, "11-15": 13, "16-20": 18, "21 Ve Üzeri": 22}
 
-_AREA_UNIT = rf"{SPACE}*+[mM][²2]"
+_AREA_UNIT = rf"(?<!{SPACE}){SPACE}*+[mM][²2]"
 _DECIMAL = r"[0-9]++(?:\.[0-9]++)?+"
 _LAYOUT = rf"\A{SPACE}*+({_DECIMAL}){SPACE}*+\+{SPACE}*+({_DECIMAL}){SPACE}*+\z"
 

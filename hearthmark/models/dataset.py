@@ -21,6 +21,10 @@ FOLD_COUNT = FOLDS * REPEATS
 _IS_TRAIN = "split_name = 'train'"
 
 
+class NothingToLearnError(ValueError):
+    """A model was to be fitted on rows that cannot determine one."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Model rows with their ``split_name``; only train rows shape the feature space."""
@@ -75,6 +79,11 @@ class Dataset:
         folds = F.array(*(repeat * FOLDS + fold for repeat, fold in enumerate(by_repeat)))
         return self.rows.where(_IS_TRAIN).select(self.key, PRICE, "scaled", "slots", folds.alias("folds"))
 
+    def require_train_rows(self) -> None:
+        """Raise ``NothingToLearnError`` if there are none."""
+        if self.train_count == 0:
+            raise NothingToLearnError("No train row has a price and all numeric features")
+
     def partitions(self, rows_per_core: int) -> int:
         """As many partitions as cores can get ``rows_per_core`` train rows, and none too large."""
         cores = min(self.spark.sparkContext.defaultParallelism, self.train_count // max(rows_per_core, 1))

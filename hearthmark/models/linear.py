@@ -126,6 +126,7 @@ class LinearTrainer:
     @shared_property
     def moments(self) -> Moments:
         """The moments of all train rows."""
+        self.data.require_train_rows()
         if not self.has_moments:
             raise ValueError(f"{self.data.space.size} features are too many for this kind of fit")
         sums = self._sums(self.data.training) if self._is_dense else self._stored_sums[0]
@@ -133,8 +134,6 @@ class LinearTrainer:
 
     def fit(self, objective: Objective) -> LinearModel:
         """Fit on all train rows."""
-        if self.data.train_count == 0:
-            raise ValueError("There are no rows to learn from")
         if not self.has_moments:
             return self._fit_iteratively(objective, without_fold=None)
         [weights], [intercept] = solve(self.moments, [objective])

@@ -184,6 +184,7 @@ class TreeTrainer:
 
     @shared_property
     def _levels(self) -> Lookup:
+        self.data.require_train_rows()
         return _price_levels(self.data)
 
     @shared_property
@@ -197,12 +198,13 @@ def indicator_importances(data: Dataset, estimator: Estimator) -> DataFrame:
     This credits every single level exactly, at a cost that grows with the number of levels. Those
     with too few rows to fill a leaf can never be split on and are left out of the fit.
     """
+    data.require_train_rows()
+    fills_leaf = f"level_no > 0 AND listing_count >= {estimator.getMinInstancesPerNode()}"
+    levels = data.space.encoder.dictionary.table.where(fills_leaf).select("feature_no").toArrow()
+    usable = [*range(len(NUMERIC_FEATURES)), *sorted(levels["feature_no"].to_pylist())]
+    rows = VectorSlicer(inputCol="features", outputCol="usable", indices=usable).transform(data.vectors)
+    ensemble = estimator.setSeed(data.seed).setFeaturesCol("usable").fit(rows)
+
     importances = np.zeros(data.space.size)
-    if data.train_count:
-        fills_leaf = f"level_no > 0 AND listing_count >= {estimator.getMinInstancesPerNode()}"
-        levels = data.space.encoder.dictionary.table.where(fills_leaf).select("feature_no").toArrow()
-        usable = [*range(len(NUMERIC_FEATURES)), *sorted(levels["feature_no"].to_pylist())]
-        rows = VectorSlicer(inputCol="features", outputCol="usable", indices=usable).transform(data.vectors)
-        ensemble = estimator.setSeed(data.seed).setFeaturesCol("usable").fit(rows)
-        importances[usable] = ensemble.featureImportances.toArray()
+    importances[usable] = ensemble.featureImportances.toArray()
     return data.space.features().withColumn("importance", F.get(double_array(importances), "feature_no"))

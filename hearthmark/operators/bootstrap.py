@@ -20,7 +20,9 @@ from hearthmark.session import task_rows
 
 RESAMPLES = 1000
 # Each value costs a draw per resample, so a shard holds far fewer values than a task holds rows.
-_SHARDS_PER_TASK = 50
+_SHARDS_PER_TASK = 200
+# Drawing how often a value occurs costs about as much as drawing this many rows one by one.
+_DRAWS_PER_COUNT = 6
 
 
 def _resampled_sums(resamples: int) -> Column:
@@ -29,8 +31,10 @@ def _resampled_sums(resamples: int) -> Column:
     def shard_sums(seed: int, sizes: np.ndarray, place: int, values: np.ndarray, counts: np.ndarray):
         seed %= 2**64
         split = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
-        generator = np.random.default_rng([seed, place + 1])
-        return generator.multinomial(split[:, place], counts / counts.sum()) @ values
+        generator, draws = np.random.default_rng([seed, place + 1]), split[:, place]
+        if len(sizes) == 1 and counts.mean() < _DRAWS_PER_COUNT:
+            return generator.choice(np.repeat(values, counts), (resamples, sizes[0])).sum(axis=1)
+        return generator.multinomial(draws, counts / counts.sum()) @ values
 
     @F.pandas_udf("array<double>")
     def sums(shards: pd.DataFrame) -> pd.Series:

@@ -16,8 +16,13 @@ _GROUP_GAP = 2.0**72
 # A squared distance that covers all of one group and nothing of the next.
 WHOLE_GROUP = (_GROUP_GAP / 4) ** 2
 
+# Squared distances and row numbers, with one row per query and the nearest neighbour first.
+Neighbors = tuple[np.ndarray, np.ndarray]
+
 _BLOCK_POINTS = 100
-_MAX_MATRIX_CELLS = 500_000
+# Each step of a search looks at up to this many times as many blocks as the one before.
+_WIDENING = 10
+_MAX_MATRIX_CELLS = 2_000_000
 _EXACT_IN_FLOAT = 2.0**53
 
 
@@ -44,10 +49,14 @@ def neighbor_columns(ids: np.ndarray, squared: np.ndarray) -> dict[str, pa.ListA
     }
 
 
-def _box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    gaps = points - np.clip(points, low, high)
+def _box_distances(
+    low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray
+) -> np.ndarray:
+    """Squared distances between boxes, given by corners whose first index is the axis."""
+    gaps = np.maximum(other_low - high, low - other_high)
+    np.square(np.maximum(gaps, 0, out=gaps), out=gaps)
     # Shrunk by more than the rounding error, so that no box with a tied point is passed over.
-    return np.einsum("...i,...i", gaps, gaps) * (1 - 1e-12)
+    return gaps.sum(axis=0) * (1 - 1e-12)
 
 
 @dataclass(frozen=True)
@@ -101,7 +110,8 @@ class CellTree:
         point = np.flatnonzero(np.square(to_border) <= reach)
         node, pairs = np.zeros_like(point), [np.empty((2, 0), dtype=np.int64)]
         while len(point):
-            apart = _box_distances(points[point], self.low[node], self.high[node])
+            at = points[point].T
+            apart = _box_distances(at, at, self.low[node].T, self.high[node].T)
             near = (apart <= reach[point]) & (node != home)
             point, node = point[near], node[near]
             child = self.left[node]
@@ -136,7 +146,7 @@ def _slices(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
-def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> Neighbors:
     """Squared distances and row numbers of the ``count`` closest points; ties go to the earlier row."""
     size, count = len(points), min(count, len(points))
     near, far = queries - queries[0], points - queries[0]
@@ -156,24 +166,25 @@ def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nd
 class CellSearch:
     """Finds the nearest points of one cell, comparing only blocks that are close enough.
 
-    Results are row numbers in ``points``, and ties go to the earlier row.
+    Results are row numbers in ``points``, and ties go to the earlier row. With a ``slack`` above
+    1, blocks are skipped unless they could bring a neighbour that many times closer.
     """
 
-    def __init__(self, points: np.ndarray, k: int):
-        self._points, self._k = points, k
+    def __init__(self, points: np.ndarray, k: int, slack: float = 1.0):
+        self._points, self._k, self._slack = points, k, slack
         self._tree = CellTree.grow(points, cell_size=max(_BLOCK_POINTS, 2 * k), min_side=k + 1)
         self._blocks = _groups(self._tree.locate(points))
-        self._low = np.array([points[block].min(axis=0) for block in self._blocks])
-        self._high = np.array([points[block].max(axis=0) for block in self._blocks])
+        self._low = np.column_stack([points[block].min(axis=0) for block in self._blocks])
+        self._high = np.column_stack([points[block].max(axis=0) for block in self._blocks])
 
-    def for_visitors(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def for_visitors(self, queries: np.ndarray, reach: np.ndarray) -> Neighbors:
         """Squared distances and rows of the ``k`` nearest points within each query's ``reach``.
 
         Unfilled places have an infinite distance.
         """
         return self._nearest(queries, reach, self._k)
 
-    def for_members(self) -> tuple[np.ndarray, np.ndarray]:
+    def for_members(self) -> Neighbors:
         """The same for the cell's own points, none of which is its own neighbour."""
         size = len(self._points)
         squared, rows = self._nearest(self._points, np.full(size, WHOLE_GROUP), self._k + 1)
@@ -181,26 +192,39 @@ class CellSearch:
         is_other[is_other.all(axis=1), -1] = False
         return squared[is_other].reshape(size, -1), rows[is_other].reshape(size, -1)
 
-    def _nearest(self, queries: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def _nearest(self, queries: np.ndarray, reach: np.ndarray, count: int) -> Neighbors:
         squared = np.full((len(queries), count), np.inf)
         rows = np.zeros((len(queries), count), dtype=np.int32)
-        homes = self._tree.locate(queries)
-        for group in _groups(homes):
-            for asking in _slices(group, 2 * _BLOCK_POINTS):
-                members = self._candidates(queries[asking], reach[asking], homes[asking[0]])
-                for part in _slices(asking, _MAX_MATRIX_CELLS // len(members) + 1):
-                    found, places = _closest(queries[part], self._points[members], count)
-                    squared[part, : found.shape[1]], rows[part, : found.shape[1]] = found, members[places]
+        count = min(count, len(self._points))
+        for group in _groups(self._tree.locate(queries)):
+            for some in _slices(group, 2 * _BLOCK_POINTS):
+                squared[some, :count], rows[some, :count] = self._widen(queries[some], reach[some], count)
         squared[squared > reach[:, None]] = np.inf
         return squared, rows
 
-    def _candidates(self, queries: np.ndarray, reach: np.ndarray, home: int) -> np.ndarray:
-        """The rows of all blocks that could beat what the queries' own block offers."""
-        if len(self._blocks[home]) > self._k:
-            at_home, _ = _closest(queries, self._points[self._blocks[home]], self._k + 1)
-            reach = np.minimum(reach, at_home[:, -1])
-        gaps = np.maximum(self._low - queries.max(axis=0), queries.min(axis=0) - self._high)
-        near = np.flatnonzero(_box_distances(gaps, -np.inf, 0) <= reach.max())
-        apart = _box_distances(queries[:, None], self._low[near], self._high[near])
-        wanted = {home, *near[(apart <= reach[:, None]).any(axis=0)]}
-        return np.sort(np.concatenate([self._blocks[block] for block in wanted]))
+    def _widen(self, queries: np.ndarray, reach: np.ndarray, count: int) -> Neighbors:
+        """Compare nearby queries with ever more blocks, until no other is within their reach."""
+        at = queries.T.copy()[:, :, None]
+        to_any = _box_distances(at.min(axis=1), at.max(axis=1), self._low, self._high)
+        tried = np.argmin(to_any, keepdims=True)
+        squared, rows = self._closest_in(tried, queries, count)
+
+        near = np.flatnonzero(to_any <= np.minimum(reach, squared[:, -1]).max())
+        to_each = _box_distances(at, at, self._low.take([near], axis=1), self._high.take([near], axis=1))
+        to_each *= self._slack**2
+        unsure, budget = np.arange(len(queries)), 1
+        while True:
+            needs = to_each[unsure] <= np.minimum(reach, squared[:, -1])[unsure, None]
+            lacking = needs[:, ~np.isin(near, tried)].any(axis=1)
+            if not lacking.any():
+                return squared, rows
+            unsure, needed, budget = unsure[lacking], needs[lacking].any(axis=0), budget * _WIDENING
+            tried = near[needed][np.argsort(to_each[unsure].sum(axis=0)[needed])[:budget]]
+            reach = np.minimum(reach, squared[:, -1])
+            squared[unsure], rows[unsure] = self._closest_in(tried, queries[unsure], count)
+
+    def _closest_in(self, blocks: np.ndarray, queries: np.ndarray, count: int) -> Neighbors:
+        members = np.sort(np.concatenate([self._blocks[block] for block in blocks]))
+        parts = _slices(queries, _MAX_MATRIX_CELLS // len(members) + 1)
+        squared, places = zip(*(_closest(part, self._points[members], count) for part in parts))
+        return np.concatenate(squared), members[np.concatenate(places)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hearthmark.operators.joins import Lookup, group_key, sized
+from hearthmark.operators.joins import Lookup, group_key
 from hearthmark.operators.quantiles import QUARTILES, ValueCounts
 
 DENSITY_POINTS = 200
@@ -15,6 +15,8 @@ WHISKER_SPREADS = 1.5
 
 # Beyond this many bandwidths the Gaussian kernel is zero in double precision.
 _KERNEL_REACH = 39
+# Bins are numbered with 32 bits.
+_MAX_BINS = 2**31 - 1
 
 
 def _automatic_bin_count(counts: ValueCounts, size: int, span: float) -> int:
@@ -23,6 +25,8 @@ def _automatic_bin_count(counts: ValueCounts, size: int, span: float) -> int:
     width = span / (math.log2(size) + 1)
     if quartiles.q3 > quartiles.q1:
         width = min(width, 2 * (quartiles.q3 - quartiles.q1) / size ** (1 / 3))
+    if span / width > _MAX_BINS:
+        raise ValueError(f"Extreme values would need {span / width:.3g} bins; remove the outliers first")
     return math.ceil(span / width)
 
 
@@ -41,17 +45,17 @@ def histogram(counts: ValueCounts, bins: int | None = None) -> DataFrame:
             # Whole-number arithmetic puts a value on a bin's edge into that bin for certain.
             place = f"(CAST(value AS decimal(20, 0)) - {low}) * {bins} div {span}"
 
-    filled = counts.table.groupBy(F.expr(f"least({place}, {bins - 1}) AS id")).agg(
-        F.sum("count").alias("listing_count")
-    )
+    filled = counts.table.selectExpr(f"least({place}, {bins - 1}) AS id", "count")
+    every_bin = filled.sparkSession.range(bins).withColumn("count", F.lit(0))
     return (
-        filled.sparkSession.range(bins)
-        .join(sized(filled, bins, row_bytes=16), "id", "left")
+        filled.unionByName(every_bin)
+        .groupBy("id")
+        .agg(F.sum("count").alias("listing_count"))
         .selectExpr(
             "int(id) AS bin_no",
             f"{low!r}D + try_divide(id * {span!r}D, {bins}) AS bin_low",
             f"{low!r}D + try_divide((id + 1) * {span!r}D, {bins}) AS bin_high",
-            "coalesce(listing_count, 0) AS listing_count",
+            "listing_count",
         )
     )
 

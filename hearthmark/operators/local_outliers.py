@@ -20,7 +20,7 @@ from hearthmark.sources.scratch import checkpointed, measured
 NEIGHBOR_COUNT = 50
 OUTLIER_FACTOR = 1.15
 # How much further than the true neighbours those of the approximate search may lie.
-APPROXIMATE_SLACK = 1.5
+APPROXIMATE_SLACK = 1.3
 
 # Keeps the density finite where all neighbours are copies of the point.
 _REACH_FLOOR = 1e-10

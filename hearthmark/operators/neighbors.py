@@ -79,8 +79,8 @@ def neighbor_graph(
     """Find up to ``k`` nearest other rows for each row whose ``columns`` are all filled.
 
     With ``within``, neighbours share the row's value in that column. The search is exact unless
-    ``slack`` exceeds 1; then fewer cells are visited, and each neighbour found is at most ``slack``
-    times as far as the true one.
+    ``slack`` exceeds 1; then fewer points are compared, and each neighbour found is at most
+    ``slack`` times as far as the true one.
     """
     points = _points(rows, key, columns, within)
     early, size = measured(_early_copies(points, k + 1), points="count(*)")
@@ -163,7 +163,7 @@ def _search_own_cells(
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         ids, located = members["id"].to_numpy(), coordinates(members["point"])
-        squared, rows = CellSearch(located, k).for_members()
+        squared, rows = CellSearch(located, k, slack).for_members()
         reach = np.minimum(squared[:, -1], WHOLE_GROUP)
         visits = tree.other_cells_within(members["cell"][0].as_py(), located, reach / slack**2)
         # The last of k + 1 copies has the list that all later copies share.

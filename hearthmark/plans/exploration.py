@@ -68,14 +68,12 @@ def run_exploration(
     return publish_charts(clean, output)["district_overview"]
 
 
-def report_fences(listings: DataFrame, output: str, approximate: bool = False) -> DataFrame:
-    """Publish what the quartile filter does to some listings and what it keeps; return its audit."""
-    fences = Fences.fit(listings, approximate=approximate)
-    audit = publish(fences.audit(listings), f"{output}/fence_audit")
+def report_fences(listings: DataFrame, output: str) -> DataFrame:
+    """Publish what the quartile filter does to some listings, and return its audit."""
+    audit = publish(Fences.fit(listings).audit(listings), f"{output}/fence_audit")
     tables = {
         "removal_summary": removal_summary(audit, listings.count()),
         "living_room_distribution": value_distribution(listings, "living_room_count"),
-        "kept_listings": fences.keep(listings),
     }
     publish_all(tables, output)
     return audit

@@ -5,21 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmark.models.dataset import Dataset
 from hearthmark.models.features import Encoder, FeatureSpace, model_rows
 from hearthmark.operators import requests, sampling
-from hearthmark.schema import PRICE
+from hearthmark.schema import LISTING_KEY, PRICE
 from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load, publish_all
 
-KEY = "listing_id"
-
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random split into four fifths for training and one for testing."""
-    return sampling.with_split(load(spark, folder, "listings").select(KEY), KEY)
+    return sampling.with_split(load(spark, folder, "listings").select(LISTING_KEY), LISTING_KEY)
 
 
 def repeated_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's fold in two independent five-fold cross-validations."""
-    return sampling.with_folds(load(spark, folder, "listings").select(KEY), KEY)
+    return sampling.with_folds(load(spark, folder, "listings").select(LISTING_KEY), LISTING_KEY)
 
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,19 +27,19 @@ def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Model input for every model row; its vectors, scaler and encoder are published for reuse."""
-    data = Dataset.whole(load(spark, folder, "listings"), KEY)
+    data = Dataset.whole(load(spark, folder, "listings"), LISTING_KEY)
     tables = {
         "matrix": data.space.with_vector(data.rows),
         "scaler": data.space.scaler.to_table(spark),
         "encoder": data.space.encoder.dictionary.table,
     }
     matrix = publish_all(tables, working_folder(spark, "features"))["matrix"]
-    return matrix.select(KEY, PRICE, "scaled", "active_features")
+    return matrix.select(LISTING_KEY, PRICE, "scaled", "active_features")
 
 
 def train_test_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model input for both sides of the split, scaled and encoded as the train side demands."""
-    return Dataset.split(load(spark, folder, "listings"), KEY).rows.drop("slots")
+    return Dataset.split(load(spark, folder, "listings"), LISTING_KEY).rows.drop("slots")
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:

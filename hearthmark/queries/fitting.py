@@ -1,14 +1,14 @@
-"""Queries that fit one kind of price model."""
+"""Queries that fit one kind of price model. Without listings to learn from, they return no rows."""
 
 import json
-import math
-from collections.abc import Sequence
-from functools import reduce
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.models.dataset import Dataset
+from hearthmark.models.dataset import Dataset, NothingToLearnError
 from hearthmark.models.families import Candidate
 from hearthmark.models.linear import LinearTrainer
 from hearthmark.models.solvers import Priors
@@ -17,101 +17,122 @@ from hearthmark.models.trees import indicator_importances
 from hearthmark.models.validation import Trainer
 from hearthmark.operators.ranking import number_rows
 from hearthmark.plans.training import report_cross_validation
-from hearthmark.schema import NUMERIC_FEATURES, PRICE
+from hearthmark.schema import LISTING_KEY, NUMERIC_FEATURES, PRICE
 from hearthmark.session import map_concurrently
 from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load, publish, small_table
 
-KEY = "listing_id"
+log = logging.getLogger(__name__)
+
+_COEFFICIENTS = "feature string, coefficient double"
+_FITTED_PRICES = "listing_id bigint, house_price bigint, predicted_price double"
+_SPLIT_PRICES = "listing_id bigint, house_price bigint, split_name string, predicted_price double"
+
+
+def empty_if_nothing_to_learn(columns: str) -> Callable:
+    """Make a query return an empty table with these columns when it has no train rows."""
+
+    def decorate(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(query)
+        def guarded(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return query(spark, *arguments, **options)
+            except NothingToLearnError as problem:
+                log.warning("%s returns no rows: %s", query.__name__, problem)
+                return small_table(spark, [], columns)
+
+        return guarded
+
+    return decorate
 
 
 def _all_listings(spark: SparkSession, folder: str) -> Dataset:
-    return Dataset.whole(load(spark, folder, "listings"), KEY)
+    return Dataset.whole(load(spark, folder, "listings"), LISTING_KEY)
 
 
 def _split_listings(spark: SparkSession, folder: str) -> Dataset:
-    return Dataset.split(load(spark, folder, "listings"), KEY)
+    return Dataset.split(load(spark, folder, "listings"), LISTING_KEY).stored()
 
 
-def _coefficients(trainer: LinearTrainer, candidate: Candidate) -> DataFrame:
-    if trainer.data.train_count == 0:
-        return small_table(trainer.data.spark, [], "feature string, coefficient double")
-    return trainer.fit(candidate.build()).coefficients()
+def _coefficients(spark: SparkSession, folder: str, candidate: Candidate) -> DataFrame:
+    return LinearTrainer(_all_listings(spark, folder)).fit(candidate.build()).coefficients()
 
 
 def _predictions(data: Dataset, candidates: Sequence[Candidate]) -> DataFrame:
-    if data.train_count == 0:
-        return data.rows.limit(0).selectExpr(
-            "'' AS model_name", KEY, PRICE, "split_name", "0D AS predicted_price"
-        )
     trainer = Trainer(data)
     models = map_concurrently(data.spark, trainer.fit, candidates)
     return trainer.predictions(dict(zip(candidates, models)))
 
 
+@empty_if_nothing_to_learn(_FITTED_PRICES)
 def fit_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted prices of the plain linear model."""
     fitted = _predictions(_all_listings(spark, folder), [Candidate.of("least_squares")])
     return fitted.drop("model_name", "split_name")
 
 
+@empty_if_nothing_to_learn(_COEFFICIENTS)
 def fit_nonnegative_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the linear model whose effects may not be negative."""
-    trainer = LinearTrainer(_all_listings(spark, folder))
-    return _coefficients(trainer, Candidate.of("least_squares", positive=True))
+    return _coefficients(spark, folder, Candidate.of("least_squares", positive=True))
 
 
+@empty_if_nothing_to_learn(_COEFFICIENTS)
 def fit_ridge(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the ridge model."""
-    return _coefficients(LinearTrainer(_all_listings(spark, folder)), Candidate.of("ridge"))
+    return _coefficients(spark, folder, Candidate.of("ridge"))
 
 
+@empty_if_nothing_to_learn(f"alpha int, {_COEFFICIENTS}")
 def fit_lasso(spark: SparkSession, folder: str) -> DataFrame:
     """The lasso's coefficients at its default and its strongest penalty."""
-    trainer = LinearTrainer(_all_listings(spark, folder))
+    trainer = Trainer(_all_listings(spark, folder))
     fits = [
-        _coefficients(trainer, Candidate.of("lasso", alpha=alpha)).selectExpr(f"{alpha} AS alpha", "*")
+        trainer.fit(Candidate.of("lasso", alpha=alpha)).coefficients().selectExpr(f"{alpha} AS alpha", "*")
         for alpha in (1, 100)
     ]
     return reduce(DataFrame.unionByName, fits)
 
 
+@empty_if_nothing_to_learn(_COEFFICIENTS)
 def fit_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the model that mixes both penalties."""
-    return _coefficients(LinearTrainer(_all_listings(spark, folder)), Candidate.of("elastic_net"))
+    return _coefficients(spark, folder, Candidate.of("elastic_net"))
 
 
+@empty_if_nothing_to_learn(f"{_COEFFICIENTS}, noise_precision double, weight_precision double")
 def fit_bayesian_ridge(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients and precisions of the linear model that finds its own penalty."""
     trainer = LinearTrainer(_all_listings(spark, folder))
-    noise = weight = math.nan
-    if trainer.data.train_count:
-        noise, weight = trainer.moments.evidence(Priors())
-    return (
-        _coefficients(trainer, Candidate.of("ridge", alpha=weight / noise))
-        .withColumns({"noise_precision": F.lit(noise), "weight_precision": F.lit(weight)})
-        .where("NOT isnan(noise_precision)")
-    )
+    if trainer.moments.yy <= 0:
+        raise NothingToLearnError("All prices are the same")
+    noise, weight = trainer.moments.evidence(Priors())
+    coefficients = trainer.fit(Candidate.of("ridge", alpha=weight / noise).build()).coefficients()
+    return coefficients.withColumns({"noise_precision": F.lit(noise), "weight_precision": F.lit(weight)})
 
 
+@empty_if_nothing_to_learn(_SPLIT_PRICES)
 def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """A single regression tree's predictions for train and test listings."""
     fitted = _predictions(_split_listings(spark, folder), [Candidate.of("decision_tree")])
     return fitted.drop("model_name")
 
 
+@empty_if_nothing_to_learn(_SPLIT_PRICES)
 def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """A random forest's predictions for train and test listings."""
     fitted = _predictions(_split_listings(spark, folder), [Candidate.of("random_forest")])
     return fitted.drop("model_name")
 
 
+@empty_if_nothing_to_learn(_SPLIT_PRICES)
 def fit_gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Gradient-boosted trees' predictions for train and test listings."""
     fitted = _predictions(_split_listings(spark, folder), [Candidate.of("gradient_boosting")])
     return fitted.drop("model_name")
 
 
+@empty_if_nothing_to_learn(f"model_name string, {_SPLIT_PRICES}")
 def fit_boosting_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions of the three further boosting families; their settings are published."""
     variants = [Candidate.of(family) for family in ("boosting_a", "boosting_b", "boosting_c")]
@@ -121,6 +142,7 @@ def fit_boosting_variants(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(_split_listings(spark, folder), variants)
 
 
+@empty_if_nothing_to_learn("feature string, source_column string, importance double, rank_no int")
 def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by how much a random forest relies on them."""
     forest = Candidate.of("random_forest").build()
@@ -128,10 +150,11 @@ def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(importances, [], [F.desc("importance"), "feature"], "rank_no", kind="int")
 
 
+@empty_if_nothing_to_learn("category string, level string, effect double")
 def explain_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """What each heating, place and furnishing adds to the price in a freshly fitted ridge model."""
-    ridge = Candidate.of("ridge")
-    return PriceModel(ridge, Trainer(_all_listings(spark, folder)).fit(ridge)).level_effects()
+    model = PriceModel.fit(_all_listings(spark, folder), Candidate.of("ridge"))
+    return model.level_effects().drop("grouped_effect")
 
 
 def cross_validate_ridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,10 +163,11 @@ def cross_validate_ridge(spark: SparkSession, folder: str) -> DataFrame:
     return report_cross_validation(_all_listings(spark, folder), Candidate.of("ridge"), output)
 
 
+@empty_if_nothing_to_learn(_FITTED_PRICES)
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing priced by a ridge model that was saved and then loaded back."""
-    ridge, store = Candidate.of("ridge"), working_folder(spark, "models")
-    save_model(spark, PriceModel(ridge, Trainer(_all_listings(spark, folder)).fit(ridge)), store)
+    store = working_folder(spark, "models")
+    save_model(spark, PriceModel.fit(_all_listings(spark, folder), Candidate.of("ridge")), store)
     priceable = load(spark, folder, "listings").dropna(subset=list(NUMERIC_FEATURES))
     priced = load_newest_model(spark, store).price(priceable)
-    return priced.selectExpr(KEY, PRICE, "price AS predicted_price")
+    return priced.selectExpr(LISTING_KEY, PRICE, "price AS predicted_price")

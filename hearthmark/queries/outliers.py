@@ -8,18 +8,17 @@ from hearthmark.operators.fences import Fences, removal_summary, value_distribut
 from hearthmark.operators.local_outliers import outlier_factors, with_outlier_flag
 from hearthmark.operators.neighbors import nearest_rows
 from hearthmark.operators.quantiles import ValueCounts
-from hearthmark.plans import exploration
-from hearthmark.schema import MEASURES
+from hearthmark.plans import cleaning, exploration
+from hearthmark.schema import LISTING_KEY, MEASURES
 from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load
 
-KEY = "listing_id"
 _STEP = ("district", "field_name", "step_no")
 
 
 def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The listings within their district's quartile fences."""
-    return within_fences(load(spark, folder, "listings")).select(KEY, "district", *MEASURES)
+    return within_fences(load(spark, folder, "listings")).select(LISTING_KEY, "district", *MEASURES)
 
 
 def iqr_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +32,8 @@ def iqr_audit(spark: SparkSession, folder: str) -> DataFrame:
 def iqr_audit_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The fences and removals of the quartile filter when quartiles come from sketches."""
     listings = load(spark, folder, "listings")
-    audit = exploration.report_fences(listings, working_folder(spark, "fences"), approximate=True)
-    return audit.select(
+    published = cleaning.publish_fenced(listings, working_folder(spark, "fences"), approximate=True)
+    return published["fence_audit"].select(
         *_STEP, "q1", "q3", "lower_bound", "upper_bound", "rows_before", "rows_removed"
     )
 
@@ -53,57 +52,57 @@ def living_room_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's 50 most similar listings by price, size, floor and age."""
     listings = load(spark, folder, "listings")
-    return nearest_rows(listings, KEY, MEASURES, local_outliers.NEIGHBOR_COUNT)
+    return nearest_rows(listings, LISTING_KEY, MEASURES, local_outliers.NEIGHBOR_COUNT)
 
 
 def _flagged(factors: DataFrame) -> DataFrame:
-    return with_outlier_flag(factors.where("lof IS NOT NULL").select(KEY, "lof"))
+    return with_outlier_flag(factors.where("lof IS NOT NULL").select(LISTING_KEY, "lof"))
 
 
 def lof_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing's exact local outlier factor, and whether the cleaning would remove it."""
-    return _flagged(outlier_factors(load(spark, folder, "listings"), KEY))
+    return _flagged(outlier_factors(load(spark, folder, "listings"), LISTING_KEY))
 
 
 def lof_scores_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Local outlier factors from a neighbour search that skips the less promising cells."""
+    """Local outlier factors from a neighbour search that skips the less promising regions."""
     listings = load(spark, folder, "listings")
-    return _flagged(outlier_factors(listings, KEY, slack=local_outliers.APPROXIMATE_SLACK))
+    return _flagged(outlier_factors(listings, LISTING_KEY, slack=local_outliers.APPROXIMATE_SLACK))
 
 
 def lof_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Local outlier factors within each district, so that homes are judged by their own market."""
     listings = load(spark, folder, "listings")
-    factors = outlier_factors(listings, KEY, within="district")
-    return with_outlier_flag(listings.select(KEY, "district").join(factors.hint("merge"), KEY))
+    factors = outlier_factors(listings, LISTING_KEY, within="district")
+    return with_outlier_flag(listings.select(LISTING_KEY, "district").join(factors.hint("merge"), LISTING_KEY))
 
 
 def lof_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The cut-off and outlier count for each neighbour count and contamination share."""
-    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
-    return local_outliers.parameter_sweep(homes, KEY)
+    homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
+    return local_outliers.parameter_sweep(homes, LISTING_KEY)
 
 
 def lof_score_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted curve of outlier scores from which a cut-off is chosen."""
-    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
-    return exploration.report_outlier_scores(homes, KEY, working_folder(spark, "scores"))
+    homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
+    return exploration.report_outlier_scores(homes, LISTING_KEY, working_folder(spark, "scores"))
 
 
 def lof_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of the homes' outlier scores."""
-    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
-    scores = outlier_factors(homes, KEY).selectExpr("-lof AS score")
+    homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
+    scores = outlier_factors(homes, LISTING_KEY).selectExpr("-lof AS score")
     return distributions.histogram(ValueCounts.of(scores, "score"), exploration.SCORE_BINS)
 
 
 def lof_contamination_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every home's outlier factor, flagged if it is among the strongest five percent."""
-    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
-    return local_outliers.contamination_labels(homes, KEY)
+    homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
+    return local_outliers.contamination_labels(homes, LISTING_KEY)
 
 
 def lof_threshold_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How many homes each candidate cut-off would remove, and the mean price of the rest."""
-    homes = first_of_each_home(load(spark, folder, "listings"), KEY)
-    return local_outliers.threshold_shares(homes, KEY)
+    homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
+    return local_outliers.threshold_shares(homes, LISTING_KEY)

@@ -7,10 +7,10 @@ from hearthmark.models import registry
 from hearthmark.models.dataset import Dataset
 from hearthmark.models.families import Candidate
 from hearthmark.models.store import PriceModel, save_model
-from hearthmark.models.validation import Trainer
 from hearthmark.operators import effects, places, requests
 from hearthmark.operators.fences import within_fences
 from hearthmark.plans import serving
+from hearthmark.schema import LISTING_KEY
 from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load, publish_all, table_path
 
@@ -23,10 +23,10 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_quote_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid request priced by a ridge model that was just trained and saved in a new store."""
-    ridge, store = Candidate.of("ridge"), working_folder(spark, "models")
     # Requests have no gross area, so the model must not learn to rely on one.
     listings = within_fences(load(spark, folder, "listings")).withColumn("gross_area", F.lit(0))
-    save_model(spark, PriceModel(ridge, Trainer(Dataset.whole(listings, "listing_id")).fit(ridge)), store)
+    store = working_folder(spark, "models")
+    save_model(spark, PriceModel.fit(Dataset.whole(listings, LISTING_KEY), Candidate.of("ridge")), store)
     asked, output = table_path(folder, "price_requests"), working_folder(spark, "serving")
     return serving.run_serving(spark, store, asked, output).drop("model_id", "requested_at")
 

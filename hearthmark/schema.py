@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 PRICE = "house_price"
+LISTING_KEY = "listing_id"
 
 RAW_TEXT_COLUMNS = (
     "house_description",

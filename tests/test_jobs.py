@@ -9,7 +9,7 @@ import pytest
 from hearthmark import cli
 from hearthmark.models.families import FAMILIES
 from hearthmark.operators import places
-from hearthmark.plans.cleaning import ListingCleaner
+from hearthmark.plans.cleaning import ListingCleaner, publish_fenced
 from hearthmark.plans.exploration import CHART_TABLES
 from hearthmark.queries import cleaning_sql, serving_sql
 from hearthmark.schema import RAW_TEXT_COLUMNS
@@ -100,7 +100,15 @@ def test_outlier_reports_take_the_first_column_as_the_key(spark, awkward, tmp_pa
     assert read_table(spark, f"{tmp_path}/score_histogram").toPandas().listing_count.sum() == scored
     assert read_table(spark, f"{tmp_path}/score_box").first().value_count == scored
     assert read_table(spark, f"{tmp_path}/parameter_sweep").count() == 30
-    assert 0 < read_table(spark, f"{tmp_path}/kept_listings").count()
+    overall = read_table(spark, f"{tmp_path}/removal_summary").where("scope = 'overall'").first()
+    assert overall.rows_removed == read_table(spark, f"{tmp_path}/fence_audit").toPandas().rows_removed.sum()
+
+
+def test_the_quartile_filter_alone_publishes_what_its_audit_leaves(spark, awkward, tmp_path):
+    listings = load(spark, awkward, "listings")
+    published = publish_fenced(listings, str(tmp_path), approximate=True)
+    removed = published["fence_audit"].toPandas().rows_removed.sum()
+    assert published["kept_listings"].count() == listings.where("district IS NOT NULL").count() - removed
 
 
 def test_all_chart_tables_describe_the_same_clean_rows(spark, supplied, clean_rows, tmp_path):

@@ -120,7 +120,7 @@ def test_ridge(spark, awkward, problem):
 
 def test_explanation_lists_the_ridge_coefficients_by_level(spark, awkward, problem):
     rows = fitting.explain_price_model(spark, awkward).collect()
-    found = {f"{row.category}_{row.level}": row.grouped_effect for row in rows}
+    found = {f"{row.category}_{row.level}": row.effect for row in rows}
     assert found == pytest.approx(problem.ridge().iloc[8:-1].to_dict(), rel=1e-7, abs=1e-3)
 
 
