@@ -25,6 +25,7 @@ _OPTIONS = {
     "trials": {"type": int, "default": Effort.tree_trials, "help": "settings to try per family"},
     "max_trees": {"type": int, "help": "largest ensemble to grow (default: no limit)"},
     "max_depth": {"type": int, "default": Effort.max_depth, "help": "deepest tree to grow"},
+    "for_requests": {"action": "store_true", "help": "ignore the gross area, which requests lack"},
     "large_files": {"action": "store_true", "help": "files are too large for memory and share a header"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
@@ -52,10 +53,11 @@ def _train(
     trials: int,
     max_trees: int | None,
     max_depth: int,
+    for_requests: bool,
 ) -> None:
     """Clean a raw table, compare and tune all model families, and save the winner."""
     effort = Effort(linear_trials=trials, tree_trials=trials, max_trees=max_trees, max_depth=max_depth)
-    result = training.run_training(spark, scrape, store, rules, seed, effort)
+    result = training.run_training(spark, scrape, store, rules, seed, effort, for_requests)
     print(f"Saved {result.model.candidate.family} in {result.folder}: {result.model.performance}")
 
 
@@ -73,7 +75,11 @@ _JOBS: dict[str, tuple[Callable, Sequence[str], Sequence[str]]] = {
     "clean": (_clean, ["scrape", "output"], ["rules", "lenient", "csv"]),
     "explore": (exploration.run_exploration, ["scrape", "output"], ["rules"]),
     "outliers": (exploration.run_outlier_reports, ["listings", "output"], []),
-    "train": (_train, ["scrape", "store"], ["rules", "seed", "trials", "max_trees", "max_depth"]),
+    "train": (
+        _train,
+        ["scrape", "store"],
+        ["rules", "seed", "trials", "max_trees", "max_depth", "for_requests"],
+    ),
     "serve": (_serve, ["store", "requests", "output"], []),
     "places": (serving.run_place_lookup, ["listings", "output"], []),
     "stream-convert": (jobs.convert_arrivals, ["ads", "output"], ["rules", "every"]),

@@ -1,10 +1,4 @@
-"""Regression trees, forests and boosted trees, grown by MLlib across the cluster.
-
-MLlib stores and visits every feature of every row, so its cost would grow with the number of
-neighbourhoods. The trees therefore see each category column's 0/1 features as one number: the
-price level of whichever is set. A row is then 13 values wide at any scale, and one split can part
-the dear places from the cheap ones (Breiman et al., 1984, section 9.4).
-"""
+"""Regression trees, forests and boosted trees, grown by MLlib across the cluster."""
 
 from __future__ import annotations
 
@@ -13,26 +7,22 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.arrays import double_array
-from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
+from hearthmark.models.dataset import Dataset, inside_fold, outside_fold
 from hearthmark.models.features import FeatureSpace
+from hearthmark.models.price_levels import TREE_INPUTS, PriceLevels, with_tree_input
 from hearthmark.operators.joins import Lookup
-from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, PRICE
+from hearthmark.schema import NUMERIC_FEATURES, PRICE
 from hearthmark.session import shared_property
-from hearthmark.sources.scratch import checkpointed
 
 DEFAULT_CUT_POINTS = 63
 
-# A price level is averaged with this many ordinary homes, so that rare levels cannot learn by heart.
-_PRIOR_ROWS = 10
 # Each level of a tree is a Spark job, so a core must get enough work to be worth its task.
 _ROW_VISITS_PER_CORE = 15_000
-_INPUTS = (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
 
 
 def _shared_options(max_depth: int, min_leaf_rows: int, cut_points: int) -> dict:
@@ -80,85 +70,38 @@ def boosting(
     )
 
 
-def _price_levels(data: Dataset) -> Lookup:
-    """Per ``slot`` its rows, and how far their mean log price lies above that of all rows.
-
-    ``levels`` holds this figure without each fold in turn, and last with all of them. A column in
-    which no feature is set counts as a level of its own, with a negative slot.
-    """
-
-    def per_fit(column: str) -> Column:
-        without = [f"sum(if(array_contains(folds, {fold}), 0, {column}))" for fold in range(FOLD_COUNT)]
-        return F.expr(f"array({', '.join(without)}, sum({column}))")
-
-    by_slot = checkpointed(
-        data.training.select("folds", PRICE, F.posexplode("slots").alias("place", "slot"))
-        .groupBy(F.expr("coalesce(slot, -1 - place) AS slot"), "folds")
-        .agg(F.sum(F.log1p(F.greatest(PRICE, F.lit(0)))).alias("total"), F.count("*").alias("size"))
-        .groupBy("slot")
-        .agg(per_fit("total").alias("totals"), per_fit("size").alias("sizes"))
-    )
-    fits = range(FOLD_COUNT + 1)
-    means = by_slot.selectExpr(*(f"try_divide(sum(totals[{fit}]), sum(sizes[{fit}]))" for fit in fits)).first()
-    levels = [
-        F.expr(f"(totals[{fit}] - sizes[{fit}] * {mean or 0.0!r}D) / (sizes[{fit}] + {_PRIOR_ROWS})")
-        for fit, mean in zip(fits, means)
-    ]
-    # Single precision hides the order of summation, so the same rows always give the same trees.
-    levels = F.array(*levels).cast("array<float>").alias("levels")
-    return Lookup.of(by_slot.select("slot", F.get("sizes", FOLD_COUNT).alias("row_count"), levels))
-
-
-def _with_levels(prepared: DataFrame, levels: Lookup) -> DataFrame:
-    for place, name in enumerate(CATEGORY_FEATURES):
-        slotted = prepared.withColumn("slot", F.expr(f"coalesce(slots[{place}], {-1 - place})"))
-        prepared = levels.select("slot", F.col("levels").alias(f"_{name}")).join(slotted, ["slot"], "left")
-    return prepared.drop("slot")
-
-
-def _with_features(rows: DataFrame, without_fold: int | None = None) -> DataFrame:
-    choice = FOLD_COUNT if without_fold is None else without_fold
-    levels = ", ".join(f"coalesce(_{name}[{choice}], 0D)" for name in CATEGORY_FEATURES)
-    return rows.withColumn("features", array_to_vector(F.expr(f"scaled || array({levels})")))
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted MLlib tree ensemble together with what turns prepared rows into its input."""
 
     space: FeatureSpace
-    levels: Lookup
+    levels: PriceLevels
     ensemble: Model
 
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``predicted_price``."""
-        rows = _with_features(_with_levels(prepared, self.levels))
+        rows = with_tree_input(self.levels.attach(prepared))
         return self.ensemble.transform(rows).select(*prepared.columns, "predicted_price")
 
     def effects(self) -> DataFrame:
         """The features, each with its share of the squared error that the splits removed as ``effect``.
 
-        A category column's share is divided among its levels by how much each makes its value vary.
+        A category column's share is divided among its levels by how much each makes it vary.
         """
-        features = self.space.features().withColumn("slot", F.col("feature_no"))
-        variation = f"greatest(row_count * pow(levels[{FOLD_COUNT}], 2), 1e-300)"
-        weighted = self.levels.join(features, ["slot"], "left").withColumn("weight", F.expr(variation))
-        totals = weighted.groupBy("source_column").agg(F.sum("weight").alias("total"))
         importances = double_array(self.ensemble.featureImportances.toArray())
-        importance = F.map_from_arrays(F.lit(list(_INPUTS)), importances)[F.col("source_column")]
-        effect = (importance * (F.col("weight") / F.col("total"))).alias("effect")
-        shared = Lookup.of_size(totals, len(_INPUTS), row_bytes=64).join(weighted, ["source_column"])
-        return shared.select("feature_no", "feature", "source_column", effect)
+        by_column = F.map_from_arrays(F.lit(list(TREE_INPUTS)), importances)
+        effect = F.try_element_at(by_column, "source_column") * F.col("share")
+        return self.levels.with_shares(self.space.features()).withColumn("effect", effect).drop("share")
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the trees, in MLlib's format, and the price levels to a new folder."""
         PipelineModel([self.ensemble]).save(f"{location}/trees")
-        self.levels.table.write.parquet(f"{location}/price_levels")
+        self.levels.lookup.table.write.parquet(f"{location}/price_levels")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, space: FeatureSpace) -> TreeModel:
         """The inverse of ``save``."""
-        levels = Lookup.of(spark.read.parquet(f"{location}/price_levels"))
+        levels = PriceLevels(Lookup.of(spark.read.parquet(f"{location}/price_levels")))
         return cls(space, levels, PipelineModel.load(f"{location}/trees").stages[0])
 
 
@@ -170,11 +113,11 @@ class TreeTrainer:
 
     def fit(self, estimator: Estimator) -> TreeModel:
         """Fit on all train rows."""
-        return TreeModel(self.data.space, self._levels, self._grow(estimator, _with_features(self._rows)))
+        return TreeModel(self.data.space, self._levels, self._grow(estimator, with_tree_input(self._rows)))
 
     def predict_fold(self, estimator: Estimator, fold: int) -> DataFrame:
         """The rows of one fold, predicted by trees and price levels that were learned without them."""
-        rows = _with_features(self._rows, fold)
+        rows = with_tree_input(self._rows, fold)
         return self._grow(estimator, outside_fold(rows, fold)).transform(inside_fold(rows, fold))
 
     def _grow(self, estimator: Estimator, rows: DataFrame) -> Model:
@@ -183,13 +126,13 @@ class TreeTrainer:
         return estimator.setSeed(self.data.seed).fit(rows.coalesce(partitions))
 
     @shared_property
-    def _levels(self) -> Lookup:
+    def _levels(self) -> PriceLevels:
         self.data.require_train_rows()
-        return _price_levels(self.data)
+        return PriceLevels.fit(self.data.training)
 
     @shared_property
     def _rows(self) -> DataFrame:
-        return self.data.laid_out(_with_levels(self.data.training, self._levels))
+        return self.data.laid_out(self._levels.attach(self.data.training).drop("slots"))
 
 
 def indicator_importances(data: Dataset, estimator: Estimator) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, Row
@@ -17,7 +17,7 @@ from hearthmark.models.linear import LinearModel, LinearTrainer
 from hearthmark.models.trees import TreeModel, TreeTrainer
 from hearthmark.operators.evaluation import FAILED_FOLD_SCORE
 from hearthmark.schema import PRICE
-from hearthmark.session import map_concurrently
+from hearthmark.session import map_concurrently, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,9 @@ class FoldResult:
         return FAILED_FOLD_SCORE if self.tpr2_5 is None else self.tpr2_5
 
 
+FoldResults = dict[tuple[Candidate, int], FoldResult]
+
+
 def summarize(folds: Sequence[FoldResult]) -> dict[str, float | None]:
     """Mean and spread of the fold scores, and the mean errors of the folds that have them."""
 
@@ -71,7 +74,7 @@ class Trainer:
     def __init__(self, data: Dataset):
         self.data = data
         self._linear, self._trees = LinearTrainer(data), TreeTrainer(data)
-        self._folds: dict[tuple[Candidate, int], FoldResult] = {}
+        self._folds: FoldResults = {}
         self._models: dict[Candidate, FittedModel | None] = {}
 
     def fit(self, candidate: Candidate) -> FittedModel:
@@ -97,11 +100,12 @@ class Trainer:
     ) -> list[tuple[FoldResult, ...]]:
         """For each candidate, its results on the first ``folds`` folds."""
         wanted = [(each, fold) for each in dict.fromkeys(candidates) for fold in range(folds)]
-        linear = [each for each, fold in wanted if each.is_linear and (each, fold) not in self._folds]
-        if linear and self._linear.has_moments:
-            self._score_linear(list(dict.fromkeys(linear)))
         new = [fit for fit in wanted if fit not in self._folds]
-        self._folds.update(zip(new, map_concurrently(self.data.spark, self._score_fold, new)))
+        together = dict.fromkeys(each for each, _ in new if each.is_linear and self._linear.has_moments)
+        steps = [partial(self._score_linear, list(together))] if together else []
+        steps += [partial(self._score_fold, each, fold) for each, fold in new if each not in together]
+        for results in run_concurrently(self.data.spark, *steps):
+            self._folds.update(results)
         return [tuple(self._folds[each, fold] for fold in range(folds)) for each in candidates]
 
     def predictions(self, models: dict[Candidate, FittedModel]) -> DataFrame:
@@ -121,26 +125,26 @@ class Trainer:
     def _trainer_for(self, candidate: Candidate) -> LinearTrainer | TreeTrainer:
         return self._linear if candidate.is_linear else self._trees
 
-    def _score_linear(self, candidates: Sequence[Candidate]) -> None:
+    def _score_linear(self, candidates: Sequence[Candidate]) -> FoldResults:
         """Score all candidates together; if that fails, family by family to spare the sound ones."""
-        self._folds |= {(each, fold): FoldResult() for each in candidates for fold in range(FOLD_COUNT)}
+        results = {(each, fold): FoldResult() for each in candidates for fold in range(FOLD_COUNT)}
         try:
             for position, row in self._linear.fold_metrics([each.build() for each in candidates]):
-                self._folds[candidates[position], row.fold] = FoldResult.of(row)
+                results[candidates[position], row.fold] = FoldResult.of(row)
         except Exception:
             families = dict.fromkeys(candidate.family for candidate in candidates)
             if len(families) == 1:
                 log.exception("Could not cross-validate %s", *families)
-                return
-            for family in families:
-                self._score_linear([each for each in candidates if each.family == family])
+            else:
+                for family in families:
+                    results |= self._score_linear([each for each in candidates if each.family == family])
+        return results
 
-    def _score_fold(self, fit: tuple[Candidate, int]) -> FoldResult:
-        candidate, fold = fit
+    def _score_fold(self, candidate: Candidate, fold: int) -> FoldResults:
         try:
             predicted = self._trainer_for(candidate).predict_fold(candidate.build(), fold)
             scores = predicted.withColumnRenamed(PRICE, "actual_price").agg(*metrics(*_FOLD_METRICS))
-            return FoldResult.of(scores.first())
+            return {(candidate, fold): FoldResult.of(scores.first())}
         except Exception:
             log.exception("Could not fit %s without fold %d", candidate, fold)
-            return FoldResult()
+            return {(candidate, fold): FoldResult()}

@@ -100,7 +100,8 @@ def _coded_numbers(rules: ValueRules, policy: ConversionPolicy) -> list[Reading]
 class Conversion:
     """The column steps applied to one scrape, which may be a table or a stream.
 
-    Steps whose column the scrape lacks are skipped, and their typed columns are null.
+    Steps whose column the scrape lacks are skipped, and their typed columns are null; ``measures``
+    names the numbers that it does supply.
     """
 
     def __init__(self, raw: DataFrame, rules: ValueRules, policy: ConversionPolicy = ConversionPolicy()):
@@ -113,6 +114,8 @@ class Conversion:
         self._early_block = first_blocked(rules, EARLY_STEPS)
 
         ads, readings = with_all_columns(raw), _coded_numbers(rules, policy)
+        sources = {PRICE: PRICE} | {name.removeprefix("read_"): source for name, source, _ in readings}
+        self.measures = [name for name in MEASURES if sources[name] in raw.columns]
         if raw.isStreaming:
             ads = read_each_row(with_places(ads, policy.lower_case_places), readings)
         else:

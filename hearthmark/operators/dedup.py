@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.schema import HOME_COLUMNS
-from hearthmark.sources.scratch import staged
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -18,14 +17,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     copies = F.count("*").alias("copies")
     if isinstance(order, str) and others == [order]:
         # A plain minimum keeps the aggregation in a hash table; carrying a row needs a sort.
-        return rows.groupBy(*keys).agg(F.min(order).alias(order), copies).select(
-            *rows.columns, "copies"
-        )
+        return rows.groupBy(*keys).agg(F.min(order).alias(order), copies).select(*rows.columns, "copies")
     firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"), copies)
     return firsts.select(*keys, "_first.*", "copies").select(*rows.columns, "copies")
 
 
 def first_of_each_home(listings: DataFrame, key: str) -> DataFrame:
-    """A stored table of the different homes, each with the ``key`` of its first ad."""
-    homes = keep_first(listings.select(key, *HOME_COLUMNS), HOME_COLUMNS, key)
-    return staged(homes.drop("copies"))
+    """The different homes, each with the ``key`` of its first ad but without that ad's texts."""
+    return keep_first(listings.select(key, *HOME_COLUMNS), HOME_COLUMNS, key).drop("copies")

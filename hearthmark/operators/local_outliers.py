@@ -5,6 +5,7 @@ that it stands alone.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -127,13 +128,21 @@ def with_outlier_flag(factors: DataFrame, limit: float = OUTLIER_FACTOR) -> Data
     return factors.withColumn("is_outlier", F.expr(f"coalesce(lof > {limit}D, false)"))
 
 
+class TypicalRows(NamedTuple):
+    """What is left once local outliers are gone, and how many of those there were."""
+
+    rows: DataFrame
+    outlier_count: int
+
+
 def without_local_outliers(
     rows: DataFrame, key: str, columns: Sequence[str] = MEASURES, limit: float = OUTLIER_FACTOR
-) -> tuple[DataFrame, int]:
-    """Drop the listings whose factor exceeds ``limit``, and count them; those without a factor stay."""
-    outliers = outlier_factors(rows, key, columns).where(f"lof > {limit}D").select(key)
+) -> TypicalRows:
+    """Drop the listings whose factor exceeds ``limit``; those that get no factor stay."""
+    outliers = outlier_factors(rows, key, columns).where(F.col("lof") > limit).select(key)
     outliers, found = measured(outliers, rows="count(*)")
-    return rows.join(sized(outliers, found["rows"], row_bytes=8), key, "left_anti"), found["rows"]
+    kept = rows.join(sized(outliers, found["rows"], row_bytes=8), key, "left_anti")
+    return TypicalRows(kept, found["rows"])
 
 
 def contamination_labels(rows: DataFrame, key: str, contamination_pct: float = 5) -> DataFrame:
@@ -196,6 +205,7 @@ def threshold_shares(
     rows: DataFrame, key: str, thresholds: Sequence[float] = (1.1, 1.15, 1.22, 2.0)
 ) -> DataFrame:
     """How many listings each cut-off would remove, and the mean price of those that remain."""
+    rows = checkpointed(rows.select(key, *MEASURES))
     factors = outlier_factors(rows, key).where("lof IS NOT NULL")
     cuts = ", ".join(f"{number}, {cut}D" for number, cut in enumerate(thresholds, 1))
     return (

@@ -64,7 +64,7 @@ def run_exploration(
     spark: SparkSession, scrape: str, output: str, rules: str | None = None
 ) -> DataFrame:
     """Clean the scrape once, publish all chart tables of these rows and return the overview."""
-    clean = staged(clean_scrape(spark, scrape, rules).homes)
+    clean = staged(clean_scrape(spark, scrape, rules).homes())
     return publish_charts(clean, output)["district_overview"]
 
 

@@ -24,7 +24,8 @@ ServingModel = PriceModel | RegisteredModel
 def newest_model(spark: SparkSession, store: str) -> ServingModel:
     """From a store of model folders, or of the tables ``saved_models`` and ``model_features``."""
     if files.exists(spark, table_path(store, "saved_models")):
-        return RegisteredModel.newest(load(spark, store, "saved_models"), load(spark, store, "model_features"))
+        models, features = load(spark, store, "saved_models"), load(spark, store, "model_features")
+        return RegisteredModel.newest(models, features)
     return load_newest_model(spark, store)
 
 

@@ -6,7 +6,8 @@ from hearthmark.operators.charts import Charts, district_comparison
 from hearthmark.operators.dedup import first_of_each_home
 from hearthmark.operators.fences import within_fences
 from hearthmark.plans.exploration import run_exploration
-from hearthmark.sources.scratch import working_folder
+from hearthmark.schema import LISTING_KEY, MEASURES
+from hearthmark.sources.scratch import staged, working_folder
 from hearthmark.sources.tables import load, publish_all, table_path
 
 
@@ -27,8 +28,8 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
 def district_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Districts by size and mean price, before and after duplicates and outliers are removed."""
     listings = load(spark, folder, "listings")
-    kept = within_fences(first_of_each_home(listings, "listing_id"))
-    return district_comparison(listings, kept)
+    homes = staged(first_of_each_home(listings, LISTING_KEY).select("district", *MEASURES))
+    return district_comparison(listings, within_fences(homes))
 
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:

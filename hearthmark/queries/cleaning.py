@@ -8,11 +8,11 @@ from hearthmark.operators import conversion
 from hearthmark.operators.dedup import keep_first
 from hearthmark.operators.locations import Gazetteer
 from hearthmark.plans import cleaning, ingest
-from hearthmark.schema import HOME_COLUMNS, PLACE_COLUMNS, PRICE
+from hearthmark.schema import HOME_COLUMNS, LISTING_KEY, PLACE_COLUMNS, PRICE
 from hearthmark.sources import csv_exports
 from hearthmark.sources.default_rules import NO_INFORMATION
 from hearthmark.sources.rules import ValueRules
-from hearthmark.sources.scratch import working_folder
+from hearthmark.sources.scratch import staged, working_folder
 from hearthmark.sources.tables import load, publish, table_path
 
 
@@ -147,7 +147,7 @@ def convert_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """The first listing of each home, with the number of times it was posted."""
-    return keep_first(load(spark, folder, "listings"), HOME_COLUMNS, "listing_id")
+    return keep_first(load(spark, folder, "listings"), HOME_COLUMNS, LISTING_KEY)
 
 
 def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,5 +172,5 @@ def clean_stage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighborhood_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbourhoods ranked by their number of clean listings."""
-    reports = cleaning.report_cleaning(clean_listings(spark, folder), working_folder(spark, "report"))
-    return reports["neighborhood_ranking"]
+    clean = staged(cleaning.Cleaning(_raw(spark, folder), _rules(spark, folder)).listings())
+    return cleaning.report_cleaning(clean, working_folder(spark, "report"))["neighborhood_ranking"]

@@ -1,4 +1,4 @@
-"""Queries that judge models by their stored predictions."""
+"""Queries that rate models by their stored predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -73,8 +73,8 @@ def lof_scores_approx(spark: SparkSession, folder: str) -> DataFrame:
 def lof_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Local outlier factors within each district, so that homes are judged by their own market."""
     listings = load(spark, folder, "listings")
-    factors = outlier_factors(listings, LISTING_KEY, within="district")
-    return with_outlier_flag(listings.select(LISTING_KEY, "district").join(factors.hint("merge"), LISTING_KEY))
+    factors = outlier_factors(listings, LISTING_KEY, within="district").hint("merge")
+    return with_outlier_flag(listings.select(LISTING_KEY, "district").join(factors, LISTING_KEY))
 
 
 def lof_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,7 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_quote_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid request priced by a ridge model that was just trained and saved in a new store."""
-    # Requests have no gross area, so the model must not learn to rely on one.
-    listings = within_fences(load(spark, folder, "listings")).withColumn("gross_area", F.lit(0))
+    listings = requests.as_requested(within_fences(load(spark, folder, "listings")))
     store = working_folder(spark, "models")
     save_model(spark, PriceModel.fit(Dataset.whole(listings, LISTING_KEY), Candidate.of("ridge")), store)
     asked, output = table_path(folder, "price_requests"), working_folder(spark, "serving")

@@ -62,7 +62,7 @@ TYPED_COLUMNS = {
     "house_url": T.StringType(),
 }
 
-# Two ads show the same home when they differ only in their wording and their address.
+# Two ads show the same home when they differ only in their wording and their URL.
 AD_TEXT_COLUMNS = ("house_description", "house_url")
 HOME_COLUMNS = tuple(name for name in TYPED_COLUMNS if name not in AD_TEXT_COLUMNS)
 
@@ -99,6 +99,8 @@ REQUEST_NUMBERS = (
     "floor_number",
     "total_floors",
 )
+# The numeric features that a price request does not state.
+UNSUPPLIED_NUMBERS = tuple(name for name in NUMERIC_FEATURES if name not in REQUEST_NUMBERS)
 
 
 def _struct(**fields: T.DataType) -> T.StructType:

@@ -92,7 +92,7 @@ def _price_requests(rows: list[dict]) -> list[dict]:
 def _predictions(rows: list[dict]) -> list[dict]:
     def made(model: str, pairs: list[tuple]) -> list[dict]:
         return [
-            {"listing_id": 1, "model_name": model, "split_name": split, "actual_price": y, "predicted_price": p}
+            dict(listing_id=1, model_name=model, split_name=split, actual_price=y, predicted_price=p)
             for split in ("train", "test", "cv")
             for y, p in pairs
         ]

@@ -49,8 +49,10 @@ def test_rough_description(spark, supplied, listings):
 @pytest.mark.parametrize("task_rows", ["200000", "100"])
 def test_rough_fences_account_for_every_row(spark, awkward, task_rows):
     with settings(spark, {TASK_ROWS_SETTING: task_rows}):
-        audit = {(row.district, row.field_name): row for row in outliers.iqr_audit_approx(spark, awkward).collect()}
-    districts = [pair for pair in pd.read_parquet(f"{awkward}/listings.parquet").groupby("district") if len(pair[1]) >= 20]
+        steps = outliers.iqr_audit_approx(spark, awkward).collect()
+    audit = {(row.district, row.field_name): row for row in steps}
+    by_district = pd.read_parquet(f"{awkward}/listings.parquet").groupby("district")
+    districts = [(name, rows) for name, rows in by_district if len(rows) >= 20]
     assert len(audit) == len(districts) * len(LISTING_RULES)
     for district, left in districts:
         for rule in LISTING_RULES:
@@ -77,7 +79,8 @@ def test_rough_outlier_factors(spark, supplied):
 
 
 def test_district_densities_are_close_to_the_true_curves(spark, awkward):
-    prices = pd.read_parquet(f"{awkward}/listings.parquet").dropna(subset="house_price").groupby("district").house_price
+    priced = pd.read_parquet(f"{awkward}/listings.parquet").dropna(subset="house_price")
+    prices = priced.groupby("district").house_price
     curves = charts.price_density_by_district(spark, awkward).toPandas().sort_values("point_no")
     assert set(curves.district) == {name for name, own in prices if own.nunique() > 1}
     for district, curve in curves.groupby("district"):
@@ -120,9 +123,9 @@ def test_bootstrap_intervals(spark, supplied, listings):
 def test_sharded_bootstrap_is_as_accurate_and_ignores_partitioning(spark):
     draws = np.random.default_rng(2)
     values = pd.DataFrame({"key": draws.integers(0, 20, 2000), "x": draws.lognormal(10, 1, 2000).astype(int)})
-    rows = spark.createDataFrame(values)
+    layouts = [spark.createDataFrame(values).repartition(count) for count in (1, 7)]
     with settings(spark, {TASK_ROWS_SETTING: "500"}):
-        first, second = (bootstrap_mean_intervals(rows.repartition(n), ["key"], "x").toArrow() for n in (1, 7))
+        first, second = (bootstrap_mean_intervals(rows, ["key"], "x").toArrow() for rows in layouts)
     assert_same_rows(first, second)
     assert share_of_close_intervals(first.to_pandas().set_index("key"), values.groupby("key").x) >= 0.95
 

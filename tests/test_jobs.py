@@ -80,7 +80,8 @@ def test_cleaning_publishes_table_quarantine_and_audit(spark, supplied, clean_ro
     }
     for name, sql in reports.items():
         assert_same_rows(read_table(spark, f"{tmp_path}/{name}"), run_sql(sql, supplied))
-    assert sorted(read_csv(tmp_path / "clean_listings_csv").row_id) == sorted(clean_rows["row_id"].to_pylist())
+    exported = read_csv(tmp_path / "clean_listings_csv")
+    assert sorted(exported.row_id) == sorted(clean_rows["row_id"].to_pylist())
     assert "neighborhood_ranking" in capsys.readouterr().out
 
     assert run("places", tmp_path / "clean_listings", tmp_path) == 0
@@ -131,8 +132,8 @@ def test_a_trained_model_is_saved_with_its_reports_and_serves_requests(spark, su
     store, asked = tmp_path / "store", table_path(supplied, "price_requests")
     assert run("serve", store, asked, tmp_path) == 1
 
-    effort = ["--trials", 1, "--max-trees", 1, "--max-depth", 3]
-    assert run("train", table_path(supplied, "raw_listings"), store, *effort) == 0
+    options = ["--trials", 1, "--max-trees", 1, "--max-depth", 3, "--for-requests"]
+    assert run("train", table_path(supplied, "raw_listings"), store, *options) == 0
     [folder] = store.iterdir()
     comparison = read_csv(folder / "model_comparison").query("stage == 'tuned'").set_index("model_name")
     [summary] = (json.loads(path.read_text()) for path in (folder / "feature_info/summary").glob("*.json"))

@@ -10,9 +10,9 @@ from hearthmark.operators.dedup import keep_first
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.quantiles import exact_quantiles
 from hearthmark.operators.ranking import number_rows
-from hearthmark.queries import cleaning, cleaning_sql, features, features_sql, outliers, outliers_sql
+from hearthmark.queries import charts, cleaning, evaluation, features, outliers, serving, streams
 from hearthmark.session import TASK_ROWS_SETTING
-from tests.support import CRAMPED, assert_same_rows, plan_of, run_sql, settings
+from tests.support import CRAMPED, assert_same_rows, plan_of, run_sql, settings, sql_of
 
 SHARES = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
 
@@ -34,7 +34,8 @@ def values() -> pd.DataFrame:
 def test_weighted_quantiles_per_group(spark, values, any_limits):
     without_value = spark.sql("SELECT 'empty' AS key, double(NULL) AS x, -1L AS id, 1L AS weight")
     rows = spark.createDataFrame(values).unionByName(without_value)
-    found = {key: figures for key, *figures in exact_quantiles(rows, ["key"], "x", SHARES, "weight").collect()}
+    quantiles = exact_quantiles(rows, ["key"], "x", SHARES, "weight")
+    found = {key: figures for key, *figures in quantiles.collect()}
 
     assert set(found) == set(values.key)
     for key, figures in found.items():
@@ -71,15 +72,23 @@ def test_large_lookups_are_salted_and_small_ones_broadcast(spark, values, how):
 
 def test_fences_step_by_step(spark, awkward):
     with settings(spark, {TASK_ROWS_SETTING: "100"}):
-        assert_same_rows(outliers.iqr_audit(spark, awkward), run_sql(outliers_sql.IQR_AUDIT, awkward))
-
-
-def test_conversion_without_any_broadcast(spark, awkward, cramped):
-    assert_same_rows(cleaning.convert_listings(spark, awkward), run_sql(cleaning_sql.CONVERT_LISTINGS, awkward))
-
-
-def test_encoding_without_any_broadcast(spark, awkward, cramped):
-    assert_same_rows(features.encode_requests(spark, awkward), run_sql(features_sql.ENCODE_REQUESTS, awkward))
+        assert_same_rows(outliers.iqr_audit(spark, awkward), run_sql(sql_of(outliers.iqr_audit), awkward))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.convert_listings,
+        outliers.lof_scores,
+        charts.price_box_by_district,
+        features.encode_requests,
+        evaluation.percentage_error_distribution,
+        serving.score_requests,
+        streams.stream_score_requests,
+    ],
+)
+def test_queries_without_any_broadcast_and_with_tiny_tasks(spark, awkward, cramped, query):
+    assert_same_rows(query(spark, awkward), run_sql(sql_of(query), awkward))
 
 
 def test_copies_collapse_before_the_shuffle_and_a_second_run_removes_nothing(spark, values):

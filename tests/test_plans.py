@@ -38,7 +38,7 @@ def test_probes_reach_the_scan(spark, awkward):
 
 
 def test_extremes_are_cut_down_before_the_shuffle(spark, awkward):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(serving.neighborhood_effect_extremes(spark, awkward)))
+    assert "row_number(), 5, Partial" in plan_of(serving.neighborhood_effect_extremes(spark, awkward))
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):

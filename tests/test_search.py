@@ -54,7 +54,8 @@ def test_drawn_settings_can_be_built_and_repeat_with_the_seed(spark, family):
 def test_a_failing_family_is_logged_and_stops_no_other(spark, awkward, caplog):
     broken = [Candidate.of("lasso", alpha="none"), Candidate.of("decision_tree", max_depth=-1)]
     trainer = Trainer(Dataset.split(load(spark, awkward, "listings"), "listing_id").stored())
-    rows = {row.model_name: row for row in search.compare(trainer, [*broken, Candidate.of("ridge")]).collect()}
+    comparison = search.compare(trainer, [*broken, Candidate.of("ridge")])
+    rows = {row.model_name: row for row in comparison.collect()}
     assert None not in rows["ridge"] and rows["ridge"].rank_no == 1
     for candidate in broken:
         assert set(rows[candidate.family][1:-1]) == {None}
