@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.arrays import double_array
+from hearthmark.functions.literals import double_array
 from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
 from hearthmark.models.features import FeatureSpace
 from hearthmark.models.fold_scores import score_folds

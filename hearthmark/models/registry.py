@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hearthmark.functions.literals import text_array
 from hearthmark.models.store import FOLDER_PREFIX, REQUIRED_ARTIFACTS, UnusableModelError
 from hearthmark.operators.joins import Lookup
 from hearthmark.schema import CATEGORY_FEATURES, REQUEST_NUMBERS
 
 
-def _texts(values: Sequence[str]) -> Column:
-    return F.array(*map(F.lit, values))
-
-
 def _model_folders(models: DataFrame) -> DataFrame:
     folders = models.where(F.col("folder_name").startswith(FOLDER_PREFIX))
-    missing = F.array_except(_texts(REQUIRED_ARTIFACTS), "artifacts")
+    missing = F.array_except(text_array(REQUIRED_ARTIFACTS), "artifacts")
     return folders.withColumn("missing_artifacts", missing)
 
 
@@ -45,7 +42,7 @@ def feature_gaps(models: DataFrame, features: DataFrame) -> DataFrame:
     """For each model: its numeric inputs that requests lack, and what requests supply in vain."""
     in_order = F.expr("sort_array(collect_list(struct(feature_no, feature))).feature")
     numeric = features.where("center IS NOT NULL").groupBy("model_id").agg(in_order.alias("names"))
-    names, supplied = F.expr("coalesce(names, array())"), _texts(REQUEST_NUMBERS)
+    names, supplied = F.expr("coalesce(names, array())"), text_array(REQUEST_NUMBERS)
     return models.join(numeric, "model_id", "left").select(
         "model_id",
         names.alias("numeric_features"),

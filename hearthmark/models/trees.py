@@ -11,8 +11,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.arrays import double_array
-from hearthmark.models.dataset import Dataset, inside_fold, outside_fold
+from hearthmark.functions.literals import double_array, text_array
+from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
 from hearthmark.models.features import FeatureSpace
 from hearthmark.models.price_levels import TREE_INPUTS, PriceLevels, with_tree_input
 from hearthmark.operators.joins import Lookup
@@ -89,7 +89,7 @@ class TreeModel:
         A category column's share is divided among its levels by how much each makes it vary.
         """
         importances = double_array(self.ensemble.featureImportances.toArray())
-        by_column = F.map_from_arrays(F.lit(list(TREE_INPUTS)), importances)
+        by_column = F.map_from_arrays(text_array(TREE_INPUTS), importances)
         effect = F.try_element_at(by_column, "source_column") * F.col("share")
         return self.levels.with_shares(self.space.features()).withColumn("effect", effect).drop("share")
 
@@ -118,11 +118,13 @@ class TreeTrainer:
     def predict_fold(self, estimator: Estimator, fold: int) -> DataFrame:
         """The rows of one fold, predicted by trees and price levels that were learned without them."""
         rows = with_tree_input(self._rows, fold)
-        return self._grow(estimator, outside_fold(rows, fold)).transform(inside_fold(rows, fold))
+        # Folds are fitted side by side, so each fills the cores with fewer and larger tasks.
+        ensemble = self._grow(estimator, outside_fold(rows, fold), fits_at_once=FOLD_COUNT)
+        return ensemble.transform(inside_fold(rows, fold))
 
-    def _grow(self, estimator: Estimator, rows: DataFrame) -> Model:
-        side_by_side = estimator.getNumTrees() if isinstance(estimator, RandomForestRegressor) else 1
-        partitions = self.data.partitions(_ROW_VISITS_PER_CORE // side_by_side)
+    def _grow(self, estimator: Estimator, rows: DataFrame, fits_at_once: int = 1) -> Model:
+        visits_per_row = estimator.getNumTrees() if isinstance(estimator, RandomForestRegressor) else 1
+        partitions = self.data.partitions(_ROW_VISITS_PER_CORE * fits_at_once // visits_per_row)
         return estimator.setSeed(self.data.seed).fit(rows.coalesce(partitions))
 
     @shared_property

@@ -7,6 +7,7 @@ else also runs on streams.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,22 +118,22 @@ class Conversion:
         sources = {PRICE: PRICE} | {name.removeprefix("read_"): source for name, source, _ in readings}
         self.measures = [name for name in MEASURES if sources[name] in raw.columns]
         if raw.isStreaming:
-            ads = read_each_row(with_places(ads, policy.lower_case_places), readings)
+            self._placed = with_places(ads, policy.lower_case_places)
+            self._read_coded = partial(read_each_row, readings=readings)
         else:
             self._gazetteer, spellings = run_concurrently(
                 raw.sparkSession,
                 lambda: Gazetteer.of(ads, F.isnull(self._early_block), policy.lower_case_places),
                 lambda: Spellings(ads, readings),
             )
-            ads = spellings.read(self._gazetteer.with_places(ads))
-        self._ads = ads.withColumn(f"read_{PRICE}", parsing.amount(PRICE))
+            self._placed, self._read_coded = self._gazetteer.with_places(ads), spellings.read
 
     def judged(self, carry: Sequence[str] = ()) -> DataFrame:
         """Every ad typed, with the first stage that rejects it, if any, in ``removed_at``.
 
         The ``carry`` columns are passed through.
         """
-        ads, rules, policy, verdicts = self._ads, self._rules, self._policy, [self._early_block]
+        ads, rules, policy, verdicts = self._placed, self._rules, self._policy, [self._early_block]
         if self._has_places:
             verdicts.append(F.when(F.isnull("written_district"), LOCATION))
         if self._has_places and policy.min_district_rows is not None:
@@ -140,13 +141,14 @@ class Conversion:
             ads = large.join(ads, ["written_district"], "left")
             verdicts.append(F.when(F.isnull("district_rows"), RARE_DISTRICT))
         verdicts.append(first_blocked(rules, LATE_STEPS))
+        judged = ads.withColumn("removed_at", F.coalesce(*verdicts))
 
         values = {name: F.col(f"read_{name}") for name in MEASURES}
         values |= {name: rules.recoded(name) for name in RECODED_COLUMNS}
         values["gross_area"] = parsing.repaired_gross_area(values["gross_area"])
         if policy.price_floor is not None:
             values[PRICE] = parsing.above(values[PRICE], policy.price_floor)
-        typed = compiled_apart(ads).withColumns(values | {"removed_at": F.coalesce(*verdicts)})
+        typed = self._with_numbers(judged).withColumns(values)
         return compiled_apart(typed.select("row_id", *TYPED_COLUMNS, *carry, "removed_at"))
 
     def listings(self, carry: Sequence[str] = ()) -> DataFrame:
@@ -162,12 +164,16 @@ class Conversion:
             for name, reading in readings.items()
         ]
         return (
-            self._ads.select("row_id", *unread)
+            self._with_numbers(self._placed)
+            .select("row_id", *unread)
             .unpivot("row_id", list(readings), "field_name", "raw_value")
             .where("raw_value IS NOT NULL")
             .withColumn("reason", F.when(strip("raw_value") == "", "blank").otherwise("unreadable"))
         )
 
+    def _with_numbers(self, ads: DataFrame) -> DataFrame:
+        return self._read_coded(ads).withColumn(f"read_{PRICE}", parsing.amount(PRICE))
+
 
 def accepted_ads(judged: DataFrame) -> DataFrame:
     """The ads of ``Conversion.judged`` that no stage rejects."""

@@ -125,7 +125,7 @@ def outlier_factors(
 
 def with_outlier_flag(factors: DataFrame, limit: float = OUTLIER_FACTOR) -> DataFrame:
     """Add ``is_outlier``, true where the factor exceeds ``limit``."""
-    return factors.withColumn("is_outlier", F.expr(f"coalesce(lof > {limit}D, false)"))
+    return factors.withColumn("is_outlier", F.coalesce(F.col("lof") > limit, F.lit(False)))
 
 
 class TypicalRows(NamedTuple):

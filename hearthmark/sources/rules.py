@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmark.functions.literals import text_array, text_map
 from hearthmark.schema import TABLE_SCHEMAS
 from hearthmark.sources import default_rules
 from hearthmark.sources.tables import read_table, small_table
@@ -65,15 +66,12 @@ class ValueRules:
     def blocks(self, field: str) -> Column:
         """True where the column's cell rules the ad out; a null cell never does."""
         texts = [text for text, new_text in self._of(field).items() if new_text is None]
-        return F.coalesce(F.col(field).isin(texts), F.lit(False)) if texts else F.lit(False)
+        return F.array_contains(text_array(texts), F.col(field)).eqNullSafe(True) if texts else F.lit(False)
 
     def replacement(self, field: str) -> Column:
         """The new text for the column's cell, null where no rule recodes it."""
-        pairs = [pair for pair in self._of(field).items() if pair[1] is not None]
-        if not pairs:
-            return F.lit(None).cast("string")
-        mapping = F.create_map(*(F.lit(text) for pair in pairs for text in pair))
-        return F.try_element_at(mapping, field)
+        recodes = {text: new_text for text, new_text in self._of(field).items() if new_text is not None}
+        return F.try_element_at(text_map(recodes), field)
 
     def recoded(self, field: str) -> Column:
         """The column's cell after recoding; cells without a rule pass unchanged."""
