@@ -30,33 +30,32 @@ def _automatic_bin_count(counts: ValueCounts, size: int, span: float) -> int:
     return math.ceil(span / width)
 
 
+def _bin_number(counts: ValueCounts, low: float, high: float, bins: int) -> str:
+    if isinstance(counts.table.schema["value"].dataType, IntegralType):
+        # Whole-number arithmetic puts a value on a bin's edge into that bin for certain.
+        return f"least((CAST(value AS decimal(20, 0)) - {low}) * {bins} div {high - low}, {bins - 1})"
+    return f"least(floor((value - {low!r}D) * {bins} / {high - low!r}D), {bins - 1})"
+
+
 def histogram(counts: ValueCounts, bins: int | None = None) -> DataFrame:
     """Equal bins from the lowest to the highest value, empty ones included."""
     size, low, high = counts.table.agg(F.sum("count"), F.min("value"), F.max("value")).first()
     if size is None:
-        bins, low, span, place = 0, 0, 0, "0"
+        bins, low, high, bin_number = 0, 0, 0, "0"
     elif low == high:
-        bins, low, span, place = 1, low - 0.5, 1, "0"
+        bins, low, high, bin_number = 1, low - 0.5, high + 0.5, "0"
     else:
-        span = high - low
-        bins = bins or _automatic_bin_count(counts, size, span)
-        place = f"floor((value - {low!r}D) * {bins} / {span!r}D)"
-        if isinstance(counts.table.schema["value"].dataType, IntegralType):
-            # Whole-number arithmetic puts a value on a bin's edge into that bin for certain.
-            place = f"(CAST(value AS decimal(20, 0)) - {low}) * {bins} div {span}"
-
-    filled = counts.table.selectExpr(f"least({place}, {bins - 1}) AS id", "count")
+        bins = bins or _automatic_bin_count(counts, size, high - low)
+        bin_number = _bin_number(counts, low, high, bins)
+
+    def edge(number: str) -> str:
+        return f"if({number} = {bins}, {high!r}D, {low!r}D + ({number}) * {high - low!r}D / {bins})"
+
+    filled = counts.table.selectExpr(f"{bin_number} AS id", "count")
     every_bin = filled.sparkSession.range(bins).withColumn("count", F.lit(0))
-    return (
-        filled.unionByName(every_bin)
-        .groupBy("id")
-        .agg(F.sum("count").alias("listing_count"))
-        .selectExpr(
-            "int(id) AS bin_no",
-            f"{low!r}D + try_divide(id * {span!r}D, {bins}) AS bin_low",
-            f"{low!r}D + try_divide((id + 1) * {span!r}D, {bins}) AS bin_high",
-            "listing_count",
-        )
+    totals = filled.unionByName(every_bin).groupBy("id").agg(F.sum("count").alias("listing_count"))
+    return totals.selectExpr(
+        "int(id) AS bin_no", f"{edge('id')} AS bin_low", f"{edge('id + 1')} AS bin_high", "listing_count"
     )
 
 

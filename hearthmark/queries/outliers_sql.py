@@ -100,15 +100,15 @@ GROUP BY ALL"""
 LOF_SCORE_HISTOGRAM = f"""
 WITH {neighbor_edges(_HOMES, 'listing_id')},
 scores AS MATERIALIZED (
-    SELECT -lof AS score, max(lof) OVER () - min(lof) OVER () AS extent, if(extent = 0, 1, 50) AS bins,
-        min(-lof) OVER () - if(extent = 0, 0.5, 0) AS low, if(extent = 0, 1, extent) AS span
+    SELECT -lof AS score, if(max(lof) OVER () = min(lof) OVER (), 0.5, 0) AS margin,
+        min(-lof) OVER () - margin AS low, max(-lof) OVER () + margin AS high, if(margin > 0, 1, 50) AS bins
     FROM {outlier_factors()}),
 filled AS (
-    SELECT least(floor((score - low) * bins / span), bins - 1)::INTEGER AS bin_no, count(*) AS found
+    SELECT least(floor((score - low) * bins / (high - low)), bins - 1)::INTEGER AS bin_no, count(*) AS found
     FROM scores GROUP BY ALL)
-SELECT bin_no, low + bin_no * span / bins AS bin_low, low + (bin_no + 1) * span / bins AS bin_high,
-    coalesce(found, 0) AS listing_count
-FROM (SELECT *, unnest(range(bins))::INTEGER AS bin_no FROM (SELECT DISTINCT low, span, bins FROM scores))
+SELECT bin_no, (low * (bins - bin_no) + high * bin_no) / bins AS bin_low,
+    (low * (bins - bin_no - 1) + high * (bin_no + 1)) / bins AS bin_high, coalesce(found, 0) AS listing_count
+FROM (SELECT *, unnest(range(bins))::INTEGER AS bin_no FROM (SELECT DISTINCT low, high, bins FROM scores))
 LEFT JOIN filled USING (bin_no)"""
 
 LOF_CONTAMINATION_LABELS = f"""

@@ -168,16 +168,19 @@ def test_sampled_listings_are_ten_whole_rows(spark, awkward):
     assert len(sample) == 10 and sample.items() <= listings.items()
 
 
-def test_examples_are_test_predictions_of_the_winner(spark, awkward):
-    board = run_sql(evaluation_sql.MODEL_LEADERBOARD, awkward).to_pylist()
-    winner = next(row["model_name"] for row in board if row["is_best"])
-    candidates = {
-        (winner, row["listing_id"], row["actual_price"], row["predicted_price"])
-        for row in read_rows(awkward, "predictions")
-        if (row["model_name"], row["split_name"]) == (winner, "test")
-    }
-    examples = set(evaluation.prediction_examples(spark, awkward).collect())
-    assert len(examples) == 10
+@pytest.mark.parametrize(("tables", "has_enough"), [("supplied", True), ("awkward", False)])
+def test_examples_are_ten_test_predictions_of_the_winner_or_all_it_has(spark, request, tables, has_enough):
+    folder = request.getfixturevalue(tables)
+    usable = run_sql(
+        f"""SELECT DISTINCT model_name, listing_id, actual_price, predicted_price
+        FROM predictions JOIN ({evaluation_sql.MODEL_LEADERBOARD}) USING (model_name)
+        WHERE is_best AND split_name = 'test' AND actual_price IS NOT NULL AND isfinite(predicted_price)""",
+        folder,
+    )
+    candidates = {tuple(row.values()) for row in usable.to_pylist()}
+    examples = set(evaluation.prediction_examples(spark, folder).collect())
+    assert (len(candidates) > 10) == has_enough
+    assert len(examples) == (10 if has_enough else len(candidates))
     for row in examples:
         assert row[:4] in candidates
         assert row.abs_error == abs(row.actual_price - row.predicted_price)
