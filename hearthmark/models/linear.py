@@ -28,7 +28,7 @@ from hearthmark.models.solvers import Moments, Objective, solve
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.sampling import FOLDS
 from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, PRICE
-from hearthmark.session import broadcast_bytes, dense_features, shared_property
+from hearthmark.session import broadcast_bytes, dense_features, map_concurrently, shared_property
 from hearthmark.sources.scratch import checkpointed, measured
 from hearthmark.sources.tables import small_table
 
@@ -147,10 +147,11 @@ class LinearTrainer:
         """Each train row once per repeat, predicted without its ``fold``; null if the others are empty."""
         kept = (self.data.key, PRICE, "fold")
         if not self.has_moments:
-            folds = [
-                self.predict_fold(objective, fold).withColumn("fold", F.lit(fold))
-                for fold in range(FOLD_COUNT)
-            ]
+            folds = map_concurrently(
+                self.data.spark,
+                lambda fold: self.predict_fold(objective, fold).withColumn("fold", F.lit(fold)),
+                range(FOLD_COUNT),
+            )
             return reduce(DataFrame.unionByName, folds).select(*kept, "predicted_price")
         rows = self.data.training.withColumn("fold", F.explode("folds"))
         paired = Lookup.of(self._fold_weights([objective])).join(rows, ["fold"], "left")

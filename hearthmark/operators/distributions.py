@@ -13,8 +13,10 @@ from hearthmark.operators.quantiles import QUARTILES, ValueCounts
 DENSITY_POINTS = 200
 WHISKER_SPREADS = 1.5
 
-# Beyond this many bandwidths the Gaussian kernel is zero in double precision.
+# The bandwidths beyond which the Gaussian kernel is zero in double precision, and beyond which it
+# is too small to show in any drawing.
 _KERNEL_REACH = 39
+_VISIBLE_KERNEL_REACH = 9
 # Bins are numbered with 32 bits.
 _MAX_BINS = 2**31 - 1
 
@@ -105,7 +107,8 @@ def density_curves(counts: ValueCounts, margin: int = 0, bins_per_bandwidth: int
         place = f"(value + {offset} * bandwidth - start) / step"
         return f"int(least(greatest(rint({place}), 0), {DENSITY_POINTS - 1}))"
 
-    reached = f"explode(sequence({grid_point(-_KERNEL_REACH)}, {grid_point(_KERNEL_REACH)}))"
+    reach = _VISIBLE_KERNEL_REACH if bins_per_bandwidth else _KERNEL_REACH
+    reached = f"explode(sequence({grid_point(-reach)}, {grid_point(reach)}))"
     shares = masses.withColumn("point_no", F.expr(reached)).selectExpr(
         "_group",
         "point_no",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.quantiles import SKETCH_ACCURACY, ValueCounts
-from hearthmark.session import task_rows
+from hearthmark.session import run_concurrently, task_rows
+from hearthmark.sources.scratch import checkpointed
 
 GROUP = "district"
 # Quartiles of fewer rows say too little, so smaller districts get no fences.
@@ -95,8 +97,12 @@ class Fences:
         )
         quartiles = _quartiles_in_tasks(districts.where(f"NOT {is_large}").join(rows, [GROUP]), rules)
         if districts.figures["large"]:
-            large = _quartiles_step_by_step(rows, districts.where(is_large), rules, approximate)
-            quartiles = quartiles.unionByName(large)
+            small, large = run_concurrently(
+                rows.sparkSession,
+                partial(checkpointed, quartiles),
+                partial(_quartiles_step_by_step, rows, districts.where(is_large), rules, approximate),
+            )
+            quartiles = small.unionByName(large)
         bounds = [
             f"{sql} AS {name}" for rule in rules for sql, name in zip(rule.bounds, rule.stored_bounds)
         ]

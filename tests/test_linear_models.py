@@ -207,6 +207,17 @@ def test_each_fold_is_predicted_from_the_others(spark, awkward, problem):
         np.testing.assert_allclose(fold.predicted_price, expected, atol=0.01)
 
 
+@pytest.mark.parametrize("limits", [SPARSE, ITERATIVE], ids=["sparse", "iterative"])
+def test_wide_feature_spaces_give_the_same_held_out_predictions(spark, data, limits):
+    def predictions() -> pd.Series:
+        rows = LinearTrainer(data).held_out(Objective(l2=5)).toPandas()
+        return rows.set_index(["listing_id", "fold"]).predicted_price.sort_index()
+
+    expected = predictions()
+    with settings(spark, limits):
+        pd.testing.assert_series_equal(predictions(), expected, rtol=1e-3)
+
+
 def test_fold_metrics_of_many_models_equal_those_of_their_predictions(spark, data):
     trainer, names = LinearTrainer(data), ("tpr2_5", "mape", "rmsle")
     objectives = [Objective(ridge=0.01), Objective(ridge=30), Objective(intercept=False)]

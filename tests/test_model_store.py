@@ -16,8 +16,10 @@ from hearthmark.models.store import (
     save_model,
 )
 from hearthmark.models.validation import Trainer
+from hearthmark.plans.serving import run_serving
 from hearthmark.queries import serving, serving_sql
-from hearthmark.sources.tables import load
+from hearthmark.sources.tables import load, table_path
+from hearthmark.streaming.jobs import quote_arrivals
 from tests.support import assert_same_rows, run_sql
 
 RIDGE = Candidate.of("ridge")
@@ -51,6 +53,15 @@ def test_saving_and_loading_changes_no_price(spark, awkward, models, tmp_path, c
     assert_same_rows(loaded.price(asked), models[candidate].price(asked))
 
 
+@pytest.mark.parametrize("candidate", [RIDGE, BOOSTED], ids=["linear", "trees"])
+def test_a_saved_model_quotes_a_stream_as_it_does_a_table(spark, awkward, models, tmp_path, candidate):
+    store, asked = f"{tmp_path}/store", table_path(awkward, "price_requests")
+    save_model(spark, models[candidate], store)
+    quotes = run_serving(spark, store, asked, f"{tmp_path}/batch")
+    assert not quotes.isEmpty()
+    assert_same_rows(quote_arrivals(spark, store, asked, f"{tmp_path}/stream"), quotes)
+
+
 def test_tree_effects_are_shares_over_all_features(models):
     fitted = models[BOOSTED].fitted
     effects = fitted.effects().toPandas()

@@ -44,3 +44,10 @@ def test_extremes_are_cut_down_before_the_shuffle(spark, awkward):
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     [file] = scratch.staged(spark.range(0, 3, 1, 1)).inputFiles()
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+
+
+def test_a_cleaning_keeps_nothing_that_a_lost_executor_would_take_along(spark, awkward):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    clean = cleaning.clean_listings_lenient(spark, awkward)
+    assert set(cached()) <= before and not clean.isEmpty()
