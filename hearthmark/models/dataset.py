@@ -89,6 +89,12 @@ class Dataset:
         cores = min(self.spark.sparkContext.defaultParallelism, self.train_count // max(rows_per_core, 1))
         return max(cores, math.ceil(self.train_count / task_rows(self.spark)), 1)
 
+    def training_on_idle_cores(self, rows_per_core: int) -> DataFrame:
+        """The train rows, shuffled only if they are so few that cores would otherwise go without."""
+        if self.train_count >= self.spark.sparkContext.defaultParallelism * task_rows(self.spark):
+            return self.training
+        return self.training.repartition(self.partitions(rows_per_core))
+
     def laid_out(self, training: DataFrame) -> DataFrame:
         """Store train rows in a layout that depends on their keys alone, so that resamples repeat."""
         spread = training.repartition(self.partitions(rows_per_core=1_000), self.key)

@@ -170,8 +170,8 @@ class LinearTrainer:
             for fold in fits["fold"].unique():
                 own = fits.filter(pc.equal(fits["fold"], fold)).sort_by("candidate")
                 models[fold.as_py()] = np.stack(own["weights"].to_numpy()), own["intercept"].to_numpy()
-            partitions = self.data.partitions(_PREDICTIONS_PER_CORE // len(some))
-            for row in score_folds(self.data.training.repartition(partitions), models).collect():
+            rows = self.data.training_on_idle_cores(_PREDICTIONS_PER_CORE // len(some))
+            for row in score_folds(rows, models).collect():
                 yield first + row.candidate, row
 
     def _sums(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -14,11 +14,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVIDENCE_STEPS = 300
 EVIDENCE_TOLERANCE = 1e-3
-# A descent ends once the objective's steepest slope is this share of the label's spread.
+# A descent ends once the objective's steepest slope is this share of the root of its starting value.
 SLOPE_TOLERANCE = 1e-7
 
 _DESCENT_STEPS = 20_000
 _TRACE_PROBES = 4
+# With fewer rows than features a weak lasso penalty hardly steers, so it is approached from above.
+_PENALTY_PATH = (10_000, 100, 1)
 
 
 @dataclass(frozen=True)
@@ -92,8 +94,9 @@ class Moments:
         fits = self._ridge(l2[:, None]) if self.dense else np.zeros((len(l1), len(self.xy)))
         rest = (l1 > 0) | positive | (not self.dense)
         if rest.any():
-            penalties = (l1[rest, None], l2[rest, None], positive[rest, None])
-            fits[rest] = self._descend(fits[rest], self.xy, *penalties, tolerance)
+            l1, l2, positive = l1[rest, None], l2[rest, None], positive[rest, None]
+            for factor in _PENALTY_PATH if self.count <= len(self.xy) else (1,):
+                fits[rest] = self._descend(fits[rest], self.xy, factor * l1, l2, positive, tolerance)
         return fits
 
     def evidence(self, priors: Priors) -> tuple[float, float]:
@@ -181,20 +184,22 @@ class Moments:
         Each row of ``start`` is one fit. All advance together, and each leaves once it is done.
         """
         curvatures = self._curvatures
-        smallest_step = tolerance * np.sqrt(abs(self.yy) / curvatures)
+        squared_errors = self.yy - start @ self.xy * 2 + (start * self._times_xx(start)).sum(axis=1)
+        starting_value = np.abs(squared_errors)[:, None] + l1 * np.abs(start).sum(axis=1, keepdims=True)
+        resting_step = tolerance * np.sqrt(starting_value / curvatures)
         # A weight stays at zero while the pull on it lies between ``low`` and ``high``.
-        terms = np.array(np.broadcast_arrays(targets, np.where(positive, -np.inf, -l1), l1, l2, start)[:4])
+        terms = np.array(np.broadcast_arrays(targets, np.where(positive, -np.inf, -l1), l1, l2, resting_step))
         fits, active = start.copy(), np.arange(len(start))
         current, ahead, run = start, start, np.zeros((len(start), 1))
         for _ in range(_DESCENT_STEPS):
-            target, low, high, stiffness = terms
+            target, low, high, stiffness, resting_step = terms
             pull = curvatures * ahead + target - self._times_xx(ahead)
             moved = (pull - np.clip(pull, low, high)) / (curvatures + stiffness)
             step, progress = moved - ahead, moved - current
             run = (run + 1) * ((curvatures * step * progress).sum(axis=1, keepdims=True) > 0)
             fits[active] = current = moved
             ahead = moved + run / (run + 3) * progress
-            going = (np.abs(step) > smallest_step).any(axis=1)
+            going = (np.abs(step) > resting_step).any(axis=1)
             if not going.any():
                 break
             if not going.all():

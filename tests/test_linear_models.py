@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hearthmark.functions.metrics import metrics
 from hearthmark.models.dataset import Dataset
@@ -154,6 +155,19 @@ def test_lasso_drops_features_as_its_penalty_grows(spark, awkward, problem):
     assert 0 < dropped[1] < dropped[100]
 
 
+def test_lasso_reaches_its_minimum_with_more_features_than_rows(spark, awkward, listings):
+    rows = listings.dropna().query("listing_id > 0").head(6)
+    few = load(spark, awkward, "listings").where(F.col("listing_id").isin(rows.index.tolist()))
+    model = LinearTrainer(Dataset.whole(few, "listing_id")).fit(Objective(l1=1))
+    problem = Problem(encode(rows, rows), rows.house_price)
+    found = by_feature(model.coefficients().toPandas())
+
+    # Any errors that pull on no feature harder than the penalty give a lower bound on the minimum.
+    (x, y), errors = problem.centered(), (problem.y - predict(problem.x, found)).to_numpy()
+    errors = errors / max(np.abs(errors @ x).max() / len(y), 1)
+    assert problem.loss(found, l1=1) <= errors @ (y - errors / 2) / len(y) * 1.001
+
+
 def test_elastic_net(spark, awkward, problem):
     found = by_feature(fitting.fit_elastic_net(spark, awkward).toPandas())
     assert found.to_dict() == pytest.approx(problem.coordinate_descent(0.5, 0.5).to_dict(), abs=5)
