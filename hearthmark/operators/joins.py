@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthmark.session import broadcast_bytes
+from hearthmark.session import broadcast_bytes, task_rows
 from hearthmark.sources.scratch import measured
 
-SALT_BUCKETS = 32
 _ROW_OVERHEAD_BYTES = 32
+# Only the largest keys are split; any other holds less than one part in this many of the rows.
+_SPLIT_KEYS = 100_000
+_STREAM_SALTS = 32
 
 
 def sized(table: DataFrame, row_count: int, row_bytes: int) -> DataFrame:
@@ -25,6 +27,32 @@ def sized(table: DataFrame, row_count: int, row_bytes: int) -> DataFrame:
     return table.hint("broadcast" if Lookup.of_size(table, row_count, row_bytes).is_small else "merge")
 
 
+def join_splitting_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, key_counts: DataFrame
+) -> DataFrame:
+    """A shuffled join in which each hot key gets as many tasks as its rows need.
+
+    ``key_counts`` gives the ``count`` of ``rows`` per key. Only the table rows of hot keys are
+    copied, once per task. The join may be inner, left, semi or anti.
+    """
+    limit, key = task_rows(rows.sparkSession), F.xxhash64(*on)
+    largest = key_counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_SPLIT_KEYS)
+    hot, found = measured(
+        largest.groupBy(key.alias("_hot_key")).agg(F.ceil(F.sum("count") / limit).alias("_salts")),
+        keys="count(*)",
+    )
+    if not found["keys"]:
+        return rows.join(table.hint("merge"), list(on), how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+
+    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def _cell_bytes(column: T.StructField) -> str:
     kind = column.dataType
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
@@ -72,15 +100,17 @@ class Lookup:
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side) to the table, as an inner, left, semi or anti join.
 
-        A small table is broadcast, so the rows stay where they are. A large one is copied once per
-        salt and the rows of each key are spread over the salts.
+        A small table is broadcast, so the rows stay where they are. For a large one the rows are
+        counted by key first, so that hot keys can be split. A stream cannot be counted ahead, so
+        there every key is split a fixed number of ways.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
-        copies = self.table.withColumn("_salt", salts).hint("merge")
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALT_BUCKETS)
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        if not rows.isStreaming:
+            return join_splitting_keys(rows, self.table, on, how, rows.groupBy(*on).count())
+        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
+        spread = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+        return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def group_key(keys: Sequence[str]) -> Column:
