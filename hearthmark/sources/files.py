@@ -42,3 +42,13 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
     if system.exists(path) or not system.mkdirs(path):
         raise OSError(f"Could not create the new folder {location}")
     system.deleteOnExit(path)
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that is not there yet."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
