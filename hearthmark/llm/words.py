@@ -98,7 +98,7 @@ class Words:
     def of(cls, texts: pa.Array, kind_of: Callable[[str], int]) -> Words:
         """Split texts into runs of characters of one kind. A null text has no words."""
         strings = texts.fill_null("").to_pylist()
-        joined = " ".join([*strings, ""])
+        joined = " ".join(strings) + " "
         codes = code_points(joined)
         kinds = np.zeros(int(codes.max(initial=127)) + 1, np.int8)
         present = [*range(128), *np.unique(codes[codes > 127]).tolist()]
