@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthmark.llm.words import summed, text_slices
-from hearthmark.operators.joins import Lookup, group_key, sized
+from hearthmark.operators.joins import group_key, sized
 from hearthmark.sources.scratch import observed, staged
 from hearthmark.sources.shipping import ship_package
 
@@ -41,15 +41,27 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Other values and nulls are no label, and of conflicting labels 1 counts.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
-    return join_by_id(docs.select("doc_id", "text"), known.groupBy("doc_id").agg(F.max("label").alias("label")))
+    return join_by_id(
+        docs.select("doc_id", "text"), known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    )
+
+
+def named(*names: str) -> list[Column]:
+    """Columns by their exact names, which may hold dots or backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
 
 
-def one_row_per_id(docs: DataFrame, *columns: str) -> DataFrame:
-    """``doc_id`` and ``columns`` of the rows with an id; of rows that share one, the greatest stays."""
+def one_row_per_id(docs: DataFrame, *names: str) -> DataFrame:
+    """``doc_id`` and the named columns of the rows with an id.
+
+    Of rows that share an id, the one stays whose columns are greatest when compared as text.
+    """
+    columns = named(*names)
     rows = docs.select("doc_id", *columns).where("doc_id IS NOT NULL")
     if rows.selectExpr("count(*) = count(DISTINCT doc_id)").first()[0]:
         return rows
-    return rows.groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("row")).select("doc_id", "row.*")
+    greatest = F.max_by(F.struct(*columns), F.struct(*(column.cast("string") for column in columns)))
+    return rows.groupBy("doc_id").agg(greatest.alias("row")).select("doc_id", "row.*")
 
 
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
@@ -103,7 +115,9 @@ def running_total(
     range_starts = (
         ranged.groupBy("_group", "_range")
         .agg(F.sum(value).alias("size"))
-        .selectExpr("_group", "_range", "sum(size) OVER (PARTITION BY _group ORDER BY _range) - size AS _start")
+        .selectExpr(
+            "_group", "_range", "sum(size) OVER (PARTITION BY _group ORDER BY _range) - size AS _start"
+        )
     )
     earlier = Window.partitionBy("_group", "_range").orderBy(place, identity)
     within = F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)

@@ -3,10 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthmark.llm.decontamination import benchmark_matches
-from hearthmark.llm.frames import join_by_id, one_row_per_id
+from hearthmark.llm.frames import join_by_id, named, one_row_per_id
 from hearthmark.llm.jaccard import jaccard_components
 from hearthmark.llm.mixing import Mixture, cycling_weights
 from hearthmark.llm.pseudonyms import Pseudonymiser
@@ -48,13 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     unique = one_row_per_id(docs, "text", *others)
     copies = jaccard_components(unique).where("doc_id != component_id").select("doc_id")
-    return join_by_id(unique, copies, "anti").to(docs.schema)
+    return join_by_id(unique, copies, "anti").select(*named(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the rows whose ``doc_id`` has no text with an item of ``benchmark``; rows without an id go."""
     leaks = benchmark_matches(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return join_by_id(docs.where("doc_id IS NOT NULL"), leaks, "anti").to(docs.schema)
+    return join_by_id(docs.where("doc_id IS NOT NULL"), leaks, "anti").select(*named(*docs.columns))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
