@@ -76,7 +76,9 @@ def parse(formatted: Column) -> Column:
     def read_all(lexed: Column) -> Column:
         markers, gaps = lexed.markers, lexed.gaps
         openers = F.filter(markers, lambda _, i: i % 2 == 0)
-        turns = F.transform(openers, lambda opener, i: read(opener, gaps[2 * i + 1], F.get(markers, 2 * i + 1)))
+        turns = F.transform(
+            openers, lambda opener, i: read(opener, gaps[2 * i + 1], F.get(markers, 2 * i + 1))
+        )
         no_stray_text = F.size(F.filter(gaps, lambda gap, i: (i % 2 == 0) & (gap != ""))) == 0
         return let(turns, lambda own: F.when(no_stray_text & F.forall(own, lambda t: t.isNotNull()), own))
 
@@ -135,7 +137,11 @@ def format_conversations(rows: DataFrame, max_turns: int = 1024) -> DataFrame:
     repeated rows all stay. Rows without a ``conv_id`` are left out, and other columns are ignored.
     """
     turns = rows.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+        "conv_id",
+        "turn IS NULL AS unnumbered",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
     )
     parts = (
         reduce(DataFrame.unionByName, _in_parts(turns, max_turns))
@@ -166,7 +172,9 @@ def read_back(parts: DataFrame) -> DataFrame:
     ``loss_sha256`` the unescaped text under the spans. A digest needs its input in one piece, so this
     audit, unlike the formatting, gathers all parts of a conversation in one row.
     """
-    lines = F.transform(parse(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    lines = F.transform(
+        parse(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    )
     trained = F.transform(
         "loss_spans", lambda span: unescape(F.substring("formatted", span.start + 1, span.end - span.start))
     )

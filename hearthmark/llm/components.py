@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
         return staged(map_batches(edges.coalesce(1), _label_in_task, "node bigint, component bigint"))
 
     ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    parents = Lookup.of(ends.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {level})) AS parent")))
+    parents = Lookup.of(
+        ends.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {level})) AS parent"))
+    )
     for end in ("a", "b"):
         merged = parents.select(F.col("node").alias(end), "parent").join(edges, [end])
         edges = staged(merged.withColumn(end, F.col("parent")).select("a", "b").distinct())

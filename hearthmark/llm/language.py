@@ -158,7 +158,9 @@ class LanguageModel:
             known |= settled
         return savings
 
-    def _mean_savings(self, owners: np.ndarray, keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def _mean_savings(
+        self, owners: np.ndarray, keys: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The mean saving of each word's known features, and whether it has any."""
         distinct, positions = np.unique(keys, return_inverse=True)
         firsts = np.searchsorted(self.keys, distinct)

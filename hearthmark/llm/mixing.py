@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.llm.frames import let, one_row_per_id, running_total, stored
+from hearthmark.llm.frames import let, one_row_per_id, running_total
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.ranking import number_rows
 from hearthmark.sources.scratch import staged
@@ -28,7 +28,9 @@ _CELL_POINTS = 4096
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows (source, weight) that repeat ``cycle`` over the sources in code-point order, null last."""
-    sources = number_rows(docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "place", start=0)
+    sources = number_rows(
+        docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "place", start=0
+    )
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return sources.select("source", weights[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
 
@@ -70,7 +72,9 @@ class Mixture:
     @cached_property
     def _sources(self) -> Lookup:
         """Per source its documents, size, weight and target, and the whole words that it gives."""
-        weights = self.weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
+        weights = self.weights.groupBy(F.struct("source").alias("origin")).agg(
+            F.max("weight").alias("weight")
+        )
         sources = staged(
             self._sizes.groupBy("origin")
             .agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
@@ -121,15 +125,21 @@ class Mixture:
         """What fills the slots: from ``position`` on, ``words`` words of a document after ``skipped``."""
         readings = (
             self._sources.join(self._sizes.where("size > 0"), ["origin"])
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max(math.ceil(self.max_epochs) - 1, 0)))))
+            .withColumn(
+                "epoch", F.explode(F.sequence(F.lit(0), F.lit(max(math.ceil(self.max_epochs) - 1, 0))))
+            )
             .where("epoch * source_size < quota")
             .select("origin", "epoch", "doc_id", "size", "documents", "source_size", "quota")
         )
         identity = F.struct("doc_id", "epoch", F.lit(self.seed))
-        laid_out = running_total(readings, ["origin", "epoch"], identity, "size", F.col("documents"), "before")
+        laid_out = running_total(
+            readings, ["origin", "epoch"], identity, "size", F.col("documents"), "before"
+        )
         width = self.block_words
         cut = (
-            laid_out.selectExpr("*", "epoch * source_size + before AS first", "least(first + size, quota) AS last")
+            laid_out.selectExpr(
+                "*", "epoch * source_size + before AS first", "least(first + size, quota) AS last"
+            )
             .where("first < last")
             .selectExpr("*", f"explode(sequence(first DIV {width}, (last - 1) DIV {width})) AS block")
             .selectExpr("*", f"greatest(first, block * {width}) AS start")
@@ -147,16 +157,26 @@ class Mixture:
 
     def usage(self) -> DataFrame:
         """Per document: its ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
-        taken = self.pieces().groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+        taken = self.pieces().groupBy("doc_id").agg(
+            F.sum("words").alias("taken"), F.min("slot").alias("first_slot")
+        )
         return self._sources.join(self._sizes, ["origin"]).join(taken, "doc_id", "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "origin.source", "first_slot"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            "coalesce(taken, 0) AS taken",
+            "origin.source",
+            "first_slot",
         )
 
     def texts(self) -> DataFrame:
         """The pieces with their ``text``. Sorted by ``slot`` and ``position`` they are the mixed stream."""
         pieces = self.pieces()
         fields = [name for name in pieces.columns if name not in ("doc_id", "source", "size")]
-        plans = Lookup.of(pieces.groupBy("doc_id", "size").agg(F.collect_list(F.struct(*fields)).alias("pieces")))
+        plans = Lookup.of(
+            pieces.groupBy("doc_id", "size").agg(F.collect_list(F.struct(*fields)).alias("pieces"))
+        )
 
         def cut(words: Column) -> Column:
             def with_text(piece: Column) -> Column:

@@ -28,7 +28,9 @@ class Network:
     def fit(cls, inputs: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int) -> Network:
         """Minimise the cross-entropy with Adam, for rows in random order. No rows give 0.5 throughout."""
         random, width = np.random.default_rng(seed), inputs.shape[1]
-        layers = (random.normal(0, width**-0.5, (width, units)), np.zeros(units), np.zeros(units), np.zeros(1))
+        layers = (
+            random.normal(0, width**-0.5, (width, units)), np.zeros(units), np.zeros(units), np.zeros(1)
+        )
         if not len(labels):
             return cls(np.zeros(width), 1.0, layers)
         network = cls(inputs.mean(0), float(np.sqrt(inputs.var(0).mean())) or 1.0, layers)
@@ -38,7 +40,9 @@ class Network:
         for step in range(1, steps + 1):
             rows = random.choice(descending, _BATCH_ROWS)
             rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for layer, slope, (mean, square) in zip(layers, network.slopes(inputs[rows], labels[rows]), moments):
+            for layer, slope, (mean, square) in zip(
+                layers, network.slopes(inputs[rows], labels[rows]), moments
+            ):
                 slope = slope + _WEIGHT_DECAY * layer
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)

@@ -123,7 +123,9 @@ def _social_security(value: Column, cipher: Cipher) -> Column:
     places = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
 
     def written(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] > 664).cast("int"), new[1] + 1, new[2] + 1)
+        return F.format_string(
+            "%03d-%02d-%04d", new[0] + 1 + (new[0] > 664).cast("int"), new[1] + 1, new[2] + 1
+        )
 
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     return F.when(valid, let(cipher(places, _ints(898, 99, 9999)), written))
@@ -150,7 +152,9 @@ def _date(layout: str) -> Callable[[Column, Cipher], Column]:
         places = cipher(F.array(F.floor(day / span_days), day % span_days), _ints(*_DAY_RADICES))
         new = let(places, lambda place: F.date_add(first, place[0] * span_days + place[1]).cast("string"))
         template = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.when(day.between(0, spans * span_days - 1), F.regexp_replace(new, "(.*)-(.*)-(.*)", template))
+        return F.when(
+            day.between(0, spans * span_days - 1), F.regexp_replace(new, "(.*)-(.*)-(.*)", template)
+        )
 
     return pseudonym
 
@@ -177,7 +181,9 @@ class Format:
 
 FORMATS = (
     Format("email", r"[\pL\d][\pL\d._%+-]{0,63}+@(?:[\pL\d-]{1,63}+\.){1,8}\pL{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d[A-Z\d]{3}){1,6}(?: \d{1,3})?)", _iban),
+    Format(
+        "iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d[A-Z\d]{3}){1,6}(?: \d{1,3})?)", _iban
+    ),
     Format("hex_key", r"(?=\d{0,127}[a-fA-F])\p{XDigit}{32,128}", _hex_number),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
@@ -192,7 +198,9 @@ FORMATS = (
 
 def _running_sums(lengths: Column) -> Column:
     """Prefix sums by doubling, since appending to an array per element would take quadratic time."""
-    steps = F.transform(F.sequence(F.lit(0), F.log2(F.size(lengths)).cast("int")), lambda n: F.pow(2, n).cast("int"))
+    steps = F.transform(
+        F.sequence(F.lit(0), F.log2(F.size(lengths)).cast("int")), lambda n: F.pow(2, n).cast("int")
+    )
 
     def add_earlier(sums: Column, step: Column) -> Column:
         return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - step), F.lit(0)))
@@ -233,7 +241,10 @@ class Pseudonymiser:
             def span(value: Column, end: Column) -> Column:
                 start = end - F.length(value.text)
                 return F.struct(
-                    value.kind.alias("kind"), start.alias("start"), end.alias("end"), value.text.alias("replacement")
+                    value.kind.alias("kind"),
+                    start.alias("start"),
+                    end.alias("end"),
+                    value.text.alias("replacement"),
                 )
 
             def joined(pieces: Column) -> Column:
@@ -244,7 +255,9 @@ class Pseudonymiser:
             gaps = F.split(text, pattern)
             return let(F.zip_with(gaps, found, lambda gap, value: F.concat_ws("", gap, value.text)), joined)
 
-        values = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda value: self._replace(value))
+        values = F.transform(
+            F.regexp_extract_all(text, F.lit(pattern), 0), lambda value: self._replace(value)
+        )
         no_spans = F.array().cast("array<struct<kind string, start int, end int, replacement string>>")
         untouched = F.struct(text.alias("text"), no_spans.alias("spans"))
         return F.when(text.rlike(r"[\d@]"), let(values, assemble)).otherwise(untouched)
@@ -253,7 +266,9 @@ class Pseudonymiser:
         """The kind and pseudonym by the first format that validates the value, or else the value."""
 
         def result(kind: str | None, text: Column) -> Column:
-            return F.when(text.isNotNull(), F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text")))
+            return F.when(
+                text.isNotNull(), F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text"))
+            )
 
         def attempt(own: Format) -> Column:
             key = hashlib.sha256(f"{own.kind}:{self.secret}".encode()).hexdigest()

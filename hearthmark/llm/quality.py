@@ -47,7 +47,8 @@ class Vocabulary:
     def fit(cls, texts: DataFrame, size: int) -> Vocabulary:
         """The ``size`` commonest words and runs of symbols in all texts."""
         counts = tally(texts, _count_words, "word string", "n bigint")
-        commonest = counts.where(f"length(word) < {_LENGTH_BANDS[-1]}").orderBy(F.desc("n"), "word").limit(size)
+        plausible = counts.where(F.length("word") < _LENGTH_BANDS[-1])
+        commonest = plausible.orderBy(F.desc("n"), "word").limit(size)
         return cls(commonest.toArrow()["word"].combine_chunks())
 
     @property
@@ -102,7 +103,9 @@ class WordVectors:
         contexts, indexes = np.zeros(shape), np.zeros(shape)
         contexts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
         indexes[np.arange(shape[0]), axes] = np.array(_INDEX_SIGNS)[:, None]
-        units = (part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1) for part in (indexes, contexts))
+        units = (
+            part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1) for part in (indexes, contexts)
+        )
         return cls(vocabulary, sum(units).astype(np.float32))
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
@@ -142,7 +145,9 @@ class QualityModel:
         vectors = WordVectors.fit(docs, seed=seed)
         shared = docs.sparkSession.sparkContext.broadcast(vectors)
         draw = F.xxhash64("doc_id", F.lit(seed))
-        chosen = with_labels(docs, labels).select("doc_id", "label").distinct().orderBy(draw).limit(sample_rows)
+        chosen = with_labels(docs, labels).select("doc_id", "label").distinct().orderBy(draw).limit(
+            sample_rows
+        )
         pooled = map_texts(
             join_by_id(docs.select("doc_id", "text"), chosen),
             ["doc_id", "label"],

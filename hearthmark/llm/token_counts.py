@@ -165,7 +165,9 @@ class TokenCounter:
 
         return map_texts(docs.selectExpr("doc_id", "text", "edits", *trees), ["doc_id"], _EDITED, edit_all)
 
-    def _edit(self, text: str | None, edits: list | None, char_sums: list | None, token_sums: list | None) -> dict:
+    def _edit(
+        self, text: str | None, edits: list | None, char_sums: list | None, token_sums: list | None
+    ) -> dict:
         if text and char_sums and token_sums:
             tree = TokenTree(text, char_sums, token_sums, self.count, self.run_chars)
         else:
@@ -187,4 +189,6 @@ class TokenCounter:
 def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Give documents their rows of an edit log (doc_id, edit_no, start, end, replacement), in order."""
     ordered = F.array_sort(F.collect_set(F.struct("edit_no", "start", "end", "replacement")))
-    return Lookup.of(edits.groupBy("doc_id").agg(ordered.alias("edits"))).join(docs.drop("edits"), ["doc_id"], "left")
+    return Lookup.of(edits.groupBy("doc_id").agg(ordered.alias("edits"))).join(
+        docs.drop("edits"), ["doc_id"], "left"
+    )

@@ -103,7 +103,9 @@ class TopProducts:
         """
         ship_package(vectors.sparkSession)
         ranked = number_rows(_usable(vectors), [], [F.desc("length"), "vec_id"], "place", start=0)
-        shards, count = stored(ranked.selectExpr("vec_id", "vector", "length", f"place DIV {self.shard_rows} AS shard"))
+        shards, count = stored(
+            ranked.selectExpr("vec_id", "vector", "length", f"place DIV {self.shard_rows} AS shard")
+        )
         asked, query_count = stored(_usable(queries))
         blocks = max(1, -(-query_count // self.block_rows))
         asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
@@ -127,7 +129,8 @@ class TopProducts:
         renamed = plan.select(F.col("block").alias("of_block"), F.col("shard").alias("of_shard"))
         copies = renamed.join(shards.withColumnRenamed("shard", "of_shard"), ["of_shard"])
         return blocks.cogroup(copies.groupBy("of_block", "of_shard")).applyInArrow(
-            lambda block, shard: self._search_tile(block, shard), "query_id bigint, vec_id bigint, score bigint"
+            lambda block, shard: self._search_tile(block, shard),
+            "query_id bigint, vec_id bigint, score bigint",
         )
 
     def _search_tile(self, block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -138,7 +141,9 @@ class TopProducts:
         to_beat = block["to_beat"].to_numpy().copy()
         best = np.zeros((3, 0), np.int64)
         for first in range(0, len(shard), self.bucket_rows):
-            rows, columns, scores = _verified(queries, vectors[first : first + self.bucket_rows], to_beat, self.k)
+            rows, columns, scores = _verified(
+                queries, vectors[first : first + self.bucket_rows], to_beat, self.k
+            )
             ids = vector_ids[first + columns]
             best = np.hstack([best, np.stack([rows, ids, scores])[:, ids != query_ids[rows]]])
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
@@ -154,12 +159,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
         "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     )
     once = whole.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    return once.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
+    return once.withColumn(
+        "length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
+    )
 
 
 def _open_tiles(asked: DataFrame, shards: DataFrame, last_shard: int) -> DataFrame:
     """The tiles beyond the first shard whose longest vector is long enough for one of the queries."""
     needed = F.expr(f"min(coalesce(try_divide(to_beat, length), 0)) * {1 - _SLACK}D AS needed")
-    tiles = asked.groupBy("block").agg(needed).selectExpr("*", f"explode(sequence(1L, {last_shard})) AS shard")
+    tiles = asked.groupBy("block").agg(needed).selectExpr(
+        "*", f"explode(sequence(1L, {last_shard})) AS shard"
+    )
     longest = Lookup.of(shards.groupBy("shard").agg(F.max("length").alias("longest")))
     return longest.join(tiles, ["shard"]).where("longest >= needed").select("block", "shard")

@@ -114,7 +114,9 @@ class Lexicon:
         """Count over all ``weighted`` documents and keep the most significant words and stems."""
         words = staged(tally(weighted, _count_words, "word string", "toxic double, clean double"))
         share = words.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5)").first()[0]
-        z_score = F.expr(f"(toxic - (toxic + clean) * {share}D) / sqrt((toxic + clean) * {share * (1 - share)}D)")
+        z_score = F.expr(
+            f"(toxic - (toxic + clean) * {share}D) / sqrt((toxic + clean) * {share * (1 - share)}D)"
+        )
         stem = F.substring("word", 1, _STEM_CHARS)
 
         def strongest(counts: DataFrame, significance: Column) -> DataFrame:
@@ -134,7 +136,8 @@ class Lexicon:
         ``own_counts`` are what each text itself added to the lexicon; they are left out of its scores.
         """
         words = _words(texts)
-        levels = self.stems.find(pc.utf8_slice_codeunits(words.spellings, 0, _STEM_CHARS)), self.words.find(words.spellings)
+        stems = pc.utf8_slice_codeunits(words.spellings, 0, _STEM_CHARS)
+        levels = self.stems.find(stems), self.words.find(words.spellings)
         listed = np.flatnonzero(sum(levels).any(1)[words.ids])
         own = 0 if own_counts is None else own_counts[words.rows[listed]]
         rate = self.toxic_share
@@ -148,7 +151,9 @@ class Lexicon:
         for row in np.unique(words.rows[scores > 0]):
             text = slice(words.offsets[row], words.offsets[row + 1])
             starts, ends = words.starts[text], words.ends[text]
-            segments[row] = [(starts[a], ends[b - 1], score) for a, b, score in maximal_segments(scores[text])]
+            segments[row] = [
+                (starts[a], ends[b - 1], score) for a, b, score in maximal_segments(scores[text])
+            ]
         return {"n_words": words.counts, "segments": segments}
 
 
@@ -214,7 +219,10 @@ class ToxicityModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.lexicon)
         scanned = map_texts(
-            docs.select("doc_id", "text"), ["doc_id"], _SEGMENTS, lambda batch: shared.value.scan(batch["text"])
+            docs.select("doc_id", "text"),
+            ["doc_id"],
+            _SEGMENTS,
+            lambda batch: shared.value.scan(batch["text"]),
         )
         logit = sum(weight * evidence for weight, evidence in zip(self.link, _evidence()))
         return self._passages(scanned).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), "passages")
