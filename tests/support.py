@@ -9,6 +9,7 @@ from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthmark.schema import TABLE_SCHEMAS
 from hearthmark.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from hearthmark.sources.scratch import shared_folder
 
 # Limits so low that small tables take the paths meant for huge groups and huge look-ups.
 CRAMPED = {TASK_ROWS_SETTING: "24", BROADCAST_BYTES_SETTING: "0"}
@@ -23,7 +25,9 @@ CRAMPED = {TASK_ROWS_SETTING: "24", BROADCAST_BYTES_SETTING: "0"}
 
 def table_folder(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / scale)
 
 
 def read_rows(folder: str | Path, name: str) -> list[dict]:
@@ -31,6 +35,17 @@ def read_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def read_csv(folder: Path) -> pd.DataFrame:
+    """All CSV files below a folder."""
+    return pd.concat(pd.read_csv(part) for part in folder.rglob("*.csv"))
+
+
+def newest_working_folder(spark: SparkSession, purpose: str) -> Path:
+    """Where the last query with this purpose left its side tables."""
+    folders = Path(shared_folder(spark).removeprefix("file:")).glob(f"{purpose}-*")
+    return max(folders, key=lambda folder: folder.stat().st_mtime_ns)
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows with the declared schema of a table; cells that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name]))
@@ -75,10 +90,8 @@ def sql_of(query: Callable) -> str | None:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
