@@ -182,4 +182,6 @@ class QualityModel:
             for batch in wording.text_slices(batches):
                 yield batch.filter(shared.value.probabilities(batch["text"]) >= min_score)
 
-        return map_batches(docs, keep, docs.schema)
+        # Spark would read a dot in a column's name as a path, so the other columns travel by number.
+        numbered = docs.toDF(*(name if name == "text" else str(n) for n, name in enumerate(docs.columns)))
+        return map_batches(numbered, keep, numbered.schema).toDF(*docs.columns)
