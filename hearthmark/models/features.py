@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from hearthmark.sources.tables import small_table
 
 
 def model_rows(listings: DataFrame) -> DataFrame:
-    """The listings that a model can learn from: those with a price and all eight numbers."""
-    return listings.dropna(subset=list(MEASURES))
+    """The listings that a model can learn from: those with a price and all the table's numbers."""
+    return listings.dropna(subset=[name for name in MEASURES if name in listings.columns])
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class Scaler:
 
     centers: tuple[float, ...]
     spreads: tuple[float, ...]
+    # Numbers that the train rows had no column for. They keep their place as zeros but are no features.
+    absent: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Scaler:
@@ -40,29 +44,33 @@ class Scaler:
         def for_each(figure: str) -> Column:
             return F.expr(f"array({', '.join(map(figure.format, NUMERIC_FEATURES))})")
 
-        centers, spreads = rows.agg(
+        absent = tuple(name for name in NUMERIC_FEATURES if name not in rows.columns)
+        centers, spreads = rows.withColumns(dict.fromkeys(absent, F.lit(0))).agg(
             for_each("coalesce(avg({0}), 0D)"),
             for_each("if(min({0}) < max({0}), stddev_pop({0}), 1D)"),
         ).first()
-        return cls(tuple(centers), tuple(spreads))
+        return cls(tuple(centers), tuple(spreads), absent)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaler:
         """The inverse of ``to_table``."""
-        stored = {row.feature: row for row in table.take(len(NUMERIC_FEATURES))}
-        return cls(*zip(*((stored[name].center, stored[name].spread) for name in NUMERIC_FEATURES)))
+        stored = {row.feature: (row.center, row.spread) for row in table.take(len(NUMERIC_FEATURES))}
+        centers, spreads = zip(*(stored.get(name, (0.0, 1.0)) for name in NUMERIC_FEATURES))
+        return cls(centers, spreads, tuple(name for name in NUMERIC_FEATURES if name not in stored))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per numeric feature."""
         records = [
             {"feature": name, "center": center, "spread": spread}
             for name, center, spread in zip(NUMERIC_FEATURES, self.centers, self.spreads)
+            if name not in self.absent
         ]
         return small_table(spark, records, "feature string, center double, spread double")
 
     def with_scaled(self, rows: DataFrame) -> DataFrame:
         """Add ``scaled``. A null number, or one whose column is absent, counts as 0."""
-        values = [f"coalesce({name}, 0)" if name in rows.columns else "0" for name in NUMERIC_FEATURES]
+        given = set(rows.columns) - set(self.absent)
+        values = [f"coalesce({name}, 0)" if name in given else "0" for name in NUMERIC_FEATURES]
         scaled = ", ".join(
             f"({value} - ({center!r}D)) / {spread!r}D"
             for value, center, spread in zip(values, self.centers, self.spreads)
@@ -150,6 +158,7 @@ class FeatureSpace:
             [
                 {"feature_no": number, "feature": name, "source_column": name}
                 for number, name in enumerate(NUMERIC_FEATURES)
+                if name not in self.scaler.absent
             ],
             "feature_no int, feature string, source_column string",
         )
@@ -158,6 +167,12 @@ class FeatureSpace:
         )
         return numeric.unionByName(encoded)
 
+    def per_feature(self, values: np.ndarray) -> Lookup:
+        """One ``value`` per ``feature_no`` as a table, since a wide model has too many for a literal."""
+        table = pa.table({"feature_no": np.arange(len(values), dtype=np.int32), "value": values})
+        spark = self.encoder.dictionary.table.sparkSession
+        return Lookup.of_size(spark.createDataFrame(table), len(values), row_bytes=16)
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add ``scaled``, ``slots`` and ``active_features``."""
         return self.encoder.with_slots(self.scaler.with_scaled(rows))

@@ -2,40 +2,40 @@
 
 Every linear fit depends on the rows only through the sums of products of their features and price.
 One aggregation yields these sums for all folds, and any number of penalties is then solved without
-another pass. There are a few dozen sums per feature. Should even these be too many to hold, MLlib's
-iterative solver takes over, at one pass per step.
+another pass. There are a few dozen sums per feature, so they grow with the model and not with the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.literals import double_array
-from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
+from hearthmark.models.dataset import FOLD_COUNT, Dataset
 from hearthmark.models.features import FeatureSpace
 from hearthmark.models.fold_scores import score_folds
-from hearthmark.models.solvers import Moments, Objective, solve
+from hearthmark.models.moments import Moments
+from hearthmark.models.solvers import Objective, solve
 from hearthmark.operators.joins import Lookup
 from hearthmark.operators.sampling import FOLDS
 from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, PRICE
-from hearthmark.session import broadcast_bytes, dense_features, map_concurrently, shared_property
-from hearthmark.sources.scratch import checkpointed, measured
+from hearthmark.session import broadcast_bytes, shared_property
+from hearthmark.sources.scratch import checkpointed
+from hearthmark.sources.shipping import ship_package
 from hearthmark.sources.tables import small_table
 
 _WEIGHTS = "weights array<double>, intercept double"
-# Fits that are only scored need less precision than those whose weights are kept.
+# Descents that are only scored need less precision than those whose weights or predictions are kept.
 _FOLD_TOLERANCE = 1e-5
 _PREDICTIONS_PER_CORE = 1_000_000
+_OBJECTIVES_PER_TASK = 200
 
 
 def _predicted_price() -> Column:
@@ -55,12 +55,27 @@ class LinearModel:
 
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``predicted_price``."""
-        terms = {"weights": double_array(self.weights), "intercept": F.lit(self.intercept)}
-        return prepared.withColumns(terms).select(*prepared.columns, _predicted_price())
+        weights, rows = self.space.per_feature(self.weights), prepared
+        terms = [
+            f"{float(self.weights[index])!r}D * scaled[{index}]" for index in range(len(NUMERIC_FEATURES))
+        ]
+        for index, name in enumerate(CATEGORY_FEATURES):
+            own = weights.select(F.col("feature_no").alias("_slot"), F.col("value").alias(f"_{name}_weight"))
+            rows = own.join(rows.withColumn("_slot", F.get("slots", index)), ["_slot"], "left")
+            terms.append(f"coalesce(_{name}_weight, 0D)")
+        return rows.selectExpr(
+            *prepared.columns, f"{self.intercept!r}D + {' + '.join(terms)} AS predicted_price"
+        )
 
     def effects(self) -> DataFrame:
-        """The features, each with its weight as ``effect``."""
-        return self.space.features().withColumn("effect", F.get(double_array(self.weights), "feature_no"))
+        """The features, numbered without gaps, each with its weight as ``effect``."""
+        weighted = self.space.per_feature(self.weights).join(self.space.features(), ["feature_no"])
+        gaps = "".join(
+            f" - int(feature_no > {NUMERIC_FEATURES.index(name)})" for name in self.space.scaler.absent
+        )
+        return weighted.selectExpr(
+            f"feature_no{gaps} AS feature_no", "feature", "source_column", "value AS effect"
+        )
 
     def coefficients(self) -> DataFrame:
         """One row per feature with its ``coefficient``, plus the row ``intercept``."""
@@ -116,57 +131,35 @@ class LinearTrainer:
 
     def __init__(self, data: Dataset):
         self.data = data
-        self._is_dense = data.space.size <= dense_features(data.spark)
-
-    @property
-    def has_moments(self) -> bool:
-        """Whether the sums of products take no more room than the largest square matrix allowed."""
-        return self._is_dense or self._stored_sums[1]["sums"] <= dense_features(self.data.spark) ** 2
 
     @shared_property
     def moments(self) -> Moments:
         """The moments of all train rows."""
         self.data.require_train_rows()
-        if not self.has_moments:
-            raise ValueError(f"{self.data.space.size} features are too many for this kind of fit")
-        sums = self._sums(self.data.training) if self._is_dense else self._stored_sums[0]
-        return Moments.from_sums(sums.toArrow(), self.data.space.size, self.data.price_origin, self._is_dense)
+        return Moments.from_sums(self._sums(self.data.training).toArrow(), *self._shape)
 
     def fit(self, objective: Objective) -> LinearModel:
         """Fit on all train rows."""
-        if not self.has_moments:
-            return self._fit_iteratively(objective, without_fold=None)
         [weights], [intercept] = solve(self.moments, [objective])
         return LinearModel(self.data.space, weights, float(intercept))
 
-    def predict_fold(self, objective: Objective, fold: int) -> DataFrame:
-        """The rows of one fold, predicted by an iterative fit on the others."""
-        return self._fit_iteratively(objective, fold).predict(inside_fold(self.data.training, fold))
-
     def held_out(self, objective: Objective) -> DataFrame:
         """Each train row once per repeat, predicted without its ``fold``; null if the others are empty."""
-        kept = (self.data.key, PRICE, "fold")
-        if not self.has_moments:
-            folds = map_concurrently(
-                self.data.spark,
-                lambda fold: self.predict_fold(objective, fold).withColumn("fold", F.lit(fold)),
-                range(FOLD_COUNT),
-            )
-            return reduce(DataFrame.unionByName, folds).select(*kept, "predicted_price")
         rows = self.data.training.withColumn("fold", F.explode("folds"))
         paired = Lookup.of(self._fold_weights([objective])).join(rows, ["fold"], "left")
-        return paired.select(*kept, _predicted_price())
+        return paired.select(self.data.key, PRICE, "fold", _predicted_price())
 
     def fold_metrics(self, objectives: Sequence[Objective]) -> Iterator[tuple[int, Row]]:
         """The position of each objective with its metrics on each ``fold`` that could be scored.
 
-        One pass over the rows serves as many objectives as their weights fit a broadcast.
+        One pass over the rows serves as many objectives as their weights fit a broadcast. A fit that
+        does not converge has NaN metrics.
         """
         bytes_each = 8 * FOLD_COUNT * (self.data.space.size + 2)
         per_pass = max(broadcast_bytes(self.data.spark) // bytes_each, 1)
         for first in range(0, len(objectives), per_pass):
             some = objectives[first : first + per_pass]
-            fits, models = self._fold_weights(some).toArrow(), {}
+            fits, models = self._fold_weights(some, tolerance=_FOLD_TOLERANCE, strict=False).toArrow(), {}
             for fold in fits["fold"].unique():
                 own = fits.filter(pc.equal(fits["fold"], fold)).sort_by("candidate")
                 models[fold.as_py()] = np.stack(own["weights"].to_numpy()), own["intercept"].to_numpy()
@@ -174,6 +167,11 @@ class LinearTrainer:
             for row in score_folds(rows, models).collect():
                 yield first + row.candidate, row
 
+    @property
+    def _shape(self) -> tuple[int, int, range]:
+        space = self.data.space
+        return space.size, self.data.price_origin, max(space.encoder.blocks.values(), key=len)
+
     def _sums(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return _product_sums(rows, self.data.space.size, self.data.price_origin, keys)
 
@@ -193,38 +191,23 @@ class LinearTrainer:
             .agg(F.sum("total").alias("total"))
         )
 
-    def _fold_weights(self, objectives: Sequence[Objective]) -> DataFrame:
-        shape = self.data.space.size, self.data.price_origin, self._is_dense
+    def _fold_weights(self, objectives: Sequence[Objective], **precision) -> DataFrame:
+        """Solve each objective for each fold, in one task per fold and batch of objectives."""
+        shape, batches = self._shape, math.ceil(len(objectives) / _OBJECTIVES_PER_TASK)
 
         def solve_fold(sums: pa.Table) -> pa.Table:
-            weights, intercepts = solve(Moments.from_sums(sums, *shape), objectives, _FOLD_TOLERANCE)
+            own = np.arange(sums["batch"][0].as_py(), len(objectives), batches, dtype=np.int32)
+            moments = Moments.from_sums(sums, *shape)
+            weights, intercepts = solve(moments, [objectives[index] for index in own], **precision)
+            fold = pa.repeat(sums["fold"][0], len(own))
             return pa.table(
-                {
-                    "fold": pa.repeat(sums["fold"][0], len(weights)),
-                    "candidate": np.arange(len(weights), dtype=np.int32),
-                    "weights": list(weights),
-                    "intercept": intercepts,
-                }
+                {"fold": fold, "candidate": own, "weights": list(weights), "intercept": intercepts}
             )
 
-        by_fold = self._fold_sums.repartitionById(FOLD_COUNT, "fold").groupBy("fold")
-        return by_fold.applyInArrow(solve_fold, f"fold int, candidate int, {_WEIGHTS}")
-
-    def _fit_iteratively(self, objective: Objective, without_fold: int | None) -> LinearModel:
-        if objective.positive or objective.priors:
-            raise ValueError(f"{self.data.space.size} features are too many for this kind of fit")
-        rows = outside_fold(self.data.vectors, without_fold)
-        count, spread = rows.agg(F.count("*"), F.stddev_samp(PRICE)).first()
-        # MLlib divides the squared penalty by the label's deviation; this undoes it.
-        strength = objective.l1 + (objective.l2 + objective.ridge / count) * spread
-        fitted = LinearRegression(
-            labelCol=PRICE,
-            solver="l-bfgs",
-            standardization=False,
-            fitIntercept=objective.intercept,
-            regParam=strength,
-            elasticNetParam=objective.l1 / strength if strength else 0.0,
-            maxIter=1000,
-            tol=1e-9,
-        ).fit(rows)
-        return LinearModel(self.data.space, fitted.coefficients.toArray(), fitted.intercept)
+        ship_package(self.data.spark)
+        tasks = (
+            self._fold_sums.withColumn("batch", F.expr(f"explode(sequence(0, {batches - 1}))"))
+            .withColumn("task", F.col("batch") * FOLD_COUNT + F.col("fold"))
+            .repartitionById(batches * FOLD_COUNT, "task")
+        )
+        return tasks.groupBy("task").applyInArrow(solve_fold, f"fold int, candidate int, {_WEIGHTS}")

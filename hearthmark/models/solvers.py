@@ -1,28 +1,27 @@
-"""Linear fits from the sums of products that Spark has aggregated; no row is seen here."""
+"""Linear fits from the moments that Spark has aggregated; no row is seen here."""
 
-import sys
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks receive these helpers with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hearthmark.models.moments import Moments
 
 EVIDENCE_STEPS = 300
 EVIDENCE_TOLERANCE = 1e-3
 # A descent ends once the objective's steepest slope is this share of the root of its starting value.
 SLOPE_TOLERANCE = 1e-7
+# A descent that has not ended by then has failed.
+DESCENT_STEPS = 200_000
 
-_DESCENT_STEPS = 20_000
-_TRACE_PROBES = 4
 # With fewer rows than features a weak lasso penalty hardly steers, so it is approached from above.
 _PENALTY_PATH = (10_000, 100, 1)
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit did not reach its minimum."""
+
+
 @dataclass(frozen=True)
 class Priors:
     """Shape and rate of the gamma priors on the precision of the noise and of the weights."""
@@ -48,173 +47,109 @@ class Objective:
     priors: Priors | None = None
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Second moments of the features ``x`` and the label ``y``, about the given means."""
-
-    count: float
-    mean_x: np.ndarray
-    mean_y: float
-    # Row, column and value of the features' mean products about zero; most of them are absent.
-    products: tuple[np.ndarray, np.ndarray, np.ndarray]
-    xy: np.ndarray
-    yy: float
-    # Whether a square matrix over all features may be formed, which allows closed-form fits.
-    dense: bool
-
-    @classmethod
-    def from_sums(cls, sums: pa.Table, size: int, label_origin: float, dense: bool) -> "Moments":
-        """From the upper triangle of the summed products of (features, label - origin, 1)."""
-        row, column, total = (sums[name].to_numpy() for name in ("row_no", "column_no", "total"))
-        count = total[row == size + 1].item()
-        with_label, means = (
-            np.bincount(row[column == term], total[column == term] / count, size + 2)[:-1]
-            for term in (size, size + 1)
-        )
-        covariances = with_label - means * means[-1]
-        upper, lower = column < size, (column < size) & (row < column)
-        products = (
-            np.append(row[upper], column[lower]),
-            np.append(column[upper], row[lower]),
-            np.append(total[upper], total[lower]) / count,
-        )
-        mean_y = means[-1] + label_origin
-        return cls(count, means[:-1], mean_y, products, covariances[:-1], covariances[-1], dense)
-
-    def about_zero(self) -> "Moments":
-        """The moments for a model without an intercept."""
-        xy, yy = self.xy + self.mean_x * self.mean_y, self.yy + self.mean_y**2
-        return replace(self, mean_x=np.zeros_like(self.mean_x), mean_y=0.0, xy=xy, yy=yy)
-
-    def weights(self, objectives: Sequence[Objective], tolerance: float) -> np.ndarray:
-        """One row of weights per objective: in closed form where there is one, else by descent."""
-        l1 = np.array([objective.l1 for objective in objectives])
-        l2 = np.array([self._squared_penalty(objective) for objective in objectives])
-        positive = np.array([objective.positive for objective in objectives])
-        fits = self._ridge(l2[:, None]) if self.dense else np.zeros((len(l1), len(self.xy)))
-        rest = (l1 > 0) | positive | (not self.dense)
-        if rest.any():
-            l1, l2, positive = l1[rest, None], l2[rest, None], positive[rest, None]
-            for factor in _PENALTY_PATH if self.count <= len(self.xy) else (1,):
-                fits[rest] = self._descend(fits[rest], self.xy, factor * l1, l2, positive, tolerance)
-        return fits
-
-    def evidence(self, priors: Priors) -> tuple[float, float]:
-        """Noise and weight precision by MacKay's fixed-point updates; NaN for a constant label."""
-        if self.yy <= 0:
-            return np.nan, np.nan
-        noise, weight, previous = 1 / self.yy, 1.0, np.inf
-        for _ in range(EVIDENCE_STEPS):
-            penalty = weight / noise / self.count
-            fit, used = self._ridge_and_its_freedom(penalty)
-            errors = self.count * max(self.yy - fit @ self.xy - penalty * (fit @ fit), 0)
-            weight = (used + 2 * priors.weight_shape) / (fit @ fit + 2 * priors.weight_rate)
-            noise = (self.count - used + 2 * priors.noise_shape) / (errors + 2 * priors.noise_rate)
-            # Weights from a descent never come quite to rest, so there the penalty decides.
-            at_rest = not self.dense and np.isclose(weight / noise / self.count, penalty, 1e-3, 0)
-            if at_rest or np.abs(fit - previous).sum() < EVIDENCE_TOLERANCE:
-                break
-            previous = fit
-        return float(noise), float(weight)
-
-    def _squared_penalty(self, objective: Objective) -> float:
-        noise, weight = self.evidence(objective.priors) if objective.priors else (1.0, 0.0)
-        return objective.l2 + (objective.ridge + weight / noise) / self.count
-
-    @cached_property
-    def _xx(self) -> np.ndarray:
-        row, column, value = self.products
-        matrix = -np.outer(self.mean_x, self.mean_x)
-        matrix[row, column] += value
-        return matrix
-
-    def _times_xx(self, vectors: np.ndarray) -> np.ndarray:
-        if self.dense and len(vectors) > 1:
-            return vectors @ self._xx
-        row, column, value = self.products
-        about_zero = [np.bincount(row, value * vector[column], len(vector)) for vector in vectors]
-        return about_zero - np.outer(vectors @ self.mean_x, self.mean_x)
-
-    @cached_property
-    def _spectrum(self) -> tuple[np.ndarray, np.ndarray]:
-        """Eigenvalues and eigenvectors of the directions that the data span."""
-        values, vectors = np.linalg.eigh(self._xx)
-        spanned = values > 1e-13 * max(values[-1], 1)
-        return values[spanned], vectors[:, spanned]
-
-    def _ridge(self, penalty: float | np.ndarray) -> np.ndarray:
-        """The closed-form weights; without a penalty, the shortest of the equally good ones."""
-        values, vectors = self._spectrum
-        return (self.xy @ vectors / (values + penalty)) @ vectors.T
-
-    def _ridge_and_its_freedom(self, penalty: float) -> tuple[np.ndarray, float]:
-        """Ridge weights and their effective number, which random probes estimate if not ``dense``."""
-        if self.dense:
-            values, _ = self._spectrum
-            return self._ridge(penalty), (values / (values + penalty)).sum()
-        probes = np.random.default_rng(0).choice([-1.0, 1.0], (_TRACE_PROBES, len(self.xy)))
-        probes *= np.sqrt(self.yy)
-        targets = np.vstack([self.xy, self._times_xx(probes)])
-        fits = self._descend(np.zeros_like(targets), targets, 0.0, penalty, False, SLOPE_TOLERANCE)
-        return fits[0], (fits[1:] * probes).sum() / _TRACE_PROBES / self.yy
-
-    @cached_property
-    def _curvatures(self) -> np.ndarray:
-        """Per feature a bound on the objective's curvature that holds for all of them together."""
-        row, column, value = self.products
-        variances = np.bincount(row, value * (row == column), len(self.xy)) - self.mean_x**2
-        variances[variances <= 0] = 1
-        direction, growth = np.random.default_rng(0).normal(size=(1, len(variances))), 1.0
-        for _ in range(100):
-            direction = self._times_xx(direction / growth) / variances
-            growth = max(np.abs(direction).max(), 1)
-        return 1.2 * growth * variances
-
-    def _descend(
-        self,
-        start: np.ndarray,
-        targets: np.ndarray,
-        l1: np.ndarray | float,
-        l2: np.ndarray | float,
-        positive: np.ndarray | bool,
-        tolerance: float,
-    ) -> np.ndarray:
-        """Accelerated proximal gradient descent with restarts (O'Donoghue and Candes, 2015).
-
-        Each row of ``start`` is one fit. All advance together, and each leaves once it is done.
-        """
-        curvatures = self._curvatures
-        squared_errors = self.yy - start @ self.xy * 2 + (start * self._times_xx(start)).sum(axis=1)
-        starting_value = np.abs(squared_errors)[:, None] + l1 * np.abs(start).sum(axis=1, keepdims=True)
-        resting_step = tolerance * np.sqrt(starting_value / curvatures)
-        # A weight stays at zero while the pull on it lies between ``low`` and ``high``.
-        terms = np.array(np.broadcast_arrays(targets, np.where(positive, -np.inf, -l1), l1, l2, resting_step))
-        fits, active = start.copy(), np.arange(len(start))
-        current, ahead, run = start, start, np.zeros((len(start), 1))
-        for _ in range(_DESCENT_STEPS):
-            target, low, high, stiffness, resting_step = terms
-            pull = curvatures * ahead + target - self._times_xx(ahead)
-            moved = (pull - np.clip(pull, low, high)) / (curvatures + stiffness)
-            step, progress = moved - ahead, moved - current
-            run = (run + 1) * ((curvatures * step * progress).sum(axis=1, keepdims=True) > 0)
-            fits[active] = current = moved
-            ahead = moved + run / (run + 3) * progress
-            going = (np.abs(step) > resting_step).any(axis=1)
-            if not going.any():
-                break
-            if not going.all():
-                active, current, ahead, run = active[going], current[going], ahead[going], run[going]
-                terms = terms[:, going]
-        return fits
-
-
 def solve(
-    moments: Moments, objectives: Sequence[Objective], tolerance: float = SLOPE_TOLERANCE
+    moments: Moments, objectives: Sequence[Objective], tolerance: float = SLOPE_TOLERANCE, strict: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights, one row per objective, and the intercepts."""
+    """The weights, one row per objective, and the intercepts.
+
+    A fit that does not converge raises ``NotConvergedError``, or is NaN throughout if not ``strict``.
+    """
     weights, intercepts = np.empty((len(objectives), len(moments.xy))), np.empty(len(objectives))
     for intercept, basis in ((True, moments), (False, moments.about_zero())):
         if own := [index for index, objective in enumerate(objectives) if objective.intercept == intercept]:
-            weights[own] = basis.weights([objectives[index] for index in own], tolerance)
+            weights[own] = _weights(basis, [objectives[index] for index in own], tolerance)
             intercepts[own] = basis.mean_y - weights[own] @ basis.mean_x
+    if strict and np.isnan(intercepts).any():
+        raise NotConvergedError(f"No minimum of {objectives[np.isnan(intercepts).argmax()]} was reached")
     return weights, intercepts
+
+
+def evidence(moments: Moments, priors: Priors) -> tuple[float, float]:
+    """Noise and weight precision by MacKay's fixed-point updates; a constant label has no noise."""
+    if moments.yy <= 0:
+        return np.inf, 1.0
+    noise, weight, previous = 1 / moments.yy, 1.0, np.inf
+    for _ in range(EVIDENCE_STEPS):
+        penalty = weight / noise / moments.count
+        fit, used = moments.ridge(penalty)
+        errors = moments.count * max(moments.yy - fit @ moments.xy - penalty * (fit @ fit), 0)
+        weight = (used + 2 * priors.weight_shape) / (fit @ fit + 2 * priors.weight_rate)
+        noise = (moments.count - used + 2 * priors.noise_shape) / (errors + 2 * priors.noise_rate)
+        if np.abs(fit - previous).sum() < EVIDENCE_TOLERANCE:
+            break
+        previous = fit
+    return float(noise), float(weight)
+
+
+def _weights(moments: Moments, objectives: Sequence[Objective], tolerance: float) -> np.ndarray:
+    """One row of weights per objective: the exact ridge fit, and from there a descent where needed."""
+    l1 = np.array([objective.l1 for objective in objectives])
+    l2 = np.array([_squared_penalty(moments, objective) for objective in objectives])
+    positive = np.array([objective.positive for objective in objectives])
+    rest = (l1 > 0) | positive
+    # A descent needs only a start, so those with penalties of the same magnitude share theirs.
+    fraction, exponent = np.frexp(l2)
+    penalties, shared = np.unique(
+        np.where(rest, np.ldexp(np.ceil(fraction), exponent), l2), return_inverse=True
+    )
+    fits = np.array([moments.ridge(penalty)[0] for penalty in penalties])[shared]
+    if rest.any():
+        l1, l2, positive = l1[rest, None], l2[rest, None], positive[rest, None]
+        for factor in _PENALTY_PATH if moments.count <= len(moments.xy) else (1,):
+            fits[rest] = _descend(moments, fits[rest], factor * l1, l2, positive, tolerance)
+    return fits
+
+
+def _squared_penalty(moments: Moments, objective: Objective) -> float:
+    noise, weight = evidence(moments, objective.priors) if objective.priors else (1.0, 0.0)
+    return objective.l2 + (objective.ridge + weight / noise) / moments.count
+
+
+def _curvatures(moments: Moments) -> np.ndarray:
+    """Per feature a bound on the objective's curvature that holds for all of them together."""
+    variances = moments.squares - moments.mean_x**2
+    variances[variances <= 0] = 1
+    direction, growth = np.random.default_rng(0).normal(size=(1, len(variances))), 1.0
+    for _ in range(100):
+        direction = moments.times_xx(direction / growth) / variances
+        growth = max(np.abs(direction).max(), 1)
+    return 1.2 * growth * variances
+
+
+def _descend(
+    moments: Moments,
+    start: np.ndarray,
+    l1: np.ndarray,
+    l2: np.ndarray,
+    positive: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Accelerated proximal gradient descent with restarts (O'Donoghue and Candes, 2015).
+
+    Each row of ``start`` is one fit. All advance together, and each leaves once it is done.
+    """
+    curvatures = _curvatures(moments)
+    squared_errors = moments.yy - start @ moments.xy * 2 + (start * moments.times_xx(start)).sum(axis=1)
+    starting_value = np.abs(squared_errors)[:, None] + l1 * np.abs(start).sum(axis=1, keepdims=True)
+    # A start that fits perfectly must not ask for steps below the rounding error.
+    resting_step = tolerance * np.sqrt(np.maximum(starting_value, 1e-10 * abs(moments.yy)) / curvatures)
+    # A weight stays at zero while the pull on it lies between ``low`` and ``high``.
+    terms = np.array(np.broadcast_arrays(np.where(positive, -np.inf, -l1), l1, l2, resting_step))
+    fits, active = start.copy(), np.arange(len(start))
+    current, ahead, run = start, start, np.zeros((len(start), 1))
+    for _ in range(DESCENT_STEPS):
+        low, high, stiffness, resting_step = terms
+        pull = curvatures * ahead + moments.xy - moments.times_xx(ahead)
+        moved = (pull - np.clip(pull, low, high)) / (curvatures + stiffness)
+        step, progress = moved - ahead, moved - current
+        run = (run + 1) * ((curvatures * step * progress).sum(axis=1, keepdims=True) > 0)
+        fits[active] = current = moved
+        ahead = moved + run / (run + 3) * progress
+        going = (np.abs(step) > resting_step).any(axis=1)
+        if not going.any():
+            return fits
+        if not going.all():
+            active, current, ahead, run = active[going], current[going], ahead[going], run[going]
+            terms = terms[:, going]
+    fits[active] = np.nan
+    return fits

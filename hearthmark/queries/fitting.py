@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthmark.models.dataset import Dataset, NothingToLearnError
 from hearthmark.models.families import Candidate
 from hearthmark.models.linear import LinearTrainer
-from hearthmark.models.solvers import Priors
+from hearthmark.models.solvers import Priors, evidence
 from hearthmark.models.store import PriceModel, load_newest_model, save_model
 from hearthmark.models.trees import indicator_importances
 from hearthmark.models.validation import Trainer
@@ -106,7 +106,7 @@ def fit_bayesian_ridge(spark: SparkSession, folder: str) -> DataFrame:
     trainer = LinearTrainer(_all_listings(spark, folder))
     if trainer.moments.yy <= 0:
         raise NothingToLearnError("All prices are the same")
-    noise, weight = trainer.moments.evidence(Priors())
+    noise, weight = evidence(trainer.moments, Priors())
     coefficients = trainer.fit(Candidate.of("ridge", alpha=weight / noise).build()).coefficients()
     return coefficients.withColumns({"noise_precision": F.lit(noise), "weight_precision": F.lit(weight)})
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.hearthmark.taskRows"
 BROADCAST_BYTES_SETTING = "spark.hearthmark.broadcastBytes"
-DENSE_FEATURES_SETTING = "spark.hearthmark.denseFeatures"
 CONCURRENT_JOBS_SETTING = "spark.hearthmark.concurrentJobs"
 
 SESSION_DEFAULTS = {
@@ -47,11 +46,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 << 20)))
 
 
-def dense_features(spark: SparkSession) -> int:
-    """The most features for which a linear fit may hold a square matrix over all of them."""
-    return int(spark.conf.get(DENSE_FEATURES_SETTING, "4096"))
-
-
 def compiled_apart(rows: DataFrame) -> DataFrame:
     """The same rows in the same partitions, with the generated code ending here.
 

@@ -8,19 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmark.functions.metrics import metrics
+from hearthmark.models import moments, solvers
 from hearthmark.models.dataset import Dataset
 from hearthmark.models.linear import LinearTrainer
-from hearthmark.models.solvers import Objective, Priors
+from hearthmark.models.solvers import NotConvergedError, Objective, Priors, evidence
 from hearthmark.queries import features, fitting
 from hearthmark.schema import CATEGORY_FEATURES, MEASURES, NUMERIC_FEATURES
-from hearthmark.session import BROADCAST_BYTES_SETTING, DENSE_FEATURES_SETTING
+from hearthmark.session import BROADCAST_BYTES_SETTING
 from hearthmark.sources.tables import load
 from tests.support import settings
 
-# Limits under which the test tables' features exceed a square matrix, and then their sums too.
-SPARSE = {DENSE_FEATURES_SETTING: "100"}
-ITERATIVE = {DENSE_FEATURES_SETTING: "8"}
-
 
 def encode(rows: pd.DataFrame, learned_from: pd.DataFrame) -> pd.DataFrame:
     """Standardised numbers and 0/1 features, one named column each."""
@@ -180,33 +177,45 @@ def test_bayesian_ridge(spark, awkward, problem):
     assert by_feature(found).to_dict() == pytest.approx(problem.ridge(weight / noise).to_dict(), rel=1e-5)
 
 
-@pytest.mark.parametrize(("limits", "tolerance"), [({}, 1e-4), (SPARSE, 0.1)], ids=["dense", "sparse"])
-def test_evidence_where_it_takes_many_steps(spark, awkward, problem, limits, tolerance):
+@pytest.fixture(params=[None, 500], ids=["whole matrices", "narrow bands"])
+def any_matrix_size(request, monkeypatch):
+    if request.param:
+        monkeypatch.setattr(moments, "_MATRIX_CELLS", request.param)
+
+
+def test_evidence_where_it_takes_many_steps(spark, awkward, problem, any_matrix_size):
     in_thousands = load(spark, awkward, "listings").selectExpr(
         "* EXCEPT (house_price)", "floor(house_price / 1000) AS house_price"
     )
-    with settings(spark, limits):
-        found = LinearTrainer(Dataset.whole(in_thousands, "listing_id")).moments.evidence(Priors())
+    found = evidence(LinearTrainer(Dataset.whole(in_thousands, "listing_id")).moments, Priors())
     expected = Problem(problem.x, problem.y // 1000).evidence()
     assert expected[1] < 1e-3
-    np.testing.assert_allclose(found, expected, rtol=tolerance)
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
+
+
+def test_a_descent_that_does_not_converge_raises(data, monkeypatch):
+    monkeypatch.setattr(solvers, "DESCENT_STEPS", 3)
+    with pytest.raises(NotConvergedError):
+        LinearTrainer(data).fit(Objective(l1=100))
+
+
+def test_a_number_that_the_table_lacks_is_no_feature(spark, awkward, problem, any_limits):
+    listings = load(spark, awkward, "listings").dropna(subset=list(MEASURES))
+    model = LinearTrainer(Dataset.whole(listings.drop("gross_area"), "listing_id")).fit(Objective(ridge=1))
+    x = problem.x.drop(columns="gross_area")
+    expected = Problem(x, problem.y).ridge()
+    assert by_feature(model.coefficients().toPandas()).to_dict() == pytest.approx(
+        expected.to_dict(), abs=0.01
+    )
+    predicted = by_listing(model.predict(model.space.prepare(listings))).predicted_price
+    np.testing.assert_allclose(predicted, predict(x, expected), atol=0.01)
 
 
 @pytest.mark.parametrize(
-    ("limits", "objective"),
-    [
-        (SPARSE, Objective(ridge=1)),
-        (SPARSE, Objective(l1=100)),
-        (SPARSE, Objective(positive=True)),
-        (ITERATIVE, Objective(ridge=1)),
-        (ITERATIVE, Objective(l1=0.5, l2=0.5)),
-    ],
+    "objective", [Objective(ridge=1), Objective(l1=100), Objective(positive=True), Objective(l1=0.5, l2=0.5)]
 )
-def test_wide_feature_spaces_reach_the_same_minimum(spark, data, problem, limits, objective):
-    with settings(spark, limits):
-        trainer = LinearTrainer(data)
-        assert trainer.has_moments == (limits is SPARSE)
-        found = by_feature(trainer.fit(objective).coefficients().toPandas())
+def test_every_kind_of_penalty_reaches_its_minimum(data, problem, objective, any_matrix_size):
+    found = by_feature(LinearTrainer(data).fit(objective).coefficients().toPandas())
     penalties = objective.l1, objective.l2 + objective.ridge / len(problem.y)
     best = problem.loss(problem.coordinate_descent(*penalties, objective.positive), *penalties)
     assert problem.loss(found, *penalties) <= best * (1 + 1e-5)
@@ -221,17 +230,6 @@ def test_each_fold_is_predicted_from_the_others(spark, awkward, problem):
         np.testing.assert_allclose(fold.predicted_price, expected, atol=0.01)
 
 
-@pytest.mark.parametrize("limits", [SPARSE, ITERATIVE], ids=["sparse", "iterative"])
-def test_wide_feature_spaces_give_the_same_held_out_predictions(spark, data, limits):
-    def predictions() -> pd.Series:
-        rows = LinearTrainer(data).held_out(Objective(l2=5)).toPandas()
-        return rows.set_index(["listing_id", "fold"]).predicted_price.sort_index()
-
-    expected = predictions()
-    with settings(spark, limits):
-        pd.testing.assert_series_equal(predictions(), expected, rtol=1e-3)
-
-
 def test_fold_metrics_of_many_models_equal_those_of_their_predictions(spark, data):
     trainer, names = LinearTrainer(data), ("tpr2_5", "mape", "rmsle")
     objectives = [Objective(ridge=0.01), Objective(ridge=30), Objective(intercept=False)]
