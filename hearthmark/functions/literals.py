@@ -11,12 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant ``array<double>`` of at least one value."""
-    text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
-
-
 def text_array(texts: Iterable[str]) -> Column:
     """A constant ``array<string>``."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

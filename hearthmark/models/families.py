@@ -101,11 +101,16 @@ ENSEMBLE_FAMILIES = {
             "min_gain": uniform(0, 5),
         },
     ),
-    # Few, well-filled leaves: six levels keep a tree under a hundred of them.
+    # Few, well-filled leaves: their number limits a tree more than its depth does.
     "boosting_b": Family(
         trees.boosting,
-        {"trees": 20, "max_depth": 5, "learning_rate": 0.3, "min_leaf_rows": 20},
-        {"trees": whole(100, 2000), "max_depth": whole(3, 6), "learning_rate": uniform(0.001, 0.3)},
+        {"trees": 20, "max_depth": 5, "learning_rate": 0.3, "min_leaf_rows": 20, "max_leaves": 100},
+        {
+            "trees": whole(100, 2000),
+            "max_depth": whole(3, 12),
+            "max_leaves": whole(20, 100),
+            "learning_rate": uniform(0.001, 0.3),
+        },
     ),
     # Coarse features: the number of cut points is itself a setting.
     "boosting_c": Family(
@@ -151,9 +156,10 @@ class Candidate:
         return cls(family, {**FAMILIES[family].defaults, **changes})
 
     @classmethod
-    def drawn(cls, family: str, draws: random.Random) -> Candidate:
-        """The family with settings drawn from its search space."""
-        return cls.of(family, **{name: pick(draws) for name, pick in FAMILIES[family].space.items()})
+    def drawn(cls, family: str, draws: random.Random, **ranges: Range) -> Candidate:
+        """The family with settings drawn from its search space, or from ``ranges`` where given."""
+        space = FAMILIES[family].space
+        return cls.of(family, **{name: ranges.get(name, pick)(draws) for name, pick in space.items()})
 
     @property
     def is_linear(self) -> bool:
@@ -164,11 +170,16 @@ class Candidate:
         """What is to be fitted."""
         return FAMILIES[self.family].build(**self.settings)
 
-    def with_at_most(self, **limits: int | None) -> Candidate:
-        """This candidate with the named settings, where it has them, no higher than their limits."""
-        lowered = {
-            name: min(self.settings[name], limit)
-            for name, limit in limits.items()
-            if limit is not None and name in self.settings
-        }
-        return Candidate(self.family, {**self.settings, **lowered})
+    @property
+    def size_setting(self) -> str:
+        """The setting of a tree family whose smaller values a fit at a larger one includes."""
+        return "trees" if self.family in ENSEMBLE_FAMILIES else "max_depth"
+
+    @property
+    def size(self) -> int:
+        """The value of that setting."""
+        return self.settings[self.size_setting]
+
+    def resized(self, size: int) -> Candidate:
+        """This candidate at another size."""
+        return Candidate(self.family, {**self.settings, self.size_setting: size})

@@ -31,7 +31,7 @@ _ALL_ROWS = FOLD_COUNT
 
 @dataclass(frozen=True)
 class PriceLevels:
-    """Per ``slot`` its ``row_count`` and, per fit, how far its mean log price lies above the usual one.
+    """Per ``slot`` and fit, how far its mean log price lies above the usual one.
 
     A column in which no feature is set counts as a value of its own, with a negative slot.
     """
@@ -57,7 +57,7 @@ class PriceLevels:
         )
         # Single precision hides the order of summation, so the same rows always give the same trees.
         rounded = f"CAST(array({levels}) AS array<float>) AS levels"
-        return cls(Lookup.of(sums.selectExpr("slot", f"sizes[{_ALL_ROWS}] AS row_count", rounded)))
+        return cls(Lookup.of(sums.selectExpr("slot", rounded)))
 
     def attach(self, prepared: DataFrame) -> DataFrame:
         """Add each category column's levels for all fits; ``with_tree_input`` picks from them."""
@@ -66,15 +66,6 @@ class PriceLevels:
             prepared = levels.join(prepared.withColumn("slot", slot), ["slot"], "left")
         return prepared.drop("slot")
 
-    def with_shares(self, features: DataFrame) -> DataFrame:
-        """Add each feature's ``share`` in the variation of its ``source_column``; a number has it all."""
-        variation = F.expr(f"greatest(row_count * pow(levels[{_ALL_ROWS}], 2), 1e-300)")
-        slotted = features.withColumn("slot", F.col("feature_no"))
-        weighted = self.lookup.join(slotted, ["slot"], "left").withColumn("variation", variation)
-        per_input = weighted.groupBy("source_column").agg(F.sum("variation").alias("total"))
-        shared = weighted.join(F.broadcast(per_input), "source_column")
-        return shared.selectExpr(*features.columns, "variation / total AS share")
-
 
 def with_tree_input(rows: DataFrame, without_fold: int | None = None) -> DataFrame:
     """Add ``features``, the vector of ``TREE_INPUTS`` for the fit without a fold or on all rows."""

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.literals import double_array, text_array
+from hearthmark.models.cutbacks import predict_cut_back
 from hearthmark.models.dataset import FOLD_COUNT, Dataset, inside_fold, outside_fold
 from hearthmark.models.features import FeatureSpace
 from hearthmark.models.price_levels import TREE_INPUTS, PriceLevels, with_tree_input
 from hearthmark.operators.joins import Lookup
-from hearthmark.schema import NUMERIC_FEATURES, PRICE
+from hearthmark.schema import PRICE
 from hearthmark.session import shared_property
+from hearthmark.sources.tables import small_table
 
 DEFAULT_CUT_POINTS = 63
 
 # Each level of a tree is a Spark job, so a core must get enough work to be worth its task.
 _ROW_VISITS_PER_CORE = 15_000
+# Rows of deeper forests remember their nodes, so that the trees need not travel with every task.
+_SHALLOW_DEPTH = 12
 
 
 def _shared_options(max_depth: int, min_leaf_rows: int, cut_points: int) -> dict:
@@ -40,6 +42,7 @@ def forest(
 ) -> Estimator:
     """The mean of trees that are each grown on their own resample of the rows."""
     options = _shared_options(max_depth, min_leaf_rows, DEFAULT_CUT_POINTS)
+    options["cacheNodeIds"] = trees > 1 and max_depth > _SHALLOW_DEPTH
     return RandomForestRegressor(numTrees=trees, featureSubsetStrategy=feature_draw, **options)
 
 
@@ -57,8 +60,12 @@ def boosting(
     feature_share: float = 1.0,
     min_gain: float = 0.0,
     cut_points: int = DEFAULT_CUT_POINTS,
+    max_leaves: int | None = None,
 ) -> Estimator:
-    """Trees fitted one after another to the errors that remain, with squared loss."""
+    """Trees fitted one after another to the errors that remain, with squared loss.
+
+    ``max_leaves`` holds because each leaf must then have at least that fraction of the rows.
+    """
     return GBTRegressor(
         maxIter=trees,
         # MLlib fits each tree to twice the remaining error.
@@ -66,6 +73,7 @@ def boosting(
         subsamplingRate=row_share,
         featureSubsetStrategy=str(float(feature_share)),
         minInfoGain=min_gain,
+        minWeightFractionPerNode=1 / max_leaves if max_leaves else 0.0,
         **_shared_options(max_depth, min_leaf_rows, cut_points),
     )
 
@@ -84,14 +92,18 @@ class TreeModel:
         return self.ensemble.transform(rows).select(*prepared.columns, "predicted_price")
 
     def effects(self) -> DataFrame:
-        """The features, each with its share of the squared error that the splits removed as ``effect``.
+        """The trees' inputs, each with its share of the squared error that the splits removed.
 
-        A category column's share is divided among its levels by how much each makes it vary.
+        Trees split on a category column as a whole, so they have no ``effect`` per level.
         """
-        importances = double_array(self.ensemble.featureImportances.toArray())
-        by_column = F.map_from_arrays(text_array(TREE_INPUTS), importances)
-        effect = F.try_element_at(by_column, "source_column") * F.col("share")
-        return self.levels.with_shares(self.space.features()).withColumn("effect", effect).drop("share")
+        shares = zip(TREE_INPUTS, self.ensemble.featureImportances.toArray())
+        inputs = {name: share for name, share in shares if name not in self.space.scaler.absent}
+        records = [
+            {"feature_no": number, "feature": name, "source_column": name, "effect": share}
+            for number, (name, share) in enumerate(inputs.items())
+        ]
+        columns = "feature_no int, feature string, source_column string, effect double"
+        return small_table(self.levels.lookup.table.sparkSession, records, columns)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the trees, in MLlib's format, and the price levels to a new folder."""
@@ -117,10 +129,22 @@ class TreeTrainer:
 
     def predict_fold(self, estimator: Estimator, fold: int) -> DataFrame:
         """The rows of one fold, predicted by trees and price levels that were learned without them."""
+        ensemble, held_out = self._fit_without(estimator, fold)
+        return ensemble.transform(held_out)
+
+    def predict_fold_at_sizes(
+        self, largest: Estimator, fold: int, setting: str, sizes: Sequence[int]
+    ) -> DataFrame:
+        """The same for each ``size`` of one setting, from a single fit of the largest."""
+        if len(sizes) == 1:
+            return self.predict_fold(largest, fold).withColumn("size", F.lit(sizes[0]))
+        return predict_cut_back(*self._fit_without(largest, fold), setting, sizes)
+
+    def _fit_without(self, estimator: Estimator, fold: int) -> tuple[Model, DataFrame]:
         rows = with_tree_input(self._rows, fold)
         # Folds are fitted side by side, so each fills the cores with fewer and larger tasks.
         ensemble = self._grow(estimator, outside_fold(rows, fold), fits_at_once=FOLD_COUNT)
-        return ensemble.transform(inside_fold(rows, fold))
+        return ensemble, inside_fold(rows, fold)
 
     def _grow(self, estimator: Estimator, rows: DataFrame, fits_at_once: int = 1) -> Model:
         visits_per_row = estimator.getNumTrees() if isinstance(estimator, RandomForestRegressor) else 1
@@ -140,16 +164,9 @@ class TreeTrainer:
 def indicator_importances(data: Dataset, estimator: Estimator) -> DataFrame:
     """Each feature's ``importance`` to trees that split on the 0/1 features themselves.
 
-    This credits every single level exactly, at a cost that grows with the number of levels. Those
-    with too few rows to fill a leaf can never be split on and are left out of the fit.
+    This credits every single level exactly, at a cost that grows with the number of levels.
     """
     data.require_train_rows()
-    fills_leaf = f"level_no > 0 AND listing_count >= {estimator.getMinInstancesPerNode()}"
-    levels = data.space.encoder.dictionary.table.where(fills_leaf).select("feature_no").toArrow()
-    usable = [*range(len(NUMERIC_FEATURES)), *sorted(levels["feature_no"].to_pylist())]
-    rows = VectorSlicer(inputCol="features", outputCol="usable", indices=usable).transform(data.vectors)
-    ensemble = estimator.setSeed(data.seed).setFeaturesCol("usable").fit(rows)
-
-    importances = np.zeros(data.space.size)
-    importances[usable] = ensemble.featureImportances.toArray()
-    return data.space.features().withColumn("importance", F.get(double_array(importances), "feature_no"))
+    importances = estimator.setSeed(data.seed).fit(data.vectors).featureImportances.toArray()
+    credited = data.space.per_feature(importances).join(data.space.features(), ["feature_no"])
+    return credited.withColumnRenamed("value", "importance")

@@ -2,11 +2,13 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean, pstdev
 
+from pyspark.errors import IllegalArgumentException, PythonException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ log = logging.getLogger(__name__)
 FittedModel = LinearModel | TreeModel
 
 _FOLD_METRICS = ("tpr2_5", "mape", "rmsle")
+# What bad settings or unsuitable rows raise. A cancelled job or a storage fault must end the run.
+_FIT_ERRORS = (ArithmeticError, TypeError, ValueError, IllegalArgumentException, PythonException)
 
 
 @dataclass(frozen=True)
@@ -49,14 +53,15 @@ class FoldResult:
 FoldResults = dict[tuple[Candidate, int], FoldResult]
 
 
-def summarize(folds: Sequence[FoldResult]) -> dict[str, float | None]:
-    """Mean and spread of the fold scores, and the mean errors of the folds that have them."""
+def summarize(folds: Sequence[FoldResult]) -> dict:
+    """The fold scores with their mean and spread, and the mean errors of the folds that have them."""
 
     def mean(values: Iterable[float | None]) -> float | None:
         known = [value for value in values if value is not None]
         return fmean(known) if known else None
 
     return {
+        "fold_scores": [fold.score for fold in folds],
         "cv_mean": fmean(fold.score for fold in folds),
         "cv_std": pstdev(fold.score for fold in folds),
         "cv_mape": mean(fold.mape for fold in folds),
@@ -67,8 +72,8 @@ def summarize(folds: Sequence[FoldResult]) -> dict[str, float | None]:
 class Trainer:
     """Runs fits side by side and remembers their results, so that none is ever repeated.
 
-    All candidates see the same folds in the same order. A fit that fails is logged and leaves the
-    others alone.
+    All candidates see the same folds in the same order, and those that differ only in size share
+    their fits. A fit that fails on its settings or rows is logged and leaves the others alone.
     """
 
     def __init__(self, data: Dataset):
@@ -79,7 +84,7 @@ class Trainer:
 
     def fit(self, candidate: Candidate) -> FittedModel:
         """Fit on all train rows."""
-        return self._trainer_for(candidate).fit(candidate.build())
+        return (self._linear if candidate.is_linear else self._trees).fit(candidate.build())
 
     def fit_all(self, candidates: Sequence[Candidate]) -> dict[Candidate, FittedModel]:
         """Fit each candidate on all train rows; those that fail are left out."""
@@ -87,7 +92,7 @@ class Trainer:
         def attempt(candidate: Candidate) -> FittedModel | None:
             try:
                 return self.fit(candidate)
-            except Exception:
+            except _FIT_ERRORS:
                 log.exception("Could not fit %s", candidate)
                 return None
 
@@ -101,9 +106,12 @@ class Trainer:
         """For each candidate, its results on the first ``folds`` folds."""
         wanted = [(each, fold) for each in dict.fromkeys(candidates) for fold in range(folds)]
         new = [fit for fit in wanted if fit not in self._folds]
-        together = dict.fromkeys(each for each, _ in new if each.is_linear and self._linear.has_moments)
-        steps = [partial(self._score_linear, list(together))] if together else []
-        steps += [partial(self._score_fold, each, fold) for each, fold in new if each not in together]
+        linear, sizes = list(dict.fromkeys(each for each, _ in new if each.is_linear)), defaultdict(list)
+        for each, fold in new:
+            if not each.is_linear:
+                sizes[each.resized(0), fold].append(each.size)
+        steps = [partial(self._score_linear, linear)] if linear else []
+        steps += [partial(self._score_trees, shape, fold, own) for (shape, fold), own in sizes.items()]
         for results in run_concurrently(self.data.spark, *steps):
             self._folds.update(results)
         return [tuple(self._folds[each, fold] for fold in range(folds)) for each in candidates]
@@ -122,16 +130,13 @@ class Trainer:
         ]
         return reduce(DataFrame.unionByName, tables)
 
-    def _trainer_for(self, candidate: Candidate) -> LinearTrainer | TreeTrainer:
-        return self._linear if candidate.is_linear else self._trees
-
     def _score_linear(self, candidates: Sequence[Candidate]) -> FoldResults:
         """Score all candidates together; if that fails, family by family to spare the sound ones."""
         results = {(each, fold): FoldResult() for each in candidates for fold in range(FOLD_COUNT)}
         try:
             for position, row in self._linear.fold_metrics([each.build() for each in candidates]):
                 results[candidates[position], row.fold] = FoldResult.of(row)
-        except Exception:
+        except _FIT_ERRORS:
             families = dict.fromkeys(candidate.family for candidate in candidates)
             if len(families) == 1:
                 log.exception("Could not cross-validate %s", *families)
@@ -140,11 +145,14 @@ class Trainer:
                     results |= self._score_linear([each for each in candidates if each.family == family])
         return results
 
-    def _score_fold(self, candidate: Candidate, fold: int) -> FoldResults:
+    def _score_trees(self, shape: Candidate, fold: int, sizes: Sequence[int]) -> FoldResults:
+        results, largest = dict.fromkeys(sizes, FoldResult()), shape.resized(max(sizes))
         try:
-            predicted = self._trainer_for(candidate).predict_fold(candidate.build(), fold)
-            scores = predicted.withColumnRenamed(PRICE, "actual_price").agg(*metrics(*_FOLD_METRICS))
-            return {(candidate, fold): FoldResult.of(scores.first())}
-        except Exception:
-            log.exception("Could not fit %s without fold %d", candidate, fold)
-            return {(candidate, fold): FoldResult()}
+            predicted = self._trees.predict_fold_at_sizes(largest.build(), fold, shape.size_setting, sizes)
+            by_size = predicted.withColumnRenamed(PRICE, "actual_price").groupBy("size")
+            results |= {
+                row["size"]: FoldResult.of(row) for row in by_size.agg(*metrics(*_FOLD_METRICS)).collect()
+            }
+        except _FIT_ERRORS:
+            log.exception("Could not fit %s without fold %d", largest, fold)
+        return {(shape.resized(size), fold): result for size, result in results.items()}

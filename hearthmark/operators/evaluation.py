@@ -17,15 +17,18 @@ DEAR_PRICE = 3_500_000
 # The score of a fold that yields none, and the lowest mean score that a search tells apart.
 FAILED_FOLD_SCORE = -1.0
 OBJECTIVE_FLOOR = -0.5
+OVERFIT_SIGNS = ("try_divide(train_tpr2, test_tpr2) AS overfit_ratio", "train_tpr2 - cv_mean AS train_cv_gap")
 
+_PRICE_RANGE = f"if(actual_price < {DEAR_PRICE}, 'low', 'high')"
 
-def standard_metrics(predictions: DataFrame, keys: Sequence[str] = MODEL_SPLIT) -> DataFrame:
-    """R2, root mean squared, mean and median absolute, percentage and logarithmic error."""
+
+def standard_metrics(predictions: DataFrame, keys: Sequence[str] = MODEL_SPLIT, *more: str) -> DataFrame:
+    """R2, root mean squared, mean and median absolute, percentage and logarithmic error, and ``more``."""
     usable = predictions.where(IS_USABLE)
     medians = exact_quantiles(usable, keys, ABSOLUTE_ERROR, {"median_ae": 0.5})
-    means = usable.groupBy(*keys).agg(*metrics("row_count", "r2", "rmse", "mae", "mape", "rmsle"))
+    means = usable.groupBy(*keys).agg(*metrics("row_count", "r2", "rmse", "mae", "mape", "rmsle", *more))
     return means.join(medians, list(keys)).select(
-        *keys, "row_count", "r2", "rmse", "mae", "median_ae", "mape", "rmsle"
+        *keys, "row_count", "r2", "rmse", "mae", "median_ae", "mape", "rmsle", *more
     )
 
 
@@ -47,7 +50,7 @@ def error_percentiles(predictions: DataFrame, keys: Sequence[str] = MODEL_SPLIT)
 
 def price_range_metrics(predictions: DataFrame) -> DataFrame:
     """Each model's test metrics for cheaper and for dearer homes."""
-    price_range = F.expr(f"if(actual_price < {DEAR_PRICE}, 'low', 'high') AS price_range")
+    price_range = F.expr(f"{_PRICE_RANGE} AS price_range")
     return (
         predictions.where(f"split_name = 'test' AND actual_price >= 0 AND {IS_USABLE}")
         .groupBy("model_name", price_range)
@@ -56,6 +59,13 @@ def price_range_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
+def segment_metrics(predictions: DataFrame) -> DataFrame:
+    """One model's metrics per ``scope`` and ``segment``: overall, per price range and per ``district``."""
+    segments = f"stack(3, 'all', 'all', 'price_range', {_PRICE_RANGE}, 'district', district)"
+    scoped = predictions.selectExpr(f"{segments} AS (scope, segment)", "actual_price", "predicted_price")
+    return standard_metrics(scoped, ["scope", "segment"], "tpr2_5")
+
+
 def fold_metrics(held_out: DataFrame) -> DataFrame:
     """Per model and fold the score that tuning maximises, and two errors; null if the fold failed."""
     fold = ["model_name", "repeat_no", "fold_no"]
@@ -110,8 +120,7 @@ def leaderboard(predictions: DataFrame) -> DataFrame:
         "cv_std",
         "train_tpr2",
         "test_tpr2",
-        "try_divide(train_tpr2, test_tpr2) AS overfit_ratio",
-        "train_tpr2 - cv_mean AS train_cv_gap",
+        *OVERFIT_SIGNS,
     )
 
 

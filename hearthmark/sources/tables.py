@@ -11,6 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,8 +83,9 @@ def publish(rows: DataFrame, location: str) -> DataFrame:
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for standard CSV: a header, doubled quotes and untrimmed cells."""
-    return rows.write.format("csv").options(
+    """A writer for standard CSV: a header, doubled quotes, untrimmed cells and arrays as JSON."""
+    arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    return rows.withColumns(arrays).write.format("csv").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -7,14 +7,18 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from py4j.protocol import Py4JError
 
 from hearthmark.models import search
 from hearthmark.models.dataset import Dataset
 from hearthmark.models.families import ENSEMBLE_FAMILIES, FAMILIES, Candidate
 from hearthmark.models.search import Effort
+from hearthmark.models.store import load_newest_model
+from hearthmark.models.trees import TreeTrainer
 from hearthmark.models.validation import FoldResult, Trainer
 from hearthmark.queries import tuning
 from hearthmark.sources.tables import load
+from tests.support import newest_working_folder, read_csv
 
 
 class ScriptedTrainer:
@@ -46,8 +50,8 @@ def test_failed_folds_and_hopeless_trials_are_penalised():
 
 @pytest.mark.parametrize("family", FAMILIES)
 def test_drawn_settings_can_be_built_and_repeat_with_the_seed(spark, family):
-    assert Effort().trials(family, seed=3) == Effort().trials(family, seed=3)
-    assert Effort().trials(family, seed=3) != Effort().trials(family, seed=4)
+    assert Effort().candidates(family, seed=3) == Effort().candidates(family, seed=3)
+    assert Effort().candidates(family, seed=3) != Effort().candidates(family, seed=4)
     assert Candidate.drawn(family, random.Random(0)).build() is not None
 
 
@@ -58,12 +62,35 @@ def test_a_failing_family_is_logged_and_stops_no_other(spark, awkward, caplog):
     rows = {row.model_name: row for row in comparison.collect()}
     assert None not in rows["ridge"] and rows["ridge"].rank_no == 1
     for candidate in broken:
-        assert set(rows[candidate.family][1:-1]) == {None}
+        assert set(rows[candidate.family][1:]) == {None}
         assert f"Could not fit {candidate}" in caplog.text
 
 
+def test_a_fault_of_the_cluster_is_no_failed_fold(spark, awkward, monkeypatch):
+    def cancelled(*_):
+        raise Py4JError("The job was cancelled")
+
+    monkeypatch.setattr(TreeTrainer, "predict_fold_at_sizes", cancelled)
+    with pytest.raises(Py4JError):
+        Trainer(Dataset.whole(load(spark, awkward, "listings"), "listing_id")).cross_validate(
+            [Candidate.of("decision_tree")]
+        )
+
+
+def test_a_full_search_spans_the_ranges_of_sizes_depths_and_leaves():
+    drawn = {family: Effort().candidates(family, seed=42)[1:] for family in ENSEMBLE_FAMILIES}
+    for family, candidates in drawn.items():
+        sizes, most = [each.size for each in candidates], 3000 if family == "boosting_c" else 2000
+        assert 100 <= min(sizes) < 200 and most - 100 < max(sizes) <= most
+    assert {each.settings["max_depth"] for each in drawn["boosting_b"]} == set(range(3, 13))
+    assert {each.settings["max_leaves"] // 20 for each in drawn["boosting_b"]} - {5} == {1, 2, 3, 4}
+
+
 def test_all_eleven_families_are_ranked(spark, supplied):
-    board = tuning.compare_base_models(spark, supplied, Effort(max_trees=2)).toPandas().sort_values("rank_no")
+    board = tuning.compare_base_models(spark, supplied, Effort(untuned_trees=2)).orderBy("rank_no").toPandas()
+    written = read_csv(newest_working_folder(spark, "comparison")).sort_values("rank_no")
+    assert written.model_name.tolist() == board.model_name.tolist()
+    assert written.cv_mean.tolist() == pytest.approx(board.cv_mean.tolist())
     assert set(board.model_name) == set(FAMILIES) and board.notna().all(axis=None)
     assert board.rank_no.tolist() == list(range(1, 12)) and board.cv_mean.is_monotonic_decreasing
     assert board.cv_mean.max() > 0.7 and board.cv_mape.min() < 22
@@ -77,10 +104,12 @@ def test_penalty_search(spark, supplied):
         assert own.alpha.between(1e-5, 10 if family == "ridge" else 100).all()
         assert (own.l1_ratio.notna() == (family == "elastic_net")).all()
         assert own.index[own.is_best].tolist() == [own.score.idxmax()] and own.score.max() > 0.7
+        refitted = load_newest_model(spark, str(newest_working_folder(spark, "tuned") / family))
+        assert refitted.candidate.settings["alpha"] == own.alpha[own.is_best].item()
 
 
 def test_search_over_constraints_and_priors(spark, supplied):
-    trials = tuning.tune_penalty_free_models(spark, supplied, Effort(linear_trials=20)).toPandas()
+    trials = tuning.tune_penalty_free_models(spark, supplied, Effort(trials=20)).toPandas()
     assert sorted(trials.model_name[trials.is_best]) == ["bayesian_ridge", "least_squares"]
     plain = trials[trials.model_name == "least_squares"]
     assert plain.settings.nunique() == 4 and plain.score.max() > 0.7
@@ -88,15 +117,27 @@ def test_search_over_constraints_and_priors(spark, supplied):
 
 def test_weak_trees_stop_early(spark, supplied):
     trials = tuning.tune_with_early_stopping(spark, supplied).toPandas()
-    assert Counter(trials.fold_scores.map(len)) == {3: 6, 9: 2, 10: 1}
+    assert Counter(trials.fold_scores.map(len)) == {3: 133, 9: 44, 10: 23}
+    assert set(trials.max_depth) == set(range(3, 31))
     assert not trials.duplicated(["max_depth", "min_leaf_rows"]).any()
     [best] = trials[trials.is_best].itertuples()
     assert len(best.fold_scores) == 10 and best.score > 0.25
 
 
 def test_every_ensemble_family_gets_a_best_trial(spark, supplied):
-    effort = Effort(tree_trials=2, max_trees=1, max_depth=3)
+    effort = Effort(trials=2, drawn_trees=(1, 1), untuned_trees=1)
     trials = tuning.tune_tree_ensembles(spark, supplied, effort).toPandas()
     assert sorted(trials.model_name[trials.is_best]) == sorted(ENSEMBLE_FAMILIES)
     assert len(trials) == 10 and (trials.fold_scores.map(min) > 0).all()
     assert {json.loads(settings)["trees"] for settings in trials.settings} == {1}
+    for best in trials[trials.is_best].itertuples():
+        refitted = load_newest_model(spark, str(newest_working_folder(spark, "tuned") / best.model_name))
+        assert refitted.candidate.settings == json.loads(best.settings)
+
+
+def test_the_training_run_halves_the_error_of_the_mean(spark, supplied):
+    rows = tuning.train_price_model(spark, supplied, Effort(trials=1, untuned_trees=1)).toPandas()
+    train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
+    assert rows.row_id.is_unique and rows.model_name.nunique() == 1
+    plain_error = (test.house_price - train.house_price.mean()).abs().mean()
+    assert (test.house_price - test.predicted_price).abs().mean() <= plain_error / 2

@@ -12,7 +12,7 @@ from hearthmark.operators.sampling import held_out_folds, with_split
 from hearthmark.queries import features_sql, fitting
 from hearthmark.schema import CATEGORY_FEATURES, MEASURES, NUMERIC_FEATURES
 from hearthmark.sources.tables import load
-from tests.support import run_sql
+from tests.support import run_sql, write_rows
 
 KEY = "listing_id"
 SMALL_FOREST = Candidate.of("random_forest", trees=4, max_depth=4, min_leaf_rows=2)
@@ -70,6 +70,44 @@ def test_importances_cover_every_feature_and_favour_the_areas(spark, supplied):
     assert ranked.importance[is_area].sum() > ranked.importance[~is_area].max()
 
 
+def test_a_dear_neighborhood_of_few_rows_gets_its_importance(spark, tmp_path):
+    # Made-up homes that differ only in their neighbourhood.
+    home = dict.fromkeys(NUMERIC_FEATURES, 3)
+    places = [("ordinary", 1_000_000)] * 500 + [("rare", 9_000_000)] * 16
+    rows = [
+        home | {KEY: key, "neighborhood": name, "house_price": price}
+        for key, (name, price) in enumerate(places)
+    ]
+    best = fitting.tree_feature_importances(
+        spark, write_rows(tmp_path, "listings", rows)
+    ).where("rank_no = 1")
+    assert best.select("feature", "importance").collect() == [("neighborhood_rare", 1)]
+
+
+@pytest.mark.parametrize("family", ["decision_tree", "boosting_a"])
+def test_one_fit_predicts_what_separate_fits_of_each_size_do(spark, awkward, family):
+    trainer, shape = TreeTrainer(Dataset.whole(load(spark, awkward, "listings"), KEY)), Candidate.of(family)
+    shared = trainer.predict_fold_at_sizes(shape.resized(6).build(), 4, shape.size_setting, [3, 6]).toPandas()
+    for size, own in shared.groupby("size"):
+        separate = trainer.predict_fold(shape.resized(size).build(), 4).select("predicted_price").toPandas()
+        np.testing.assert_allclose(own.predicted_price, separate.predicted_price)
+
+
+def test_a_forest_cut_back_to_all_its_trees_is_the_forest(spark, awkward):
+    trainer = TreeTrainer(Dataset.whole(load(spark, awkward, "listings"), KEY))
+    shared = trainer.predict_fold_at_sizes(
+        SMALL_FOREST.build(), 0, "trees", [2, 4]
+    ).where("size = 4").toPandas()
+    whole = trainer.predict_fold(SMALL_FOREST.build(), 0).select("predicted_price").toPandas()
+    np.testing.assert_allclose(shared.predicted_price, whole.predicted_price)
+
+
+def test_the_leaf_limit_holds_at_any_depth(spark, supplied):
+    deep = Candidate.of("boosting_b", trees=2, max_depth=12, max_leaves=20)
+    fitted = TreeTrainer(Dataset.whole(load(spark, supplied, "listings"), KEY)).fit(deep.build())
+    assert all(10 < (tree.numNodes + 1) / 2 <= 20 for tree in fitted.ensemble.trees)
+
+
 def test_test_rows_and_partitioning_leave_the_model_alone(spark, awkward):
     def predictions(listings):
         data = Dataset.split(listings, KEY)
