@@ -10,7 +10,7 @@ from hearthmark.functions.draws import DEFAULT_SEED
 from hearthmark.models.dataset import NothingToLearnError
 from hearthmark.models.search import Effort
 from hearthmark.models.store import UnusableModelError
-from hearthmark.plans import cleaning, exploration, ingest, serving, training
+from hearthmark.plans import cleaning, exploration, ingest, monitoring, serving, training
 from hearthmark.session import build_session
 from hearthmark.sources.tables import MissingInputError, publish_csv, read_table
 from hearthmark.streaming import jobs
@@ -22,11 +22,11 @@ _OPTIONS = {
     "lenient": {"action": "store_true", "help": "keep small districts, cheap ads and age ranges"},
     "csv": {"action": "store_true", "help": "also publish the clean table as CSV"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of split, folds and search"},
-    "trials": {"type": int, "default": Effort.tree_trials, "help": "settings to try per family"},
-    "max_trees": {"type": int, "help": "largest ensemble to grow (default: no limit)"},
-    "max_depth": {"type": int, "default": Effort.max_depth, "help": "deepest tree to grow"},
+    "trials": {"type": int, "default": Effort.trials, "help": "settings to try per family"},
+    "drawn_trees": {"type": int, "nargs": 2, "help": "least and most trees to try (default: 100 to 3,000)"},
+    "untuned_trees": {"type": int, "help": "trees of the untuned ensembles (default: each family's own)"},
     "for_requests": {"action": "store_true", "help": "ignore the gross area, which requests lack"},
-    "large_files": {"action": "store_true", "help": "files are too large for memory and share a header"},
+    "large_files": {"action": "store_true", "help": "files are too large to be read as one text each"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -51,12 +51,12 @@ def _train(
     rules: str | None,
     seed: int,
     trials: int,
-    max_trees: int | None,
-    max_depth: int,
+    drawn_trees: tuple[int, int] | None,
+    untuned_trees: int | None,
     for_requests: bool,
 ) -> None:
     """Clean a raw table, compare and tune all model families, and save the winner."""
-    effort = Effort(linear_trials=trials, tree_trials=trials, max_trees=max_trees, max_depth=max_depth)
+    effort = Effort(trials, drawn_trees, untuned_trees)
     result = training.run_training(spark, scrape, store, rules, seed, effort, for_requests)
     print(f"Saved {result.model.candidate.family} in {result.folder}: {result.model.performance}")
 
@@ -78,9 +78,11 @@ _JOBS: dict[str, tuple[Callable, Sequence[str], Sequence[str]]] = {
     "train": (
         _train,
         ["scrape", "store"],
-        ["rules", "seed", "trials", "max_trees", "max_depth", "for_requests"],
+        ["rules", "seed", "trials", "drawn_trees", "untuned_trees", "for_requests"],
     ),
     "serve": (_serve, ["store", "requests", "output"], []),
+    "catalog": (monitoring.run_catalog, ["store", "output"], []),
+    "evaluate": (monitoring.run_evaluation, ["scrape", "store", "output"], ["rules"]),
     "places": (serving.run_place_lookup, ["listings", "output"], []),
     "stream-convert": (jobs.convert_arrivals, ["ads", "output"], ["rules", "every"]),
     "stream-screen": (jobs.screen_arrivals, ["ads", "listings", "output"], ["rules", "every"]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.literals import text_array
 from hearthmark.models.store import FOLDER_PREFIX, REQUIRED_ARTIFACTS, UnusableModelError
 from hearthmark.operators.joins import Lookup
-from hearthmark.schema import CATEGORY_FEATURES, REQUEST_NUMBERS
+from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, REQUEST_NUMBERS
 
 
 def _model_folders(models: DataFrame) -> DataFrame:
@@ -56,9 +56,10 @@ class RegisteredModel:
     """A linear model given by its rows in the two tables."""
 
     model_id: int
-    # The intercept plus the terms of the numeric features that requests lack, which count as 0.
+    folder_name: str
+    # The intercept plus the terms of the numeric features that no listing has, which count as 0.
     base_price: float
-    # Effect, center and spread of each numeric feature that requests supply.
+    # Effect, center and spread of each numeric feature that listings have.
     numbers: Mapping[str, tuple[float, float, float]]
     levels: Lookup
     unsupplied_features: DataFrame
@@ -78,27 +79,33 @@ class RegisteredModel:
         numeric = own.where("center IS NOT NULL").selectExpr(
             "feature", "effect", "center", "coalesce(nullif(spread, 0D), 1D) AS spread"
         )
-        is_supplied = F.col("feature").isin(*REQUEST_NUMBERS)
-        supplied, at_zero = numeric.agg(
-            F.collect_list(F.when(is_supplied, F.struct(*numeric.columns))),
-            F.sum(F.when(~is_supplied, F.expr("effect * -center / spread"))),
+        is_known = F.col("feature").isin(*NUMERIC_FEATURES)
+        known, at_zero = numeric.agg(
+            F.collect_list(F.when(is_known, F.struct(*numeric.columns))),
+            F.sum(F.when(~is_known, F.expr("effect * -center / spread"))),
         ).first()
         return cls(
             folder.model_id,
+            folder.folder_name,
             folder.intercept + (at_zero or 0.0),
-            {name: tuple(terms) for name, *terms in supplied},
+            {name: tuple(terms) for name, *terms in known},
             Lookup.of(own.where("center IS NULL").select("feature", "effect")),
-            numeric.where(~is_supplied).select("feature"),
+            numeric.where(~F.col("feature").isin(*REQUEST_NUMBERS)).select("feature"),
         )
 
     def price(self, rows: DataFrame) -> DataFrame:
         """Add ``price``, which is never negative."""
+        return self.predict(rows).selectExpr(*rows.columns, "greatest(predicted_price, 0D) AS price")
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_price``. A null number, or one whose column is absent, counts as 0."""
         priced, total = rows, F.lit(self.base_price)
         for name, (effect, center, spread) in sorted(self.numbers.items()):
-            total += (F.zeroifnull(name) - center) / spread * effect
+            value = F.zeroifnull(name) if name in rows.columns else F.lit(0)
+            total += (value - center) / spread * effect
         for name in CATEGORY_FEATURES:
             effects = self.levels.select(F.expr("feature AS _feature"), F.expr(f"effect AS _{name}"))
             named = priced.withColumn("_feature", F.expr(f"'{name}_' || {name}"))
             priced = effects.join(named, ["_feature"], "left")
             total += F.zeroifnull(f"_{name}")
-        return priced.select(*rows.columns, F.greatest(total, F.lit(0.0)).alias("price"))
+        return priced.select(*rows.columns, total.alias("predicted_price"))

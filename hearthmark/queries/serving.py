@@ -9,7 +9,7 @@ from hearthmark.models.families import Candidate
 from hearthmark.models.store import PriceModel, save_model
 from hearthmark.operators import effects, places, requests
 from hearthmark.operators.fences import within_fences
-from hearthmark.plans import serving
+from hearthmark.plans import monitoring, serving
 from hearthmark.schema import LISTING_KEY
 from hearthmark.sources.scratch import working_folder
 from hearthmark.sources.tables import load, publish_all, table_path
@@ -30,6 +30,13 @@ def train_and_quote_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.run_serving(spark, store, asked, output).drop("model_id", "requested_at")
 
 
+def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors of the model in service on the cleaned scrape: overall, per price range and per district."""
+    scrape, rules = table_path(folder, "raw_listings"), table_path(folder, "value_rules")
+    errors = monitoring.run_evaluation(spark, scrape, folder, working_folder(spark, "evaluation"), rules)
+    return errors.drop("folder_name")
+
+
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """What is wrong with each request; accepted and rejected ones are published apart."""
     asked = load(spark, folder, "price_requests")

@@ -1,7 +1,8 @@
 """The results of the serving queries in DuckDB SQL."""
 
-from hearthmark.queries.shared_sql import place_key, present, stripped
-from hearthmark.schema import CATEGORY_FEATURES, PLACE_COLUMNS, REQUEST_NUMBERS
+from hearthmark.queries.cleaning_sql import CLEANING_STEPS
+from hearthmark.queries.shared_sql import ALL_MEASURES_FILLED, place_key, present, stripped
+from hearthmark.schema import CATEGORY_FEATURES, NUMERIC_FEATURES, PLACE_COLUMNS, REQUEST_NUMBERS
 
 NORMALIZED_REQUESTS = f"""(
     SELECT DISTINCT * REPLACE (
@@ -35,20 +36,26 @@ SELECT model_id, folder_name, model_name, performance.test_tpr2 AS test_tpr2,
     row_number() OVER (ORDER BY folder_name DESC, model_id DESC) = 1 AS is_latest
 FROM saved_models WHERE starts_with(folder_name, 'model_')"""
 
-QUOTES = f"""
-WITH terms AS (
+_NEWEST_TERMS = f"""terms AS (
     SELECT model_id, intercept, list(model_features) FILTER (feature IS NOT NULL) AS features
     FROM ({CHECK_SAVED_MODELS}) JOIN saved_models USING (model_id)
     LEFT JOIN model_features USING (model_id)
-    WHERE is_latest AND is_complete AND intercept IS NOT NULL GROUP BY model_id, intercept),
+    WHERE is_latest AND is_complete AND intercept IS NOT NULL GROUP BY model_id, intercept)"""
+
+
+def _prediction(numbers: tuple[str, ...]) -> str:
+    return f"""intercept + coalesce(list_sum(list_transform(features, lambda term:
+        term.effect * if(term.center IS NULL,
+            list_contains([{', '.join(f"'{name}_' || {name}" for name in CATEGORY_FEATURES)}],
+                term.feature)::DOUBLE,
+            (CASE term.feature {' '.join(f"WHEN '{name}' THEN {name}" for name in numbers)}
+                ELSE 0 END - term.center) / coalesce(nullif(term.spread, 0), 1)))), 0)"""
+
+
+QUOTES = f"""
+WITH {_NEWEST_TERMS},
 priced AS (
-    SELECT request_id, model_id, requested_at,
-        greatest(0, intercept + coalesce(list_sum(list_transform(features, lambda term:
-            term.effect * if(term.center IS NULL,
-                list_contains([{', '.join(f"'{name}_' || {name}" for name in CATEGORY_FEATURES)}],
-                    term.feature)::DOUBLE,
-                (CASE term.feature {' '.join(f"WHEN '{name}' THEN {name}" for name in REQUEST_NUMBERS)}
-                    ELSE 0 END - term.center) / coalesce(nullif(term.spread, 0), 1)))), 0)) AS price
+    SELECT request_id, model_id, requested_at, greatest(0, {_prediction(REQUEST_NUMBERS)}) AS price
     FROM {NORMALIZED_REQUESTS} JOIN ({VALIDATE_REQUESTS}) USING (request_id) JOIN terms ON is_valid)
 SELECT request_id, model_id, price, price * 0.9 AS price_low, price * 1.1 AS price_high,
     replace(format('{{:,}}', round_even(price, 0)::HUGEINT), ',', '.') || ' TL' AS price_text,
@@ -57,6 +64,19 @@ FROM priced"""
 
 SCORE_REQUESTS = f"SELECT * EXCLUDE (requested_at) FROM ({QUOTES})"
 
+EVALUATE_SAVED_MODEL = f"""
+WITH {CLEANING_STEPS}, {_NEWEST_TERMS},
+priced AS (
+    SELECT unnest(['all', 'price_range', 'district']) AS scope,
+        unnest(['all', if(house_price < 3500000, 'low', 'high'), district]) AS segment,
+        house_price::DOUBLE AS y, {_prediction(NUMERIC_FEATURES)} AS p
+    FROM clean, terms WHERE {ALL_MEASURES_FILLED})
+SELECT scope, segment, count(*) AS row_count, 1 - avg((p - y) ** 2) / nullif(var_pop(y), 0) AS r2,
+    sqrt(avg((p - y) ** 2)) AS rmse, avg(abs(p - y)) AS mae, median(abs(p - y)) AS median_ae,
+    100 * avg(abs(p - y) / y) AS mape, sqrt(avg((ln(1 + greatest(p, 0)) - ln(1 + y)) ** 2)) AS rmsle,
+    1 - avg(if(abs(p - y) / y <= 0.05, 0, (p - y) ** 2)) / nullif(var_pop(y), 0) AS tpr2_5
+FROM priced WHERE isfinite(p) GROUP BY scope, segment"""
+
 PLACE_PRICES = f"""
 SELECT {place_key('district')} AS district, {place_key('neighborhood')} AS neighborhood,
     count(*) AS listing_count, avg(house_price) AS mean_price

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a location names (HDFS, object store or local)."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,7 +31,7 @@ def list_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken."""
     system, source_path = _resolve(spark, source)
     _, target_path = _resolve(spark, target)
     if system.exists(target_path) or not system.rename(source_path, target_path):
@@ -52,3 +54,18 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def literal(name: str) -> str:
+    """A glob pattern that matches just this file or folder name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)

@@ -1,7 +1,6 @@
 """The batch jobs through the command line: what they publish, and how they fail and rerun."""
 
 import json
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -11,20 +10,16 @@ from hearthmark.models.families import FAMILIES
 from hearthmark.operators import places
 from hearthmark.plans.cleaning import ListingCleaner, publish_fenced
 from hearthmark.plans.exploration import CHART_TABLES
-from hearthmark.queries import cleaning_sql, serving_sql
+from hearthmark.queries import cleaning_sql, evaluation, fitting, serving_sql
 from hearthmark.schema import RAW_TEXT_COLUMNS
 from hearthmark.sources.tables import load, publish, read_table, table_path
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, newest_working_folder, read_csv, run_sql
 
 
 def run(*arguments) -> int:
     return cli.main([str(argument) for argument in arguments])
 
 
-def read_csv(folder: Path) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(part) for part in folder.rglob("*.csv"))
-
-
 @pytest.fixture(scope="module")
 def clean_rows(supplied):
     return run_sql(cleaning_sql.CLEAN_LISTINGS, supplied)
@@ -132,14 +127,24 @@ def test_a_trained_model_is_saved_with_its_reports_and_serves_requests(spark, su
     store, asked = tmp_path / "store", table_path(supplied, "price_requests")
     assert run("serve", store, asked, tmp_path) == 1
 
-    options = ["--trials", 1, "--max-trees", 1, "--max-depth", 3, "--for-requests"]
+    options = ["--trials", 2, "--drawn-trees", 1, 2, "--untuned-trees", 1, "--for-requests"]
     assert run("train", table_path(supplied, "raw_listings"), store, *options) == 0
     [folder] = store.iterdir()
-    comparison = read_csv(folder / "model_comparison").query("stage == 'tuned'").set_index("model_name")
+    comparison = read_csv(folder / "model_comparison").set_index("model_name")
     [summary] = (json.loads(path.read_text()) for path in (folder / "feature_info/summary").glob("*.json"))
     assert set(comparison.index) == set(FAMILIES) and summary["family"] == comparison.rank_no.idxmin()
     assert summary["performance"]["test_r2"] == pytest.approx(comparison.test_r2[summary["family"]])
     assert summary["performance"]["test_r2"] > 0.75
+    trials = read_csv(folder / "reports/trials")
+    assert dict(trials[trials.is_best][["model_name", "settings"]].values) == comparison.settings.to_dict()
+    assert len(trials) == 22 and set(comparison.trial_count) == {2}
+    for row in comparison.itertuples():
+        assert row.cv_mean == pytest.approx(sum(json.loads(row.fold_scores)) / 10)
+        assert row.overfit_ratio == pytest.approx(row.train_tpr2 / row.test_tpr2)
+        assert row.train_cv_gap == pytest.approx(row.train_tpr2 - row.cv_mean)
+    assert len(
+        read_csv(folder / "reports/error_percentiles")
+    ) == len(read_csv(folder / "reports/price_ranges")) == 2
     assert len(read_csv(folder / "reports/examples")) == 10
     assert sorted(read_csv(folder / "reports/metrics").split_name) == ["test", "train"]
 
@@ -148,4 +153,42 @@ def test_a_trained_model_is_saved_with_its_reports_and_serves_requests(spark, su
     for name, valid in (("quotes", True), ("rejected_requests", False)):
         answered = read_table(spark, f"{tmp_path}/{name}").toPandas().request_id
         assert sorted(answered) == sorted(checked.request_id[checked.is_valid == valid])
-    assert read_table(spark, f"{tmp_path}/unsupplied_features").collect() == [("gross_area",)]
+    assert read_table(spark, f"{tmp_path}/unsupplied_features").isEmpty()
+
+    assert run("evaluate", table_path(supplied, "raw_listings"), store, tmp_path) == 0
+    overall = read_table(spark, f"{tmp_path}/model_errors").where("scope = 'all'").first()
+    sides = read_csv(folder / "reports/metrics")
+    assert (overall.folder_name, overall.row_count) == (folder.name, sides.row_count.sum())
+    assert overall.mae == pytest.approx(sides.mae @ sides.row_count / overall.row_count)
+
+
+def test_an_incomplete_model_is_reported_and_not_evaluated(spark, awkward, tmp_path):
+    (tmp_path / "store/model_20250101_000000/model").mkdir(parents=True)
+    run("evaluate", table_path(awkward, "raw_listings"), tmp_path / "store", tmp_path)
+    assert read_table(spark, f"{tmp_path}/model_errors").isEmpty()
+    assert "lacks: scaler, feature_info, encoder" in read_table(
+        spark, f"{tmp_path}/model_report"
+    ).first().problem
+
+
+def test_cross_validation_reports_each_fold_and_their_summary(spark, awkward):
+    rows = fitting.cross_validate_ridge(spark, awkward).toPandas()
+    output = newest_working_folder(spark, "validation")
+    errors = 100 * ((rows.predicted_price - rows.house_price) / (rows.house_price + 1e-10)).abs()
+    folds = read_table(spark, f"{output}/fold_metrics").orderBy("repeat_no", "fold_no").toPandas()
+    assert folds.mape.tolist() == pytest.approx(
+        errors.groupby([rows.repeat_no, rows.fold_no]).mean().tolist()
+    )
+    summary = read_table(spark, f"{output}/fold_summary").first()
+    for name, *figures in (
+        ("tpr2_5", summary.cv_mean, summary.cv_std),
+        ("mape", summary.cv_mape, summary.cv_mape_std),
+        ("rmsle", summary.cv_rmsle, summary.cv_rmsle_std),
+    ):
+        assert figures == pytest.approx([folds[name].mean(), folds[name].std(ddof=0)])
+
+
+def test_the_leaderboard_is_also_written_as_csv(spark, supplied):
+    board = evaluation.model_leaderboard(spark, supplied).toPandas().set_index("rank_no").sort_index()
+    written = read_csv(newest_working_folder(spark, "leaderboard")).set_index("rank_no").sort_index()
+    pd.testing.assert_frame_equal(written, board, check_dtype=False, check_index_type=False)

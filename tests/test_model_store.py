@@ -8,6 +8,7 @@ import pytest
 
 from hearthmark.models.dataset import Dataset
 from hearthmark.models.families import Candidate
+from hearthmark.models.price_levels import TREE_INPUTS
 from hearthmark.models.store import (
     REQUIRED_ARTIFACTS,
     PriceModel,
@@ -16,7 +17,8 @@ from hearthmark.models.store import (
     save_model,
 )
 from hearthmark.models.validation import Trainer
-from hearthmark.plans.serving import run_serving
+from hearthmark.plans.monitoring import run_catalog
+from hearthmark.plans.serving import newest_model, run_serving
 from hearthmark.queries import serving, serving_sql
 from hearthmark.sources.tables import load, table_path
 from hearthmark.streaming.jobs import quote_arrivals
@@ -62,11 +64,44 @@ def test_a_saved_model_quotes_a_stream_as_it_does_a_table(spark, awkward, models
     assert_same_rows(quote_arrivals(spark, store, asked, f"{tmp_path}/stream"), quotes)
 
 
-def test_tree_effects_are_shares_over_all_features(models):
+def test_tree_effects_are_the_importances_of_their_splits(models):
     fitted = models[BOOSTED].fitted
     effects = fitted.effects().toPandas()
-    assert sorted(effects.feature_no) == list(range(fitted.space.size))
-    assert (effects.effect >= 0).all() and effects.effect.sum() == pytest.approx(1)
+    assert effects.feature.tolist() == list(TREE_INPUTS) and effects.effect.sum() == pytest.approx(1)
+    assert effects.effect.tolist() == fitted.ensemble.featureImportances.toArray().tolist()
+
+
+def test_a_store_is_read_into_tables_that_price_as_its_folders_do(
+    spark, awkward, models, saved_ridge, tmp_path
+):
+    store, output = tmp_path / "store", str(tmp_path / "tables")
+    save_model(spark, models[BOOSTED], str(store))
+    shutil.copytree(saved_ridge, store / "model_29990101_000000")
+    shutil.copytree(saved_ridge, store / "old [a+b] copy")
+    shutil.copytree(saved_ridge, store / "model_1", ignore=shutil.ignore_patterns("scaler"))
+    before = contents(store)
+    broken, boosted, ridge = run_catalog(spark, str(store), output).orderBy("folder_name").collect()
+    assert contents(store) == before and load(spark, output, "saved_models").dropna().count() == 2
+
+    assert broken == ("model_1", ["scaler"], False, False, *[None] * 7)
+    assert boosted[1:] == ([], True, False, "boosting_a", None, len(TREE_INPUTS), 0, 0, ["gross_area"], [])
+    fitted = models[RIDGE].fitted
+    places = fitted.effects().where("source_column = 'neighborhood'").toPandas()
+    assert ridge[3:7] == (True, "ridge", fitted.intercept, fitted.space.size)
+    assert ridge.neighborhood_effect_count == len(places)
+    assert [f"neighborhood_{name}" for name in ridge.top_neighborhoods] == list(
+        places.nlargest(3, "effect").feature
+    )
+
+    assert serving.check_saved_models(spark, output).count() == 3
+    assert serving.model_feature_gaps(spark, output).count() == 4
+    asked = load(spark, awkward, "price_requests")
+    assert_same_rows(newest_model(spark, output).price(asked), models[RIDGE].price(asked))
+
+
+def test_an_empty_store_has_an_empty_catalogue(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    assert run_catalog(spark, f"{tmp_path}/store", f"{tmp_path}/tables").isEmpty()
 
 
 def test_a_new_model_takes_over_and_leaves_the_old_one_untouched(spark, models, saved_ridge, tmp_path):
