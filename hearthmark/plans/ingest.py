@@ -25,7 +25,7 @@ def run_ingest(spark: SparkSession, csv_files: str, output: str, large_files: bo
     """Load a CSV file, or a folder of them, into a raw table that is ready for cleaning.
 
     Its ``row_id`` follows file and record order. Each file is held in memory as a whole unless
-    ``large_files`` is set, which requires all files to have the same header.
+    ``large_files`` is set, which gives the same rows at the price of shuffling the text.
     """
     if large_files:
         records = csv_exports.read_large_csv(spark, csv_files)

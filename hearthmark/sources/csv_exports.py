@@ -3,7 +3,7 @@
 Spark's CSV reader assumes one header for all files and can neither number records nor tell an
 unclosed quote from a long field. The exports need all three, so each file's text is cut into
 records and fields with regular expressions, inside the JVM and without a shuffle. Files too large
-to be held as one text go through Spark's reader instead and must share their header.
+to be held as one text are read line by line, by any number of tasks, under the same grammar.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +22,12 @@ _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
+_OPEN_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+_LINES_SO_FAR = "PARTITION BY file_name, block ORDER BY place ROWS UNBOUNDED PRECEDING"
+_EARLIER_BLOCKS = "PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per UTF-8 file at ``location``, with ``file_id`` following the order of the names."""
@@ -35,24 +39,67 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_large_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The same columns as ``split_records``, for files of any size that all have the same header."""
-    location, options = locate_input(spark, location), {"header": True, "multiLine": True, "escape": '"'}
-    header = spark.read.options(**options).csv(location).schema
-    cells = [name if name in header.names else f"string(NULL) AS {name}" for name in RAW_TEXT_COLUMNS]
+    """The same records as ``split_records`` gives, for files of any size."""
+    lines = staged(
+        spark.read.text(locate_input(spark, location), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+            F.col("value").rlike(_OPEN_LINE).alias("opens"),
+            F.concat(F.lit('"'), "value").rlike(_OPEN_LINE).alias("stays_open"),
+        )
+    )
+    file_ids = Lookup.of(number_rows(lines.select("file_name").distinct(), [], ["file_name"], "file_id"))
+    filled = staged(_with_quote_state(lines).where(r"is_open OR line NOT IN ('', '\r')"))
+    ends = filled.groupBy("file_name", "block").agg(F.expr("count_if(NOT is_open) AS ends"))
+    offsets = ends.selectExpr("file_name", "block", f"sum(ends) OVER ({_EARLIER_BLOCKS}) AS offset")
+    number = f"coalesce(offset, 0) + count_if(NOT is_open) OVER ({_LINES_SO_FAR}) - int(NOT is_open)"
+    text = F.expr(r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')")
     records = staged(
-        spark.read.schema(header.add("_record", "string"))
-        .options(**options, enforceSchema=False, columnNameOfCorruptRecord="_record")
-        .csv(location)
-        .selectExpr("_metadata.file_path", "monotonically_increasing_id() AS place", *cells, "_record")
+        Lookup.of(offsets)
+        .join(filled, ["file_name", "block"])
+        .withColumn("record_no", F.expr(number))
+        .groupBy("file_name", "record_no")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    )
+    headers = _with_layout(file_ids.join(records.where("record_no = 0"), ["file_name"]), F.col("record"))
+    layouts = Lookup.of(headers.select("file_name", "file_id", "width", "positions"))
+    return _judge(layouts.join(records, ["file_name"]))
+
+
+def _ends_open(window: str) -> str:
+    """SQL for whether a quote is open after the steps in a window, if none was before them.
+
+    A step that ``resets`` ends as ``opens`` says, whatever came before. Any other flips the state if
+    it ``opens``. So what counts is the parity of the openings since the last reset.
+    """
+    openings = f"sum(int(opens)) OVER ({window})"
+    return f"coalesce(({openings} - coalesce(max(if(resets, before, 0)) OVER ({window}), 0)) % 2 = 1, false)"
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether a quote ``is_open`` at the end of each line; only block summaries meet per file."""
+    scanned = (
+        lines.withColumn("resets", F.expr("opens = stays_open"))
+        .withColumn("before", F.expr(f"sum(int(opens)) OVER ({_LINES_SO_FAR}) - int(opens)"))
+        .selectExpr(
+            "file_name",
+            "block",
+            "place",
+            "line",
+            f"{_ends_open(_LINES_SO_FAR)} AS opened_here",
+            f"bool_or(resets) OVER ({_LINES_SO_FAR}) AS settled_here",
+        )
     )
-    starts = records.groupBy("file_path").agg(F.min("place").alias("start"))
-    numbered = Lookup.of(number_rows(starts, [], ["file_path"], "file_id")).join(records, ["file_path"])
-    return numbered.selectExpr(
-        "file_id",
-        "place - start + 1 AS record_no",
-        *RAW_TEXT_COLUMNS,
-        "nvl2(_record, 'field_count', NULL) AS fault",
-        "_record AS record",
+    starts = (
+        scanned.groupBy("file_name", "block")
+        .agg(F.expr("max_by(opened_here, place) AS opens"), F.expr("bool_or(settled_here) AS resets"))
+        .withColumn("before", F.expr(f"sum(int(opens)) OVER ({_EARLIER_BLOCKS})"))
+        .selectExpr("file_name", "block", f"{_ends_open(_EARLIER_BLOCKS)} AS starts_open")
+    )
+    return Lookup.of(starts).join(scanned, ["file_name", "block"]).selectExpr(
+        "file_name", "block", "place", "line", "opened_here != (starts_open AND NOT settled_here) AS is_open"
     )
 
 
@@ -75,14 +122,25 @@ def split_records(exports: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+    files = exports.select("file_id", F.explode(F.array(lines)).alias("lines")).where("size(lines) > 1")
+    return _judge(
+        _with_layout(files, F.get("lines", 0)).selectExpr(
+            "file_id", "width", "positions", "posexplode(lines) AS (record_no, record)"
+        )
+    )
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add the header's ``width`` and the ``positions`` in it of the raw text columns."""
     positions = ", ".join(f"int(array_position(header, '{name}'))" for name in RAW_TEXT_COLUMNS)
+    named = files.withColumn("header", F.transform(_fields(header), _unquoted))
+    return named.selectExpr(*files.columns, "size(header) AS width", f"array({positions}) AS positions")
+
+
+def _judge(texts: DataFrame) -> DataFrame:
+    """Split each data ``record`` into the raw text columns, or find its fault."""
     records = (
-        exports.select("file_id", F.explode(F.array(lines)).alias("lines"))
-        .where("size(lines) > 1")
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
-        .selectExpr("file_id", "lines", "size(header) AS width", f"array({positions}) AS positions")
-        .selectExpr("file_id", "width", "positions", "posexplode(lines) AS (record_no, record)")
-        .where("record_no > 0")
+        texts.where("record_no > 0")
         .withColumn("fields", _fields("record"))
         .withColumn("cells", F.transform("fields", _unquoted))
     )

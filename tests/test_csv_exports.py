@@ -7,7 +7,7 @@ import random
 from hearthmark.queries.cleaning import broken_csv_records, ingest_listing_csv
 from hearthmark.schema import RAW_TEXT_COLUMNS
 from hearthmark.sources import csv_exports
-from tests.support import read_rows
+from tests.support import read_rows, settings
 
 END_MARK = "end of the text"
 
@@ -54,6 +54,24 @@ def test_random_texts_with_every_kind_of_fault(spark):
     assert {row[:2] for row in csv_exports.broken_records(records).collect()} == broken
 
 
+def test_files_that_are_read_in_blocks_give_the_same_records(spark, tmp_path):
+    draws = random.Random(4)
+    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "a", "ş "]
+    texts = ["heating,exchange\n" + "".join(draws.choices(pieces, k=1000)) for _ in range(3)]
+    texts += ['heating,exchange\nc,"cut off\nd,e\n', '\ufeffexchange,x\r\n"' + "long\n\n" * 300 + '",b', ""]
+    for number, text in enumerate(texts, 1):
+        (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
+
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
+    ):
+        records = csv_exports.read_large_csv(spark, str(tmp_path))
+    sound, broken = (set().union(*part) for part in zip(*map(read_with_python, range(1, 7), texts)))
+    assert set(map(tuple, csv_exports.sound_records(records).collect())) == sound
+    faults = {row[:2]: row.fault for row in csv_exports.broken_records(records).collect()}
+    assert set(faults) == broken and faults[4, 1] == "unclosed_quote"
+
+
 def test_long_fields_and_lone_carriage_returns_stay_whole(spark):
     long_text = 'satır "bir",\n' * 50_000
     quoted = long_text.replace('"', '""')
