@@ -87,7 +87,8 @@ class Fences:
         """Find the fences of every district with enough rows.
 
         A district that fits a task is shuffled once and goes through all steps there. For larger
-        ones each step is a scan that shuffles only value counts, or sketches if ``approximate``.
+        ones each step is a scan that shuffles only value counts. If ``approximate``, the steps of all
+        districts are scans that shuffle only sketches.
         """
         rows = rows.where(f"{GROUP} IS NOT NULL").select(GROUP, *(rule.column for rule in rules))
         sizes = rows.groupBy(GROUP).agg(F.count("*").alias("district_rows"))
@@ -95,14 +96,17 @@ class Fences:
         districts = Lookup.of(
             sizes.where(f"district_rows >= {MIN_GROUP_ROWS}"), large=f"count_if({is_large})"
         )
-        quartiles = _quartiles_in_tasks(districts.where(f"NOT {is_large}").join(rows, [GROUP]), rules)
-        if districts.figures["large"]:
-            small, large = run_concurrently(
-                rows.sparkSession,
-                partial(checkpointed, quartiles),
-                partial(_quartiles_step_by_step, rows, districts.where(is_large), rules, approximate),
-            )
-            quartiles = small.unionByName(large)
+        if approximate:
+            quartiles = _quartiles_step_by_step(rows, districts, rules, approximate)
+        else:
+            quartiles = _quartiles_in_tasks(districts.where(f"NOT {is_large}").join(rows, [GROUP]), rules)
+            if districts.figures["large"]:
+                small, large = run_concurrently(
+                    rows.sparkSession,
+                    partial(checkpointed, quartiles),
+                    partial(_quartiles_step_by_step, rows, districts.where(is_large), rules, approximate),
+                )
+                quartiles = small.unionByName(large)
         bounds = [
             f"{sql} AS {name}" for rule in rules for sql, name in zip(rule.bounds, rule.stored_bounds)
         ]
