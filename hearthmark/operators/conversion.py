@@ -115,6 +115,7 @@ class Conversion:
         self._early_block = first_blocked(rules, EARLY_STEPS)
 
         ads, readings = with_all_columns(raw), _coded_numbers(rules, policy)
+        self._ads = ads
         sources = {PRICE: PRICE} | {name.removeprefix("read_"): source for name, source, _ in readings}
         self.measures = [name for name in MEASURES if sources[name] in raw.columns]
         if raw.isStreaming:
@@ -155,6 +156,10 @@ class Conversion:
         """Typed listings for the ads that pass all column steps."""
         return accepted_ads(self.judged(carry))
 
+    def unblocked_ads(self) -> DataFrame:
+        """The raw ads that no rule blocks: a superset of the accepted ones that needs no parsing."""
+        return self._ads.where(first_blocked(self._rules).isNull())
+
     def unreadable_cells(self) -> DataFrame:
         """One row per filled cell that no rule blocks and no parser can read, kept for repair."""
         readings = {name: f"read_{name}" for name in MEASURES if name in RAW_TEXT_COLUMNS}

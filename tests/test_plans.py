@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from hearthmark.operators.conversion import Conversion
+from hearthmark.operators.conversion import CONVERSION_STAGES, Conversion
+from hearthmark.operators.dedup import keep_first
+from hearthmark.operators.joins import Lookup
+from hearthmark.plans.cleaning import Cleaning
 from hearthmark.queries import cleaning, outliers, profiling, serving
 from hearthmark.sources import scratch
 from hearthmark.sources.rules import ValueRules
@@ -27,6 +30,29 @@ def test_conversion_code_is_small_enough_to_be_compiled(spark, awkward, any_limi
     assert sizes and max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
+def test_rejected_ads_reach_neither_shuffle_of_a_cleaning(spark, awkward, monkeypatch):
+    def note_rejected_groups(ads, keys, order):
+        groups.append(ads.where("removed_at IS NOT NULL").select(*keys).distinct().count())
+        return keep_first(ads, keys, order)
+
+    groups = []
+    monkeypatch.setattr("hearthmark.plans.cleaning.keep_first", note_rejected_groups)
+    clean = Cleaning(load(spark, awkward, "raw_listings"), ValueRules.defaults()).listings()
+    assert 0 < groups[0] <= len(CONVERSION_STAGES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(clean, "simple")
+    assert re.search(r"Exchange .*\n.*Project .*house_description.*\n.*Filter .*array_contains", plan)
+
+
+def test_a_large_look_up_copies_only_the_rows_of_hot_keys(spark, cramped):
+    lookup = Lookup.of(spark.range(50).selectExpr("id AS key", "-id AS code"))
+    assert "_salt" not in plan_of(lookup.join(spark.range(50).toDF("key"), ["key"]))
+    skewed = lookup.join(spark.range(0, 450, 1, 30).selectExpr("greatest(id - 400, 0) AS key"), ["key"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = skewed.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(rows) == 450 and (rows.code == -rows.key).all() and rows.task[rows.key == 0].nunique() > 4
+
+
 def test_the_quartile_filter_neither_moves_listings_nor_reads_their_texts(spark, awkward):
     plan = plan_of(outliers.iqr_filter(spark, awkward))
     assert not re.search(r"\bExchange|house_description|house_url", plan)
