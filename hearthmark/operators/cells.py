@@ -2,6 +2,7 @@
 
 import sys
 from collections import deque
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,6 +91,18 @@ class CellTree:
             waiting.append((inside[~goes_left], np.where(axes == axis, cut, low), high))
         return cls(*map(np.array, zip(*nodes)))
 
+    def grafted(self, subtrees: Mapping[int, "CellTree"]) -> "CellTree":
+        """This tree with some cells cut further, each by a tree that was grown from its own points."""
+        axis, left, leaves = self.axis.copy(), self.left.copy(), self.leaves
+        parts, size = [(axis, left, self.low, self.high)], len(axis)
+        for cell, subtree in sorted(subtrees.items()):
+            node, children = leaves[cell], np.where(subtree.left < 0, -1, subtree.left + size - 1)
+            axis[node], left[node] = subtree.axis[0], children[0]
+            low, high = np.maximum(subtree.low, self.low[node]), np.minimum(subtree.high, self.high[node])
+            parts.append((subtree.axis[1:], children[1:], low[1:], high[1:]))
+            size += len(children) - 1
+        return CellTree(*map(np.concatenate, zip(*parts)))
+
     @property
     def leaves(self) -> np.ndarray:
         """The node of each cell."""

@@ -1,6 +1,7 @@
 """The k-nearest-neighbour self-join, by Euclidean distance over whole-number columns.
 
-1. Space is cut into cells of about equal population, judged from a bounded sample.
+1. Space is cut into cells of about equal population, judged from a bounded sample. The cells are
+   then counted, and overfull ones are cut again from samples of their own.
 2. Each cell is searched on its own. That bounds every point's distance to its k-th neighbour.
 3. A point near a border visits those other cells that lie within that distance.
 4. What the visited cells offer is merged with what the point found in its own cell.
@@ -29,12 +30,15 @@ _MIN_CELL_ROWS = 5_000
 # A point brings its neighbour list along, so a cell holds fewer points than a task holds rows.
 _CELLS_PER_TASK = 4
 _SAMPLE_PER_CELL = 256
-# These two bound the sample, and with it the number of cells; beyond that the cells grow.
+# These two bound one sample, and with it the number of cells that one round of cuts can make.
 _MAX_SAMPLE_ROWS = 2_000_000
 _MIN_SAMPLE_PER_CELL = 16
 
 _LISTS = ("id", "neighbor_ids", "squared_distances")
 _LIST_SCHEMA = "id bigint, neighbor_ids array<bigint>, squared_distances array<double>"
+_SUBTREE_SCHEMA = (
+    "cell int, axis array<bigint>, left array<bigint>, low array<array<double>>, high array<array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -141,25 +145,57 @@ def _early_copies(points: DataFrame, limit: int) -> DataFrame:
 
 
 def _cut_space(points: DataFrame, point_count: int, axes: int) -> CellTree:
+    """Cells that each fit a task, unless one holds little but the early copies of a single point."""
     spark = points.sparkSession
     per_core = math.ceil(point_count / spark.sparkContext.defaultParallelism)
     cell_rows = min(max(per_core, _MIN_CELL_ROWS), task_rows(spark) // _CELLS_PER_TASK)
-    step = max(cell_rows // _SAMPLE_PER_CELL, math.ceil(point_count / _MAX_SAMPLE_ROWS), 1)
+    step, cell_size = _sampling(point_count, cell_rows)
     sample = points.where(draw_below(step, "cells", DEFAULT_SEED, "id") == 0).select("point").toArrow()
     drawn = coordinates(sample["point"]) if len(sample) else np.empty((0, axes))
-    cell_size = max(cell_rows // step, _MIN_SAMPLE_PER_CELL)
-    return CellTree.grow(drawn, cell_size, min_side=cell_size // 8)
+    tree = CellTree.grow(drawn, cell_size, min_side=cell_size // 8)
+    while point_count > task_rows(spark) and (subtrees := _cut_overfull_cells(points, tree, cell_rows)):
+        tree = tree.grafted(subtrees)
+    return tree
 
 
-def _search_own_cells(
-    points: DataFrame, tree: CellTree, k: int, slack: float, figures: CellFigures | None
-) -> DataFrame:
-    """Each point with its neighbours in its own cell, and the cells that it still ``visits``."""
+def _sampling(point_count: int, cell_rows: int) -> tuple[int, int]:
+    """One point in how many to draw, and how many drawn points make a cell."""
+    step = max(cell_rows // _SAMPLE_PER_CELL, math.ceil(point_count / _MAX_SAMPLE_ROWS), 1)
+    return step, max(cell_rows // step, _MIN_SAMPLE_PER_CELL)
+
+
+def _cut_overfull_cells(points: DataFrame, tree: CellTree, cell_rows: int) -> dict[int, CellTree]:
+    """For each cell beyond a task's rows that can be cut, a tree that a task grew from a sample of it."""
+    located = _with_cells(points, tree)
+    sizes = located.groupBy("cell").count().where(F.col("count") > task_rows(points.sparkSession))
+    overfull = Lookup.of(sizes, largest="max(count)")
+    if not overfull.row_count:
+        return {}
+    step, cell_size = _sampling(overfull.figures["largest"], cell_rows)
+
+    def grow(sample: pa.Table) -> pa.Table:
+        nodes = CellTree.grow(coordinates(sample["point"]), cell_size, min_side=cell_size // 8)
+        arrays = {name: [values.tolist()] for name, values in vars(nodes).items()}
+        return pa.table({"cell": sample["cell"][:1]} | arrays)
 
+    drawn = located.where(draw_below(step, "cells", len(tree.left), "id") == 0)
+    grown = overfull.join(drawn, ["cell"], "semi").groupBy("cell").applyInArrow(grow, _SUBTREE_SCHEMA)
+    return {cell: CellTree(*map(np.array, nodes)) for cell, *nodes in grown.where("size(left) > 1").collect()}
+
+
+def _with_cells(points: DataFrame, tree: CellTree) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("cell", pa.array(tree.locate(coordinates(batch["point"]))))
 
+    return points.mapInArrow(locate, "id bigint, point array<bigint>, cell int")
+
+
+def _search_own_cells(
+    points: DataFrame, tree: CellTree, k: int, slack: float, figures: CellFigures | None
+) -> DataFrame:
+    """Each point with its neighbours in its own cell, and the cells that it still ``visits``."""
+
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         ids, located = members["id"].to_numpy(), coordinates(members["point"])
@@ -188,7 +224,7 @@ def _search_own_cells(
         *(f"{name} double" for name in names),
     ]
     return (
-        points.mapInArrow(locate, "id bigint, point array<bigint>, cell int")
+        _with_cells(points, tree)
         .repartitionById(len(tree.leaves), "cell")
         .groupBy("cell")
         .applyInArrow(search, ", ".join(schema))

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthmark.operators import neighbors
 from hearthmark.operators.cells import CellSearch
 from hearthmark.operators.local_outliers import outlier_factors
 from hearthmark.operators.neighbors import nearest_rows, neighbor_graph
+from hearthmark.session import task_rows
 
 AXES = ["x", "y", "z"]
 
@@ -53,11 +55,11 @@ def cloud() -> pd.DataFrame:
 def test_search_within_a_cell(size, k, extent, seed):
     draws = np.random.default_rng(seed)
     points = draws.integers(0, extent, (size, 2)).astype(float)
-    distances, neighbors = CellSearch(points, k).for_members()
+    distances, found = CellSearch(points, k).for_members()
 
     nearest, squared = brute_neighbors(np.arange(size), points, k)
     filled = nearest.shape[1]
-    assert (neighbors[:, :filled] == nearest).all()
+    assert (found[:, :filled] == nearest).all()
     assert (distances[:, :filled] == squared).all() and np.isinf(distances[:, filled:]).all()
 
 
@@ -77,6 +79,21 @@ def test_factors_when_cells_are_smaller_than_the_neighborhood(spark, cloud, cram
     assert dict(found.collect()) == pytest.approx(brute_factors(cloud, 40), rel=1e-9)
 
 
+def test_overfull_cells_are_cut_again_however_small_the_sample(spark, cloud, cramped, monkeypatch):
+    def search_and_note_sizes(points, tree, *options):
+        sizes.extend(
+            size for _, size in neighbors._with_cells(points, tree).groupBy("cell").count().collect()
+        )
+        return search(points, tree, *options)
+
+    sizes, search = [], neighbors._search_own_cells
+    monkeypatch.setattr(neighbors, "_MAX_SAMPLE_ROWS", 64)
+    monkeypatch.setattr(neighbors, "_search_own_cells", search_and_note_sizes)
+    found = outlier_factors(spark.createDataFrame(cloud), "id", AXES, k=7).select("id", "lof")
+    assert dict(found.collect()) == pytest.approx(brute_factors(cloud, 7), rel=1e-9)
+    assert max(sizes) <= task_rows(spark)
+
+
 def test_groups_do_not_affect_each_other(spark, cloud, cramped):
     found = outlier_factors(spark.createDataFrame(cloud), "id", AXES, k=10, within="group")
     expected = {key: lof for _, own in cloud.groupby("group") for key, lof in brute_factors(own, 10).items()}
