@@ -1,73 +1,103 @@
 """A stream sink that keeps one row per key in plain Parquet."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthmark.operators.dedup import keep_first
+from hearthmark.session import task_rows
 from hearthmark.sources import files
-from hearthmark.sources.tables import current_version, publish
+from hearthmark.sources.scratch import measured, observed
 
-# This many parts of equal span are folded into one.
-FOLD_EVERY = 8
+# When the buckets are full, their number grows by a power of this.
+_GROWTH = 4
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """One state of the table: for each bucket, the folder that holds its rows, if it has any."""
+
+    version: int = 0
+    row_count: int = 0
+    parts: list[str | None] = field(default_factory=lambda: [None])
 
 
 class UpsertedTable:
-    """Each batch adds one part named ``<first batch>-<last batch>``; reading picks a row per key.
+    """Rows lie in buckets by the hash of their key, and a batch rewrites only the buckets it touches.
 
-    The row with the lowest ``prefer`` column wins, or without one the row of the latest batch. A
-    batch writes only its own rows, except that some also fold in the parts before them, so that a
-    row is rewritten a logarithmic number of times and a reader merges few parts. A replayed batch
-    replaces its own part.
+    The row with the lowest ``prefer`` column wins, or without one the row of the latest batch. The
+    newest manifest names the live parts, so reading is a plain scan. A batch takes effect with its
+    manifest, and a replayed one changes no row. Superseded parts stay until their owner removes them.
     """
 
     def __init__(
         self, stream: DataFrame, location: str, keys: Sequence[str], prefer: str | None = None
     ):
         self._stream, self._location, self._keys, self._prefer = stream, location, keys, prefer
-        self._schema = stream.withColumn("_batch", F.expr("0L")).schema
 
     def writer(self) -> DataStreamWriter:
         """The writer that fills the table, resuming where an earlier run stopped."""
-        writer = self._stream.writeStream.outputMode("update").foreachBatch(self.merge)
+        writer = self._stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.merge(rows))
         return writer.option("checkpointLocation", f"{self._location}/_progress")
 
-    def merge(self, batch: DataFrame, batch_no: int) -> None:
+    def merge(self, batch: DataFrame) -> None:
         """Merge one batch into the table."""
-        span = 1
-        while (batch_no + 1) % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        first = batch_no + 1 - span
-        rows = batch.withColumn("_batch", F.expr(f"{batch_no}L"))
-        if span > 1:
-            earlier = self._parts(batch.sparkSession, range(first, batch_no))
-            rows = rows.unionByName(self._rows(batch.sparkSession, earlier))
-        publish(self._one_per_key(rows), f"{self._location}/{first:010d}-{batch_no:010d}")
+        spark = batch.sparkSession
+        before, (batch, size) = self._manifest(spark), measured(batch, rows="count(*)")
+        if not size["rows"]:
+            return
+        count = len(before.parts)
+        while before.row_count + size["rows"] > count * task_rows(spark):
+            count *= _GROWTH
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(count)).alias("_bucket")
+        touched = range(count)
+        if count == len(before.parts) > 1:
+            touched = {number for [number] in batch.select(bucket).distinct().collect()}
+
+        old = self._rows(spark, (part for number, part in enumerate(before.parts) if number in touched))
+        aged = batch.withColumn("_age", F.lit(0)).unionByName(old.withColumn("_age", F.lit(1)))
+        winners = keep_first(aged.drop("_age") if self._prefer else aged, self._keys, self._prefer or "_age")
+        dealt = winners.select(*batch.columns, bucket).repartition(len(touched), "_bucket")
+        rows, written = observed(dealt, rows="count(*)")
+        folder = f"parts/{uuid.uuid4().hex}"
+        rows.write.partitionBy("_bucket").parquet(f"{self._location}/{folder}")
+
+        parts = [None if number in touched else before.parts[number] for number in range(count)]
+        for name in files.list_folders(spark, f"{self._location}/{folder}", "_bucket=*"):
+            parts[int(name.removeprefix("_bucket="))] = f"{folder}/{name}"
+        row_count = before.row_count - old.count() + written.get["rows"]
+        self._commit(spark, _Manifest(before.version + 1, row_count, parts))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         spark = self._stream.sparkSession
-        parts = self._parts(spark, range(2**63))
-        rows = self._rows(spark, parts)
-        return (self._one_per_key(rows) if len(parts) > 1 else rows).drop("_batch")
-
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self._keys, self._prefer or F.expr("-_batch")).drop("copies")
-
-    def _rows(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
-        return spark.read.schema(self._schema).parquet(*parts)
-
-    def _parts(self, spark: SparkSession, batches: range) -> list[str]:
-        """The fewest complete parts that cover the written batches among ``batches``."""
-        names = files.list_folders(spark, self._location, "[0-9]*-[0-9]*")
-        spans = {name: tuple(map(int, name.split("-"))) for name in names}
-        parts, covered = [], batches.start - 1
-        for name in sorted(names, key=lambda name: (spans[name][0], -spans[name][1])):
-            first, last = spans[name]
-            if first > covered and last in batches:
-                if part := current_version(spark, f"{self._location}/{name}"):
-                    parts.append(part)
-                    covered = last
-        return parts
+        return self._rows(spark, self._manifest(spark).parts)
+
+    def _rows(self, spark: SparkSession, parts: Iterable[str | None]) -> DataFrame:
+        return spark.read.schema(self._stream.schema).parquet(
+            *(f"{self._location}/{part}" for part in parts if part)
+        )
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._location}/manifests/{version}.json"
+
+    def _manifest(self, spark: SparkSession) -> _Manifest:
+        """The newest manifest. Versions have no gaps, so bisection finds it without listing them."""
+        version, step = 0, 1
+        while files.exists(spark, self._manifest_path(step)):
+            version, step = step, 2 * step
+        while step := step // 2:
+            version += step * files.exists(spark, self._manifest_path(version + step))
+        if not version:
+            return _Manifest()
+        return _Manifest(**json.loads(files.read_bytes(spark, self._manifest_path(version))))
+
+    def _commit(self, spark: SparkSession, manifest: _Manifest) -> None:
+        draft = f"{self._location}/manifests/draft_{uuid.uuid4().hex}"
+        files.write_bytes(spark, draft, json.dumps(asdict(manifest)).encode())
+        files.rename(spark, draft, self._manifest_path(manifest.version))

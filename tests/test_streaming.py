@@ -9,8 +9,8 @@ from hearthmark.queries import cleaning_sql, serving_sql, streams_sql
 from hearthmark.sources.tables import table_path
 from hearthmark.streaming import jobs
 from hearthmark.streaming.runtime import BATCH_BYTES_SETTING
-from hearthmark.streaming.upserts import FOLD_EVERY, UpsertedTable
-from tests.support import assert_same_rows, read_rows, run_sql, settings, write_rows
+from hearthmark.streaming.upserts import UpsertedTable
+from tests.support import assert_same_rows, plan_of, read_rows, run_sql, settings, write_rows
 
 # Each job with the table that arrives and its result in SQL. A job is called with the session, the
 # folder of the static tables, the folder of the arrivals and its output.
@@ -99,13 +99,18 @@ def test_requests_wait_until_there_is_a_model(spark, awkward, tmp_path):
     assert_same_rows(rejected, run_sql(invalid, awkward))
 
 
-def test_upserts_survive_replays_and_the_folding_of_parts(spark, tmp_path):
-    def batch(number: int):
-        return spark.sql(f"VALUES ({number % 3}, {number}), ({100 + number}, {number}) AS t (key, value)")
+def test_upserts_survive_replays_and_growth_and_are_read_without_a_shuffle(spark, tmp_path, cramped):
+    def batch(number: int, rows: int = 30):
+        return spark.range(20 * number, 20 * number + rows).selectExpr("id AS key", f"{number} AS value")
 
     table, expected = UpsertedTable(batch(0), str(tmp_path), ["key"]), {}
-    for number in [*range(FOLD_EVERY), FOLD_EVERY - 1, FOLD_EVERY, FOLD_EVERY]:
-        table.merge(batch(number), number)
-        expected |= dict(batch(number).collect())
+    for rows in [*map(batch, (0, 1, 1, 2, 3, 4)), batch(9, rows=0)]:
+        table.merge(rows)
+        expected |= dict(rows.collect())
     assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert "Exchange" not in plan_of(table.read())
+
+    before = set(table.read().inputFiles())
+    table.merge(batch(5, rows=1))
+    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
+    assert dict(table.read().collect()) == expected | {100: 5}
