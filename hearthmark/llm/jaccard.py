@@ -130,12 +130,11 @@ def _merged_regions(sets: DataFrame, percent: int) -> DataFrame:
     with the same count and first set stand for one pivot.
     """
     shared = staged(_residents(sets).where("count > 1"))
-    visits = sets.selectExpr("set_id", "explode(shingles) AS shingle")
+    visits = sets.selectExpr("set_id", "size", "explode(shingles) AS shingle")
     runs = (
         join_splitting_keys(visits, shared, ["shingle"], "inner", shared)
-        .groupBy("set_id", "count", "first")
+        .groupBy("set_id", "size", "count", "first")
         .agg(F.count("*").alias("run"))
-        .join(sets.select("set_id", "size"), "set_id")
     )
     windows = staged(
         runs.selectExpr("*", "sum(run) OVER (PARTITION BY set_id ORDER BY count DESC, first DESC) AS onward")
@@ -144,5 +143,7 @@ def _merged_regions(sets: DataFrame, percent: int) -> DataFrame:
         .selectExpr("*", "min(pivot) OVER (PARTITION BY set_id) AS anchor")
     )
     merged = connected_components(windows.selectExpr("pivot AS a", "anchor AS b").where("a != b").distinct())
-    anchored = Lookup.of(merged.toDF("anchor", "region")).join(windows.where("pivot = anchor"), ["anchor"], "left")
+    anchored = Lookup.of(merged.toDF("anchor", "region")).join(
+        windows.where("pivot = anchor"), ["anchor"], "left"
+    )
     return anchored.selectExpr("set_id", "coalesce(region, anchor) AS region")

@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.components import smallest_reachable
@@ -30,7 +30,7 @@ from hearthmark.sources.shipping import ship_package
 _OUTSKIRTS = 0.5
 # Windows are this much wider than needed, so that rounding cannot lose a link.
 _SLACK = 1e-9
-# A region is split again only if it has at most this share of its parent's comparisons.
+# A split stands only if its regions together cost at most this share of their parent.
 _PROGRESS = 0.8
 _MATRIX_CELLS = 1 << 22
 
@@ -100,31 +100,41 @@ class RegionJoin:
         add up to the copies of the other sets that it links with.
         """
         ship_package(sets.sparkSession)
-        members = regions.join(sets.select("set_id", "size"), "set_id").selectExpr(
-            "string(region)", "set_id", "size", "true AS home", "double('inf') AS parent_pairs"
+        members = staged(
+            regions.join(sets.select("set_id", "size"), "set_id").selectExpr(
+                "string(region)", "set_id", "size", "true AS home"
+            )
         )
         leaves = []
         while True:
-            members = staged(members)
             extents = self._measure(members)
-            placed = extents.join(members.drop("parent_pairs"), ["region"])
-            placed = placed.join(sets.drop("size"), "set_id")
-            leaves.append(placed.where("NOT split"))
-            if not extents.figures["to_split"]:
-                return self._join_tiles(reduce(DataFrame.unionByName, leaves))
-            members = self._split(placed.where("split"))
+            placed = extents.join(members, ["region"])
+            if not extents.figures["too_large"]:
+                break
+            children = staged(self._split(placed.where("chunks > 1").join(sets.drop("size"), "set_id")))
+            costs = children.groupBy("parent", "parent_cost", "region").agg(self._cost())
+            totals = costs.groupBy("parent", "parent_cost").agg(F.sum("cost").alias("cost"))
+            improved = Lookup.of(totals.where(f"cost <= {_PROGRESS} * parent_cost").select("parent"))
+            leaves.append(improved.select(F.col("parent").alias("region")).join(placed, ["region"], "anti"))
+            members = improved.join(children, ["parent"], "semi").select(*members.columns)
+        return self._join_tiles(
+            reduce(DataFrame.unionByName, leaves, placed).join(sets.drop("size"), "set_id")
+        )
+
+    def _cost(self) -> Column:
+        """A region's comparisons, plus a task's worth of them for moving each member."""
+        return F.expr(f"if(bool_or(home), double(count(*)) * (count_if(home) + {self.task_sets}), 0) AS cost")
 
     def _measure(self, members: DataFrame) -> Lookup:
-        """Per region with homes: how many tasks its members and homes need, and whether to split it."""
+        """Per region that can hold a link: its cost, and how many tasks its members and homes fill."""
         load = f"greatest(size, {self.task_shingles // self.task_sets})"
         extents = members.groupBy("region").agg(
             F.expr(f"ceil(sum({load}) / {self.task_shingles}) AS chunks"),
             F.expr(f"ceil(sum({load}) FILTER (WHERE home) / {self.task_shingles}) AS home_chunks"),
-            F.expr("double(count_if(home)) * (count(*) - 1) AS pairs"),
-            F.expr("min(parent_pairs) AS parent_pairs"),
+            F.expr("bool_or(home) AND count(*) > 1 AS has_pairs"),
+            self._cost(),
         )
-        split = F.expr(f"chunks > 1 AND pairs <= {_PROGRESS} * parent_pairs")
-        return Lookup.of(extents.where("pairs > 0").withColumn("split", split), to_split="count_if(split)")
+        return Lookup.of(extents.where("has_pairs"), too_large="count_if(chunks > 1)")
 
     def _split(self, members: DataFrame) -> DataFrame:
         """Draw pivots among each region's homes and deal all its members to their sub-regions."""
@@ -142,15 +152,20 @@ class RegionJoin:
                 in_order = sorted(_sets_of(chosen), key=np.ndarray.tobytes)
                 own, inside = assign_regions(_sets_of(chunk), in_order, self.radius)
             rows, parts = np.nonzero(inside)
-            dealt = chunk.select(["region", "set_id", "size", "pairs"]).take(rows)
+            dealt = chunk.select(["region", "set_id", "size", "cost"]).take(rows)
             home = chunk["home"].to_numpy()[rows] & (own[rows] == parts)
             return dealt.append_column("part", [parts]).append_column("home", [pa.array(home, pa.bool_())])
 
         chunks = members.withColumn("chunk", F.expr("pmod(xxhash64(set_id), chunks)"))
         paired = chunks.groupBy("region", "chunk").cogroup(pivots.groupBy("of_region", "of_chunk"))
-        columns = "region string, set_id bigint, size bigint, pairs double, part bigint, home boolean"
+        columns = "region string, set_id bigint, size bigint, cost double, part bigint, home boolean"
         return paired.applyInArrow(deal, columns).selectExpr(
-            "concat(region, '.', part) AS region", "set_id", "size", "home", "pairs AS parent_pairs"
+            "region AS parent",
+            "cost AS parent_cost",
+            "region || '.' || part AS region",
+            "set_id",
+            "size",
+            "home",
         )
 
     def _join_tiles(self, members: DataFrame) -> DataFrame:
@@ -175,27 +190,30 @@ class RegionJoin:
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
         homes, members = (np.flatnonzero(tile[role].to_numpy()) for role in ("home", "member"))
-        links = np.hstack([np.zeros((2, 0), int), *self._search(_sets_of(tile), homes, members, np.inf)])
+        links = np.hstack([np.zeros((2, 0), int), *self._search(_sets_of(tile), homes, members)])
         left, right = links[:, links[0] != links[1]]
         peers = ids[smallest_reachable(len(ids), left, right)]
         linked = np.bincount(left, copies[right], len(ids)).astype(np.int64)
         found = pa.table({"set_id": ids, "peer": peers, "linked": linked})
         return found.filter((peers != ids) | (linked > 0))
 
-    def _search(
-        self, sets: np.ndarray, homes: np.ndarray, members: np.ndarray, parent_pairs: float
-    ) -> Iterator[np.ndarray]:
-        """The links from homes to members, as positions in ``sets``, by splitting further."""
-        pairs = len(homes) * len(members)
-        if not pairs:
-            return
-        if len(homes) <= self.leaf_sets or pairs > _PROGRESS * parent_pairs:
-            common, union = overlaps(sets[homes], sets[members])
-            rows, columns = np.nonzero(100 * common >= self.percent * union)
-            yield np.stack([homes[rows], members[columns]])
+    def _search(self, sets: np.ndarray, homes: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+        """The links from homes to members, as positions in ``sets``, by splitting while that pays."""
+
+        def cost(homes: np.ndarray, members: np.ndarray) -> int:
+            return len(homes) and len(members) * (len(homes) + self.leaf_sets)
+
+        if not cost(homes, members):
             return
-        pivots = sets[np.random.default_rng(pairs).permutation(homes)[: self.pivots]]
-        own, _ = assign_regions(sets[homes], pivots, self.radius)
-        _, inside = assign_regions(sets[members], pivots, self.radius)
-        for part, visitors in enumerate(inside.T):
-            yield from self._search(sets, homes[own == part], members[visitors], pairs)
+        if len(homes) > self.leaf_sets:
+            pivots = sets[np.random.default_rng(len(homes)).permutation(homes)[: self.pivots]]
+            own, _ = assign_regions(sets[homes], pivots, self.radius)
+            _, inside = assign_regions(sets[members], pivots, self.radius)
+            regions = [(homes[own == part], members[visitors]) for part, visitors in enumerate(inside.T)]
+            if sum(cost(*region) for region in regions) <= _PROGRESS * cost(homes, members):
+                for region in regions:
+                    yield from self._search(sets, *region)
+                return
+        common, union = overlaps(sets[homes], sets[members])
+        rows, columns = np.nonzero(100 * common >= self.percent * union)
+        yield np.stack([homes[rows], members[columns]])
