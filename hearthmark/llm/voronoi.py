@@ -5,13 +5,14 @@ every other region that, by the triangle inequality, may hold a set within the l
 thus has all partners of its homes, so regions are split and joined independently and every link is
 found exactly once from each of its ends (Jacox and Samet, "Metric space similarity joins", 2008).
 
-Regions too large for a task are split by Spark jobs, and smaller ones inside their task. A region
-that pivots cannot shrink, such as a crowd of near copies, is compared in tiles of bounded size.
+Regions too large for a task are split by Spark jobs, and smaller ones inside their task. In a crowd of
+near copies, the sets within half a radius of a central pivot form a *core*: they all link with each
+other and are counted without being compared. What pivots cannot shrink is compared in bounded tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hearthmark.llm.components import smallest_reachable
 from hearthmark.llm.words import find_sorted
@@ -105,21 +108,34 @@ class RegionJoin:
                 "string(region)", "set_id", "size", "true AS home"
             )
         )
+        sets, extents = sets.drop("size"), self._measure(members)
+        placed = extents.join(members, ["region"]).join(sets, "set_id")
+        if not extents.figures["too_large"]:
+            return self._join_tiles(placed.withColumn("in_core", F.lit(False)))
+
+        cores = staged(self._cores(placed.where("chunks > 1")))
+        marks = cores.select("set_id", F.lit(True).alias("in_core"))
+        outside = members.join(marks, "set_id", "left").withColumn("home", F.isnull("in_core"))
+        leaves = self._leaves(staged(outside.drop("in_core")), sets)
+        marked = leaves.join(sets, "set_id").join(marks, "set_id", "left").fillna({"in_core": False})
+        totals = cores.groupBy("region").agg(F.min("set_id").alias("peer"), F.sum("copies").alias("total"))
+        counted = Lookup.of(totals).join(cores, ["region"])
+        return self._join_tiles(marked).union(counted.selectExpr("set_id", "peer", "total - copies"))
+
+    def _leaves(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The measured members of the regions that are left once no large one is worth splitting."""
         leaves = []
         while True:
             extents = self._measure(members)
             placed = extents.join(members, ["region"])
             if not extents.figures["too_large"]:
-                break
-            children = staged(self._split(placed.where("chunks > 1").join(sets.drop("size"), "set_id")))
+                return reduce(DataFrame.unionByName, leaves, placed)
+            children = staged(self._split(placed.where("chunks > 1").join(sets, "set_id")))
             costs = children.groupBy("parent", "parent_cost", "region").agg(self._cost())
             totals = costs.groupBy("parent", "parent_cost").agg(F.sum("cost").alias("cost"))
             improved = Lookup.of(totals.where(f"cost <= {_PROGRESS} * parent_cost").select("parent"))
             leaves.append(improved.select(F.col("parent").alias("region")).join(placed, ["region"], "anti"))
             members = improved.join(children, ["parent"], "semi").select(*members.columns)
-        return self._join_tiles(
-            reduce(DataFrame.unionByName, leaves, placed).join(sets.drop("size"), "set_id")
-        )
 
     def _cost(self) -> Column:
         """A region's comparisons, plus a task's worth of them for moving each member."""
@@ -136,8 +152,10 @@ class RegionJoin:
         )
         return Lookup.of(extents.where("has_pairs"), too_large="count_if(chunks > 1)")
 
-    def _split(self, members: DataFrame) -> DataFrame:
-        """Draw pivots among each region's homes and deal all its members to their sub-regions."""
+    def _against_pivots(
+        self, members: DataFrame, work: Callable[[pa.Table, Sets], pa.Table], columns: str
+    ) -> DataFrame:
+        """Draw pivots among each region's homes, and apply ``work`` to each chunk of it with them."""
         slot = F.expr(f"pmod(xxhash64(region, set_id), {self.pivots})")
         pivots = (
             members.where("home")
@@ -145,28 +163,40 @@ class RegionJoin:
             .agg(F.expr("min_by(shingles, (xxhash64(set_id, region), set_id)) AS shingles"))
             .selectExpr("region AS of_region", "explode(sequence(0L, chunks - 1)) AS of_chunk", "shingles")
         )
+        nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
+
+        def run(chunk: pa.Table, drawn: pa.Table) -> pa.Table:
+            return work(chunk, sorted(_sets_of(drawn), key=np.ndarray.tobytes)) if len(chunk) else nothing
+
+        chunks = members.withColumn("chunk", F.expr("pmod(xxhash64(set_id), chunks)"))
+        paired = chunks.groupBy("region", "chunk").cogroup(pivots.groupBy("of_region", "of_chunk"))
+        return paired.applyInArrow(run, columns)
+
+    def _cores(self, members: DataFrame) -> DataFrame:
+        """The sets within half a radius of their region's most central pivot."""
 
-        def deal(chunk: pa.Table, chosen: pa.Table) -> pa.Table:
-            own, inside = np.zeros(0, int), np.zeros((0, 0), bool)
-            if len(chunk):
-                in_order = sorted(_sets_of(chosen), key=np.ndarray.tobytes)
-                own, inside = assign_regions(_sets_of(chunk), in_order, self.radius)
+        def core(chunk: pa.Table, pivots: Sets) -> pa.Table:
+            central = np.argmax(np.divide(*overlaps(pivots, pivots)).sum(1))
+            common, union = overlaps(_sets_of(chunk), [pivots[central]])
+            is_near = 200 * (union - common) <= (100 - self.percent) * union
+            return chunk.select(["region", "set_id", "copies"]).filter(is_near[:, 0])
+
+        return self._against_pivots(members, core, "region string, set_id bigint, copies bigint")
+
+    def _split(self, members: DataFrame) -> DataFrame:
+        """Deal the members of each region to its sub-regions."""
+
+        def deal(chunk: pa.Table, pivots: Sets) -> pa.Table:
+            own, inside = assign_regions(_sets_of(chunk), pivots, self.radius)
             rows, parts = np.nonzero(inside)
             dealt = chunk.select(["region", "set_id", "size", "cost"]).take(rows)
             home = chunk["home"].to_numpy()[rows] & (own[rows] == parts)
-            return dealt.append_column("part", [parts]).append_column("home", [pa.array(home, pa.bool_())])
+            return dealt.append_column("part", [parts]).append_column("home", [home])
 
-        chunks = members.withColumn("chunk", F.expr("pmod(xxhash64(set_id), chunks)"))
-        paired = chunks.groupBy("region", "chunk").cogroup(pivots.groupBy("of_region", "of_chunk"))
         columns = "region string, set_id bigint, size bigint, cost double, part bigint, home boolean"
-        return paired.applyInArrow(deal, columns).selectExpr(
-            "region AS parent",
-            "cost AS parent_cost",
-            "region || '.' || part AS region",
-            "set_id",
-            "size",
-            "home",
-        )
+        dealt = self._against_pivots(members, deal, columns)
+        children = dealt.withColumnsRenamed({"region": "parent", "cost": "parent_cost"})
+        return children.withColumn("region", F.concat_ws(".", "parent", "part"))
 
     def _join_tiles(self, members: DataFrame) -> DataFrame:
         """Compare each chunk of a region's homes with each chunk of its members."""
@@ -179,9 +209,9 @@ class RegionJoin:
             transform(sequence(0L, home_chunks - 1), i -> named_struct('row', i, 'column', own_column)),
             filter(transform(sequence(0L, chunks - 1), j -> named_struct('row', own_row, 'column', j)),
                    tile -> home)))"""
+        roles = ("row = own_row AS home", "column = own_column AS member", "in_core")
         tiled = chunked.selectExpr("*", tiles).selectExpr(
-            "region", "row", "column", "set_id", "copies", "shingles",
-            "row = own_row AS home", "column = own_column AS member",
+            "region", "row", "column", "set_id", "copies", "shingles", *roles
         )
         return tiled.groupBy("region", "row", "column").applyInArrow(
             lambda tile: self._join_tile(tile), "set_id bigint, peer bigint, linked bigint"
@@ -193,7 +223,9 @@ class RegionJoin:
         links = np.hstack([np.zeros((2, 0), int), *self._search(_sets_of(tile), homes, members)])
         left, right = links[:, links[0] != links[1]]
         peers = ids[smallest_reachable(len(ids), left, right)]
-        linked = np.bincount(left, copies[right], len(ids)).astype(np.int64)
+        # A core set is nowhere at home, so its links to the outside count from their other end.
+        from_outside = np.bincount(right, copies[left], len(ids)) * tile["in_core"].to_numpy()
+        linked = (np.bincount(left, copies[right], len(ids)) + from_outside).astype(np.int64)
         found = pa.table({"set_id": ids, "peer": peers, "linked": linked})
         return found.filter((peers != ids) | (linked > 0))
 

@@ -77,6 +77,13 @@ def test_regions_beyond_a_task_are_split_and_tiled(spark, texts, cramped):
     )
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    # Its 450 million pairs would take many minutes.
+    page = " ".join(vocabulary(9, 40))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"'{page} ' || id AS text")
+    assert jaccard_components(docs).drop("doc_id").distinct().collect() == [(37, 0, 29_999)]
+
+
 def test_small_dense_sets_with_many_ties(spark):
     draws = random.Random(2)
     texts = [" ".join(draws.sample("abcdefghijklmn", draws.randint(1, 9))) for _ in range(150)]
