@@ -231,11 +231,12 @@ class Pseudonymiser:
 
         A span has a ``kind``, the characters from ``start`` up to ``end``, and its ``replacement``.
         Pseudonyms are as long as their values, so spans hold for the old and the new text. A value
-        must not touch other letters or digits, and one that fails validation is left alone.
+        must not touch other letters or digits, except for a time of day as in ``T09:30``. One that
+        fails validation is left alone.
         """
         anything = "|".join(f"(?:{own.pattern})" for own in self.formats)
         # The look-ahead for a digit or @ spares plain words the trial of every format.
-        pattern = rf"(?<![\pL\d])(?=[\pL._%+(-]{{0,127}}+[\d@])(?:{anything})(?![\pL\d])"
+        pattern = rf"(?<![\pL\d])(?=[\pL._%+(-]{{0,127}}+[\d@])(?:{anything})(?=T\d\d:|[^\pL\d]|\z)"
 
         def assemble(found: Column) -> Column:
             def span(value: Column, end: Column) -> Column:

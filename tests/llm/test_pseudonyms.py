@@ -68,6 +68,8 @@ def test_values_stay_valid_in_their_format_and_linked(spark):
     assert re.findall(r"\d+", new["+1 (202) 555-0143"])[1:] == new["202-555-0143"].split("-")
     assert len({is_valid(new[value]) for value, (kind, is_valid) in VALUES.items() if kind == "date"}) == 1
 
+    assert outcomes(spark, ["2024-02-29T09:30"])[0].text == f"{new['2024-02-29']}T09:30"
+
     [together] = outcomes(spark, [" and ".join(VALUES)])
     assert together.text == " and ".join(new.values())
     assert [together.text[span.start : span.end] for span in together.spans] == list(new.values())
