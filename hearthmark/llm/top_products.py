@@ -140,11 +140,14 @@ class TopProducts:
         query_ids, vector_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
         to_beat = block["to_beat"].to_numpy().copy()
         best = np.zeros((3, 0), np.int64)
+        query_lengths, lengths = _lengths(queries), _lengths(vectors)
         for first in range(0, len(shard), self.bucket_rows):
-            rows, columns, scores = _verified(
-                queries, vectors[first : first + self.bucket_rows], to_beat, self.k
-            )
-            ids = vector_ids[first + columns]
+            alive = np.flatnonzero(query_lengths * lengths[first] >= to_beat * (1 - _SLACK))
+            if not len(alive):
+                break
+            bucket = vectors[first : first + self.bucket_rows]
+            rows, columns, scores = _verified(queries[alive], bucket, to_beat[alive], self.k)
+            rows, ids = alive[rows], vector_ids[first + columns]
             best = np.hstack([best, np.stack([rows, ids, scores])[:, ids != query_ids[rows]]])
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
