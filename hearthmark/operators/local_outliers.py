@@ -154,22 +154,20 @@ def contamination_labels(rows: DataFrame, key: str, contamination_pct: float = 5
     return factors.withColumns({"threshold": threshold, "is_outlier": is_outlier})
 
 
-def parameter_sweep(
-    rows: DataFrame,
-    key: str,
-    neighbor_counts: Sequence[int] = (20, 30, 40, 50, 60, 70),
-    contamination_pcts: Sequence[int] = (1, 2, 3, 5, 10),
+def factors_by_count(
+    rows: DataFrame, key: str, neighbor_counts: Sequence[int] = (20, 30, 40, 50, 60, 70)
 ) -> DataFrame:
-    """The cut-off and number of outliers for each neighbour count and expected share of outliers.
-
-    One search with the largest count serves all settings.
-    """
+    """The stored factor ``lof`` per listing and ``neighbor_count``, from one search with the largest."""
     by_count = ", ".join(f"{k}, lof_{k}" for k in neighbor_counts)
-    factors = checkpointed(
+    return checkpointed(
         _factors(rows, key, MEASURES, neighbor_counts)
-        .selectExpr(f"stack({len(neighbor_counts)}, {by_count}) AS (neighbor_count, lof)")
+        .selectExpr(f"id AS {key}", f"stack({len(neighbor_counts)}, {by_count}) AS (neighbor_count, lof)")
         .where("lof IS NOT NULL")
     )
+
+
+def parameter_sweep(factors: DataFrame, contamination_pcts: Sequence[int] = (1, 2, 3, 5, 10)) -> DataFrame:
+    """From ``factors_by_count``, the cut-off and number of outliers for each expected share of them."""
     shares = {f"cut_{pct}": 1 - pct / 100 for pct in contamination_pcts}
     cuts = Lookup.of(exact_quantiles(factors, ["neighbor_count"], "lof", shares))
     beyond = [

@@ -79,9 +79,8 @@ def report_fences(listings: DataFrame, output: str) -> DataFrame:
     return audit
 
 
-def report_outlier_scores(listings: DataFrame, key: str, output: str) -> DataFrame:
+def report_outlier_scores(factors: DataFrame, key: str, output: str) -> DataFrame:
     """Publish the sorted curve, histogram and box of the local outlier scores; return the curve."""
-    factors = local_outliers.outlier_factors(listings, key)
     curve = publish(local_outliers.score_curve(factors, key), f"{output}/score_curve")
     counts = ValueCounts.of(curve.withColumn("field_name", F.lit("score")), "score", ["field_name"])
     tables = {
@@ -96,10 +95,11 @@ def run_outlier_reports(spark: SparkSession, listing_table: str, output: str) ->
     """Publish the reports from which outlier settings are chosen; the table's first column is its key."""
     listings = read_table(spark, listing_table)
     key = listings.columns[0]
-    homes = first_of_each_home(listings, key)
+    factors = local_outliers.factors_by_count(first_of_each_home(listings, key), key)
+    usual = factors.where(f"neighbor_count = {local_outliers.NEIGHBOR_COUNT}")
     run_concurrently(
         spark,
         lambda: report_fences(listings, output),
-        lambda: report_outlier_scores(homes, key, output),
-        lambda: publish(local_outliers.parameter_sweep(homes, key), f"{output}/parameter_sweep"),
+        lambda: report_outlier_scores(usual, key, output),
+        lambda: publish(local_outliers.parameter_sweep(factors), f"{output}/parameter_sweep"),
     )

@@ -80,13 +80,14 @@ def lof_by_district(spark: SparkSession, folder: str) -> DataFrame:
 def lof_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The cut-off and outlier count for each neighbour count and contamination share."""
     homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
-    return local_outliers.parameter_sweep(homes, LISTING_KEY)
+    return local_outliers.parameter_sweep(local_outliers.factors_by_count(homes, LISTING_KEY))
 
 
 def lof_score_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted curve of outlier scores from which a cut-off is chosen."""
     homes = first_of_each_home(load(spark, folder, "listings"), LISTING_KEY)
-    return exploration.report_outlier_scores(homes, LISTING_KEY, working_folder(spark, "scores"))
+    factors = local_outliers.outlier_factors(homes, LISTING_KEY)
+    return exploration.report_outlier_scores(factors, LISTING_KEY, working_folder(spark, "scores"))
 
 
 def lof_score_histogram(spark: SparkSession, folder: str) -> DataFrame:

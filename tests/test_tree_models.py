@@ -1,5 +1,7 @@
 """Trees, forests and boosted trees: their accuracy on held-out rows, and what they may not learn."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,8 +13,8 @@ from hearthmark.models.trees import TreeTrainer
 from hearthmark.operators.sampling import held_out_folds, with_split
 from hearthmark.queries import features_sql, fitting
 from hearthmark.schema import CATEGORY_FEATURES, MEASURES, NUMERIC_FEATURES
-from hearthmark.sources.tables import load
-from tests.support import run_sql, write_rows
+from hearthmark.sources.tables import load, read_table
+from tests.support import newest_working_folder, run_sql, write_rows
 
 KEY = "listing_id"
 SMALL_FOREST = Candidate.of("random_forest", trees=4, max_depth=4, min_leaf_rows=2)
@@ -58,6 +60,11 @@ def test_boosting_variants_share_one_split(spark, supplied, model_rows):
     assert predictions.groupby(KEY).split_name.nunique().max() == 1
     for _, own in predictions.groupby("model_name"):
         assert_sound(own, model_rows, 0.5)
+    reported = read_table(spark, f"{newest_working_folder(spark, 'boosting')}/settings").orderBy("model_name")
+    a, b, c = (json.loads(row.settings) for row in reported.collect())
+    assert 3 <= a["max_depth"] <= 10 and 0.6 <= a["row_share"] <= 0.9 and 0.5 <= a["feature_share"] <= 0.9
+    assert 3 <= b["max_depth"] <= 12 and b["max_leaves"] <= 100
+    assert 4 <= c["max_depth"] <= 10 and 32 <= c["cut_points"] <= 255
 
 
 def test_importances_cover_every_feature_and_favour_the_areas(spark, supplied):
