@@ -9,7 +9,8 @@ are at least (r - 1) / size away, and only the regions of its first few shingles
 Regions that share a document are merged, so that no shingle set is copied per shingle. The merged
 regions are then split around pivot documents.
 
-Shingles are compared by 64-bit hashes.
+One document stands for all its copies, and also for its *twins*: sets of its size that differ from it
+only in shingles that no other set has, like pages from one template. Shingles are 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmark.llm.components import connected_components
@@ -55,16 +56,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, join: RegionJoin = Regio
     crowded = _sets_with_company(docs, classes, width, join.percent)
     texts = join_by_id(docs, crowded.withColumn("doc_id", F.col("set_id")))
     sets = staged(_shingle(texts, ["set_id", "size", "copies"], width, lambda size: size))
-    links = staged(join.links(sets, _merged_regions(sets, join.percent)))
-
-    components = connected_components(links.selectExpr("set_id AS a", "peer AS b"))
-    linked = links.groupBy("set_id").agg(F.sum("linked").alias("linked"))
-    grouped = (
-        classes.join(components.toDF("set_id", "component"), "set_id", "left")
-        .join(linked, "set_id", "left")
-        .selectExpr(
-            "digest", "coalesce(component, set_id) AS component", "copies - 1 + coalesce(linked, 0) AS links"
-        )
+    grouped = classes.join(_linked_sets(sets, join), "set_id", "left").selectExpr(
+        "digest", "coalesce(component, set_id) AS component", "copies - 1 + coalesce(linked, 0) AS links"
     )
     return Lookup.of(grouped.where("links > 0")).join(members, ["digest"], "left").selectExpr(
         "doc_id",
@@ -123,8 +116,8 @@ def _sets_with_company(docs: DataFrame, classes: DataFrame, width: int, percent:
     return counted.where(f"{visited} - coalesce(alone, 0) >= {meetings}").select("set_id", "size", "copies")
 
 
-def _merged_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Disjoint regions (set_id, region) that no link crosses.
+def _windows(sets: DataFrame, percent: int) -> DataFrame:
+    """Per set each shared ``pivot`` in its window, the lowest as ``anchor``, and its twins' ``profile``.
 
     Pivots are now ordered from rare to common, which keeps boilerplate out of the windows. Shingles
     with the same count and first set stand for one pivot.
@@ -134,16 +127,43 @@ def _merged_regions(sets: DataFrame, percent: int) -> DataFrame:
     runs = (
         join_splitting_keys(visits, shared, ["shingle"], "inner", shared)
         .groupBy("set_id", "size", "count", "first")
-        .agg(F.count("*").alias("run"))
+        .agg(F.expr("count(*) AS run"), F.expr("bit_xor(xxhash64(shingle)) AS mark"))
     )
-    windows = staged(
-        runs.selectExpr("*", "sum(run) OVER (PARTITION BY set_id ORDER BY count DESC, first DESC) AS onward")
+    per_set = Window.partitionBy("set_id")
+    onward = F.sum("run").over(per_set.orderBy(F.desc("count"), F.desc("first")))
+    profile = F.struct("size", F.sum("run").over(per_set).alias("shared"), F.bit_xor("mark").over(per_set))
+    return (
+        runs.withColumns({"onward": onward, "profile": profile})
         .where(f"100 * onward >= {percent} * size")
-        .selectExpr("set_id", "xxhash64(count, first) AS pivot")
-        .selectExpr("*", "min(pivot) OVER (PARTITION BY set_id) AS anchor")
+        .selectExpr("set_id", "profile", "xxhash64(count, first) AS pivot")
+        .withColumn("anchor", F.min("pivot").over(per_set))
+    )
+
+
+def _linked_sets(sets: DataFrame, join: RegionJoin) -> DataFrame:
+    """For each set with links, its ``component`` and the documents of other sets ``linked`` with it."""
+    windows = staged(_windows(sets, join.percent))
+    twins = windows.where("pivot = anchor").join(sets.select("set_id", "copies"), "set_id")
+    firsts = staged(
+        twins.groupBy("profile", "anchor").agg(F.min("set_id").alias("peer"), F.sum("copies").alias("total"))
     )
     merged = connected_components(windows.selectExpr("pivot AS a", "anchor AS b").where("a != b").distinct())
-    anchored = Lookup.of(merged.toDF("anchor", "region")).join(
-        windows.where("pivot = anchor"), ["anchor"], "left"
+    placed = Lookup.of(merged.toDF("anchor", "region")).join(firsts, ["anchor"], "left")
+    members = placed.selectExpr(
+        "coalesce(region, anchor) AS region", "peer AS set_id", "profile.size", "total AS copies"
+    )
+    links = staged(join.links(sets.select("set_id", "shingles"), members))
+
+    components = connected_components(links.selectExpr("set_id AS a", "peer AS b")).toDF("peer", "component")
+    to_others = links.groupBy("set_id").sum("linked").toDF("peer", "to_others")
+    outcomes = Lookup.of(firsts.join(components, "peer", "left").join(to_others, "peer", "left"))
+    twins_link = f"100 * profile.shared >= {join.percent} * (2 * profile.size - profile.shared)"
+    return (
+        outcomes.join(twins, ["profile", "anchor"])
+        .selectExpr(
+            "set_id",
+            "coalesce(component, peer) AS component",
+            f"coalesce(to_others, 0) + if({twins_link}, total - copies, 0) AS linked",
+        )
+        .where("linked > 0")
     )
-    return anchored.selectExpr("set_id", "coalesce(region, anchor) AS region")

@@ -96,19 +96,15 @@ class RegionJoin:
         """The largest Jaccard distance of a link."""
         return 1 - self.percent / 100
 
-    def links(self, sets: DataFrame, regions: DataFrame) -> DataFrame:
-        """Join ``sets`` (set_id, size, copies, shingles) within disjoint ``regions`` (set_id, region).
+    def links(self, sets: DataFrame, members: DataFrame) -> DataFrame:
+        """Join the ``members`` (region, set_id, size, copies) of disjoint regions by their ``sets``.
 
         Rows (set_id, peer, linked) connect the same sets as all links would. A set's ``linked`` values
         add up to the copies of the other sets that it links with.
         """
         ship_package(sets.sparkSession)
-        members = staged(
-            regions.join(sets.select("set_id", "size"), "set_id").selectExpr(
-                "string(region)", "set_id", "size", "true AS home"
-            )
-        )
-        sets, extents = sets.drop("size"), self._measure(members)
+        members = staged(members.selectExpr("string(region)", "set_id", "size", "copies", "true AS home"))
+        extents = self._measure(members)
         placed = extents.join(members, ["region"]).join(sets, "set_id")
         if not extents.figures["too_large"]:
             return self._join_tiles(placed.withColumn("in_core", F.lit(False)))
@@ -189,12 +185,12 @@ class RegionJoin:
         def deal(chunk: pa.Table, pivots: Sets) -> pa.Table:
             own, inside = assign_regions(_sets_of(chunk), pivots, self.radius)
             rows, parts = np.nonzero(inside)
-            dealt = chunk.select(["region", "set_id", "size", "cost"]).take(rows)
+            dealt = chunk.select(["region", "set_id", "size", "copies", "cost"]).take(rows)
             home = chunk["home"].to_numpy()[rows] & (own[rows] == parts)
             return dealt.append_column("part", [parts]).append_column("home", [home])
 
-        columns = "region string, set_id bigint, size bigint, cost double, part bigint, home boolean"
-        dealt = self._against_pivots(members, deal, columns)
+        given = "region string, set_id bigint, size bigint, copies bigint, cost double"
+        dealt = self._against_pivots(members, deal, f"{given}, part bigint, home boolean")
         children = dealt.withColumnsRenamed({"region": "parent", "cost": "parent_cost"})
         return children.withColumn("region", F.concat_ws(".", "parent", "part"))
 

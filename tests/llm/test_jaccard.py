@@ -57,7 +57,8 @@ def texts() -> list[str | None]:
     for _ in range(70):
         chain.append(edited(chain[-1], 1))
     made = [crowd] * 120 + [edited(crowd, draws.randint(1, 4)) for _ in range(80)] + chain
-    made += [boilerplate + prose(draws, words, count) for count in range(1, 40)]
+    made += [boilerplate + prose(draws, words, count) for count in range(1, 40) for _ in range(2)]
+    made += [words[100:120] + [f"{number}"] * 5 for number in range(3)]
     made += [prose(draws, words, count) for count in range(1, 30)] + [words[:8], words[:7], words[:6]]
     long = prose(draws, vocabulary(8, 5000), 30_000)
     odd = [None, None, "", " \n", "A b", "a\tB", "a b c", "É", "é", "a\xa0b", "x " * 500, "x " * 5]
@@ -77,11 +78,12 @@ def test_regions_beyond_a_task_are_split_and_tiled(spark, texts, cramped):
     )
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
-    # Its 450 million pairs would take many minutes.
-    page = " ".join(vocabulary(9, 40))
-    docs = spark.range(30_000).selectExpr("id AS doc_id", f"'{page} ' || id AS text")
-    assert jaccard_components(docs).drop("doc_id").distinct().collect() == [(37, 0, 29_999)]
+def test_crowds_are_counted_without_comparing_their_pairs(spark):
+    # Twins from one template, and a tight crowd in which each text shares its tag with one other.
+    template, page = " ".join(vocabulary(9, 30)), " ".join(vocabulary(10, 40))
+    text = f"if(id < 30000, '{template} ' || id || ' a b', id || ' {page} ' || id DIV 2)"
+    found = jaccard_components(spark.range(60_000).selectExpr("id AS doc_id", f"{text} AS text"))
+    assert sorted(found.drop("doc_id").distinct().collect()) == [(29, 0, 29_999), (38, 30_000, 29_999)]
 
 
 def test_small_dense_sets_with_many_ties(spark):
