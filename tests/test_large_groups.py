@@ -1,5 +1,7 @@
 """The paths for groups and look-ups that exceed a task give the same results as the plain ones."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -66,7 +68,9 @@ def test_large_lookups_are_salted_and_small_ones_broadcast(spark, values, how):
         large = lookup.join(rows, ["key"], how)
 
     assert "BroadcastHashJoin" in plan_of(small)
-    assert "Broadcast" not in plan_of(large) and "_salt" in plan_of(large)
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", re.sub(r"#\d+L?", "", plan_of(large)))
+    assert set(broadcast) == {"[_hot_key, _salts]"}
+    assert re.search(r"SortMergeJoin \[key.*_salt", plan_of(large, "simple"))
     assert_same_rows(large, small)
 
 
