@@ -28,9 +28,8 @@ _CELL_POINTS = 4096
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows (source, weight) that repeat ``cycle`` over the sources in code-point order, null last."""
-    sources = number_rows(
-        docs.select("source").distinct(), [], [F.asc_nulls_last("source")], "place", start=0
-    )
+    names = staged(docs.select("source").distinct())
+    sources = number_rows(names, [], [F.asc_nulls_last("source")], "place", start=0)
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return sources.select("source", weights[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
 
@@ -115,7 +114,7 @@ class Mixture:
         slots = self.docs.sparkSession.range(2**bits).toDF("slot")
         points = slots.withColumn("point", van_der_corput(F.col("slot"), bits))
         dealt = (
-            Lookup.of(shares.selectExpr("origin", "low", "blocks", cells))
+            Lookup.of(staged(shares).selectExpr("origin", "low", "blocks", cells))
             .join(points.withColumn("cell", F.expr(f"point DIV {_CELL_POINTS}")), ["cell"])
             .where("point >= low AND point < low + blocks")
         )
