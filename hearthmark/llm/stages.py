@@ -1,4 +1,8 @@
-"""The stages of corpus preparation. Each takes documents and the folder with the other tables."""
+"""The stages of corpus preparation. Each takes documents and the folder with the other tables.
+
+Every stage reads whole texts and turns no rows into no rows. All but the last pass every column
+through, whatever its name, and look at none but ``doc_id`` and ``text``.
+"""
 
 import logging
 
@@ -62,5 +66,9 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training stream: pieces of text, to be read in the order of ``slot`` and ``position``."""
+    """The training stream: pieces of text, to be read in the order of ``slot`` and ``position``.
+
+    Null is a source of its own. Rows without an id or without words give no piece, rows that share an
+    id count once, and columns other than ``source`` are left behind.
+    """
     return Mixture(docs, cycling_weights(docs, SOURCE_WEIGHTS)).texts()
