@@ -119,9 +119,8 @@ class Moments:
 
     def _couplings(self) -> Iterator[tuple[slice, np.ndarray]]:
         """The exclusive features' products with the others and the constant, a bounded band at a time."""
-        height, (start, stop) = _MATRIX_CELLS // len(self._core) + 1, (
-            self.exclusive.start, self.exclusive.stop
-        )
+        start, stop = self.exclusive.start, self.exclusive.stop
+        height = _MATRIX_CELLS // len(self._core) + 1
         for first in range(start, stop, height):
             yield slice(first - start, first - start + height), self._band(first, min(first + height, stop))
 

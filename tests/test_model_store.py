@@ -89,9 +89,8 @@ def test_a_store_is_read_into_tables_that_price_as_its_folders_do(
     places = fitted.effects().where("source_column = 'neighborhood'").toPandas()
     assert ridge[3:7] == (True, "ridge", fitted.intercept, fitted.space.size)
     assert ridge.neighborhood_effect_count == len(places)
-    assert [f"neighborhood_{name}" for name in ridge.top_neighborhoods] == list(
-        places.nlargest(3, "effect").feature
-    )
+    dearest = places.nlargest(3, "effect").feature.str.removeprefix("neighborhood_")
+    assert ridge.top_neighborhoods == dearest.tolist()
 
     assert serving.check_saved_models(spark, output).count() == 3
     assert serving.model_feature_gaps(spark, output).count() == 4
