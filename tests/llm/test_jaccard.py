@@ -36,9 +36,8 @@ def brute_force(texts: dict, width: int = 5, percent: int = 75) -> dict:
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if (common := len(sets[a] & sets[b])) and 100 * common >= percent * (
-            len(sets[a]) + len(sets[b]) - common
-        )
+        if (common := len(sets[a] & sets[b]))
+        and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
     ]
     roots = smallest_linked(sets, links)
     return {key: (key, len(own), roots[key], sum(key in link for link in links)) for key, own in sets.items()}
@@ -73,9 +72,8 @@ def test_all_links_are_found(spark, texts):
 
 def test_regions_beyond_a_task_are_split_and_tiled(spark, texts, cramped):
     join = RegionJoin(pivots=3, leaf_sets=4, task_sets=30)
-    assert by_id(jaccard_components(documents(spark, texts), join=join)) == brute_force(
-        dict(enumerate(texts))
-    )
+    found = jaccard_components(documents(spark, texts), join=join)
+    assert by_id(found) == brute_force(dict(enumerate(texts)))
 
 
 def test_crowds_are_counted_without_comparing_their_pairs(spark):
