@@ -65,9 +65,15 @@ def one_row_per_id(docs: DataFrame, *names: str) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for code of this package."""
+    """``mapInArrow`` for code of this package. Workers outlive tasks, so they hand their memory back."""
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def tally(
