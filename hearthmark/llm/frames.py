@@ -64,6 +64,26 @@ def one_row_per_id(docs: DataFrame, *names: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(greatest.alias("row")).select("doc_id", "row.*")
 
 
+def highest(rows: DataFrame, value: Column, count: int, tie_break: str) -> DataFrame:
+    """The ``count`` rows with the highest positive ``value``. The rows are read twice.
+
+    A plain top-k would send ``count`` rows of every partition to one task. Here a histogram of the
+    values' magnitudes first rules out nearly all that cannot be among them.
+    """
+    band = F.floor(16 * F.log2(value)).alias("band")
+    lowest, reached = 0, 0
+    for lowest, size in sorted(rows.groupBy(band).count().dropna().collect(), reverse=True):
+        if (reached := reached + size) >= count:
+            break
+    return rows.where(band >= lowest).orderBy(value.desc(), tie_break).limit(count)
+
+
+def sample_by_id(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
+    """At most ``count`` rows, drawn repeatably by their ``doc_id``."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1) + 1.0
+    return highest(rows, 1 / draw, count, "doc_id")
+
+
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for code of this package. Workers outlive tasks, so they hand their memory back."""
 

@@ -17,9 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm import words as wording
-from hearthmark.llm.frames import join_by_id, map_batches, map_texts, tally, with_labels
+from hearthmark.llm.frames import (
+    highest,
+    join_by_id,
+    map_batches,
+    map_texts,
+    sample_by_id,
+    tally,
+    with_labels,
+)
 from hearthmark.llm.network import Network
 from hearthmark.llm.words import Words
+from hearthmark.sources.scratch import staged
 
 # Words outside the vocabulary are known by which of these tests they pass and by their length.
 _SHAPE_TESTS = (pc.utf8_is_alnum, pc.utf8_is_alpha, pc.utf8_is_lower, pc.utf8_is_upper)
@@ -47,8 +56,8 @@ class Vocabulary:
     def fit(cls, texts: DataFrame, size: int) -> Vocabulary:
         """The ``size`` commonest words and runs of symbols in all texts."""
         counts = tally(texts, _count_words, "word string", "n bigint")
-        plausible = counts.where(F.length("word") < _LENGTH_BANDS[-1])
-        commonest = plausible.orderBy(F.desc("n"), "word").limit(size)
+        plausible = staged(counts.where(F.length("word") < _LENGTH_BANDS[-1]))
+        commonest = highest(plausible, F.col("n"), size, "word")
         return cls(commonest.toArrow()["word"].combine_chunks())
 
     @property
@@ -144,18 +153,15 @@ class QualityModel:
         """
         vectors = WordVectors.fit(docs, seed=seed)
         shared = docs.sparkSession.sparkContext.broadcast(vectors)
-        draw = F.xxhash64("doc_id", F.lit(seed))
-        chosen = with_labels(docs, labels).select("doc_id", "label").distinct().orderBy(draw).limit(
-            sample_rows
-        )
+        labelled = staged(with_labels(docs, labels).select("doc_id", "label").distinct())
         pooled = map_texts(
-            join_by_id(docs.select("doc_id", "text"), chosen),
+            join_by_id(docs.select("doc_id", "text"), sample_by_id(labelled, sample_rows, seed)),
             ["doc_id", "label"],
             "vector array<float>",
             lambda batch: {"vector": list(shared.value.pooled(batch["text"]))},
         )
         once = pooled.groupBy("doc_id", "label").agg(F.max("vector").alias("vector"))
-        sample = once.withColumn("draw", draw).toArrow().sort_by("draw")
+        sample = once.withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
         inputs = pc.list_flatten(sample["vector"]).to_numpy().reshape(-1, vectors.vectors.shape[1])
         return cls(vectors, Network.fit(inputs, sample["label"].to_numpy(), units, steps, seed))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm import words as wording
-from hearthmark.llm.frames import join_by_id, map_texts, tally, with_labels
+from hearthmark.llm.frames import highest, join_by_id, map_texts, sample_by_id, tally, with_labels
 from hearthmark.llm.words import Words
 from hearthmark.operators.joins import Lookup
 from hearthmark.sources.scratch import staged
@@ -120,7 +120,7 @@ class Lexicon:
         stem = F.substring("word", 1, _STEM_CHARS)
 
         def strongest(counts: DataFrame, significance: Column) -> DataFrame:
-            return counts.where(significance >= 2).orderBy(significance.desc(), "word").limit(max_words)
+            return highest(staged(counts.where(significance >= 2)), significance, max_words, "word")
 
         by_stem = words.groupBy(stem).sum("toxic", "clean").toDF(*words.columns)
         stems = Lookup.of(strongest(by_stem.where("toxic > 1"), z_score))
@@ -200,14 +200,9 @@ class ToxicityModel:
 
         scanned = staged(map_texts(weighted, ["doc_id", "label", "weight"], _SEGMENTS, scan_without_itself))
         model = cls(lexicon, *_extreme_value_law(scanned.where("label = 0")), max_e_value)
-        sample = (
-            model._passages(scanned)
-            .select("doc_id", "label", "weight", *_evidence())
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(link_rows)
-            .toArrow()
-        )
-        toxic, weights, *evidence = (column.to_numpy() for column in sample.columns[1:])
+        judged = model._passages(sample_by_id(scanned, link_rows))
+        sample = judged.select("label", "weight", *_evidence()).toArrow()
+        toxic, weights, *evidence = (column.to_numpy() for column in sample.columns)
         return replace(model, link=_logistic_fit(np.stack(evidence, 1), toxic, weights))
 
     def score(self, docs: DataFrame) -> DataFrame:
