@@ -21,12 +21,24 @@ from hearthmark.llm.frames import let
 _ROUNDS = 10
 # Dates are permuted within 1900 to 2099, which has 17 * 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
-# A character is replaced by one of the same alphabet; the last holds the Latin-1 accented letters.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# Three days in five fall after the 12th, so a walk this long misses them once in 10**25 times.
+_WALK_STEPS = 64
+# The first and last letter of three ranges of accented Latin letters, of Greek and of Cyrillic.
+_LETTER_RANGES = ("àþ", "ÿž", "ḁỹ", "άώ", "аџ")
 
 Cipher = Callable[[Column, Column], Column]
 
 
+def _small_letters(first: str, last: str) -> str:
+    """The letters of a range that have a capital of their own."""
+    chars = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(char for char in chars if char != char.upper() and char.upper().lower() == char)
+
+
+# A character is replaced by one of the same alphabet.
+_ALPHABETS = (string.digits, string.ascii_lowercase, *(_small_letters(*ends) for ends in _LETTER_RANGES))
+
+
 def feistel(key: str, places: Column, radices: Column, inverse: bool = False) -> Column:
     """A keyed permutation of the arrays with ``0 <= places[i] < radices[i]``, or its inverse.
 
@@ -159,6 +171,18 @@ def _date(layout: str) -> Callable[[Column, Cipher], Column]:
     return pseudonym
 
 
+def _day_first_date(value: Column, cipher: Cipher) -> Column:
+    """Days after the 12th, which cannot be read month first. The cipher repeats until it gives another."""
+
+    def is_late(date: Column) -> Column:
+        return date.substr(1, 2) > "12"
+
+    def walk(date: Column, step: Column) -> Column:
+        return F.when((step > 1) & is_late(date), date).otherwise(_date("dd/MM/yyyy")(date, cipher))
+
+    return F.when(is_late(value), F.aggregate(F.sequence(F.lit(1), F.lit(_WALK_STEPS)), value, walk))
+
+
 def _email(value: Column, cipher: Cipher) -> Column:
     """The top-level domain stays."""
     ending = F.substring_index(value, ".", -1)
@@ -180,7 +204,7 @@ class Format:
 
 
 FORMATS = (
-    Format("email", r"[\pL\d][\pL\d._%+-]{0,63}+@(?:[\pL\d-]{1,63}+\.){1,8}\pL{2,24}", _email),
+    Format("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\pL\d-]{1,63}+\.){1,8}\pL{2,24}", _email),
     Format(
         "iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d[A-Z\d]{3}){1,6}(?: \d{1,3})?)", _iban
     ),
@@ -190,6 +214,7 @@ FORMATS = (
     Format("date", r"\d{4}-\d\d-\d\d", _date("yyyy-MM-dd")),
     Format("date", r"\d\d\.\d\d\.\d{4}", _date("dd.MM.yyyy")),
     Format("date", r"\d\d/\d\d/\d{4}", _date("MM/dd/yyyy")),
+    Format("date", r"\d\d/\d\d/\d{4}", _day_first_date),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+\d(?:[ .-]?\d){7,14}", _phone),
@@ -231,12 +256,13 @@ class Pseudonymiser:
 
         A span has a ``kind``, the characters from ``start`` up to ``end``, and its ``replacement``.
         Pseudonyms are as long as their values, so spans hold for the old and the new text. A value
-        must not touch other letters or digits, except for a time of day as in ``T09:30``. One that
-        fails validation is left alone.
+        must not touch other digits or cased letters, except for a time of day as in ``T09:30``. It may
+        touch scripts such as Chinese, which set no spaces. One that fails validation is left alone.
         """
         anything = "|".join(f"(?:{own.pattern})" for own in self.formats)
         # The look-ahead for a digit or @ spares plain words the trial of every format.
-        pattern = rf"(?<![\pL\d])(?=[\pL._%+(-]{{0,127}}+[\d@])(?:{anything})(?=T\d\d:|[^\pL\d]|\z)"
+        before, after = r"(?<![\p{LC}\d])(?=[\p{LC}._%+(-]{0,127}+[\d@])", r"(?=T\d\d:|[^\p{LC}\d]|\z)"
+        pattern = f"{before}(?:{anything}){after}"
 
         def assemble(found: Column) -> Column:
             def span(value: Column, end: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +78,33 @@ def test_values_stay_valid_in_their_format_and_linked(spark):
     assert not {span.replacement for span in rekeyed.spans} & set(new.values())
 
 
+def test_addresses_in_other_alphabets_are_hidden(spark):
+    addresses = ["Иван.Петров@пример.рф", "Σοφία@παράδειγμα.ελ", "ščřžěłńśźż@example.com"]
+    new = [row.text for row in outcomes(spark, addresses)]
+    for old, pseudonym in zip(addresses, new):
+        assert old.split("@")[0] not in pseudonym
+        assert [char.isupper() for char in old] == [char.isupper() for char in pseudonym]
+    assert [row.text for row in outcomes(spark, new, inverse=True)] == addresses
+
+
+def test_values_are_found_in_scripts_without_spaces(spark):
+    spaced, unspaced = outcomes(spark, [" or ".join(VALUES), f"请联系{'或者'.join(VALUES)}です"])
+    replacements = [span.replacement for span in spaced.spans]
+    assert len(replacements) == len(VALUES)
+    assert unspaced.text == f"请联系{'或者'.join(replacements)}です"
+
+
+def test_day_first_dates_never_meet_month_first_ones(spark):
+    days = [datetime(2024, 1, 1) + timedelta(number) for number in range(366)]
+    dates = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    [row] = outcomes(spark, [" ".join(dates)])
+    assert len(set(row.text.split())) == len(row.spans) == len(dates)
+    for old, new in zip(dates, row.text.split()):
+        assert (old[:2] > "12") == (new[:2] > "12")
+        assert datetime.strptime(new, "%d/%m/%Y" if old[:2] > "12" else "%m/%d/%Y")
+    assert outcomes(spark, [row.text], inverse=True)[0].text.split() == dates
+
+
 @pytest.mark.parametrize("radices", [(10,), (17, 43), (6, 10, 26)])
 def test_the_network_permutes_its_whole_domain(spark, radices):
     places, size = [], 1
