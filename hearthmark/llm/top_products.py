@@ -85,13 +85,14 @@ def _verified(
 class TopProducts:
     """Finds each query's ``k`` largest inner products.
 
-    A task holds ``shard_rows`` vectors, in buckets of ``bucket_rows``, and ``block_rows`` queries.
+    A task holds ``shard_rows`` vectors and about ``block_rows`` queries, and takes both ``bucket_rows``
+    at a time. Each side is copied once per part of the other, so square tiles shuffle least.
     """
 
     k: int = 20
     shard_rows: int = 16_384
     bucket_rows: int = 1_024
-    block_rows: int = 1_024
+    block_rows: int = 16_384
 
     def search(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
         """Rows (query_id, rank, vec_id, score) from two tables of ``vec_id`` and an integer ``vector``.
@@ -107,7 +108,8 @@ class TopProducts:
             ranked.selectExpr("vec_id", "vector", "length", f"place DIV {self.shard_rows} AS shard")
         )
         asked, query_count = stored(_usable(queries))
-        blocks = max(1, -(-query_count // self.block_rows))
+        cores = asked.sparkSession.sparkContext.defaultParallelism
+        blocks = max(-(-query_count // self.block_rows), min(query_count // self.bucket_rows + 1, cores))
         asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
 
         first_tiles = asked.select("block", F.lit(0).cast("bigint").alias("shard")).distinct()
@@ -136,12 +138,18 @@ class TopProducts:
     def _search_tile(self, block: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("vec_id", "ascending")])
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (block, shard))
-        queries, vectors = _matrix(block["vector"], width), _matrix(shard["vector"], width)
-        query_ids, vector_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+        vectors, vector_ids = _matrix(shard["vector"], width), shard["vec_id"].to_numpy()
+        firsts = range(0, max(len(block), 1), self.bucket_rows)
+        slices = (block.slice(first, self.bucket_rows) for first in firsts)
+        return pa.concat_tables(self._search_buckets(own, vectors, vector_ids) for own in slices)
+
+    def _search_buckets(self, block: pa.Table, vectors: np.ndarray, vector_ids: np.ndarray) -> pa.Table:
+        """Visit the buckets from long to short, raising each query's bar as its list fills."""
+        queries, query_ids = _matrix(block["vector"], vectors.shape[1]), block["vec_id"].to_numpy()
         to_beat = block["to_beat"].to_numpy().copy()
         best = np.zeros((3, 0), np.int64)
         query_lengths, lengths = _lengths(queries), _lengths(vectors)
-        for first in range(0, len(shard), self.bucket_rows):
+        for first in range(0, len(vectors), self.bucket_rows):
             alive = np.flatnonzero(query_lengths * lengths[first] >= to_beat * (1 - _SLACK))
             if not len(alive):
                 break

@@ -7,6 +7,7 @@ from hearthmark.llm.top_products import TopProducts, surviving_pairs
 from tests.llm.corpora import with_clashes
 
 SMALL_TILES = {"shard_rows": 150, "bucket_rows": 40, "block_rows": 16}
+SMALL_BUCKETS = {"shard_rows": 400, "bucket_rows": 3}
 
 
 def brute_force(queries: dict, vectors: dict, k: int) -> list[tuple]:
@@ -24,7 +25,7 @@ def table(spark, rows):
     return with_clashes(spark.createDataFrame(list(rows), "vec_id bigint, vector array<bigint>"))
 
 
-@pytest.mark.parametrize("tiles", [{}, SMALL_TILES], ids=["one tile", "many tiles"])
+@pytest.mark.parametrize("tiles", [{}, SMALL_TILES, SMALL_BUCKETS], ids=["one tile", "many tiles", "slices"])
 def test_skewed_lengths_with_a_hot_vector_and_ties(spark, tiles):
     draws = np.random.default_rng(1)
     spread = (draws.normal(size=(400, 4)) * draws.lognormal(2, 0.6, (400, 1))).astype(int).tolist()
