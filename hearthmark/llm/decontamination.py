@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.frames import map_texts, running_total
-from hearthmark.llm.words import Words, expand_ranges, extend_hashes, letters_and_digits
+from hearthmark.llm.words import Words, expand_ranges, extend_hashes, letters_and_digits, text_slices
 from hearthmark.operators.joins import Lookup
 from hearthmark.sources.scratch import measured, staged
 
 # Pieces are looked up by at most this many words; a hit of a longer piece is a hit of its head too.
 _KEY_WORDS = 6
-_SIEVE_MASK = (1 << 22) - 1
+# The sieve that spares most runs of words a search has this many slots per piece, and a least size.
+_SIEVE_SLOTS, _MIN_SIEVE_BITS = 8, 22
 _MATCHES = "matches array<struct<item_id bigint, distance int, item_words int, start int, end int>>"
 
 
@@ -66,10 +66,14 @@ def _run_hashes(hashes: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[in
 
 @dataclass(frozen=True)
 class PieceIndex:
-    """Items as word hashes, and their pieces sorted by hash, each with its item and place in it."""
+    """Items as word hashes, and their pieces sorted by hash, each with its item and place in it.
+
+    Item ``i`` has the ``hashes`` from ``offsets[i]`` up to ``offsets[i + 1]``.
+    """
 
     item_ids: list[int]
-    items: list[np.ndarray]
+    hashes: np.ndarray
+    offsets: np.ndarray
     budgets: np.ndarray
     key_lengths: list[int]
     keys: np.ndarray
@@ -80,21 +84,22 @@ class PieceIndex:
     @classmethod
     def of(cls, items: pa.Table, error_percent: int, min_words: int) -> PieceIndex:
         """Cut every item of at least ``min_words`` words into one piece more than it may have errors."""
-        words = _words(items["text"].combine_chunks())
-        hashes, sizes = words.hashes(), words.counts
-        budgets = sizes * error_percent // 100
+        slices = [batch["text"] for batch in text_slices(items.to_batches())] or [pa.array([], pa.string())]
+        read = [(words.hashes(), words.counts) for words in map(_words, slices)]
+        hashes, sizes = map(np.concatenate, zip(*read))
+        offsets, budgets = np.cumsum([0, *sizes]), sizes * error_percent // 100
         counts = np.where(sizes >= max(min_words, 1), budgets + 1, 0)
         owners, numbers = np.repeat(np.arange(len(sizes)), counts), expand_ranges(0 * counts, counts)
         places, ends = (cut * sizes[owners] // counts[owners] for cut in (numbers, numbers + 1))
         lengths = np.minimum(ends - places, _KEY_WORDS)
         key_lengths, keys = np.unique(lengths).tolist(), np.zeros(len(owners), np.int64)
         for length, runs in _run_hashes(hashes, key_lengths):
-            keys[lengths == length] = runs[(words.offsets[owners] + places)[lengths == length]]
-        sieve = np.zeros(_SIEVE_MASK + 1, bool)
-        sieve[keys & _SIEVE_MASK] = True
-        order, texts = np.argsort(keys), [hashes[start:end] for start, end in pairwise(words.offsets)]
-        item_ids = items["item_id"].to_pylist()
-        return cls(item_ids, texts, budgets, key_lengths, keys[order], owners[order], places[order], sieve)
+            keys[lengths == length] = runs[(offsets[owners] + places)[lengths == length]]
+        sieve = np.zeros(1 << max((_SIEVE_SLOTS * len(keys)).bit_length(), _MIN_SIEVE_BITS), bool)
+        sieve[keys & (len(sieve) - 1)] = True
+        order, item_ids = np.argsort(keys), items["item_id"].to_pylist()
+        pieces = keys[order], owners[order], places[order]
+        return cls(item_ids, hashes, offsets, budgets, key_lengths, *pieces, sieve)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """Per text, the closest occurrence of each item that lies within its error budget."""
@@ -102,7 +107,10 @@ class PieceIndex:
         hashes = words.hashes()
         closest: dict[tuple[int, int], tuple[int, int, int]] = {}
         for row, item, first, last in self._windows(words, hashes):
-            pattern, window = self.items[item].tolist(), hashes[first:last].tolist()
+            pattern, window = self._item(item).tolist(), hashes[first:last].tolist()
+            # A stock phrase hits pieces of many items, but lacks too many of their other words.
+            if sum(map(set(window).__contains__, pattern)) < len(pattern) - self.budgets[item]:
+                continue
             distance, end = closest_match(pattern, window)
             if distance < closest.get((row, item), (self.budgets[item] + 1,))[0]:
                 _, length = closest_match(pattern[::-1], window[:end][::-1])
@@ -110,14 +118,17 @@ class PieceIndex:
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (row, item), (distance, first, last) in closest.items():
             span = int(words.starts[first]), int(words.ends[last])
-            matches[row].append((self.item_ids[item], distance, len(self.items[item]), *span))
+            matches[row].append((self.item_ids[item], distance, len(self._item(item)), *span))
         return matches
 
+    def _item(self, item: int) -> np.ndarray:
+        return self.hashes[self.offsets[item] : self.offsets[item + 1]]
+
     def _windows(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
         """Stretches (text, item, first word, end) around piece hits, with overlapping ones joined."""
         hits = set()
         for _, runs in _run_hashes(hashes, self.key_lengths):
-            positions = np.flatnonzero(self.sieve[runs & _SIEVE_MASK])
+            positions = np.flatnonzero(self.sieve[runs & (len(self.sieve) - 1)])
             firsts = np.searchsorted(self.keys, runs[positions])
             counts = np.searchsorted(self.keys, runs[positions], "right") - firsts
             pieces, positions = expand_ranges(firsts, counts), np.repeat(positions, counts)
@@ -126,7 +137,7 @@ class PieceIndex:
         windows: list[list[int]] = []
         for row, item, start in sorted(hits):
             first = max(start - self.budgets[item], words.offsets[row])
-            last = min(start + len(self.items[item]) + self.budgets[item], words.offsets[row + 1])
+            last = min(start + len(self._item(item)) + self.budgets[item], words.offsets[row + 1])
             if windows and windows[-1][:2] == [row, item] and first <= windows[-1][3]:
                 windows[-1][3] = last
             else:
@@ -139,7 +150,7 @@ def benchmark_matches(
     benchmark: DataFrame,
     error_percent: int = 25,
     min_words: int = 5,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 24 << 20,
 ) -> DataFrame:
     """One row per document row and item of ``benchmark`` (item_id, text) that occurs in it.
 
@@ -150,7 +161,8 @@ def benchmark_matches(
 
     Null and empty texts match nothing, nor do items under ``min_words`` words, which any text may hold
     by chance. Repeated items count once. Other columns are ignored. The benchmark is broadcast in
-    shards of about ``shard_bytes``, with one scan of the documents for each.
+    shards of about ``shard_bytes``, whose index is some three times as large, with one scan of the
+    documents for each.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and below 100")

@@ -65,6 +65,14 @@ def test_every_item_within_its_budget_is_found(spark, shard_bytes):
         assert edit_distances(items[row.item_id], stretch, free_start=False)[-1] == row.distance
 
 
+def test_a_stock_phrase_of_a_large_benchmark_flags_nothing(spark):
+    draws, words, opening = random.Random(5), vocabulary(5, 3000), "which of the following is"
+    items = [" ".join([opening, *draws.choices(words, k=60)]) for _ in range(6000)]
+    texts = [f"{opening} {' '.join(draws.choices(words, k=200))}", items[0], f"see {items[-1]} too"]
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, list(enumerate(items))))
+    assert sorted(row[:3] for row in found.collect()) == [(1, 0, 0), (2, len(items) - 1, 0)]
+
+
 def test_odd_rows(spark):
     item = "what is the capital of the moon"
     table = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "the moon"), (None, "a " * 8)])
