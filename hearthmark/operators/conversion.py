@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from hearthmark.functions import parsing
 from hearthmark.functions.text import strip
 from hearthmark.operators.locations import LOCATION, Gazetteer, with_places
-from hearthmark.operators.spellings import Reading, Spellings, read_each_row
+from hearthmark.operators.spellings import Reading, Spellings, read_each_row, source_columns
 from hearthmark.schema import MEASURES, PRICE, RAW_TEXT_COLUMNS, TYPED_COLUMNS
 from hearthmark.session import compiled_apart, run_concurrently
 from hearthmark.sources.rules import ValueRules
+from hearthmark.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +99,17 @@ def _coded_numbers(rules: ValueRules, policy: ConversionPolicy) -> list[Reading]
     return [*readings, Reading("read_living_room_count", "room_count", living_rooms)]
 
 
+def _different_texts(ads: DataFrame, coded: Sequence[str], counted: Column) -> tuple[DataFrame, DataFrame]:
+    """From one scan: each location with its number of ``counted`` ads, and each text of ``coded`` columns."""
+    cells = ads.select(counted.alias("counted"), F.array(LOCATION, *coded).alias("cells"))
+    texts = checkpointed(
+        cells.selectExpr("counted", "posexplode(cells) AS (place, text)")
+        .groupBy(F.expr("place = 0 AS is_location"), "text")
+        .agg(F.count_if("counted").alias("ads"))
+    )
+    return texts.where("is_location").select("text", "ads"), texts.where("NOT is_location").select("text")
+
+
 class Conversion:
     """The column steps applied to one scrape, which may be a table or a stream.
 
@@ -122,10 +134,11 @@ class Conversion:
             self._placed = with_places(ads, policy.lower_case_places)
             self._read_coded = partial(read_each_row, readings=readings)
         else:
+            locations, texts = _different_texts(ads, source_columns(readings), F.isnull(self._early_block))
             self._gazetteer, spellings = run_concurrently(
                 raw.sparkSession,
-                lambda: Gazetteer.of(ads, F.isnull(self._early_block), policy.lower_case_places),
-                lambda: Spellings(ads, readings),
+                lambda: Gazetteer.of_counts(locations, policy.lower_case_places),
+                lambda: Spellings(texts, readings),
             )
             self._placed, self._read_coded = self._gazetteer.with_places(ads), spellings.read
 

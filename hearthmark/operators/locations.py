@@ -97,11 +97,14 @@ class Gazetteer:
     lower_case: bool
 
     @classmethod
-    def of(cls, ads: DataFrame, counted: Column | None = None, lower_case: bool = True) -> Gazetteer:
-        """Collect the locations; ``counted`` says which ads add to the size of their district."""
-        ad_count = F.count("*") if counted is None else F.count_if(counted)
-        texts = ads.groupBy(LOCATION).agg(ad_count.alias("_ad_count"))
-        return cls(Lookup.of(with_places(texts, lower_case)), lower_case)
+    def of(cls, ads: DataFrame, lower_case: bool = True) -> Gazetteer:
+        """Collect the locations; every ad adds to the size of its district."""
+        return cls.of_counts(ads.groupBy(LOCATION).count(), lower_case)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, lower_case: bool = True) -> Gazetteer:
+        """Split the locations of a table with two columns: each location text and its number of ads."""
+        return cls(Lookup.of(with_places(counts.toDF(LOCATION, "_ad_count"), lower_case)), lower_case)
 
     def with_places(self, ads: DataFrame) -> DataFrame:
         """The same as ``with_places``, without a shuffle however many locations there are."""
