@@ -25,11 +25,9 @@ _PRICE_RANGE = f"if(actual_price < {DEAR_PRICE}, 'low', 'high')"
 def standard_metrics(predictions: DataFrame, keys: Sequence[str] = MODEL_SPLIT, *more: str) -> DataFrame:
     """R2, root mean squared, mean and median absolute, percentage and logarithmic error, and ``more``."""
     usable = predictions.where(IS_USABLE)
-    medians = exact_quantiles(usable, keys, ABSOLUTE_ERROR, {"median_ae": 0.5})
-    means = usable.groupBy(*keys).agg(*metrics("row_count", "r2", "rmse", "mae", "mape", "rmsle", *more))
-    return means.join(medians, list(keys)).select(
-        *keys, "row_count", "r2", "rmse", "mae", "median_ae", "mape", "rmsle", *more
-    )
+    means = metrics("row_count", "r2", "rmse", "mae", "mape", "rmsle", *more)
+    found = exact_quantiles(usable, keys, ABSOLUTE_ERROR, {"median_ae": 0.5}, aggregates=means)
+    return found.select(*keys, "row_count", "r2", "rmse", "mae", "median_ae", "mape", "rmsle", *more)
 
 
 def tolerance_scores(predictions: DataFrame, keys: Sequence[str] = MODEL_SPLIT) -> DataFrame:
@@ -42,10 +40,8 @@ def error_percentiles(predictions: DataFrame, keys: Sequence[str] = MODEL_SPLIT)
     """Mean and exact percentiles of the error as a percentage of the true price."""
     usable = predictions.where(f"{IS_USABLE} AND actual_price <> 0")
     shares = {f"p{percent}": percent / 100 for percent in (25, 50, 75, 90, 95)}
-    means = usable.groupBy(*keys).agg(
-        *metrics("row_count"), F.expr(f"avg({PERCENTAGE_ERROR}) AS mean_pct")
-    )
-    return means.join(exact_quantiles(usable, keys, PERCENTAGE_ERROR, shares), list(keys))
+    means = [*metrics("row_count"), F.expr(f"avg({PERCENTAGE_ERROR}) AS mean_pct")]
+    return exact_quantiles(usable, keys, PERCENTAGE_ERROR, shares, aggregates=means)
 
 
 def price_range_metrics(predictions: DataFrame) -> DataFrame:

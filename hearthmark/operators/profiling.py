@@ -150,9 +150,20 @@ _MOMENTS = {
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each whole-number column."""
-    quartiles = number_counts(rows, columns).quantiles()
-    moments = _one_row_per_column(rows, columns, **_MOMENTS)
-    return moments.join(F.broadcast(quartiles), "field_name", "left").selectExpr(*_DESCRIPTION)
+    counts = number_counts(rows, columns)
+    # The median is within a deviation of the mean, so squares around it cancel without losing digits.
+    centred = counts.table.join(F.broadcast(counts.quantiles()), "field_name").withColumn(
+        "offset", F.col("value") - F.col("median")
+    )
+    squares = "sum(count * offset * offset) - pow(sum(count * offset), 2) / sum(count)"
+    figures = centred.groupBy("field_name", *QUARTILES).agg(
+        F.expr("sum(count) AS value_count"),
+        F.expr("sum(count * double(value)) / sum(count) AS mean_value"),
+        F.expr(f"sqrt(try_divide({squares}, sum(count) - 1)) AS std_value"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )
+    return _for_each_field(rows.sparkSession, columns, figures).selectExpr(*_DESCRIPTION)
 
 
 def describe_roughly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.operators.joins import Lookup, group_key
@@ -50,6 +50,7 @@ def exact_quantiles(
     value: str,
     shares: Mapping[str, float],
     weight: str | None = None,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group that has a value: its keys and one column per entry of ``shares``.
 
@@ -57,22 +58,27 @@ def exact_quantiles(
     values repeat a lot, ``ValueCounts.quantiles`` is cheaper.
 
     Spark's ``percentile`` keeps a whole group in one task's memory, so it is used only when every
-    group is known to fit. Otherwise the wanted values are found by narrowing histograms.
+    group is known to fit. Otherwise the wanted values are found by narrowing histograms. The pass that
+    measures the groups also evaluates any ``aggregates``, whose columns come before the quantiles.
     """
-    values = rows.selectExpr(*keys, f"double({value}) AS _value", f"bigint({weight or 1}) AS _weight")
-    values = values.where("_value IS NOT NULL")
+    filled = rows.selectExpr("*", f"double({value}) AS _value", f"bigint({weight or 1}) AS _weight")
+    filled = filled.where("_value IS NOT NULL")
+    values = filled.select(*keys, "_value", "_weight")
     extents, groups = measured(
-        values.groupBy(*keys).agg(
+        filled.groupBy(*keys).agg(
             F.count("*").alias("_rows"),
             F.sum("_weight").alias("_total"),
             F.min("_value").alias("_low"),
             F.max("_value").alias("_high"),
+            *aggregates,
         ),
         largest="coalesce(max(_rows), 0)",
     )
     if groups["largest"] <= task_rows(rows.sparkSession):
-        return _quantiles_in_memory(values, keys, "_value", shares, "_weight")
-    return _quantiles_by_narrowing(values, extents, keys, shares)
+        found = _quantiles_in_memory(values, keys, "_value", shares, "_weight")
+    else:
+        found = _quantiles_by_narrowing(values, extents, keys, shares)
+    return extents.drop("_rows", "_total", "_low", "_high").join(found, list(keys)) if aggregates else found
 
 
 def _quantiles_in_memory(

@@ -6,9 +6,12 @@ import pytest
 
 from hearthmark.operators.conversion import CONVERSION_STAGES, Conversion
 from hearthmark.operators.dedup import keep_first
+from hearthmark.operators.evaluation import error_percentiles, standard_metrics
 from hearthmark.operators.joins import Lookup
+from hearthmark.operators.profiling import describe
 from hearthmark.plans.cleaning import Cleaning
 from hearthmark.queries import cleaning, outliers, profiling, serving
+from hearthmark.schema import MEASURES
 from hearthmark.sources import scratch
 from hearthmark.sources.rules import ValueRules
 from hearthmark.sources.tables import load
@@ -44,6 +47,27 @@ def test_rejected_ads_reach_neither_shuffle_of_a_cleaning(spark, awkward, monkey
     assert re.search(r"Exchange .*\n.*Project .*house_description.*\n.*Filter .*array_contains", plan)
 
 
+@pytest.mark.parametrize(
+    ("table", "work", "passes"),
+    [
+        ("raw_listings", lambda ads: Conversion(ads, ValueRules.defaults()).listings(), 2),
+        ("listings", lambda listings: describe(listings, MEASURES), 1),
+        ("predictions", standard_metrics, 2),
+        ("predictions", error_percentiles, 2),
+    ],
+    ids=["conversion", "description", "metrics", "percentiles"],
+)
+def test_tables_are_read_no_more_often_than_needed(spark, awkward, table, work, passes):
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows, rows_read = load(spark, awkward, table), spark.sparkContext.accumulator(0)
+    assert work(rows.mapInArrow(count_rows, rows.schema)).collect()
+    assert rows_read.value == passes * rows.count()
+
+
 def test_a_large_look_up_copies_only_the_rows_of_hot_keys(spark, cramped):
     lookup = Lookup.of(spark.range(50).selectExpr("id AS key", "-id AS code"))
     assert "_salt" not in plan_of(lookup.join(spark.range(50).toDF("key"), ["key"]))
