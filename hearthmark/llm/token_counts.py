@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from hearthmark.llm.frames import map_texts
 from hearthmark.operators.joins import Lookup
 
-# The usual pre-tokeniser of byte-level BPE.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual pre-tokeniser of byte-level BPE, with blanks at the end of a text as a case of their own.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
+# Its look-ahead overflows the stack on a million blanks, so long texts are cut where it would stop:
+# before the last of several blanks. Unlike Python, it does not take U+001C to U+001F for blanks.
+_LONG_TEXT = 10_000
+_BEFORE_LAST_BLANK = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 # Places where it ends a pre-token whatever lies beyond the character on either side.
 _SURE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[,.;:/、。，])")
 _TREE_COLUMNS = ("char_sums", "token_sums")
@@ -136,7 +140,8 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
-        return len(self._encoding.encode_ordinary(text))
+        parts = _BEFORE_LAST_BLANK.split(text) if len(text) > _LONG_TEXT else [text]
+        return sum(map(len, map(self._encoding.encode_ordinary, parts)))
 
     def index(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``text``, ``n_tokens`` and its tree, ``char_sums`` and ``token_sums``.

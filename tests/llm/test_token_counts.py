@@ -45,6 +45,19 @@ def test_any_sequence_of_edits(counter, count, text, edits, run_chars):
         assert (tree.text, tree.tokens, tree.char_sums[1]) == (text, count(text), len(text))
 
 
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(st.text(" \n\t\x1c\x85 a's1.", max_size=30))
+def test_long_texts_are_cut_only_between_pre_tokens(counter, count, ending):
+    text = "word " * 2_100 + ending
+    assert counter.count(text) == count(text)
+
+
+@pytest.mark.parametrize(("blank", "ending"), [(" ", "z"), ("\n", "")])
+def test_a_million_blanks(counter, count, blank, ending):
+    text = "a" + blank * 1_100_000 + ending
+    assert TokenTree.of(text, counter.count, counter.run_chars).tokens == count(text)
+
+
 def test_a_stored_index_is_updated_by_encoding_little(spark, counter, count, tmp_path):
     text = " ".join(prose(random.Random(1), vocabulary(1), 100_000))
     counter.index(documents(spark, [text])).write.parquet(f"{tmp_path}/index")
