@@ -1,16 +1,19 @@
 """Prepare a training corpus: filter by quality, deduplicate, decontaminate, pseudonymise and mix.
 
-Usage: spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT
+Usage: spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT [--work FOLDER]
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.llm import stages
 from hearthmark.session import build_session
 from hearthmark.sources.scratch import staged
-from hearthmark.sources.tables import publish
+from hearthmark.sources.tables import current_version, publish, read_table
+
+log = logging.getLogger(__name__)
 
 STAGES = [
     ("quality", stages.drop_low_quality),
@@ -29,9 +32,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``work``, and finished stages are not run again.
+
+    From the first stage without a complete result on, all are run. Changed input needs a new folder.
+    """
+    docs, finished = stages.table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        location = f"{work}/{name}"
+        finished = finished and current_version(spark, location) is not None
+        docs = read_table(spark, location) if finished else publish(stage(spark, docs, sf_dir), location)
+        log.info("Stage %s leaves %d rows", name, docs.count())
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents, labels and benchmark as <name>.parquet")
     parser.add_argument("output", help="where the mixed stream is published")
+    parser.add_argument("--work", help="keep the stages' results here, and resume from those it holds")
     arguments = parser.parse_args()
-    publish(run(build_session("corpus"), arguments.tables), arguments.output)
+    logging.basicConfig(level=logging.INFO)
+    session, tables = build_session("corpus"), arguments.tables
+    mix = resume(session, tables, arguments.work) if arguments.work else run(session, tables)
+    publish(mix, arguments.output)
