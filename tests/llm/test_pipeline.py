@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearthmark.sources.scratch import staged
@@ -68,3 +70,20 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(tmp_path, [])).isEmpty()
+
+
+def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    def marking(name: str):
+        def stage(spark, docs, folder):
+            started.append(name)
+            mark = F.raise_error("made-up fault") if started == ["a", "b"] else F.lit(name)
+            return docs.withColumn("text", F.concat("text", mark))
+
+        return name, stage
+
+    started, folder = [], folder_with(tmp_path, [{"doc_id": 1, "text": ""}])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking(name) for name in "abc"])
+    with pytest.raises(Exception, match="made-up fault"):
+        corpus_pipeline.resume(spark, folder, f"{tmp_path}/work")
+    [row] = corpus_pipeline.resume(spark, folder, f"{tmp_path}/work").collect()
+    assert row.text == "abc" and started == ["a", "b", "b", "c"]
