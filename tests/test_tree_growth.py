@@ -59,3 +59,11 @@ def test_all_folds_share_the_job_of_a_level(spark, data):
     trainer.cross_validate([Candidate.of("gradient_boosting", trees=1)])
     ten_trees = Candidate.of("gradient_boosting", trees=10)
     assert 30 <= count_jobs(spark, lambda: trainer.cross_validate([ten_trees])) <= 60
+
+
+def test_deep_trials_of_a_forest_need_no_job_per_level(spark, data):
+    trainer = Trainer(data)
+    trainer.cross_validate([Candidate.of("random_forest", trees=1, max_depth=1)], 3)
+    trials = [Candidate.of("random_forest", trees=trees, max_depth=20, min_leaf_rows=2) for trees in (3, 6)]
+    assert count_jobs(spark, lambda: trainer.cross_validate(trials, 3)) <= 24
+    assert all(fold.score > 0.5 for folds in trainer.cross_validate(trials, 3) for fold in folds)
