@@ -9,7 +9,7 @@ import pytest
 from hearthmark.models.dataset import Dataset, inside_fold, outside_fold
 from hearthmark.models.families import Candidate
 from hearthmark.models.price_levels import with_tree_input
-from hearthmark.models.trees import TreeTrainer
+from hearthmark.models.trees import TreeModel, TreeTrainer
 from hearthmark.models.validation import Trainer
 from hearthmark.schema import NUMERIC_FEATURES
 from hearthmark.sources.tables import load
@@ -67,3 +67,12 @@ def test_deep_trials_of_a_forest_need_no_job_per_level(spark, data):
     trials = [Candidate.of("random_forest", trees=trees, max_depth=20, min_leaf_rows=2) for trees in (3, 6)]
     assert count_jobs(spark, lambda: trainer.cross_validate(trials, 3)) <= 24
     assert all(fold.score > 0.5 for folds in trainer.cross_validate(trials, 3) for fold in folds)
+
+
+def test_a_deep_winner_is_refitted_in_few_jobs_and_reads_back(spark, data, tmp_path):
+    trainer, deep = Trainer(data), Candidate.of("decision_tree", max_depth=30, min_leaf_rows=1)
+    trainer.fit_all([deep.resized(1)])
+    assert count_jobs(spark, lambda: trainer.fit_all([deep])) <= 9
+    trainer.fit_all([deep])[deep].save(spark, str(tmp_path))
+    predicted = TreeModel.load(spark, str(tmp_path), data.space).predict(data.rows).toPandas()
+    np.testing.assert_allclose(predicted.predicted_price, predicted.house_price)
