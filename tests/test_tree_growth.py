@@ -76,3 +76,15 @@ def test_a_deep_winner_is_refitted_in_few_jobs_and_reads_back(spark, data, tmp_p
     trainer.fit_all([deep])[deep].save(spark, str(tmp_path))
     predicted = TreeModel.load(spark, str(tmp_path), data.space).predict(data.rows).toPandas()
     np.testing.assert_allclose(predicted.predicted_price, predicted.house_price)
+
+
+def test_branches_grown_in_tasks_make_the_tree_that_mllib_grows(data, any_limits):
+    assert_as_in_mllib(data, Candidate.of("decision_tree", max_depth=30, min_leaf_rows=12))
+
+
+def test_a_deep_tree_is_scored_without_a_job_per_level(spark, data):
+    trainer, deep = Trainer(data), Candidate.of("decision_tree", max_depth=30, min_leaf_rows=1)
+    trainer.cross_validate([deep.resized(1)], 3)
+    assert count_jobs(spark, lambda: trainer.cross_validate([deep, deep.resized(8)], 3)) <= 18
+    [shared], [alone] = (own.cross_validate([deep.resized(8)], 3) for own in (trainer, Trainer(data)))
+    assert [fold.tpr2_5 for fold in shared] == pytest.approx([fold.score for fold in alone])
