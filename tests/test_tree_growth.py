@@ -2,14 +2,17 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hearthmark.models.dataset import Dataset, inside_fold, outside_fold
 from hearthmark.models.families import Candidate
 from hearthmark.models.price_levels import with_tree_input
-from hearthmark.models.trees import TreeModel, TreeTrainer
+from hearthmark.models.splits import Bins
+from hearthmark.models.trees import TreeModel, TreeTrainer, indicator_importances
 from hearthmark.models.validation import Trainer
 from hearthmark.schema import NUMERIC_FEATURES
 from hearthmark.sources.tables import load
@@ -88,3 +91,18 @@ def test_a_deep_tree_is_scored_without_a_job_per_level(spark, data):
     assert count_jobs(spark, lambda: trainer.cross_validate([deep, deep.resized(8)], 3)) <= 18
     [shared], [alone] = (own.cross_validate([deep.resized(8)], 3) for own in (trainer, Trainer(data)))
     assert [fold.tpr2_5 for fold in shared] == pytest.approx([fold.score for fold in alone])
+
+
+def test_importances_of_single_levels_are_those_of_mllib(data):
+    tree = Candidate.of("decision_tree", max_depth=9, min_leaf_rows=12).build()
+    homes = data.rows.withColumn("house_price", F.expr("house_price + 900000 * coalesce(slots[3] % 4, 0)"))
+    dearer = replace(data, rows=homes)
+    expected = tree.fit(data.space.with_vector(dearer.training)).featureImportances.toArray()
+    found = indicator_importances(dearer, tree).orderBy("feature_no").toPandas().importance
+    assert expected[len(NUMERIC_FEATURES) :].sum() > 0.1
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_a_row_takes_one_code_however_many_levels_its_column_has():
+    bins = Bins([np.array([0.5])], [range(1, 60_001)])
+    assert bins.codes(np.array([[1.0, 60_000], [0.0, -1]])).tolist() == [[1, 0], [60_000, 0]]
