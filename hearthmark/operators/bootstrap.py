@@ -23,6 +23,7 @@ RESAMPLES = 1000
 _SHARDS_PER_TASK = 200
 # Drawing how often a value occurs costs about as much as drawing this many rows one by one.
 _DRAWS_PER_COUNT = 6
+_RESAMPLES_AT_ONCE = 25
 
 
 def _resampled_sums(resamples: int) -> Column:
@@ -31,10 +32,12 @@ def _resampled_sums(resamples: int) -> Column:
     def shard_sums(seed: int, sizes: np.ndarray, place: int, values: np.ndarray, counts: np.ndarray):
         seed %= 2**64
         split = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
-        generator, draws = np.random.default_rng([seed, place + 1]), split[:, place]
+        generator = np.random.default_rng([seed, place + 1])
+        parts = np.array_split(split[:, place], math.ceil(resamples / _RESAMPLES_AT_ONCE))
         if len(sizes) == 1 and counts.mean() < _DRAWS_PER_COUNT:
-            return generator.choice(np.repeat(values, counts), (resamples, sizes[0])).sum(axis=1)
-        return generator.multinomial(draws, counts / counts.sum()) @ values
+            rows = np.repeat(values, counts)
+            return np.concatenate([generator.choice(rows, (len(part), sizes[0])).sum(1) for part in parts])
+        return np.concatenate([generator.multinomial(part, counts / counts.sum()) @ values for part in parts])
 
     @F.pandas_udf("array<double>")
     def sums(shards: pd.DataFrame) -> pd.Series:
