@@ -24,8 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthmark.llm.components import smallest_reachable
+from hearthmark.llm.frames import stored
 from hearthmark.llm.words import find_sorted
-from hearthmark.operators.joins import Lookup
+from hearthmark.operators.joins import Lookup, sized
 from hearthmark.sources.scratch import staged
 from hearthmark.sources.shipping import ship_package
 
@@ -77,6 +78,12 @@ def _sets_of(table: pa.Table) -> np.ndarray:
     return table["shingles"].to_numpy()
 
 
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each member's shingles. If the members measure small, no shingle is shuffled for it."""
+    members, count = stored(members)
+    return sized(members, count, 16 * len(members.columns)).join(sets, "set_id")
+
+
 @dataclass(frozen=True)
 class RegionJoin:
     """Links sets whose intersection is at least ``percent`` of their union.
@@ -105,15 +112,17 @@ class RegionJoin:
         ship_package(sets.sparkSession)
         members = staged(members.selectExpr("string(region)", "set_id", "size", "copies", "true AS home"))
         extents = self._measure(members)
-        placed = extents.join(members, ["region"]).join(sets, "set_id")
+        placed = extents.join(members, ["region"])
         if not extents.figures["too_large"]:
-            return self._join_tiles(placed.withColumn("in_core", F.lit(False)))
+            return self._join_tiles(_with_sets(placed, sets).withColumn("in_core", F.lit(False)))
 
-        cores = staged(self._cores(placed.where("chunks > 1")))
+        # Cores and splits concern the large regions only, so their sets are fetched once for all depths.
+        large = staged(_with_sets(placed.where("chunks > 1"), sets))
+        cores = staged(self._cores(large))
         marks = cores.select("set_id", F.lit(True).alias("in_core"))
         outside = members.join(marks, "set_id", "left").withColumn("home", F.isnull("in_core"))
-        leaves = self._leaves(staged(outside.drop("in_core")), sets)
-        marked = leaves.join(sets, "set_id").join(marks, "set_id", "left").fillna({"in_core": False})
+        leaves = self._leaves(staged(outside.drop("in_core")), large.select(*sets.columns))
+        marked = _with_sets(leaves.join(marks, "set_id", "left").fillna({"in_core": False}), sets)
         totals = cores.groupBy("region").agg(F.min("set_id").alias("peer"), F.sum("copies").alias("total"))
         counted = Lookup.of(totals).join(cores, ["region"])
         return self._join_tiles(marked).union(counted.selectExpr("set_id", "peer", "total - copies"))
@@ -126,7 +135,7 @@ class RegionJoin:
             placed = extents.join(members, ["region"])
             if not extents.figures["too_large"]:
                 return reduce(DataFrame.unionByName, leaves, placed)
-            children = staged(self._split(placed.where("chunks > 1").join(sets, "set_id")))
+            children = staged(self._split(_with_sets(placed.where("chunks > 1"), sets)))
             costs = children.groupBy("parent", "parent_cost", "region").agg(self._cost())
             totals = costs.groupBy("parent", "parent_cost").agg(F.sum("cost").alias("cost"))
             improved = Lookup.of(totals.where(f"cost <= {_PROGRESS} * parent_cost").select("parent"))
