@@ -1,10 +1,13 @@
 """What single tasks may hold and repeat. All rows are made up."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 
 from hearthmark.models.moments import Moments
 from hearthmark.models.solvers import Objective, Priors, evidence, solve
+from hearthmark.models.splits import Bins, Block, Rules, Tree, add_rows, best_splits, filled_cells
 
 
 def test_all_priors_share_one_decomposition(monkeypatch):
@@ -21,3 +24,23 @@ def test_all_priors_share_one_decomposition(monkeypatch):
     assert len(calls) == 1
     noise, weight = evidence(moments, priors[0])
     np.testing.assert_allclose(weights[0], moments.ridge(weight / noise / 300)[0])
+
+
+def test_a_level_takes_one_pass_per_column_at_most_however_many_nodes_it_has(monkeypatch):
+    draws, widths = np.random.default_rng(4), [256, 40, 7, 3, 2]
+    bins, codes = Bins([np.arange(width - 1) for width in widths]), draws.integers(0, widths, (9000, 5)).T
+    block = Block(0, codes.astype(np.uint8), draws.random(9000) + codes.sum(axis=0), np.zeros(9000, np.uint32))
+    tree, rules = Tree(bins, 0), Rules(1, 11, 256, 1, 0, 0, "all", 1, False, None, 1)
+    at, passes = np.zeros(9000, int), []
+    while len(tree.open):
+        found, expected = np.zeros((2, len(tree.open) + 1, bins.size), complex)
+        for cells in bins.starts[:, None] + codes:
+            np.add.at(expected, (tree.open_numbers()[at], cells), 1 + 1j * block.target)
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "add", Mock(wraps=np.add))
+            add_rows(found[:-1], block, tree, np.full((len(tree.open), 5), True), bins, rules)
+            passes.append(np.add.at.call_count)
+        np.testing.assert_allclose(found[:-1], expected[:-1])
+        tree.split(best_splits(filled_cells(found[:-1]), tree, bins, rules), bins, rules)
+        at = tree.descend(block.codes, at)
+    assert len(passes) == 11 and passes[0] == 2 and max(passes) <= 5
