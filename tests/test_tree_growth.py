@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmark.models import search
 from hearthmark.models.dataset import Dataset, inside_fold, outside_fold
 from hearthmark.models.families import Candidate
 from hearthmark.models.price_levels import with_tree_input
@@ -106,3 +107,13 @@ def test_importances_of_single_levels_are_those_of_mllib(data):
 def test_a_row_takes_one_code_however_many_levels_its_column_has():
     bins = Bins([np.array([0.5])], [range(1, 60_001)])
     assert bins.codes(np.array([[1.0, 60_000], [0.0, -1]])).tolist() == [[1, 0], [60_000, 0]]
+
+
+def test_a_trial_without_rivals_is_refitted_in_the_jobs_of_its_folds(spark, data):
+    trainer, winner = Trainer(data), Candidate.of("boosting_a", trees=3)
+    [trial] = search.race(trainer, {winner.family: [winner]}, rungs=(1, 2), with_refit=True)
+    assert trial.is_best and len(trial.folds) == 2
+    assert count_jobs(spark, lambda: trainer.fit_all([winner])) == 0
+    shared, alone = (own.fit_all([winner])[winner].ensemble.trees for own in (trainer, Trainer(data)))
+    for found, expected in zip(shared, alone, strict=True):
+        np.testing.assert_allclose(found.value, expected.value, atol=1e-6)
