@@ -42,3 +42,7 @@ def test_lists_leave_a_cell_as_they_are_found(peak_bytes):
 
 def test_factors_need_no_copy_of_a_cells_lists(peak_bytes):
     assert peak_bytes(local_outliers._settle_in_cells([K])) < ALL_LISTS_BYTES
+
+
+def test_factors_keep_no_more_than_a_band_of_lists_in_memory(peak_bytes):
+    assert peak_bytes(local_outliers._settle_in_cells([K])) < ALL_LISTS_BYTES / 4
