@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import GroupedData
 
 from hearthmark.operators import local_outliers, neighbors
-from hearthmark.operators.cells import CellTree, list_column
+from hearthmark.operators.cells import CellTree, _closest, list_column
 
 POINTS, K = 100_000, 50
 ALL_LISTS_BYTES = POINTS * K * 16
@@ -46,3 +46,15 @@ def test_factors_need_no_copy_of_a_cells_lists(peak_bytes):
 
 def test_factors_keep_no_more_than_a_band_of_lists_in_memory(peak_bytes):
     assert peak_bytes(local_outliers._settle_in_cells([K])) < ALL_LISTS_BYTES / 4
+
+
+def test_distances_are_ranked_in_pieces_that_fit_the_cache():
+    points = np.random.default_rng(3).integers(0, 30, (6000, 4)).astype(float)
+    tracemalloc.start()
+    try:
+        _, rows = _closest(points[:200], points, K)
+        assert tracemalloc.get_traced_memory()[1] < 2_500_000
+    finally:
+        tracemalloc.stop()
+    squared = np.square(points[:200, None] - points).sum(axis=2)
+    assert (rows == np.argsort(squared, axis=1, kind="stable")[:, :K]).all()
