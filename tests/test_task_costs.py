@@ -29,7 +29,8 @@ def test_all_priors_share_one_decomposition(monkeypatch):
 def test_a_level_takes_one_pass_per_column_at_most_however_many_nodes_it_has(monkeypatch):
     draws, widths = np.random.default_rng(4), [256, 40, 7, 3, 2]
     bins, codes = Bins([np.arange(width - 1) for width in widths]), draws.integers(0, widths, (9000, 5)).T
-    block = Block(0, codes.astype(np.uint8), draws.random(9000) + codes.sum(axis=0), np.zeros(9000, np.uint32))
+    prices = draws.random(9000) + codes.sum(axis=0)
+    block = Block(0, codes.astype(np.uint8), prices, np.zeros(9000, np.uint32))
     tree, rules = Tree(bins, 0), Rules(1, 11, 256, 1, 0, 0, "all", 1, False, None, 1)
     at, passes = np.zeros(9000, int), []
     while len(tree.open):
